@@ -1,0 +1,69 @@
+"""The stage tables as plans over the sources, for questions that need no stored tables."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from holdfast.functions.numbers import amount_total
+from holdfast.operators import features, org_panel, sentiment, status, targets
+from holdfast.operators.account_lists import owned_accounts
+from holdfast.operators.account_panel import MEASURE_TABLES, account_months
+from holdfast.periods import Calendar, MonthSpan
+from holdfast.sources.tables import Sources
+
+
+@dataclass(frozen=True)
+class Panels:
+    """Lazy stage tables. Spark scans and computes only the columns that a query ends up using."""
+
+    sources: Sources
+    calendar: Calendar
+    span: MonthSpan
+    tables: Collection[str] = MEASURE_TABLES
+
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, calendar: Calendar) -> Panels:
+        return cls(Sources.from_folder(spark, data_dir), calendar, calendar.panel_span)
+
+    def narrowed(self, span: MonthSpan, tables: Collection[str] = MEASURE_TABLES) -> Panels:
+        """Panels of fewer months or sources. Features that look back see only those months."""
+        return replace(self, span=span, tables=tables)
+
+    @cached_property
+    def org_status(self) -> DataFrame:
+        return status.org_status(self.sources, self.calendar)
+
+    @cached_property
+    def owners(self) -> DataFrame:
+        return org_panel.monthly_owners(self.sources, self.span.starts, self.calendar.anchor_date)
+
+    @cached_property
+    def account_months(self) -> DataFrame:
+        return account_months(self.sources, self.span, self.calendar.first_month, self.tables)
+
+    @cached_property
+    def org_rollup(self) -> DataFrame:
+        return org_panel.org_rollup(org_panel.org_members(self.account_months, self.owners))
+
+    @cached_property
+    def org_volumes(self) -> DataFrame:
+        """The rollup's rows with only their ``volume``, which takes far fewer sources."""
+        members = owned_accounts(self.sources, self.span, self.calendar)
+        return members.groupBy(*org_panel.ORG_MONTH).agg(amount_total("volume").alias("volume"))
+
+    def labelled(self, panel: DataFrame) -> DataFrame:
+        """Any organization panel with statuses, targets and exclusion flags."""
+        return targets.master_table(panel, self.org_status, self.calendar.run_date)
+
+    @cached_property
+    def master(self) -> DataFrame:
+        return self.labelled(features.with_history_features(self.org_rollup))
+
+    @cached_property
+    def model_features(self) -> DataFrame:
+        moods = sentiment.org_sentiment(self.org_volumes, self.sources, self.calendar)
+        return features.model_features(self.master, moods)
