@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from holdfast.functions.columns import ColumnOrName, as_column
 
@@ -35,6 +36,28 @@ def amount_total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0)).cast(AMOUNT)
 
 
+def _with_amount_digits(rows: DataFrame, digits: int) -> DataFrame:
+    def retyped(field: StructField) -> StructField:
+        is_amount = isinstance(field.dataType, DecimalType) and field.dataType.scale == 2
+        return StructField(field.name, DecimalType(digits, 2)) if is_amount else field
+
+    return rows.to(StructType([retyped(field) for field in rows.schema]))
+
+
+def compact_amounts(rows: DataFrame) -> DataFrame:
+    """Give one customer's monthly totals the 18 digits that single source amounts have.
+
+    Spark keeps such decimals in a long, which makes joining, shuffling and storing a wide panel
+    much cheaper. A total of 10^16 or more is an error, also outside ANSI mode.
+    """
+    return _with_amount_digits(rows, 18)
+
+
+def wide_amounts(rows: DataFrame) -> DataFrame:
+    """Give all amounts the type that reports use."""
+    return _with_amount_digits(rows, 38)
+
+
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The quotient as a double; null when the divisor is zero or missing."""
     return F.try_divide(as_column(dividend).cast("double"), divisor)

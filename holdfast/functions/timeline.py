@@ -39,10 +39,13 @@ class Timeline:
         """An aggregate over up to ``rows`` rows that end ``skip`` rows before this one."""
         return F.expr(f"{aggregate}({value}) {self._over_last(rows, skip)}")
 
-    def mean(self, value: str, rows: int, skip: int = 0) -> Column:
-        """The mean over the same rows as ``last``: an exact sum, divided in double precision."""
-        over = self._over_last(rows, skip)
-        return F.expr(f"try_divide(double(sum({value}) {over}), count({value}) {over})")
+    def mean(self, amount: str, rows: int, skip: int = 0) -> Column:
+        """The mean of a count or a two-place amount over the same rows as ``last``, as a double.
+
+        Whole hundredths add up without error in a double, so a charge and its reversal cancel to
+        exactly zero, as they would in the much slower decimal arithmetic.
+        """
+        return F.expr(f"avg(rint(double({amount}) * 100)) {self._over_last(rows, skip)} / 100")
 
     def earlier(self, aggregate: str, value: str, skip: int = 1) -> Column:
         """An aggregate over all earlier rows; with ``skip=0`` over this row too."""

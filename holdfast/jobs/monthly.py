@@ -14,6 +14,7 @@ from holdfast.jobs.training import train_models
 from holdfast.ml.model import Boosting
 from holdfast.operators.prioritization import MIN_OUTREACH_VOLUME
 from holdfast.operators.targets import GENERAL_TARGETS, hard_and_silent
+from holdfast.panels import ACCOUNT_MONTHS, MODEL_FEATURES, ORG_STATUS
 from holdfast.periods import DEFAULT_HORIZON, Calendar
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
@@ -21,7 +22,7 @@ from holdfast.sources.warehouse import Warehouse
 
 def artifact_report(warehouse: Warehouse, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """The row count of each main table of a run that is stored."""
-    fixed = (stages.ORG_STATUS, stages.ACCOUNT_MONTHS, stages.MODEL_FEATURES, ACCOUNT_GEO, FEATURE_PROFILE)
+    fixed = (ORG_STATUS, ACCOUNT_MONTHS, MODEL_FEATURES, ACCOUNT_GEO, FEATURE_PROFILE)
     tables = {
         **{name: name for name in fixed},
         "predictions": scoring.predictions_name(horizon),

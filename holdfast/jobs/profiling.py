@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.jobs.stages import MASTER
+from holdfast.panels import MASTER
 from holdfast.operators.profiling import profile_features
 from holdfast.operators.targets import GENERAL_TARGETS, Target, hard_and_silent
 from holdfast.periods import DEFAULT_HORIZON

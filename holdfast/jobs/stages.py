@@ -1,6 +1,7 @@
 """The six stages that turn the raw sources into the table that models read.
 
-Each stage replaces one table as a whole, which also absorbs late and corrected source rows.
+Each stage replaces one table as a whole, which also absorbs late and corrected source rows. It
+reads the earlier stages' stored tables; one that is not stored is derived on the way.
 """
 
 from __future__ import annotations
@@ -13,76 +14,77 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.account_lists import LISTED_FIELDS, nest_or_spill
-from holdfast.operators.account_panel import account_months
-from holdfast.operators.features import model_features, with_history_features
-from holdfast.operators.org_panel import ORG_MONTH, monthly_owners, org_members, org_rollup
-from holdfast.operators.sentiment import org_sentiment
-from holdfast.operators.status import org_status
-from holdfast.operators.targets import master_table
+from holdfast.operators.account_lists import unlisted_accounts
+from holdfast.operators.account_panel import PANEL_TABLES
+from holdfast.operators.org_panel import ORG_MONTH
+from holdfast.panels import (
+    ACCOUNT_MONTHS,
+    MASTER,
+    MODEL_FEATURES,
+    ORG_MONTHS,
+    ORG_SENTIMENT,
+    ORG_STATUS,
+    Panels,
+)
 from holdfast.periods import Calendar
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-ORG_STATUS = "org_status"
-ACCOUNT_MONTHS = "account_months"
-ORG_MONTHS = "org_months"
 UNLISTED_ACCOUNTS = "unlisted_accounts"
-ORG_SENTIMENT = "org_sentiment"
-MASTER = "master"
-MODEL_FEATURES = "model_features"
+
+
+def _store_with_lists(panels: Panels, table: str, rows: DataFrame) -> DataFrame:
+    """Store a table with an ``account_list`` column.
+
+    An organization with too many accounts for one row has a null list. The stage that makes the
+    lists stores those accounts one per row in ``unlisted_accounts``.
+    """
+    warehouse = panels.warehouse
+    stored = warehouse.replace(table, rows)
+    if table == ORG_MONTHS or not warehouse.has(UNLISTED_ACCOUNTS):
+        unlisted = unlisted_accounts(panels.owned_accounts, stored, ORG_MONTH)
+        warehouse.replace(UNLISTED_ACCOUNTS, unlisted)
+    return stored
 
 
 def build_org_status(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     """Store every organization's attrition status for each complete month."""
-    return warehouse.replace(ORG_STATUS, org_status(sources, calendar))
+    return warehouse.replace(ORG_STATUS, Panels(sources, calendar).org_status())
 
 
 def build_account_months(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     """Store the dense panel of account attributes and monthly measures."""
-    panel = account_months(sources, calendar.panel_span, calendar.first_month)
-    return warehouse.replace(ACCOUNT_MONTHS, panel)
+    return warehouse.replace(ACCOUNT_MONTHS, Panels(sources, calendar).account_months(PANEL_TABLES))
 
 
 def build_org_months(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
-    """Store the organization panel with its history features and nested account lists.
-
-    An organization with too many accounts for one row has a null list; its accounts are stored
-    one per row in ``unlisted_accounts``.
-    """
-    owners = monthly_owners(sources, calendar.panel_span.starts, calendar.anchor_date)
-    members = org_members(warehouse.read(ACCOUNT_MONTHS, ["cohort_month", *LISTED_FIELDS]), owners)
-    rollup = org_rollup(members)
-    lists, unlisted = nest_or_spill(members, ORG_MONTH)
-    warehouse.replace(UNLISTED_ACCOUNTS, unlisted)
-    listed = rollup.join(lists, ORG_MONTH, "left")
-    return warehouse.replace(ORG_MONTHS, with_history_features(listed))
+    """Store the organization panel with its history features and nested account lists."""
+    panels = Panels(sources, calendar, warehouse)
+    return _store_with_lists(panels, ORG_MONTHS, panels.org_months(with_lists=True))
 
 
 def build_org_sentiment(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     """Store monthly and rolling call sentiment for every row of the organization panel."""
-    panel = warehouse.read(ORG_MONTHS, ORG_MONTH)
-    return warehouse.replace(ORG_SENTIMENT, org_sentiment(panel, sources, calendar))
+    return warehouse.replace(ORG_SENTIMENT, Panels(sources, calendar, warehouse).org_sentiment())
 
 
 def build_master_table(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     """Store the organization panel with statuses, targets and exclusion flags."""
-    panel, statuses = warehouse.read(ORG_MONTHS, ORG_MONTH), warehouse.read(ORG_STATUS)
-    return warehouse.replace(MASTER, master_table(panel, statuses, calendar.run_date))
+    panels = Panels(sources, calendar, warehouse)
+    return _store_with_lists(panels, MASTER, panels.master(with_lists=True))
 
 
 def build_model_features(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
-    """Store the master table with all compound and sentiment features."""
-    master, sentiment = warehouse.read(MASTER, ORG_MONTH), warehouse.read(ORG_SENTIMENT, ORG_MONTH)
-    return warehouse.replace(MODEL_FEATURES, model_features(master, sentiment))
+    """Store the targets and flags with all history, compound and sentiment features."""
+    panels = Panels(sources, calendar, warehouse)
+    return _store_with_lists(panels, MODEL_FEATURES, panels.model_features(with_lists=True))
 
 
 class Stage(NamedTuple):
     table: str
     build: Callable[[Sources, Warehouse, Calendar], DataFrame]
-    inputs: tuple[str, ...] = ()
     key: str = "org_id"
     month: str = "cohort_month"
 
@@ -90,25 +92,13 @@ class Stage(NamedTuple):
 STAGES = (
     Stage(ORG_STATUS, build_org_status, month="month_end"),
     Stage(ACCOUNT_MONTHS, build_account_months, key="account_id"),
-    Stage(ORG_MONTHS, build_org_months, (ACCOUNT_MONTHS,)),
-    Stage(ORG_SENTIMENT, build_org_sentiment, (ORG_MONTHS,)),
-    Stage(MASTER, build_master_table, (ORG_MONTHS, ORG_STATUS)),
-    Stage(MODEL_FEATURES, build_model_features, (MASTER, ORG_SENTIMENT)),
+    Stage(ORG_MONTHS, build_org_months),
+    Stage(ORG_SENTIMENT, build_org_sentiment),
+    Stage(MASTER, build_master_table),
+    Stage(MODEL_FEATURES, build_model_features),
 )
 
 
-def build_with_inputs(
-    table: str, sources: Sources, warehouse: Warehouse, calendar: Calendar
-) -> DataFrame:
-    """Rebuild one stage table after only those stages that it depends on."""
-    needed = {table}
-    for stage in reversed(STAGES):
-        if stage.table in needed:
-            needed.update(stage.inputs)
-    built = {s.table: s.build(sources, warehouse, calendar) for s in STAGES if s.table in needed}
-    return built[table]
-
-
 def stage_report(warehouse: Warehouse) -> DataFrame:
     """Rows, ids and months of each stored stage table."""
     lines = [

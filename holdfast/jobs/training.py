@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import or_zero
-from holdfast.jobs.stages import MODEL_FEATURES
+from holdfast.panels import MODEL_FEATURES
 from holdfast.ml import evaluation
 from holdfast.ml.catalog import FEATURES
 from holdfast.ml.model import AttritionModel, Boosting, feature_importance, model_name, stored_nodes

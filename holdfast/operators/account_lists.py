@@ -57,20 +57,25 @@ def nest_accounts(
     )
 
 
-def nest_or_spill(
+def listed_accounts(
     members: DataFrame,
     keys: Sequence[str],
     fields: Sequence[str] = LISTED_FIELDS,
     max_listed: int = MAX_LISTED_ACCOUNTS,
-) -> tuple[DataFrame, DataFrame]:
-    """The ``account_list`` of every key whose accounts fit into a row, and all other accounts flat.
+) -> DataFrame:
+    """The ``account_list`` of every key whose accounts fit into a row.
 
-    Each account is in exactly one of the two results, so a customer of any size can be stored.
+    Larger groups are never gathered; ``unlisted_accounts`` gives their accounts one per row.
     """
-    crowded = members.groupBy(*keys).count().where(F.col("count") > max_listed).select(*keys)
-    lists = nest_accounts(members.join(crowded, list(keys), "left_anti"), keys, fields)
-    spilled = members.join(crowded, list(keys), "left_semi").select(*keys, *fields)
-    return lists.drop("account_count"), spilled
+    crowded = members.groupBy(*keys).count().where(F.col("count") > max_listed)
+    fitting = members.join(crowded, list(keys), "left_anti")
+    return nest_accounts(fitting, keys, fields).drop("account_count")
+
+
+def unlisted_accounts(members: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The members of those rows of a stored table that got no ``account_list``."""
+    crowded = stored.where(F.isnull("account_list")).select(*keys)
+    return members.limit(0) if crowded.isEmpty() else members.join(crowded, list(keys), "left_semi")
 
 
 def parse_account_list(text: str) -> Column:

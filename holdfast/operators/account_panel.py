@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import or_zero
 from holdfast.functions.dates import date_array, falls_within, month_of, months_apart
+from holdfast.functions.numbers import compact_amounts
 from holdfast.operators import accounts, facts
 from holdfast.operators.facts import ACCOUNT_MONTH
+from holdfast.operators.skew import over_all_cores
 from holdfast.periods import DEFAULT_HORIZON, HORIZONS, MonthSpan
 from holdfast.sources.tables import Sources
 
@@ -42,8 +44,9 @@ PANEL_TABLES = (*MEASURE_TABLES, "purchase_lines", "bureau_reports")
 def _account_attributes(sources: Sources, first_month: date, tables: Collection[str]) -> DataFrame:
     traits = {**accounts.account_traits(), **accounts.application_traits()}
     programs = accounts.account_closures(sources["account_activity"])
+    in_scope = accounts.accounts_in_scope(sources["accounts"], first_month)
     attributes = (
-        accounts.accounts_in_scope(sources["accounts"], first_month)
+        over_all_cores(in_scope, "account_id")
         .withColumns(traits)
         .select("account_id", "partner", "industry_code", "industry_name", *traits)
         .join(programs.select("account_id", "program_id"), "account_id", "left")
@@ -75,11 +78,11 @@ def account_months(
     filled = []
     for table, (moment, summarize) in _MONTHLY_MEASURES.items():
         if table in ("account_activity", *tables):
-            measures = summarize(sources[table].where(span.holds(moment)))
+            measures = compact_amounts(summarize(sources[table].where(span.holds(moment))))
             panel = panel.join(measures, ACCOUNT_MONTH, "left")
             filled += [name for name in measures.columns if name not in _NOT_FILLED]
     if "bureau_reports" in tables:
-        bureau = facts.bureau_changes(sources["bureau_reports"], span)
+        bureau = compact_amounts(facts.bureau_changes(sources["bureau_reports"], span))
         panel = panel.join(bureau, ACCOUNT_MONTH, "left").fillna({"bureau_hit": False})
         filled += [name for name in bureau.columns if "_change_" in name]
     return panel.withColumns(

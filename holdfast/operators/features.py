@@ -11,7 +11,7 @@ from holdfast.functions.dates import months_apart
 from holdfast.functions.numbers import ratio, ratio_if_positive
 from holdfast.functions.timeline import Timeline
 from holdfast.operators.facts import CASE_COUNTS
-from holdfast.operators.org_panel import ORG_MONTH
+from holdfast.operators.org_panel import ORG_MONTH, ROLLED_UP
 
 MONTHS = Timeline()
 
@@ -113,7 +113,7 @@ def trend_features() -> dict[str, Column]:
         "decline_trend": _decline_rate(3) - _decline_rate(6, skip=1),
         "limit_change": F.col("credit_limit") - MONTHS.mean("credit_limit", 6),
         "recent_fee_waiver": MONTHS.last("sum", "case_fee_waiver", 6) > 0,
-        "fee_ratio_trend": F.expr(_FEE_RATIO) - MONTHS.mean(_FEE_RATIO, 3, skip=3),
+        "fee_ratio_trend": F.expr(_FEE_RATIO) - MONTHS.last("avg", _FEE_RATIO, 3, skip=3),
     }
 
 
@@ -148,7 +148,9 @@ def activity_features() -> dict[str, Column]:
 
 
 def model_features(master: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """The master table with every compound feature and the call sentiment."""
+    """The master table with the compound and sentiment features in place of the raw measures."""
+    reasons = [name for name in CASE_COUNTS if name != "cases"]
+    raw = [*ROLLED_UP["sum"], *(f"{name}_lag{rows}" for name in reasons for rows in LAGS[name])]
     compound = master.withColumns(
         {
             "fleet_segment": FLEET_SEGMENTS.label("outstanding_cards"),
@@ -158,4 +160,4 @@ def model_features(master: DataFrame, sentiment: DataFrame) -> DataFrame:
             **activity_features(),
         }
     )
-    return compound.join(sentiment, ORG_MONTH, "left")
+    return compound.drop(*raw).join(sentiment, ORG_MONTH, "left")

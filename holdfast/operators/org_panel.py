@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.numbers import compact_amounts
 from holdfast.operators.accounts import RISK_GRADE_BUCKETS
 from holdfast.operators.facts import ACCOUNT_MONTH, CASE_COUNTS
 from holdfast.operators.ownership import ownership_bridge
@@ -35,7 +36,7 @@ ROLLED_UP = {
 }
 
 
-def monthly_owners(sources: Sources, months: list[date], anchor_date: date) -> DataFrame:
+def monthly_owners(sources: Sources, months: list[date], anchor_date: date | None) -> DataFrame:
     """The organizations that own each account on the first day of each of ``months``."""
     accounts = sources["accounts"].select("account_id", "account_uri")
     bridge = ownership_bridge(accounts, sources["ownership_history"], months, anchor_date)
@@ -55,10 +56,11 @@ def org_rollup(members: DataFrame) -> DataFrame:
     # Comparing buckets by position keeps the aggregation hash-based; a maximum of text sorts.
     buckets = F.lit(RISK_GRADE_BUCKETS)
     worst_bucket = F.max(F.array_position(buckets, F.col("risk_grade_bucket"))).cast("int")
-    return members.groupBy(*ORG_MONTH).agg(
+    rollup = members.groupBy(*ORG_MONTH).agg(
         F.count("*").alias("account_count"),
         F.count_if("is_active_month").alias("active_accounts"),
         F.max("tenure_months").alias("max_tenure"),
         F.get(buckets, worst_bucket - 1).alias("risk_grade_bucket"),
         *[F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in rolled.items()],
     )
+    return compact_amounts(rollup)

@@ -18,6 +18,7 @@ from holdfast.functions.bands import CARD_RANGES, SIZE_SEGMENTS
 from holdfast.functions.columns import is_true, look_up
 from holdfast.functions.dates import date_array
 from holdfast.functions.numbers import (
+    AMOUNT,
     amount_total,
     currency_text,
     ratio_if_positive,
@@ -112,8 +113,8 @@ def silent_attrition_impact(
     silent = _reported_status(master, period).where(F.col("status") == SILENT)
     return silent.join(business, "org_id", "left").agg(
         F.count("*").alias("silent_orgs"),
-        F.sum("volume").alias("volume_missed"),
-        F.sum("revenue").alias("revenue_missed"),
+        F.sum("volume").cast(AMOUNT).alias("volume_missed"),
+        F.sum("revenue").cast(AMOUNT).alias("revenue_missed"),
     )
 
 
@@ -215,8 +216,8 @@ def partial_vs_complete_churn(
         "account_id",
         F.coalesce("org_id", F.lit(UNMAPPED)).alias("org_id"),
         F.when(F.col("stays"), PARTIAL).otherwise(COMPLETE).alias("churn_class"),
-        "volume",
-        "revenue",
+        F.col("volume").cast(AMOUNT),
+        F.col("revenue").cast(AMOUNT),
         CARD_RANGES.label("cards").alias("account_card_range"),
         CARD_RANGES.label(F.coalesce("org_cards", "cards")).alias("org_card_range"),
     )

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Keeping work spread over the cluster when keys or files would concentrate it."""
 
 from __future__ import annotations
 
@@ -14,6 +14,16 @@ ROWS_PER_SALT = 500_000
 MAX_HOT_KEYS = 10_000
 
 
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a table of few files whose rows are about to be multiplied.
+
+    Spark sizes tasks by the bytes they read, so a compact table would otherwise leave most cores
+    idle while a few expand it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if 0 < len(rows.inputFiles()) < cores else rows
+
+
 def _with_salt_count(frame: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
     same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in on]
     salts = F.coalesce("_salts", F.lit(1)).alias("_salts")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.numbers import wide_amounts
 from holdfast.jobs import stages
 from holdfast.operators import accounts, facts
 from holdfast.periods import DEFAULT_CALENDAR, Calendar
@@ -76,4 +77,4 @@ def build_account_months(
     """Store the dense account-by-month panel and return its main columns."""
     sources = Sources.from_folder(spark, data_dir)
     stored = stages.build_account_months(sources, Warehouse.scratch(spark), calendar)
-    return stored.select(*ACCOUNT_MONTH_COLUMNS)
+    return wide_amounts(stored.select(*ACCOUNT_MONTH_COLUMNS))

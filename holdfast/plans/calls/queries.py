@@ -33,7 +33,7 @@ def build_org_sentiment(
 ) -> DataFrame:
     """Store and return each organization's monthly and rolling call sentiment."""
     sources, warehouse = Sources.from_folder(spark, data_dir), Warehouse.scratch(spark)
-    return stages.build_with_inputs(stages.ORG_SENTIMENT, sources, warehouse, calendar)
+    return stages.build_org_sentiment(sources, warehouse, calendar)
 
 
 def approx_sentiment_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from holdfast.functions.numbers import wide_amounts
 from holdfast.jobs import stages
 from holdfast.ml.catalog import ALL_FEATURES
 from holdfast.operators import features
@@ -11,7 +12,7 @@ from holdfast.operators.account_lists import nest_accounts, owned_accounts
 from holdfast.operators.org_panel import ORG_MONTH
 from holdfast.operators.targets import hard_and_silent, training_rows
 from holdfast.periods import DEFAULT_CALENDAR, DEFAULT_HORIZON, Calendar
-from holdfast.plans.panels import Panels
+from holdfast.panels import MODEL_FEATURES, Panels
 from holdfast.sources.tables import Sources, require_columns
 from holdfast.sources.warehouse import Warehouse
 
@@ -43,20 +44,15 @@ MODEL_CONTEXT_COLUMNS = """
 """.split()
 
 
-def _build(spark: SparkSession, data_dir: str, calendar: Calendar, table: str) -> DataFrame:
-    sources = Sources.from_folder(spark, data_dir)
-    return stages.build_with_inputs(table, sources, Warehouse.scratch(spark), calendar)
-
-
 def _of_rollup(panels: Panels, columns: dict[str, Column]) -> DataFrame:
-    return panels.org_rollup.withColumns(columns).select(*ORG_MONTH, *columns)
+    return panels.org_rollup().withColumns(columns).select(*ORG_MONTH, *columns)
 
 
 def org_month_rollup(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The account panel summed per owning organization and month."""
-    return Panels.open(spark, data_dir, calendar).org_rollup.select(*ROLLUP_COLUMNS)
+    return wide_amounts(Panels.open(spark, data_dir, calendar).org_rollup().select(*ROLLUP_COLUMNS))
 
 
 def org_account_lists(
@@ -92,22 +88,28 @@ def build_org_months(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Store the organization panel with its history features and return its main columns."""
-    return _build(spark, data_dir, calendar, stages.ORG_MONTHS).select(*ORG_MONTH_COLUMNS)
+    sources, warehouse = Sources.from_folder(spark, data_dir), Warehouse.scratch(spark)
+    stages.build_account_months(sources, warehouse, calendar)
+    stored = stages.build_org_months(sources, warehouse, calendar)
+    return wide_amounts(stored.select(*ORG_MONTH_COLUMNS))
 
 
 def build_master_table(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Store the master table and return its statuses, targets and exclusion flags."""
-    return _build(spark, data_dir, calendar, stages.MASTER).select(*MASTER_COLUMNS)
+    sources = Sources.from_folder(spark, data_dir)
+    stored = stages.build_master_table(sources, Warehouse.scratch(spark), calendar)
+    return wide_amounts(stored.select(*MASTER_COLUMNS))
 
 
 def build_model_features(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Store the table that training and scoring read and return what the models use of it."""
-    stored = _build(spark, data_dir, calendar, stages.MODEL_FEATURES)
-    return stored.select(*MODEL_CONTEXT_COLUMNS, *ALL_FEATURES)
+    sources = Sources.from_folder(spark, data_dir)
+    stored = stages.build_model_features(sources, Warehouse.scratch(spark), calendar)
+    return wide_amounts(stored.select(*MODEL_CONTEXT_COLUMNS, *ALL_FEATURES))
 
 
 def rebuild_all_stages(
@@ -126,6 +128,7 @@ def training_population(
 ) -> DataFrame:
     """The clean, mature rows and the features on which the hard and silent models train."""
     hard, silent = hard_and_silent(horizon)
-    table = Panels.open(spark, data_dir, calendar).model_features
-    require_columns(table, ALL_FEATURES, stages.MODEL_FEATURES)
-    return training_rows(table, hard).select(*ORG_MONTH, hard.column, silent.column, *ALL_FEATURES)
+    table = Panels.open(spark, data_dir, calendar).model_features()
+    require_columns(table, ALL_FEATURES, MODEL_FEATURES)
+    columns = [*ORG_MONTH, hard.column, silent.column, *ALL_FEATURES]
+    return wide_amounts(training_rows(table, hard).select(*columns))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.jobs import training
-from holdfast.jobs.stages import MODEL_FEATURES
+from holdfast.panels import MODEL_FEATURES
 from holdfast.ml import explanation, model
 from holdfast.ml.catalog import FEATURES
 from holdfast.ml.model import AttritionModel
@@ -20,7 +20,7 @@ from holdfast.operators.account_panel import with_closure_label
 from holdfast.operators.org_panel import ORG_MONTH
 from holdfast.operators.targets import GENERAL_TARGETS, Target
 from holdfast.periods import DEFAULT_CALENDAR, DEFAULT_HORIZON, Calendar
-from holdfast.plans.panels import Panels
+from holdfast.panels import Panels
 from holdfast.session import side_by_side
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import Sources
@@ -34,7 +34,7 @@ _CONTEXT = ("is_noise", "is_post_attrition", "short_history_15m", "open_accounts
 def _store_features(panels: Panels, wanted: Sequence[Target]) -> Warehouse:
     """A scratch warehouse with those columns of the model features that the targets need."""
     used = [name for t in wanted for name in (t.column, t.immature_flag, *FEATURES[t.kind])]
-    table = panels.model_features.select(*ORG_MONTH, *_CONTEXT, *dict.fromkeys(used))
+    table = panels.model_features().select(*ORG_MONTH, *_CONTEXT, *dict.fromkeys(used))
     warehouse = Warehouse.scratch(table.sparkSession)
     warehouse.replace(MODEL_FEATURES, table)
     return warehouse

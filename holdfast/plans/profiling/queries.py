@@ -13,7 +13,7 @@ from holdfast.operators.account_panel import with_closure_label
 from holdfast.operators.facts import ACCOUNT_MONTH
 from holdfast.operators.targets import GENERAL_TARGETS
 from holdfast.periods import DEFAULT_CALENDAR, Calendar
-from holdfast.plans.panels import Panels
+from holdfast.panels import Panels
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ def profile_features(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Every panel feature's information value, drift, lift and gaps for every attrition target."""
-    master = Panels.open(spark, data_dir, calendar).master
+    master = Panels.open(spark, data_dir, calendar).master()
     return build_feature_profile(Warehouse.scratch(spark), table=master)
 
 
@@ -50,7 +50,7 @@ def iv_by_horizon(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The features' information values for the four horizons side by side, strongest first."""
-    master = Panels.open(spark, data_dir, calendar).master
+    master = Panels.open(spark, data_dir, calendar).master()
     profile = profiling.profile_features(master, GENERAL_TARGETS, PROFILED_FEATURES)
     return profiling.iv_by_horizon(profile, GENERAL_TARGETS)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators import quality
 from holdfast.operators.features import short_history_flags
 from holdfast.periods import DEFAULT_CALENDAR, Calendar
-from holdfast.plans.panels import Panels
+from holdfast.panels import Panels
 from holdfast.sources.tables import Sources
 
 
@@ -21,7 +21,7 @@ def label_balance(
 ) -> DataFrame:
     """How exclusion flags and targets are distributed together in the master table."""
     panels = Panels.open(spark, data_dir, calendar)
-    return quality.label_balance(panels.labelled(panels.org_volumes))
+    return quality.label_balance(panels.labelled(panels.org_volumes()))
 
 
 def training_filter_counts(
@@ -29,7 +29,7 @@ def training_filter_counts(
 ) -> DataFrame:
     """For every target, the rows and positives that survive the filters and the split by time."""
     panels = Panels.open(spark, data_dir, calendar)
-    labels = panels.labelled(panels.org_volumes.withColumns(short_history_flags()))
+    labels = panels.labelled(panels.org_volumes().withColumns(short_history_flags()))
     return quality.training_filter_counts(labels)
 
 
@@ -38,4 +38,4 @@ def stage_join_coverage(
 ) -> DataFrame:
     """How well the feature panel and the status table match by organization and by month."""
     panels = Panels.open(spark, data_dir, calendar)
-    return quality.stage_join_coverage(panels.org_volumes, panels.org_status)
+    return quality.stage_join_coverage(panels.org_volumes(), panels.org_status())

@@ -11,7 +11,7 @@ from holdfast.operators import cohorts, reconciliation
 from holdfast.operators.accounts import account_closures
 from holdfast.operators.reconciliation import ChurnScope, ReportPeriod
 from holdfast.periods import DEFAULT_CALENDAR, Calendar, MonthSpan, month_start
-from holdfast.plans.panels import Panels
+from holdfast.panels import Panels
 
 TIMESERIES_MONTHS = 24
 
@@ -28,7 +28,7 @@ def _report_months(calendar: Calendar, months: Sequence[date] | None) -> Sequenc
 
 
 def _reported_master(panels: Panels, period: ReportPeriod) -> DataFrame:
-    return panels.labelled(panels.narrowed(MonthSpan(period.report_month)).org_volumes)
+    return panels.labelled(panels.of_months(MonthSpan(period.report_month)).org_volumes())
 
 
 def _closures(panels: Panels) -> DataFrame:
@@ -43,9 +43,9 @@ def closed_accounts_by_status(
 ) -> DataFrame:
     """How many closed accounts belong to customers that are healthy, lost or closed by force."""
     panels, period = Panels.open(spark, data_dir, calendar), _period(calendar, period)
-    base = panels.narrowed(MonthSpan(period.base_month), _BILLING)
+    base = panels.of_months(MonthSpan(period.base_month))
     return reconciliation.closed_accounts_by_status(
-        base.account_months, _closures(panels), base.owners, _reported_master(panels, period), period
+        base.account_months(_BILLING), _closures(panels), base.owners, _reported_master(panels, period), period
     )
 
 
@@ -57,9 +57,9 @@ def silent_attrition_impact(
 ) -> DataFrame:
     """The silent attrition that a report based on account closures misses."""
     panels, period = Panels.open(spark, data_dir, calendar), _period(calendar, period)
-    base = panels.narrowed(MonthSpan(period.base_month), _BILLING)
+    base = panels.of_months(MonthSpan(period.base_month))
     return reconciliation.silent_attrition_impact(
-        base.account_months, base.owners, _reported_master(panels, period), period
+        base.account_months(_BILLING), base.owners, _reported_master(panels, period), period
     )
 
 
@@ -71,8 +71,8 @@ def involuntary_by_size(
 ) -> DataFrame:
     """How much of the period's account closures was involuntary, by number of cards."""
     panels, period = Panels.open(spark, data_dir, calendar), _period(calendar, period)
-    base = panels.narrowed(MonthSpan(period.base_month), _BILLING)
-    return reconciliation.involuntary_by_size(base.account_months, _closures(panels), period)
+    base = panels.of_months(MonthSpan(period.base_month))
+    return reconciliation.involuntary_by_size(base.account_months(_BILLING), _closures(panels), period)
 
 
 def org_attrition_by_size(
@@ -83,9 +83,9 @@ def org_attrition_by_size(
 ) -> DataFrame:
     """Voluntary and involuntary attrition of organizations by fleet size."""
     panels, period = Panels.open(spark, data_dir, calendar), _period(calendar, period)
-    base = panels.narrowed(MonthSpan(period.base_month))
+    base = panels.of_months(MonthSpan(period.base_month))
     return reconciliation.org_attrition_by_size(
-        base.org_rollup, _reported_master(panels, period), period
+        base.org_rollup(), _reported_master(panels, period), period
     )
 
 
@@ -99,9 +99,9 @@ def partial_vs_complete_churn(
     """For each account closed within a year, whether its organization left completely."""
     months = _report_months(calendar, report_months)
     span = MonthSpan.between(month_start(min(months), -12), max(months))
-    panels = Panels.open(spark, data_dir, calendar).narrowed(span, _BILLING)
+    panels = Panels.open(spark, data_dir, calendar).of_months(span)
     return reconciliation.partial_vs_complete_churn(
-        panels.account_months, _closures(panels), panels.owners, months, scope
+        panels.account_months(_BILLING), _closures(panels), panels.owners, months, scope
     )
 
 
@@ -135,7 +135,7 @@ def attrition_timeseries(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """How many customers were lost in each of the last 24 complete months, and how."""
-    statuses = Panels.open(spark, data_dir, calendar).org_status
+    statuses = Panels.open(spark, data_dir, calendar).org_status()
     return cohorts.attrition_timeseries(statuses, calendar.complete_months(TIMESERIES_MONTHS))
 
 
@@ -143,4 +143,4 @@ def recovery_curve(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """How often organizations resume buying in the six months after dropping to zero."""
-    return cohorts.recovery_curve(Panels.open(spark, data_dir, calendar).org_volumes)
+    return cohorts.recovery_curve(Panels.open(spark, data_dir, calendar).org_volumes())

@@ -9,7 +9,7 @@ from holdfast.operators import contacts, targets
 from holdfast.operators.org_panel import ORG_MONTH
 from holdfast.periods import DEFAULT_CALENDAR, Calendar
 from holdfast.plans.models.queries import store_models
-from holdfast.plans.panels import Panels
+from holdfast.panels import Panels
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def scoring_cohort(
     """The live, not yet lost customers of the latest month that has any."""
     panels = Panels.open(spark, data_dir, calendar)
     shown = [*ORG_MONTH, "status", "open_accounts", "volume"]
-    scorable = targets.scorable_rows(panels.labelled(panels.org_volumes))
+    scorable = targets.scorable_rows(panels.labelled(panels.org_volumes()))
     rows = materialize(scorable.select(*shown, "is_noise", "is_post_attrition"))
     month = targets.latest_scorable_month(rows)
     return targets.scoring_cohort(rows, panels.sources, month).select(*shown)
