@@ -47,30 +47,47 @@ def fit_model(
     return examples
 
 
+def _evaluation(target: Target, part: str) -> str:
+    return f"evaluation/{model_name(target)}/{part}"
+
+
 def evaluate_model(warehouse: Warehouse, target: Target, examples: DataFrame) -> DataFrame:
-    """Score the examples with the stored model and export its reports on the held-out side.
+    """Score the examples with the stored model and report on the held-out side.
 
-    The scores are stored and returned. The reports lie in ``exports/<kind>_<horizon>m``.
+    The scores are stored and returned. The reports are exported to ``<kind>_<horizon>m/``.
     """
     model, name = AttritionModel.load(warehouse, target), model_name(target)
     identity = [F.lit(target.kind).alias("model"), F.lit(target.horizon).alias("horizon")]
     scored = model.score(examples).select(*identity, *ORG_MONTH, "label", "side", "score")
-    stored = warehouse.replace(f"training_scores/{name}", scored)
-
+    stored = warehouse.replace(_evaluation(target, "scores"), scored)
     held_out = stored.where(F.col("side") == TEST)
-    metrics = materialize(evaluation.ranking_metrics(held_out, _MODEL))
-    logger.info("%s on held-out organizations: %s", name, metrics.first())
+
+    def ranking_metrics() -> DataFrame:
+        measured = evaluation.ranking_metrics(held_out, _MODEL)
+        metrics = warehouse.replace(_evaluation(target, "metrics"), measured)
+        logger.info("on held-out organizations: %s", metrics.first())
+        return metrics
+
     reports = {
-        "ranking_metrics": metrics,
-        "classification_report": evaluation.classification_report(held_out, _MODEL),
-        "lift_table": evaluation.lift_table(held_out, _MODEL, ORG_MONTH).orderBy("decile"),
-        "feature_importance": feature_importance(stored_nodes(warehouse, target), model),
+        "ranking_metrics": ranking_metrics,
+        "classification_report": lambda: evaluation.classification_report(held_out, _MODEL),
+        "lift_table": lambda: evaluation.lift_table(held_out, _MODEL, ORG_MONTH).orderBy("decile"),
+        "feature_importance": lambda: feature_importance(stored_nodes(warehouse, target), model),
     }
-    for title, report in reports.items():
-        warehouse.export_csv(f"{name}/{title}", report)
+
+    def export(title: str) -> None:
+        warehouse.export_csv(f"{name}/{title}", reports[title]())
+
+    side_by_side(warehouse.spark, export, list(reports))
     return stored
 
 
+def holdout_metrics(warehouse: Warehouse, targets: Sequence[Target]) -> DataFrame:
+    """The ROC area and average precision that the stored models reached when they were trained."""
+    stored = [warehouse.read(_evaluation(target, "metrics")) for target in targets]
+    return reduce(DataFrame.unionByName, stored)
+
+
 def train_models(
     warehouse: Warehouse,
     targets: Sequence[Target],

@@ -25,8 +25,7 @@ LISTED_FIELDS = ("account_id", "program_id", "gross_spend", "volume")
 # A list of this many accounts takes about 10 MB, which is as large as a stored row should get.
 MAX_LISTED_ACCOUNTS = 100_000
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENTRY = f"account_id string, program_id string, gross_spend {AMOUNT}, volume {AMOUNT}"
+_END_MARK = "end of list"
 
 
 def owned_accounts(sources: Sources, span: MonthSpan, calendar: Calendar) -> DataFrame:
@@ -84,18 +83,28 @@ def parse_account_list(text: str) -> Column:
     Older exports hold bare account ids instead of objects; their other fields are null.
     """
     # Spark's parser stops at the first closing bracket. Reading the text as the first of two
-    # lists makes it look at whatever follows as well.
-    wrapped = F.concat(F.lit("["), text, F.lit(",[]]"))
-    elements = F.get(F.from_json(wrapped, "array<array<string>>", _STRICT_JSON), 0)
+    # elements makes it look at whatever follows as well.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
     def entry(element: Column) -> Column:
-        bare = F.to_json(F.struct(element.alias("account_id")))
-        return F.from_json(F.when(element.startswith("{"), element).otherwise(bare), _ENTRY)
-
-    def cleaned(account: Column) -> Column:
-        return account.withField("program_id", unquoted(account["program_id"]))
-
-    return F.transform(F.transform(elements, entry), cleaned)
+        def field(name: str, kind: str) -> Column:
+            return F.try_variant_get(element, f"$.{name}", kind)
+
+        is_object = element.try_cast("struct<account_id: variant>").isNotNull()
+        number = F.when(is_object, field("account_id", "string")).otherwise(element.cast("string"))
+        return F.struct(
+            number.alias("account_id"),
+            unquoted(field("program_id", "string")).alias("program_id"),
+            *[field(amount, AMOUNT).alias(amount) for amount in ("gross_spend", "volume")],
+        )
+
+    def entries(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+        elements = F.try_variant_get(parsed, "$[0]", "array<variant>")
+        return F.when(is_whole, F.transform(elements, entry))
+
+    # Passing the parsed text through a one-element array has it parsed only once.
+    return F.transform(F.array(wrapped), entries)[0]
 
 
 def summarize_account_lists(exported: DataFrame, text: str = "account_list") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rate every feature against every attrition target, with one sort and one scan for them all."""
+"""Rate every feature against every attrition target, in two scans for them all."""
 
 from __future__ import annotations
 
@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from holdfast.functions.columns import or_zero
+from holdfast.functions.columns import ColumnOrName, or_zero
 from holdfast.functions.numbers import ratio
 from holdfast.operators import statistics
+from holdfast.operators.encoding import label_codes, with_code
 from holdfast.operators.org_panel import ORG_MONTH
-from holdfast.operators.ranking import SortedGroups, decile, number_short_list
+from holdfast.operators.ranking import decile_runs, number_short_list
 from holdfast.operators.sampling import draw, sample_exactly
 from holdfast.operators.targets import Target
 from holdfast.periods import month_start
@@ -90,9 +91,13 @@ def _populations(
     return [_Population(f"h{h}", shared, side(shared[0])) for h, shared in by_horizon.items()]
 
 
-def _count_labels(values: DataFrame, keys: Sequence[Column | str], targets, *more) -> DataFrame:
-    positives = [F.sum(target.column).alias(target.column) for target in targets]
-    return values.groupBy("feature", *keys).agg(F.count("*").alias("size"), *positives, *more)
+def _event_counts(populations: Sequence[_Population]) -> list[Column]:
+    return [F.sum(t.column).alias(t.column) for p in populations for t in p.targets]
+
+
+def _add_up(runs: DataFrame, keys: Sequence[ColumnOrName], populations: Sequence[_Population]) -> DataFrame:
+    size = F.sum("size").alias("size")
+    return runs.groupBy("feature", *keys).agg(size, *_event_counts(populations))
 
 
 def _per_target(counts: DataFrame, populations: Sequence[_Population], *fields: str) -> DataFrame:
@@ -111,52 +116,54 @@ def _per_target(counts: DataFrame, populations: Sequence[_Population], *fields:
     return counts.selectExpr("*", f"inline(array({', '.join(f'struct({e})' for e in entries)}))")
 
 
-def _as_label_counts(counts: DataFrame, bin_column: str) -> DataFrame:
-    return counts.groupBy(*_PAIR, bin_column).agg(
-        F.sum("events").alias("event_count"),
-        F.sum(F.col("size") - F.col("events")).alias("non_event_count"),
-    )
-
-
-def _rank_summary(values: DataFrame, populations: Sequence[_Population], targets) -> DataFrame:
-    """Sort each feature once and count the labels per decile of every population at a time."""
-    trains = {p.name: F.col(p.column("side")).eqNullSafe(_TRAIN) for p in populations}
-    used = values.where(F.isnotnull("value") & F.array_contains(F.array(*trains.values()), True))
-    weights = {name: is_train.cast("int") for name, is_train in trains.items()}
-    ranked = SortedGroups.of(used, ["feature"], ["value", "tie"]).with_sums(weights).rows
-
-    places = []
-    for population in populations:
-        rank, count = population.column("so_far"), population.column("total")
-        is_train = trains[population.name]
-        tenths = F.expr(f"10 * {rank} div {count}")
-        places.append(F.when(is_train, decile(rank, count)).alias(population.column("decile")))
-        places.append(F.when(is_train, tenths).alias(population.column("tenths")))
-    return materialize(_count_labels(ranked, places, targets, F.min("value").alias("value")))
+def _as_numbers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The stored rows with a ``tie`` breaker, numbers rounded and texts coded in sorted order."""
+    texts = [name for name, kind in rows.dtypes if name in features and kind == "string"]
+    rounded = {
+        name: F.expr(f"round(double(`{name}`), {DECIMAL_PLACES})")
+        for name, kind in rows.dtypes
+        if name in features and kind in ("float", "double")
+    }
+    stored = materialize(rows.withColumns({"tie": statistics.tie_breaker("org_id"), **rounded}))
+    if not texts:
+        return stored
+    codes = label_codes(stored, texts)
+    for name in texts:
+        coded = with_code(stored, codes, name, "_number")
+        stored = coded.withColumn(name, F.when(F.isnotnull(name), F.col("_number"))).drop("_number")
+    return materialize(stored)
+
+
+def _runs(rows: DataFrame, features: Sequence[str], populations: Sequence[_Population]) -> DataFrame:
+    """All feature values, condensed as far as every population's deciles allow."""
+    sides = {population.column("side"): population.side for population in populations}
+    labels = [target.column for population in populations for target in population.targets]
+    values = statistics.long_form(rows.withColumns(sides), ["tie", *sides, *labels], features)
+    ranked = {p.name: (F.col(p.column("side")) == _TRAIN) & F.isnotnull("value") for p in populations}
+    events = _event_counts(populations)
+    return materialize(decile_runs(values, ["feature"], ["value", "tie"], ranked, [*sides], events))
 
 
-def _separation(summary: DataFrame, populations: Sequence[_Population]) -> DataFrame:
+def _separation(runs: DataFrame, populations: Sequence[_Population]) -> DataFrame:
     """Information value and the best decile's event rate."""
-    deciles = _per_target(summary, populations, "decile").where(F.isnotnull("decile"))
-    rated = statistics.with_information_value(_as_label_counts(deciles, "decile"), _PAIR)
+    counts = _add_up(runs, [population.column("decile") for population in populations], populations)
+    deciles = _per_target(counts, populations, "decile").where(F.isnotnull("decile"))
+    bins = statistics.run_label_counts(deciles, [*_PAIR, "decile"])
+    rated = statistics.with_information_value(bins, _PAIR)
     event_rate = ratio("event_count", F.col("event_count") + F.col("non_event_count"))
     return rated.groupBy(*_PAIR).agg(F.max("iv").alias("iv"), F.max(event_rate).alias("best_rate"))
 
 
-def _bin_summary(
-    values: DataFrame, summary: DataFrame, populations: Sequence[_Population], targets
-) -> DataFrame:
-    """Count all rows per side and bin. Missing values go to the bin of the median."""
-    cuts = summary.groupBy("feature").agg(
-        *[statistics.cut_points(p.column("tenths")).alias(p.column("cuts")) for p in populations]
-    )
+def _bins(runs: DataFrame, populations: Sequence[_Population]) -> DataFrame:
+    """All rows counted per side and bin. Missing values go to the bin of the median."""
+    cuts = runs.groupBy("feature").agg(*[statistics.cut_points(p.name) for p in populations])
     keys = [F.isnull("value").alias("is_missing")]
     for population in populations:
         points = population.column("cuts")
         number = statistics.bin_number(f"coalesce(value, {points}[4])", points)
         keys += [population.column("side"), number.alias(population.column("bin"))]
     # One row per listed feature is broadcast.
-    counts = _count_labels(values.join(F.broadcast(cuts), "feature"), keys, targets)
+    counts = _add_up(runs.join(F.broadcast(cuts), "feature"), keys, populations)
     return materialize(_per_target(counts, populations, "side", "bin"))
 
 
@@ -170,7 +177,7 @@ def _distribution(bins: DataFrame) -> DataFrame:
         rows_where(f"side = {_TRAIN} AND NOT is_missing").alias("train_values"),
         rows_where(f"side = {_TEST} AND NOT is_missing").alias("test_values"),
     )
-    training = _as_label_counts(bins.where(F.col("side") == _TRAIN), "bin")
+    training = statistics.run_label_counts(bins.where(F.col("side") == _TRAIN), [*_PAIR, "bin"])
     information = training.groupBy(*_PAIR).agg(
         statistics.mutual_information().alias("mutual_info"),
         F.expr("try_divide(sum(event_count), sum(event_count + non_event_count)) AS event_rate"),
@@ -196,24 +203,13 @@ def profile_features(
     """
     flags = dict.fromkeys(name for t in targets for name in (t.column, t.immature_flag))
     require_columns(master, [*ORG_MONTH, *flags, *features], "the profiled table")
-    rows = materialize(
-        master.select(
-            *ORG_MONTH,
-            *flags,
-            statistics.tie_breaker("org_id").alias("tie"),
-            *[F.expr(f"round(double(`{name}`), {DECIMAL_PLACES}) AS `{name}`") for name in features],
-        )
-    )
+    rows = _as_numbers(master.select(*ORG_MONTH, *flags, *features), features)
     populations = _populations(rows, targets, max_negatives)
-    sides = {population.column("side"): population.side for population in populations}
-    kept = ["tie", *sides, *(target.column for target in targets)]
-    values = statistics.long_form(rows.withColumns(sides), kept, features)
-
-    summary = _rank_summary(values, populations, targets)
-    bins = _bin_summary(values, summary, populations, targets)
+    runs = _runs(rows, features, populations)
+    rated = _separation(runs, populations).join(_distribution(_bins(runs, populations)), _PAIR)
     lift = or_zero(ratio("best_rate", "event_rate")).alias("max_lift")
-    rated = _separation(summary, populations).join(_distribution(bins), _PAIR)
-    return rated.select(*_PAIR, "iv", "psi", lift, "mutual_info", "missing_share")
+    metrics = rated.select(*_PAIR, "iv", "psi", lift, "mutual_info", "missing_share")
+    return statistics.with_feature_names(metrics, features)
 
 
 def iv_by_horizon(profile: DataFrame, targets: Sequence[Target]) -> DataFrame:

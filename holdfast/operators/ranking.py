@@ -4,6 +4,9 @@ A window over a whole group puts it into one task. Here the sort order is instea
 ranges at sampled keys; a window runs inside each range, and a small per-range summary carries
 the result of the earlier ranges forward. The sample only balances the work: any choice of cuts
 gives the same result.
+
+Throughout, ``by`` columns must not be null, ``order`` is ascending with nulls first, and the
+rows are read several times, so they should be stored or cheap to compute.
 """
 
 from __future__ import annotations
@@ -17,64 +20,69 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import or_zero
 from holdfast.sources.storage import materialize
 
-ROWS_PER_RANGE = 1_000_000
+# Ranges that are all sorted should fill a task. Where only a few are, they should be small.
+ROWS_PER_SORTED_RANGE = 1_000_000
+ROWS_PER_COUNTED_RANGE = 200
 RANGES_PER_CORE = 4
 
 # Together these bound the sample, and with it the list of cuts that every task receives.
-MAX_RANGES = 32_768
-SAMPLES_PER_RANGE = 20
+MAX_RANGES = 131_072
+SAMPLES_PER_RANGE = 8
 
 _RANGE = "_range"
 
 
-def _range_number(rows: DataFrame, sort_columns: Sequence[str]) -> Column:
-    """An expression that never falls along the sort order and splits the rows about evenly."""
+def _with_range(rows: DataFrame, sort_columns: Sequence[str], rows_per_range: int) -> DataFrame:
+    """Add a range number that never falls along the sort order and splits the rows about evenly."""
     count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = min(max(RANGES_PER_CORE * cores, count // ROWS_PER_RANGE), MAX_RANGES)
+    ranges = min(max(RANGES_PER_CORE * cores, count // rows_per_range), MAX_RANGES)
     fraction = min(ranges * SAMPLES_PER_RANGE / max(count, 1), 1.0)
 
     key = F.struct(*sort_columns)
-    ordered = F.sort_array(F.collect_list(key))
-    spaced = F.filter(ordered, lambda _, index: (index + 1) % SAMPLES_PER_RANGE == 0)
-    chosen = rows.sample(fraction, seed=0).agg(spaced.alias("cuts"))
-    text, cut_count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
-    cuts = F.sort_array(F.from_json(F.lit(text), chosen.schema["cuts"].dataType))
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
+    sample = rows.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    evenly_spaced = f"get(keys, int(bigint(size(keys)) * number div {ranges}))"
+    cuts = materialize(
+        sample.selectExpr(f"transform(sequence(0, {ranges - 1}), number -> {evenly_spaced}) AS cuts")
+    ).scalar()
 
-    steps = [2**power for power in reversed(range(max(cut_count.bit_length(), 1)))]
-    return or_zero(F.aggregate(F.lit(steps), F.lit(0), bisect))
+    # A binary search, written out step by step so that it is compiled with the scan.
+    ranged, found = rows.withColumns({"_key": key, _RANGE: F.lit(0)}), F.col(_RANGE)
+    for power in reversed(range((ranges - 1).bit_length())):
+        is_passed = F.get(cuts, found + 2**power) <= F.col("_key")
+        ranged = ranged.withColumn(_RANGE, found + F.when(is_passed, 2**power).otherwise(0))
+    return ranged.drop("_key")
 
 
 @dataclass(frozen=True)
 class SortedGroups:
-    """Rows prepared for running aggregates within ``by``, in ascending ``order``.
-
-    ``by`` columns must not be null. For a descending order, pass a negated column. The rows are
-    read several times, so they should be stored or cheap to compute.
-    """
+    """Rows prepared for running aggregates within ``by``. Negate a column to sort it descending."""
 
     ranged: DataFrame
     by: tuple[str, ...]
     order: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> SortedGroups:
-        ranged = rows.withColumn(_RANGE, _range_number(rows, [*by, *order]))
-        return cls(ranged, tuple(by), tuple(order))
+    def of(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        rows_per_range: int = ROWS_PER_SORTED_RANGE,
+    ) -> SortedGroups:
+        return cls(_with_range(rows, [*by, *order], rows_per_range), tuple(by), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
         return self.ranged.drop(_RANGE)
 
     @property
-    def _piece(self) -> list[str]:
+    def piece(self) -> list[str]:
+        """The key of a group's part of one range."""
         return [_RANGE, *self.by]
 
     def _rows_up_to(self, offset: int) -> WindowSpec:
-        ordered = Window.partitionBy(*self._piece).orderBy(*self.order)
+        ordered = Window.partitionBy(*self.piece).orderBy(*self.order)
         return ordered.rowsBetween(Window.unboundedPreceding, offset)
 
     def _earlier_ranges(self) -> WindowSpec:
@@ -86,42 +94,135 @@ class SortedGroups:
         merged = self.ranged.groupBy(*self.ranged.columns).agg(F.count("*").alias("copies"))
         return replace(self, ranged=merged)
 
-    def with_sums(self, weights: Mapping[str, Column]) -> SortedGroups:
-        """Add ``<name>_so_far``, this row included, and ``<name>_total`` per non-null weight."""
-        so_far, earlier = self._rows_up_to(0), self._earlier_ranges()
-        whole_group = Window.partitionBy(*self.by)
-        carried = (
-            self.ranged.groupBy(*self._piece)
-            .agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
+    def summary(self, weights: Mapping[str, Column], *more: Column) -> DataFrame:
+        """Per piece, each weight's sum ``<name>_within`` it, ``<name>_before`` it and in total."""
+        earlier, whole_group = self._earlier_ranges(), Window.partitionBy(*self.by)
+        within = [F.sum(weight).alias(f"{name}_within") for name, weight in weights.items()]
+        carried = {}
+        for name in weights:
+            carried[f"{name}_before"] = or_zero(F.sum(f"{name}_within").over(earlier))
+            carried[f"{name}_total"] = F.sum(f"{name}_within").over(whole_group)
+        return self.ranged.groupBy(*self.piece).agg(*within, *more).withColumns(carried)
+
+    def with_sums(self, weights: Mapping[str, Column], summary: DataFrame | None = None) -> DataFrame:
+        """The rows with ``<name>_so_far``, this row included, and ``<name>_total`` per weight.
+
+        Weights must not be null. Pass their ``summary`` if it is known already.
+        """
+        so_far = self._rows_up_to(0)
+        local = {f"{name}_so_far": F.sum(weight).over(so_far) for name, weight in weights.items()}
+        carried = self.summary(weights) if summary is None else summary
+        return (
+            self.ranged.withColumns(local)
+            .join(carried, self.piece)
             .select(
-                *self._piece,
-                *[or_zero(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in weights],
-                *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in weights],
+                *self.rows.columns,
+                *[F.expr(f"{name}_before + {name}_so_far AS {name}_so_far") for name in weights],
+                *[f"{name}_total" for name in weights],
             )
         )
-        local = {f"{name}_so_far": F.sum(weight).over(so_far) for name, weight in weights.items()}
-        overall = {f"{name}_so_far": F.expr(f"{name}_so_far + _before_{name}") for name in weights}
-        summed = self.ranged.withColumns(local).join(carried, self._piece).withColumns(overall)
-        return replace(self, ranged=summed.drop(*[f"_before_{name}" for name in weights]))
 
     def with_earlier_max(self, name: str, value: Column) -> SortedGroups:
         """Add the greatest ``value`` of the group's earlier rows; null on its first row."""
         carried = (
-            self.ranged.groupBy(*self._piece)
+            self.ranged.groupBy(*self.piece)
             .agg(F.max(value).alias("_before"))
             .withColumn("_before", F.max("_before").over(self._earlier_ranges()))
         )
         local = self.ranged.withColumn(name, F.max(value).over(self._rows_up_to(-1)))
-        overall = local.join(carried, self._piece).withColumn(name, F.greatest(name, "_before"))
+        overall = local.join(carried, self.piece).withColumn(name, F.greatest(name, "_before"))
         return replace(self, ranged=overall.drop("_before"))
 
 
 def with_row_rank(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``row_rank``, from 1, and the group's ``row_count``. ``order`` must leave no ties."""
-    counted = SortedGroups.of(rows, by, order).with_sums({"row": F.lit(1)}).rows
+    counted = SortedGroups.of(rows, by, order).with_sums({"row": F.lit(1)})
     return counted.withColumnsRenamed({"row_so_far": "row_rank", "row_total": "row_count"})
 
 
+def value_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct non-null value, with the place of its rows in the group.
+
+    ``ties`` counts the rows with the value, ``ties_so_far`` those with at most the value and
+    ``ties_total`` all rows. Counting first shrinks a frequent value to a single row.
+    """
+    present = rows.where(F.col(value).isNotNull())
+    counts = materialize(present.groupBy(*by, value).agg(F.count("*").alias("ties")))
+    return SortedGroups.of(counts, by, [value]).with_sums({"ties": F.col("ties")})
+
+
+def decile(rank: str = "row_rank", count: str = "row_count") -> Column:
+    """The equal-count bin, 0 to 9, of a rank. Bin edges are interpolated from 1 to ``count``."""
+    return F.expr(f"int(if({rank} > 1, (10 * ({rank} - 1) - 1) div ({count} - 1), 0))")
+
+
+def decile_runs(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    populations: Mapping[str, Column],
+    keys: Sequence[str] = (),
+    aggregates: Sequence[Column] = (),
+) -> DataFrame:
+    """Condense a few large groups into runs of rows that lie in one exact decile.
+
+    Totals per decile need no full sort. One scan counts the ranges and shows which of them hold
+    the edge of a decile. In a second scan only those keep their single rows, while all others
+    are aggregated on the map side, so that a small part of the rows is shuffled.
+
+    Args:
+        by: Columns with few values, such as a feature or a model; their ranges are broadcast.
+        order: The ranked value, followed by whatever splits its ties.
+        populations: Conditions by name. The rows that meet one are ranked among themselves.
+        keys: Columns on which the rows of a run agree.
+        aggregates: What to compute per run.
+
+    Returns:
+        One row per run with its ``size`` and its least ranked value. For each population it has
+        ``<name>_so_far``, ``<name>_total``, ``<name>_decile`` and ``<name>_tenths``, the whole
+        tenths of the population reached so far; the last two are null outside the population.
+        No run has values on both sides of a value at which a tenth is reached.
+    """
+    value = order[0]
+    flagged = rows.withColumns({name: test.eqNullSafe(True) for name, test in populations.items()})
+    groups = SortedGroups.of(flagged, by, order, ROWS_PER_COUNTED_RANGE)
+    members = {name: F.col(name).cast("int") for name in populations}
+    summary = materialize(groups.summary(members, F.min(value).alias("_least")))
+
+    def tenths(rank: str, name: str) -> str:
+        return f"10 * ({rank}) div greatest({name}_total, 1)"
+
+    holds_edge = " OR ".join(
+        f"{tenths(f'{name}_before', name)} < {tenths(f'{name}_before + {name}_within', name)}"
+        for name in populations
+    )
+    pieces = summary.selectExpr(*groups.piece, "_least", f"{holds_edge} AS _holds_edge")
+    places = {f"_place_{name}": F.when(F.col("_holds_edge"), F.col(name)) for name in order}
+    runs = (
+        groups.ranged.join(F.broadcast(pieces), groups.piece)
+        .withColumns({**places, "_is_above_least": F.col(value) > F.col("_least")})
+        .groupBy(*groups.piece, *places, "_is_above_least", *populations, *keys)
+        .agg(F.count("*").alias("size"), F.min(value).alias(value), *aggregates)
+    )
+    sizes = {name: member * F.col("size") for name, member in members.items()}
+    ranked = SortedGroups(runs, groups.by, tuple(places)).with_sums(sizes, summary)
+    found = {}
+    for name in populations:
+        found[f"{name}_decile"] = F.when(F.col(name), decile(f"{name}_so_far", f"{name}_total"))
+        found[f"{name}_tenths"] = F.when(F.col(name), F.expr(tenths(f"{name}_so_far", name)))
+    return ranked.withColumns(found).drop(*places, "_is_above_least")
+
+
+def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The ``median`` of each of a few groups: the mean of the middle one or two non-null values."""
+    runs = decile_runs(rows.where(F.isnotnull(value)), by, [value], {"all": F.lit(True)})
+    lower, upper = (
+        f"double(min({value}) FILTER (WHERE 2 * all_so_far {reaches} all_total))"
+        for reaches in (">=", ">")
+    )
+    return runs.groupBy(*by).agg(F.expr(f"({lower} + {upper}) / 2 AS median"))
+
+
 def number_short_list(
     rows: DataFrame, order: Sequence[Column], name: str, **totals: Column
 ) -> DataFrame:
@@ -137,27 +238,3 @@ def number_short_list(
     )
     listed = gathered.select(F.posexplode("_entries"), *totals)
     return listed.selectExpr("col.row.*", f"pos + 1 AS {name}", *totals)
-
-
-def decile(rank: str = "row_rank", count: str = "row_count") -> Column:
-    """The equal-count bin, 0 to 9, of a rank. Bin edges are interpolated between 1 and ``count``."""
-    return F.expr(f"int(if({rank} > 1, (10 * ({rank} - 1) - 1) div ({count} - 1), 0))")
-
-
-def value_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null value, with the place of its rows in the group.
-
-    ``ties`` counts the rows with the value, ``ties_so_far`` those with at most the value and
-    ``ties_total`` all rows. Counting first shrinks a frequent value to a single row.
-    """
-    present = rows.where(F.col(value).isNotNull())
-    counts = materialize(present.groupBy(*by, value).agg(F.count("*").alias("ties")))
-    return SortedGroups.of(counts, by, [value]).with_sums({"ties": F.col("ties")}).rows
-
-
-def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` of each group's non-null values: the mean of the middle one or two."""
-    reaches_middle = F.expr("2 * ties_so_far >= ties_total")
-    starts_by_middle = F.expr("2 * (ties_so_far - ties) <= ties_total")
-    middle = value_ranks(rows, by, value).where(reaches_middle & starts_by_middle)
-    return middle.groupBy(*by).agg(F.avg(value).cast("double").alias("median"))

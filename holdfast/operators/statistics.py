@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import or_zero
 from holdfast.functions.numbers import ratio
-from holdfast.operators.ranking import decile, value_ranks, with_row_rank
+from holdfast.operators.ranking import decile, decile_runs, with_row_rank
+from holdfast.operators.skew import over_all_cores
+from holdfast.sources.storage import materialize
 
 # Stands in for an empty share, whose logarithm would be infinite.
 SMALLEST_SHARE = 0.001
@@ -24,9 +26,18 @@ CUT_NUMBERS = range(1, 10)
 def long_form(
     rows: DataFrame, kept: Sequence[str], features: Sequence[str], value_type: str = "double"
 ) -> DataFrame:
-    """One row per input row and feature, nulls included."""
-    typed = rows.selectExpr(*kept, *[f"CAST(`{name}` AS {value_type})" for name in features])
-    return typed.unpivot(list(kept), None, "feature", "value")
+    """One row per input row and feature, nulls included.
+
+    ``feature`` is the position in ``features``, which is cheaper to compare and shuffle than the
+    name; ``with_feature_names`` puts the name in its place.
+    """
+    values = ", ".join(f"CAST(`{name}` AS {value_type})" for name in features)
+    spread = over_all_cores(rows.select(*kept, *features), *kept, *features)
+    return spread.selectExpr(*kept, f"posexplode(array({values})) AS (feature, value)")
+
+
+def with_feature_names(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return rows.withColumn("feature", F.get(F.lit(list(features)), "feature"))
 
 
 def tie_breaker(key: str) -> Column:
@@ -38,16 +49,20 @@ def tie_breaker(key: str) -> Column:
     return F.unhex(F.md5(F.concat(F.col(key), F.col("cohort_month").cast("string"))))
 
 
+def _present_values(
+    panel: DataFrame, key: str, kept: Sequence[str], features: Sequence[str], value_type: str
+) -> DataFrame:
+    values = long_form(panel.withColumn("tie", tie_breaker(key)), [*kept, "tie"], features, value_type)
+    return values.where(F.isnotnull("value"))
+
+
 def feature_deciles(
     panel: DataFrame, key: str, features: Sequence[str], value_type: str = "double"
 ) -> DataFrame:
-    """The exact ``row_rank`` and equal-count ``decile`` of every non-null feature value.
-
-    The panel's other columns are kept. It is read several times, so it should be stored.
-    """
-    kept = [name for name in panel.columns if name not in features]
-    values = long_form(panel.withColumn("tie", tie_breaker(key)), [*kept, "tie"], features, value_type)
-    ranked = with_row_rank(values.where(F.isnotnull("value")), ["feature"], ["value", "tie"])
+    """The exact ``row_rank`` and equal-count ``decile`` of every non-null value of a stored panel."""
+    kept = [key, "cohort_month"]
+    values = _present_values(panel, key, kept, features, value_type)
+    ranked = with_feature_names(with_row_rank(values, ["feature"], ["value", "tie"]), features)
     return ranked.select("feature", *kept, "value", "row_rank", decile().alias("decile"))
 
 
@@ -59,6 +74,14 @@ def label_counts(rows: DataFrame, by: Sequence[str], label: str = "label") -> Da
     )
 
 
+def run_label_counts(runs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``label_counts`` of rows that each stand for ``size`` examples with some ``events``."""
+    return runs.groupBy(*by).agg(
+        F.sum("events").alias("event_count"),
+        F.sum(F.col("size") - F.col("events")).alias("non_event_count"),
+    )
+
+
 def with_information_value(bins: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each bin's weight of evidence ``woe`` and its group's ``iv`` to ``label_counts``."""
     group = Window.partitionBy(*by)
@@ -75,6 +98,15 @@ def with_information_value(bins: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def information_value(panel: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
+    """The weight of evidence for ``label`` in each of the ``feature_deciles`` of a stored panel."""
+    values = _present_values(panel, key, ["label"], features, "double")
+    events = F.sum("label").alias("events")
+    runs = decile_runs(values, ["feature"], ["value", "tie"], {"all": F.lit(True)}, (), [events])
+    bins = run_label_counts(runs.withColumnRenamed("all_decile", "decile"), ["feature", "decile"])
+    return with_feature_names(with_information_value(bins, ["feature"]), features)
+
+
 def mutual_information() -> Column:
     """Aggregate over one row of ``label_counts`` per value: what the value tells, in nats.
 
@@ -96,15 +128,16 @@ def mutual_information() -> Column:
 def categorical_information(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The mutual information of each categorical feature with ``label``; null is a category."""
     counts = label_counts(long_form(rows, ["label"], features, "string"), ["feature", "value"])
-    return counts.groupBy("feature").agg(
+    rated = counts.groupBy("feature").agg(
         F.count("*").alias("distinct_values"), mutual_information().alias("mutual_info")
     )
+    return with_feature_names(rated, features)
 
 
-def cut_points(tenths: str, value: str = "value") -> Column:
-    """Aggregate: the nine decile cut points, given the whole tenths of the rows up to each value."""
-    cuts = ", ".join(f"min({value}) FILTER (WHERE {tenths} >= {number})" for number in CUT_NUMBERS)
-    return F.expr(f"array({cuts})")
+def cut_points(population: str) -> Column:
+    """Aggregate over ``decile_runs``: the nine values at which a population reaches a tenth."""
+    cuts = [f"min(value) FILTER (WHERE {population}_tenths >= {number})" for number in CUT_NUMBERS]
+    return F.expr(f"array({', '.join(cuts)}) AS {population}_cuts")
 
 
 def bin_number(value: str, cuts: str) -> Column:
@@ -132,22 +165,19 @@ def population_stability(rows: DataFrame, features: Sequence[str], is_test: Colu
     Both sides are binned at the exact deciles of the other rows, the training side.
     """
     values = long_form(rows.withColumn("is_test", is_test), ["is_test"], features)
-    cuts = (
-        value_ranks(values.where(~F.col("is_test")), ["feature"], "value")
-        .groupBy("feature")
-        .agg(cut_points("10 * ties_so_far div ties_total").alias("cuts"))
-    )
-    present = F.isnotnull("value")
+    sides = {"train": F.isnotnull("value") & ~F.col("is_test")}
+    runs = materialize(decile_runs(values, ["feature"], ["value"], sides, ["is_test"]))
     # One row per listed feature is broadcast.
+    cuts = F.broadcast(runs.groupBy("feature").agg(cut_points("train")))
     bins = (
-        values.join(F.broadcast(cuts), "feature", "left")
-        .groupBy("feature", bin_number("value", "cuts"))
+        runs.join(cuts, "feature")
+        .groupBy("feature", bin_number("value", "train_cuts"))
         .agg(
-            F.count_if(present & ~F.col("is_test")).alias("train_values"),
-            F.count_if(present & F.col("is_test")).alias("test_values"),
+            F.expr("sum(if(train, size, 0)) AS train_values"),
+            F.expr("sum(if(is_test AND value IS NOT NULL, size, 0)) AS test_values"),
         )
     )
-    return stability_index(bins, ["feature"])
+    return with_feature_names(stability_index(bins, ["feature"]), features)
 
 
 def approximate_medians(

@@ -3,3 +3,23 @@
 A query that stores something does so in a scratch warehouse; use ``holdfast.jobs`` to keep the
 output. The ``.sql`` files beside the queries state the same results plainly, for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries of all areas by name."""
+    areas = [area.name for area in iter_modules(__path__) if area.ispkg]
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{area}.queries") for area in areas)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if "data_dir" in inspect.signature(function).parameters
+    }

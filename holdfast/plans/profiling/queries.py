@@ -66,9 +66,7 @@ def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usage feature's weight of evidence per decile for predicting account closure."""
     sources = Sources.from_folder(spark, data_dir)
     panel = materialize(with_closure_label(_usage(sources), sources["accounts"]))
-    deciles = statistics.feature_deciles(panel, "account_id", RANKED_USAGE, AMOUNT)
-    counts = statistics.label_counts(deciles, ["feature", "decile"])
-    return statistics.with_information_value(counts, ["feature"])
+    return statistics.information_value(panel, "account_id", RANKED_USAGE)
 
 
 def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
