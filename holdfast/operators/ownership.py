@@ -94,17 +94,17 @@ def _with_closed_ends(history: DataFrame) -> DataFrame:
     return history.withColumn("valid_to", F.expr(f"coalesce(valid_to, {_FOREVER})"))
 
 
-def disjoint_periods(history: DataFrame) -> DataFrame:
-    """The same ownership, with no moment covered twice for one account and organization."""
-    periods = _with_closed_ends(history)
+def _with_covered_to(history: DataFrame) -> DataFrame:
+    """The distinct real periods, each with the latest end of its owner's earlier ones."""
+    periods = _with_closed_ends(history).where(F.col("valid_from") < F.col("valid_to"))
     ordered = SortedGroups.of(periods, ["account_uri", "org_id"], ["valid_from", "valid_to"])
-    return (
-        ordered.distinct()
-        .with_earlier_max("covered_to", F.col("valid_to"))
-        .rows.withColumn("valid_from", F.greatest("valid_from", "covered_to"))
-        .where(F.col("valid_from") < F.col("valid_to"))
-        .select(*history.columns)
-    )
+    return ordered.distinct().with_earlier_max("covered_to", F.col("valid_to")).rows
+
+
+def _disjoint_periods(history: DataFrame) -> DataFrame:
+    """The same ownership, with no moment covered twice for one account and organization."""
+    trimmed = _with_covered_to(history).withColumn("valid_from", F.greatest("valid_from", "covered_to"))
+    return trimmed.where(F.col("valid_from") < F.col("valid_to")).select(*history.columns)
 
 
 def with_owner_at(
@@ -115,7 +115,7 @@ def with_owner_at(
     Nothing is backfilled. An event without an owner is kept once, with a null ``org_id``.
     """
     uris = accounts.select("account_id", "account_uri")
-    periods = uris.join(disjoint_periods(history), "account_uri").drop("account_uri")
+    periods = uris.join(_disjoint_periods(history), "account_uri").drop("account_uri")
     owned = salted_join(events, periods, ["account_id"], moment, "left", period_holds(moment))
     return owned.drop("valid_from", "valid_to")
 
@@ -153,8 +153,10 @@ def contested_periods(history: DataFrame) -> DataFrame:
     begins, valid_to = F.col("begins"), F.col("valid_to")
     has_other_leader = F.col("leader.org_id") != F.col("org_id")
     runner_up = F.when(begins & has_other_leader, F.least(valid_to, "leader.valid_to"))
+    # At equal moments ends come first: a period that begins as another ends does not overlap it.
+    order = ["moment", "begins", "org_id", "valid_from", "valid_to"]
     swept = (
-        SortedGroups.of(marks, ["account_uri"], ["moment", "begins", "org_id", "valid_from", "valid_to"])
+        SortedGroups.of(marks, ["account_uri"], order)
         .distinct()
         .with_earlier_max("leader", F.when(begins, F.struct("valid_to", "org_id")))
         .with_earlier_max("runner_up_end", runner_up)
@@ -170,6 +172,24 @@ def contested_periods(history: DataFrame) -> DataFrame:
     )
 
 
+def unstable_orgs(history: DataFrame) -> DataFrame:
+    """Organizations whose ownership records flicker, as a list to exclude from training.
+
+    Their volume seems to vanish and return although the customer did nothing. ``returns`` counts
+    the times an account came back after a gap, and ``contested_periods`` the distinct periods
+    during which another organization was named as well.
+    """
+    returns = _with_covered_to(history).where(F.col("valid_from") > F.col("covered_to"))
+    contests = contested_periods(history).where("contested")
+    signs = returns.select("org_id", F.lit(False).alias("contested")).unionByName(
+        contests.select("org_id", "contested")
+    )
+    return signs.groupBy("org_id").agg(
+        F.count_if(~F.col("contested")).alias("returns"),
+        F.count_if("contested").alias("contested_periods"),
+    )
+
+
 def ownership_families(history: DataFrame) -> DataFrame:
     """Group organizations that are connected through accounts they have both owned.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,6 +19,7 @@ from holdfast.operators.encoding import label_codes, with_code
 from holdfast.operators.org_panel import ORG_MONTH
 from holdfast.operators.ranking import decile_runs, number_short_list
 from holdfast.operators.sampling import draw, sample_exactly
+from holdfast.operators.skew import over_all_cores
 from holdfast.operators.targets import Target
 from holdfast.periods import month_start
 from holdfast.sources.storage import materialize
@@ -83,12 +85,14 @@ def _populations(
         chosen = sample_exactly(negatives, ORG_MONTH, max_negatives)
         last_draw = chosen.agg(F.coalesce(F.max(draw(ORG_MONTH)), F.lit(-1.0))).first()[0]
         kept = F.when(is_negative & (draw(ORG_MONTH) > last_draw), _THINNED_OUT).otherwise(_TRAIN)
-        return _Population(target.column, (target,), side(target, kept))
+        return _Population(f"for_{target.column}", (target,), side(target, kept))
 
     if max_negatives is not None:
         return [thinned(target) for target in targets]
-    by_horizon = {t.horizon: tuple(u for u in targets if u.horizon == t.horizon) for t in targets}
-    return [_Population(f"h{h}", shared, side(shared[0])) for h, shared in by_horizon.items()]
+    by_horizon = defaultdict(list)
+    for target in targets:
+        by_horizon[f"for_{target.horizon}m"].append(target)
+    return [_Population(name, tuple(shared), side(shared[0])) for name, shared in by_horizon.items()]
 
 
 def _event_counts(populations: Sequence[_Population]) -> list[Column]:
@@ -138,7 +142,9 @@ def _runs(rows: DataFrame, features: Sequence[str], populations: Sequence[_Popul
     """All feature values, condensed as far as every population's deciles allow."""
     sides = {population.column("side"): population.side for population in populations}
     labels = [target.column for population in populations for target in population.targets]
-    values = statistics.long_form(rows.withColumns(sides), ["tie", *sides, *labels], features)
+    spread = over_all_cores(rows, *ORG_MONTH)
+    stored = rows if spread is rows else materialize(spread)
+    values = statistics.long_form(stored.withColumns(sides), ["tie", *sides, *labels], features)
     ranked = {p.name: (F.col(p.column("side")) == _TRAIN) & F.isnotnull("value") for p in populations}
     events = _event_counts(populations)
     return materialize(decile_runs(values, ["feature"], ["value", "tie"], ranked, [*sides], events))
@@ -214,7 +220,7 @@ def profile_features(
 
 def iv_by_horizon(profile: DataFrame, targets: Sequence[Target]) -> DataFrame:
     """Each feature's information values side by side, ranked by that for the first target."""
-    names = {target.column: f"iv_{target.horizon}m" for target in targets}
+    names = {target.column: target.column.replace("target", "iv") for target in targets}
     table = (
         profile.where(F.col("target").isin(*names))
         .groupBy("feature")

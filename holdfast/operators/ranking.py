@@ -41,13 +41,12 @@ def _with_range(rows: DataFrame, sort_columns: Sequence[str], rows_per_range: in
 
     key = F.struct(*sort_columns)
     sample = rows.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
-    evenly_spaced = f"get(keys, int(bigint(size(keys)) * number div {ranges}))"
-    cuts = materialize(
-        sample.selectExpr(f"transform(sequence(0, {ranges - 1}), number -> {evenly_spaced}) AS cuts")
-    ).scalar()
+    evenly_spaced = f"number -> get(keys, int(bigint(size(keys)) * number div {ranges}))"
+    stored = materialize(sample.selectExpr(f"transform(sequence(0, {ranges - 1}), {evenly_spaced}) AS cuts"))
+    cuts, key_type = stored.scalar(), stored.schema["cuts"].dataType.elementType
 
     # A binary search, written out step by step so that it is compiled with the scan.
-    ranged, found = rows.withColumns({"_key": key, _RANGE: F.lit(0)}), F.col(_RANGE)
+    ranged, found = rows.withColumns({"_key": key.cast(key_type), _RANGE: F.lit(0)}), F.col(_RANGE)
     for power in reversed(range((ranges - 1).bit_length())):
         is_passed = F.get(cuts, found + 2**power) <= F.col("_key")
         ranged = ranged.withColumn(_RANGE, found + F.when(is_passed, 2**power).otherwise(0))

@@ -21,6 +21,7 @@ from holdfast.functions.numbers import (
     AMOUNT,
     amount_total,
     currency_text,
+    percent_text,
     ratio_if_positive,
     whole_number_text,
 )
@@ -135,13 +136,15 @@ def org_attrition_by_size(
 ) -> DataFrame:
     """The base month's organizations that are lost in the report month, per card range."""
     status = F.col("status")
+    kinds = {"voluntary": status.isin(HARD_CLOSE, SILENT), "involuntary": status == RISK}
+    card_range = CARD_RANGES.label("outstanding_cards").alias("card_range")
     losses = []
-    for kind, lost in {"voluntary": status.isin(HARD_CLOSE, SILENT), "involuntary": status == RISK}.items():
+    for kind, lost in kinds.items():
         losses += [F.count_if(lost).alias(f"{kind}_orgs")]
         losses += _totals_where(lost, kind, "revenue", "volume")
     return (
         _own_brand_base(org_months, period)
-        .select("org_id", "revenue", "volume", CARD_RANGES.label("outstanding_cards").alias("card_range"))
+        .select("org_id", "revenue", "volume", card_range)
         .join(_reported_status(master, period), "org_id", "left")
         .groupBy("card_range", CARD_RANGES.position("card_range").alias("range_no"))
         .agg(F.count("*").alias("base_orgs"), *losses)
@@ -266,9 +269,20 @@ def churn_summary_by_range(churn: DataFrame, report_months: Sequence[date]) -> D
     )
 
 
-def churn_summary_by_segment(churn: DataFrame, report_months: Sequence[date]) -> DataFrame:
-    """Losses per size segment of the organization and in total, as numbers and as report text."""
-    segment = SIZE_SEGMENTS.label(look_up(CARD_RANGES.least, "org_card_range"))
+def range_summary_text(summary: DataFrame) -> DataFrame:
+    """``churn_summary_by_range`` with its numbers written out for a management report."""
+    texts = {}
+    for amount, as_text in {"revenue": currency_text, "volume": whole_number_text}.items():
+        texts |= {name: as_text(name) for name in (amount, f"complete_{amount}", f"partial_{amount}")}
+        texts[f"partial_{amount}_pct"] = percent_text(f"partial_{amount}_pct")
+    return summary.withColumns(texts)
+
+
+def churn_summary_by_segment(
+    churn: DataFrame, report_months: Sequence[date], basis: str = "org"
+) -> DataFrame:
+    """Losses per size segment of the 'org' or 'account' and in total, as numbers and as text."""
+    segment = SIZE_SEGMENTS.label(look_up(CARD_RANGES.least, f"{basis}_card_range"))
     empty_totals = _report_dates(churn, report_months).withColumn("segment", F.lit(TOTAL))
     return (
         churn.withColumn("segment", F.explode(F.array(segment, F.lit(TOTAL))))

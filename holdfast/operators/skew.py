@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.sources.storage import file_size
+
+# By default Spark does not cut files into smaller tasks than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+
 ROWS_PER_SALT = 500_000
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows and is
@@ -15,13 +21,18 @@ MAX_HOT_KEYS = 10_000
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out a table of few files whose rows are about to be multiplied.
+    """Deal out a small stored table whose rows are about to be multiplied.
 
-    Spark sizes tasks by the bytes they read, so a compact table would otherwise leave most cores
-    idle while a few expand it.
+    Spark sizes tasks by the bytes they read, so such a table would leave most cores idle while a
+    few expand it. A table that is large enough to occupy them all is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if 0 < len(rows.inputFiles()) < cores else rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    sizes = accumulate(file_size(spark, file) for file in files)
+    is_large = any(size >= cores * _LEAST_SPLIT_BYTES for size in sizes)
+    return rows if is_large else rows.repartition(cores, *keys)
 
 
 def _with_salt_count(frame: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import or_zero
 from holdfast.functions.numbers import ratio
 from holdfast.operators.ranking import decile, decile_runs, with_row_rank
-from holdfast.operators.skew import over_all_cores
 from holdfast.sources.storage import materialize
 
 # Stands in for an empty share, whose logarithm would be infinite.
@@ -32,8 +31,7 @@ def long_form(
     name; ``with_feature_names`` puts the name in its place.
     """
     values = ", ".join(f"CAST(`{name}` AS {value_type})" for name in features)
-    spread = over_all_cores(rows.select(*kept, *features), *kept, *features)
-    return spread.selectExpr(*kept, f"posexplode(array({values})) AS (feature, value)")
+    return rows.selectExpr(*kept, f"posexplode(array({values})) AS (feature, value)")
 
 
 def with_feature_names(rows: DataFrame, features: Sequence[str]) -> DataFrame:

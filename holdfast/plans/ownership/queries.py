@@ -39,6 +39,11 @@ def declines_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unstable_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organizations whose accounts leave and return or are claimed by others at the same time."""
+    return ownership.unstable_orgs(Sources.from_folder(spark, data_dir)["ownership_history"])
+
+
 def ownership_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of organizations that have passed accounts between them."""
     return ownership.ownership_families(Sources.from_folder(spark, data_dir)["ownership_history"])

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import month_of, real_date
 from holdfast.functions.numbers import AMOUNT, amount_total
 from holdfast.jobs.profiling import PROFILED_FEATURES, build_feature_profile
+from holdfast.ml.catalog import ALL_FEATURES
 from holdfast.operators import facts, profiling, sampling, statistics
 from holdfast.operators.account_panel import with_closure_label
 from holdfast.operators.facts import ACCOUNT_MONTH
-from holdfast.operators.targets import GENERAL_TARGETS
-from holdfast.periods import DEFAULT_CALENDAR, Calendar
+from holdfast.operators.targets import GENERAL_TARGETS, hard_and_silent, is_comparable
 from holdfast.panels import Panels
+from holdfast.periods import DEFAULT_CALENDAR, DEFAULT_HORIZON, Calendar
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
@@ -46,6 +47,15 @@ def profile_features(
     return build_feature_profile(Warehouse.scratch(spark), table=master)
 
 
+def profile_model_features(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """The same ratings for the models' own features, on their rows with thinned-out negatives."""
+    rows = Panels.open(spark, data_dir, calendar).model_features().where(is_comparable())
+    targets = hard_and_silent(DEFAULT_HORIZON)
+    return profiling.profile_features(rows, targets, ALL_FEATURES, sampling.MAX_NEGATIVES)
+
+
 def iv_by_horizon(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:

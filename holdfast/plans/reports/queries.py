@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators import cohorts, reconciliation
 from holdfast.operators.accounts import account_closures
 from holdfast.operators.reconciliation import ChurnScope, ReportPeriod
-from holdfast.periods import DEFAULT_CALENDAR, Calendar, MonthSpan, month_start
+from holdfast.operators.status import CONVERSION, INVOLUNTARY
 from holdfast.panels import Panels
+from holdfast.periods import DEFAULT_CALENDAR, Calendar, MonthSpan, month_start
 
 TIMESERIES_MONTHS = 24
 
@@ -44,9 +45,8 @@ def closed_accounts_by_status(
     """How many closed accounts belong to customers that are healthy, lost or closed by force."""
     panels, period = Panels.open(spark, data_dir, calendar), _period(calendar, period)
     base = panels.of_months(MonthSpan(period.base_month))
-    return reconciliation.closed_accounts_by_status(
-        base.account_months(_BILLING), _closures(panels), base.owners, _reported_master(panels, period), period
-    )
+    accounts, master = base.account_months(_BILLING), _reported_master(panels, period)
+    return reconciliation.closed_accounts_by_status(accounts, _closures(panels), base.owners, master, period)
 
 
 def silent_attrition_impact(
@@ -58,9 +58,8 @@ def silent_attrition_impact(
     """The silent attrition that a report based on account closures misses."""
     panels, period = Panels.open(spark, data_dir, calendar), _period(calendar, period)
     base = panels.of_months(MonthSpan(period.base_month))
-    return reconciliation.silent_attrition_impact(
-        base.account_months(_BILLING), base.owners, _reported_master(panels, period), period
-    )
+    accounts, master = base.account_months(_BILLING), _reported_master(panels, period)
+    return reconciliation.silent_attrition_impact(accounts, base.owners, master, period)
 
 
 def involuntary_by_size(
@@ -131,6 +130,15 @@ def churn_summary_by_segment(
     return reconciliation.churn_summary_by_segment(churn, months)
 
 
+def voluntary_churn_report(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """The past year's closures that customers chose, by cards in use, as formatted text."""
+    scope = ChurnScope(cards="active_cards", left_out_types=(INVOLUNTARY, CONVERSION))
+    summary = churn_summary_by_range(spark, data_dir, calendar, [calendar.last_complete_month], scope)
+    return reconciliation.range_summary_text(summary)
+
+
 def attrition_timeseries(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:

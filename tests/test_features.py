@@ -68,12 +68,13 @@ def test_every_account_is_listed_or_spilled():
 def test_exported_lists_are_read_in_both_forms_and_broken_ones_count_as_empty():
     # The broken texts are damaged on purpose.
     broken = ['["a","b', '[{"account_id":"a"}] x', '["a"],["b"]', "{}", "null", "", "['a']", None]
+    large = Decimal("1234567890123456.78")
     readable = {
         "[]": (0, 0, 0, 0),
         '["007", "007", 12]': (3, 2, 0, 0),
         '["{odd", "{\\"account_id\\":1}", "1"]': (3, 3, 0, 0),
         '[{"account_id":"a","program_id":" \\"P\\" ","volume":1234567890123456.78},'
-        '{"account_id":"b","program_id":"P","volume":null}, "c"]': (3, 3, Decimal("1234567890123456.78"), 1),
+        '{"account_id":"b","program_id":"P","volume":null}, "c"]': (3, 3, large, 1),
     }
     exported = table("text string, account_list string", [(t, t) for t in (*broken, *readable)])
     totals = account_lists.summarize_account_lists(exported)
