@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import or_zero
+from holdfast.functions.columns import is_true, or_zero
 from holdfast.sources.storage import materialize
 
 # Ranges that are all sorted should fill a task. Where only a few are, they should be small.
@@ -183,7 +183,7 @@ def decile_runs(
         No run has values on both sides of a value at which a tenth is reached.
     """
     value = order[0]
-    flagged = rows.withColumns({name: test.eqNullSafe(True) for name, test in populations.items()})
+    flagged = rows.withColumns({name: is_true(test) for name, test in populations.items()})
     groups = SortedGroups.of(flagged, by, order, ROWS_PER_COUNTED_RANGE)
     members = {name: F.col(name).cast("int") for name in populations}
     summary = materialize(groups.summary(members, F.min(value).alias("_least")))
