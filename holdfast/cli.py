@@ -105,7 +105,8 @@ class Commands:
 
     def stream(self) -> DataFrame:
         """Take newly arrived files into a live table."""
-        table = LiveTable(self.warehouse, _FEEDS[self.options.feed](self.sources, self.calendar))
+        feed = _FEEDS[self.options.feed](self.sources, self.calendar)
+        table = LiveTable(self.warehouse, feed, self.options.copies_within)
         table.start(self.options.arrivals, interval=self.options.interval).awaitTermination()
         return table.read()
 
@@ -166,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("feed", choices=_FEEDS)
     stream.add_argument("--arrivals", required=True, help="folder in which new files appear")
     stream.add_argument("--interval", help="keep running and poll this often, as in '5 minutes'")
+    stream.add_argument("--copies-within", help="forget delivered keys after this time, as in '60 days'")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     return parser
 

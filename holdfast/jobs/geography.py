@@ -20,8 +20,12 @@ def recent_site_visits(sources: Sources, calendar: Calendar) -> DataFrame:
     return geography.site_visits(sources["purchase_lines"], sites, lookback)
 
 
-def build_account_geo(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
-    """Store each account's distance to the sites it uses, their density and its footprint."""
+def site_coverage(sources: Sources, calendar: Calendar) -> DataFrame:
+    """Each account's distance to the sites it uses, their density and its footprint."""
     locations = geography.resolve_locations(sources["accounts"])
-    visits = materialize(recent_site_visits(sources, calendar))
-    return warehouse.replace(ACCOUNT_GEO, geography.account_geo(locations, visits))
+    return geography.account_geo(locations, materialize(recent_site_visits(sources, calendar)))
+
+
+def build_account_geo(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
+    """Replace the stored ``site_coverage``."""
+    return warehouse.replace(ACCOUNT_GEO, site_coverage(sources, calendar))

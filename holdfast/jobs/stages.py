@@ -43,7 +43,7 @@ def _store_with_lists(panels: Panels, table: str, rows: DataFrame) -> DataFrame:
     """
     warehouse = panels.warehouse
     stored = warehouse.replace(table, rows)
-    if table == ORG_MONTHS or not warehouse.has(UNLISTED_ACCOUNTS):
+    if table == ORG_MONTHS or not warehouse.has(ORG_MONTHS):
         unlisted = unlisted_accounts(panels.owned_accounts, stored, ORG_MONTH)
         warehouse.replace(UNLISTED_ACCOUNTS, unlisted)
     return stored

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import ColumnOrName, first_match, or_zero
+from holdfast.functions.columns import ColumnOrName, first_match, is_true, or_zero
 from holdfast.functions.numbers import amount_total
 from holdfast.functions.text import ascii_lower, unquoted
 
@@ -85,7 +85,7 @@ def enrich_accounts(
             F.coalesce("tier", unknown).alias("tier"),
             F.coalesce("tier_priority", F.lit(NO_TIER_PRIORITY)).alias("tier_priority"),
             F.coalesce("eligibility", unknown).alias("eligibility"),
-            F.coalesce("is_eligible", F.lit(False)).alias("is_eligible"),
+            is_true("is_eligible").alias("is_eligible"),
             "gross_spend",
             "volume",
             "closest_miles",
@@ -142,3 +142,15 @@ def contact_accounts(enriched: DataFrame) -> DataFrame:
         chosen("account_id"),
         chosen("program_id"),
     )
+
+
+def with_contacts(orgs: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Add the columns of ``contact_accounts``. An organization without accounts is kept and marked."""
+    return orgs.join(contact_accounts(enriched), "org_id", "left").withColumns(
+        {
+            "volume": or_zero("volume"),
+            "spend": or_zero("spend"),
+            "has_ineligible_account": is_true("has_ineligible_account"),
+            "contact_rule": F.coalesce("contact_rule", F.lit(NO_ACCOUNT)),
+        }
+    )

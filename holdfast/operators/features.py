@@ -11,7 +11,7 @@ from holdfast.functions.dates import months_apart
 from holdfast.functions.numbers import ratio, ratio_if_positive
 from holdfast.functions.timeline import Timeline
 from holdfast.operators.facts import CASE_COUNTS
-from holdfast.operators.org_panel import ORG_MONTH, ROLLED_UP
+from holdfast.operators.org_panel import ROLLED_UP, join_by_org
 
 MONTHS = Timeline()
 
@@ -160,4 +160,4 @@ def model_features(master: DataFrame, sentiment: DataFrame) -> DataFrame:
             **activity_features(),
         }
     )
-    return compound.drop(*raw).join(sentiment, ORG_MONTH, "left")
+    return join_by_org(compound.drop(*raw), sentiment)

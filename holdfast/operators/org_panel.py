@@ -36,7 +36,7 @@ ROLLED_UP = {
 }
 
 
-def monthly_owners(sources: Sources, months: list[date], anchor_date: date | None) -> DataFrame:
+def monthly_owners(sources: Sources, months: list[date], anchor_date: date) -> DataFrame:
     """The organizations that own each account on the first day of each of ``months``."""
     accounts = sources["accounts"].select("account_id", "account_uri")
     bridge = ownership_bridge(accounts, sources["ownership_history"], months, anchor_date)
@@ -64,3 +64,19 @@ def org_rollup(members: DataFrame) -> DataFrame:
         *[F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in rolled.items()],
     )
     return compact_amounts(rollup)
+
+
+def join_by_org(panel: DataFrame, other: DataFrame) -> DataFrame:
+    """Left-join two organization panels without moving one that is partitioned by organization.
+
+    A join on organization and month would shuffle the wide panel again after its windows. Here
+    the other side's few dozen months are packed into one row per organization instead.
+    """
+    added = [name for name in other.columns if name not in ORG_MONTH]
+    months = F.map_from_entries(F.collect_list(F.struct("cohort_month", F.struct(*added))))
+    packed = other.groupBy("org_id").agg(months.alias("_added"))
+    return (
+        panel.join(packed, "org_id", "left")
+        .withColumn("_added", F.try_element_at("_added", F.col("cohort_month")))
+        .select(*panel.columns, "_added.*")
+    )

@@ -13,13 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import ColumnOrName, as_column, first_match, is_true
-from holdfast.functions.dates import date_array, month_of
-from holdfast.operators.facts import is_decline
-from holdfast.operators.graph import connected_components
+from holdfast.functions.columns import ColumnOrName, as_column, first_match
+from holdfast.functions.dates import date_array
 from holdfast.operators.ranking import SortedGroups
-from holdfast.operators.skew import salted_join
-from holdfast.sources.storage import materialize
 
 # Stands in reports for the owner of an account that has none.
 UNMAPPED = "UNMAPPED"
@@ -28,7 +24,7 @@ UNMAPPED = "UNMAPPED"
 _ANCHOR_BASES = ["current", "later", "earlier"]
 
 # Later than any timestamp of the sources; closes the periods that still last.
-_FOREVER = "TIMESTAMP_NTZ'+100000-01-01 00:00:00'"
+FOREVER = "TIMESTAMP_NTZ'+100000-01-01 00:00:00'"
 
 
 def period_holds(moment: ColumnOrName) -> Column:
@@ -90,137 +86,32 @@ def ownership_bridge(
     )
 
 
-def _with_closed_ends(history: DataFrame) -> DataFrame:
-    return history.withColumn("valid_to", F.expr(f"coalesce(valid_to, {_FOREVER})"))
+def with_owner_at(rows: DataFrame, moment: str, accounts: DataFrame, history: DataFrame) -> DataFrame:
+    """Point-in-time join: each distinct row once per ``org_id`` that owned its account at ``moment``.
 
-
-def _with_covered_to(history: DataFrame) -> DataFrame:
-    """The distinct real periods, each with the latest end of its owner's earlier ones."""
-    periods = _with_closed_ends(history).where(F.col("valid_from") < F.col("valid_to"))
-    ordered = SortedGroups.of(periods, ["account_uri", "org_id"], ["valid_from", "valid_to"])
-    return ordered.distinct().with_earlier_max("covered_to", F.col("valid_to")).rows
-
-
-def _disjoint_periods(history: DataFrame) -> DataFrame:
-    """The same ownership, with no moment covered twice for one account and organization."""
-    trimmed = _with_covered_to(history).withColumn("valid_from", F.greatest("valid_from", "covered_to"))
-    return trimmed.where(F.col("valid_from") < F.col("valid_to")).select(*history.columns)
-
-
-def with_owner_at(
-    events: DataFrame, moment: str, accounts: DataFrame, history: DataFrame
-) -> DataFrame:
-    """Point-in-time join: each event once per ``org_id`` that owned its account at ``moment``.
-
-    Nothing is backfilled. An event without an owner is kept once, with a null ``org_id``.
+    Nothing is backfilled, and a row without an owner is dropped. Every row is compared with every
+    period of its account, so this is for monthly totals; ``owner_totals`` attributes raw events.
     """
-    uris = accounts.select("account_id", "account_uri")
-    periods = uris.join(_disjoint_periods(history), "account_uri").drop("account_uri")
-    owned = salted_join(events, periods, ["account_id"], moment, "left", period_holds(moment))
-    return owned.drop("valid_from", "valid_to")
-
-
-def declines_by_owner(
-    authorizations: DataFrame, accounts: DataFrame, history: DataFrame
-) -> DataFrame:
-    """Monthly attempts and declines of whoever owned the account at the moment of each attempt."""
-    attempts = authorizations.select("account_id", "occurred_at", is_decline().alias("declined"))
     return (
-        with_owner_at(attempts, "occurred_at", accounts, history)
-        .groupBy(
-            F.coalesce("org_id", F.lit(UNMAPPED)).alias("org_id"),
-            month_of("occurred_at").alias("cohort_month"),
-        )
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_distinct("account_id").alias("account_count"),
-            F.count_if("declined").alias("declines"),
-        )
-    )
-
-
-def contested_periods(history: DataFrame) -> DataFrame:
-    """Each distinct period with its ``copies``, ``contested`` if another owner's overlaps it.
-
-    Periods are not compared pairwise. One sweep through each account's time line keeps the two
-    latest ends among the periods begun so far, of different owners, and every period looks at
-    them when it ends.
-    """
-    marks = _with_closed_ends(history).select(
-        "*",
-        F.expr("stack(2, valid_from, true, valid_to, false) AS (moment, begins)"),
-    )
-    begins, valid_to = F.col("begins"), F.col("valid_to")
-    has_other_leader = F.col("leader.org_id") != F.col("org_id")
-    runner_up = F.when(begins & has_other_leader, F.least(valid_to, "leader.valid_to"))
-    # At equal moments ends come first: a period that begins as another ends does not overlap it.
-    order = ["moment", "begins", "org_id", "valid_from", "valid_to"]
-    swept = (
-        SortedGroups.of(marks, ["account_uri"], order)
+        rows.join(accounts.select("account_id", "account_uri"), "account_id")
+        .join(history.distinct(), "account_uri")
+        .where(period_holds(moment))
+        .select(*rows.columns, "org_id")
         .distinct()
-        .with_earlier_max("leader", F.when(begins, F.struct("valid_to", "org_id")))
-        .with_earlier_max("runner_up_end", runner_up)
-    )
-    rival_end = F.when(has_other_leader, F.col("leader.valid_to")).otherwise(F.col("runner_up_end"))
-    return swept.rows.where(~begins).select(
-        "account_uri",
-        "org_id",
-        "valid_from",
-        F.expr(f"nullif(valid_to, {_FOREVER}) AS valid_to"),
-        "copies",
-        is_true(rival_end > F.col("valid_from")).alias("contested"),
     )
 
 
-def unstable_orgs(history: DataFrame) -> DataFrame:
-    """Organizations whose ownership records flicker, as a list to exclude from training.
-
-    Their volume seems to vanish and return although the customer did nothing. ``returns`` counts
-    the times an account came back after a gap, and ``contested_periods`` the distinct periods
-    during which another organization was named as well.
-    """
-    returns = _with_covered_to(history).where(F.col("valid_from") > F.col("covered_to"))
-    contests = contested_periods(history).where("contested")
-    signs = returns.select("org_id", F.lit(False).alias("contested")).unionByName(
-        contests.select("org_id", "contested")
-    )
-    return signs.groupBy("org_id").agg(
-        F.count_if(~F.col("contested")).alias("returns"),
-        F.count_if("contested").alias("contested_periods"),
-    )
+def with_closed_ends(history: DataFrame) -> DataFrame:
+    """Let the periods that still last end at ``FOREVER``, so that all ends can be compared."""
+    return history.withColumn("valid_to", F.expr(f"coalesce(valid_to, {FOREVER})"))
 
 
-def ownership_families(history: DataFrame) -> DataFrame:
-    """Group organizations that are connected through accounts they have both owned.
+def with_covered_to(history: DataFrame) -> DataFrame:
+    """The distinct non-empty periods, each with ``covered_to``, the latest end of the earlier ones.
 
-    A family is often one customer under changing ids, whose moves look like attrition and whose
-    members can end up on both sides of a split. It is named after its smallest ``org_id``.
+    Periods belong together if they agree in all columns but their bounds.
     """
-    owned = history.select("account_uri", "org_id").distinct()
-    accounts = materialize(
-        owned.groupBy("account_uri").agg(F.min("org_id").alias("hub"), F.count("*").alias("count"))
-    )
-    # Linking every owner to one hub per account connects them without listing all pairs.
-    shared = accounts.where(F.col("count") > 1)
-    links = salted_join(owned, shared.drop("count"), ["account_uri"], "org_id", key_counts=shared)
-    labels = connected_components(links.selectExpr("org_id AS source", "hub AS target"))
-
-    # Each account is counted once, at its hub.
-    orgs = (
-        history.selectExpr("org_id", "0 AS accounts")
-        .unionByName(accounts.selectExpr("hub AS org_id", "1 AS accounts"))
-        .groupBy("org_id")
-        .agg(F.sum("accounts").alias("accounts"))
-    )
-    members = materialize(
-        orgs.join(labels.withColumnRenamed("node", "org_id"), "org_id", "left").withColumn(
-            "component", F.coalesce("component", "org_id")
-        )
-    )
-    families = members.groupBy("component").agg(
-        F.min("org_id").alias("family_id"),
-        F.count("*").alias("family_orgs"),
-        F.sum("accounts").alias("family_accounts"),
-    )
-    named = salted_join(members, families, ["component"], "org_id")
-    return named.select("org_id", "family_id", "family_orgs", "family_accounts")
+    bounds = ["valid_from", "valid_to"]
+    periods = with_closed_ends(history).where(F.col("valid_from") < F.col("valid_to"))
+    ordered = SortedGroups.of(periods, [name for name in history.columns if name not in bounds], bounds)
+    return ordered.distinct().with_earlier_max("covered_to", F.col("valid_to")).rows.drop("copies")

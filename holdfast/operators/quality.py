@@ -12,8 +12,8 @@ from holdfast.functions.dates import date_from_key, month_of
 from holdfast.functions.numbers import parse_double
 from holdfast.operators.accounts import has_valid_number
 from holdfast.operators.facts import by_account_month
+from holdfast.operators.identity import contested_periods
 from holdfast.operators.org_panel import ORG_MONTH
-from holdfast.operators.ownership import contested_periods
 from holdfast.operators.profiling import HELD_BACK_MONTHS
 from holdfast.operators.targets import ALL_TARGETS, is_comparable, is_undecided
 from holdfast.sources.tables import Sources

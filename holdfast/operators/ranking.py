@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import is_true, or_zero
 from holdfast.sources.storage import materialize
 
-# Ranges that are all sorted should fill a task. Where only a few are, they should be small.
-ROWS_PER_SORTED_RANGE = 1_000_000
-ROWS_PER_COUNTED_RANGE = 200
+# A range should fit a task, and every core should get several.
+ROWS_PER_RANGE = 1_000_000
 RANGES_PER_CORE = 4
 
+# ``decile_runs`` sorts one range per decile, so it cuts finer, though not into crumbs.
+RANGES_PER_DECILE = 16
+LEAST_ROWS_PER_RANGE = 200
+
 # Together these bound the sample, and with it the list of cuts that every task receives.
 MAX_RANGES = 131_072
 SAMPLES_PER_RANGE = 8
@@ -32,11 +35,10 @@ SAMPLES_PER_RANGE = 8
 _RANGE = "_range"
 
 
-def _with_range(rows: DataFrame, sort_columns: Sequence[str], rows_per_range: int) -> DataFrame:
-    """Add a range number that never falls along the sort order and splits the rows about evenly."""
-    count = rows.count()
+def _with_range(rows: DataFrame, sort_columns: Sequence[str], count: int, wanted: int = 0) -> DataFrame:
+    """Split ``count`` rows about evenly by a number that never falls along the sort order."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = min(max(RANGES_PER_CORE * cores, count // rows_per_range), MAX_RANGES)
+    ranges = min(max(wanted, RANGES_PER_CORE * cores, count // ROWS_PER_RANGE), MAX_RANGES)
     fraction = min(ranges * SAMPLES_PER_RANGE / max(count, 1), 1.0)
 
     key = F.struct(*sort_columns)
@@ -62,14 +64,8 @@ class SortedGroups:
     order: tuple[str, ...]
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        by: Sequence[str],
-        order: Sequence[str],
-        rows_per_range: int = ROWS_PER_SORTED_RANGE,
-    ) -> SortedGroups:
-        return cls(_with_range(rows, [*by, *order], rows_per_range), tuple(by), tuple(order))
+    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> SortedGroups:
+        return cls(_with_range(rows, [*by, *order], rows.count()), tuple(by), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -184,7 +180,9 @@ def decile_runs(
     """
     value = order[0]
     flagged = rows.withColumns({name: is_true(test) for name, test in populations.items()})
-    groups = SortedGroups.of(flagged, by, order, ROWS_PER_COUNTED_RANGE)
+    group_count, count = rows.groupBy(*by).count().agg(F.count("*"), or_zero(F.sum("count"))).first()
+    wanted = min(10 * RANGES_PER_DECILE * group_count * len(populations), count // LEAST_ROWS_PER_RANGE)
+    groups = SortedGroups(_with_range(flagged, [*by, *order], count, wanted), tuple(by), tuple(order))
     members = {name: F.col(name).cast("int") for name in populations}
     summary = materialize(groups.summary(members, F.min(value).alias("_least")))
 

@@ -15,8 +15,8 @@ from holdfast.functions.columns import first_match, or_zero
 from holdfast.functions.dates import month_of, seconds_apart
 from holdfast.functions.numbers import WHOLE, parse_double, parse_whole, rounded_quotient
 from holdfast.functions.timeline import Timeline
-from holdfast.operators.facts import ACCOUNT_MONTH
-from holdfast.operators.org_panel import ORG_MONTH, monthly_owners
+from holdfast.operators.org_panel import ORG_MONTH
+from holdfast.operators.ownership import with_owner_at
 from holdfast.operators.skew import salted_join
 from holdfast.periods import Calendar
 from holdfast.sources.tables import Sources
@@ -157,14 +157,13 @@ def org_sentiment(org_months: DataFrame, sources: Sources, calendar: Calendar) -
     """
     calls = scored_calls(sources["voice_calls"], calendar.call_cutover).distinct()
     per_account = account_call_totals(calls, account_links(sources["support_cases"]), "call_month")
-    owners = monthly_owners(sources, calendar.panel_span.starts, anchor_date=None)
-    owned = per_account.withColumnRenamed("call_month", "cohort_month").join(owners, ACCOUNT_MONTH)
+    monthly = per_account.withColumnRenamed("call_month", "cohort_month")
+    owned = with_owner_at(monthly, "cohort_month", sources["accounts"], sources["ownership_history"])
     return rolling_sentiment(org_months, sum_call_totals(owned, *ORG_MONTH))
 
 
 def trailing_call_features(sources: Sources, calendar: Calendar) -> DataFrame:
-    """For every fleet account, the calls of the 30 days and the mean sentiment of the 90 days
-    up to 00:00 on the run date."""
+    """Each fleet account's 30-day call counts and 90-day mean sentiment at 00:00 on the run date."""
     today = calendar.run_date
 
     def within(days: int) -> Column:

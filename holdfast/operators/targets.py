@@ -12,7 +12,7 @@ from holdfast.functions.columns import is_true
 from holdfast.functions.dates import month_of
 from holdfast.operators.ownership import period_holds
 from holdfast.operators.status import FLIP, GRAVEYARD, HARD_CLOSE, RISK, SILENT
-from holdfast.periods import HORIZONS, MonthSpan, month_start
+from holdfast.periods import HORIZONS, Calendar, MonthSpan
 from holdfast.sources.tables import Sources
 
 # The kinds of voluntary attrition that can be predicted, with the statuses that count as each.
@@ -75,16 +75,11 @@ def _status_histories(org_status: DataFrame) -> DataFrame:
     )
 
 
-def master_table(
-    org_months: DataFrame, org_status: DataFrame, run_date: date, extra_maturity_months: int = 0
-) -> DataFrame:
+def master_table(org_months: DataFrame, org_status: DataFrame, calendar: Calendar) -> DataFrame:
     """Add the month's status, all targets and the exclusion flags to the organization panel.
 
     Each row looks up the next event in its organization's history, so one join by organization
     serves all horizons, and events in months without a panel row count too.
-
-    A silent month is only confirmed by the months after it. ``extra_maturity_months`` makes
-    labels wait that much longer before they count as mature.
     """
     month, status = F.col("cohort_month"), F.col("_by_month.status")
     looked_up = org_months.join(_status_histories(org_status), "org_id", "left").withColumns(
@@ -107,10 +102,7 @@ def master_table(
             **{target.column: happens(target) for target in ALL_TARGETS},
             "is_noise": is_true(status.isin(*NOISE_STATUSES)),
             "is_post_attrition": is_true(month > F.col("_first_loss")),
-            **{
-                f"immature_{months}m": month > month_start(run_date, -months - extra_maturity_months)
-                for months in HORIZONS
-            },
+            **{f"immature_{months}m": month > calendar.last_mature_month(months) for months in HORIZONS},
         }
     )
     return labelled.drop("_by_month", "_first_loss", *[f"_{kind}" for kind in EVENT_STATUSES])

@@ -101,7 +101,7 @@ class Panels:
 
     def labelled(self, panel: DataFrame) -> DataFrame:
         """Any organization panel with statuses, targets and exclusion flags."""
-        return master_table(panel, self._input(ORG_STATUS, self.org_status), self.calendar.run_date)
+        return master_table(panel, self._input(ORG_STATUS, self.org_status), self.calendar)
 
     def master(self, with_lists: bool = False) -> DataFrame:
         return self.labelled(self._input(ORG_MONTHS, lambda: self.org_months(with_lists)))

@@ -70,6 +70,7 @@ class Calendar:
         panel_months: Length of the feature panels; by default up to the last complete month.
         status_months: Months of status history, the incomplete one included.
         call_cutover: The day the new phone system replaced the old one.
+        extra_maturity_months: How much longer than its horizon a label waits to count as final.
     """
 
     run_date: date = date(2026, 5, 15)
@@ -78,6 +79,7 @@ class Calendar:
     panel_months: int | None = None
     status_months: int = 37
     call_cutover: date = date(2025, 11, 1)
+    extra_maturity_months: int = 0
 
     @property
     def current_month(self) -> date:
@@ -97,6 +99,13 @@ class Calendar:
     def status_span(self) -> MonthSpan:
         return MonthSpan.ending(self.run_date, self.status_months)
 
+    def last_mature_month(self, horizon: int) -> date:
+        """The latest month whose label for ``horizon`` months ahead is taken to be known.
+
+        A silent month is only confirmed by the months after it, so waiting longer is safer.
+        """
+        return month_start(self.run_date, -horizon - self.extra_maturity_months)
+
     def complete_months(self, count: int) -> MonthSpan:
         """The latest ``count`` complete months."""
         return MonthSpan.ending(self.last_complete_month, count)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import ownership
+from holdfast.operators import identity, owner_totals, ownership
 from holdfast.periods import DEFAULT_CALENDAR, Calendar
 from holdfast.sources.tables import Sources
 
@@ -34,16 +34,16 @@ def ownership_bridge(
 def declines_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly attempts and declines of whoever owned the account at that very moment."""
     sources = Sources.from_folder(spark, data_dir)
-    return ownership.declines_by_owner(
+    return owner_totals.declines_by_owner(
         sources["card_authorizations"], sources["accounts"], sources["ownership_history"]
     )
 
 
 def unstable_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organizations whose accounts leave and return or are claimed by others at the same time."""
-    return ownership.unstable_orgs(Sources.from_folder(spark, data_dir)["ownership_history"])
+    return identity.unstable_orgs(Sources.from_folder(spark, data_dir)["ownership_history"])
 
 
 def ownership_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of organizations that have passed accounts between them."""
-    return ownership.ownership_families(Sources.from_folder(spark, data_dir)["ownership_history"])
+    return identity.ownership_families(Sources.from_folder(spark, data_dir)["ownership_history"])

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs import monthly, scoring
+from holdfast.jobs.geography import site_coverage
 from holdfast.operators import contacts, targets
+from holdfast.operators.account_lists import owned_accounts
 from holdfast.operators.org_panel import ORG_MONTH
 from holdfast.panels import Panels
 from holdfast.periods import DEFAULT_CALENDAR, Calendar
@@ -40,8 +42,10 @@ def enriched_accounts(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Last month's accounts of each organization with eligibility, tier and site coverage."""
-    sources, warehouse = Sources.from_folder(spark, data_dir), Warehouse.scratch(spark)
-    return scoring.enriched_accounts(sources, warehouse, calendar, calendar.last_complete_month)
+    sources = Sources.from_folder(spark, data_dir)
+    members = owned_accounts(sources, calendar.complete_months(1), calendar)
+    tiers = contacts.program_tier_lookup(sources["program_tiers"])
+    return contacts.enrich_accounts(members, sources["accounts"], tiers, site_coverage(sources, calendar))
 
 
 def contact_accounts(

@@ -21,17 +21,29 @@ class LiveTable:
     """The stored table of a feed. Its progress lies beside it, under ``streams/<table>``.
 
     Totals live in the table instead of Spark's state store, so no row is ever too late for them.
-    The state store only remembers the keys of rows that could be delivered again.
+    The state store only remembers the keys of rows that could be delivered again: for ever, or
+    for a time such as '60 days' after their first arrival if copies come within ``copies_within``.
     """
 
     warehouse: Warehouse
     feed: Feed
+    copies_within: str | None = None
 
     @cached_property
     def _schema(self) -> StructType:
         no_rows = self.warehouse.spark.read.schema(SCHEMAS[self.feed.source]).parquet()
         return self.feed.merge(self.feed.prepare(no_rows)).schema
 
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        key = list(self.feed.copy_key)
+        if not key:
+            return rows
+        if self.copies_within is None:
+            return rows.dropDuplicates(key)
+        # The watermark follows the time of arrival, so it expires keys but never drops a row.
+        stamped = rows.withColumn("arrived_at", F.current_timestamp())
+        return stamped.withWatermark("arrived_at", self.copies_within).dropDuplicatesWithinWatermark(key)
+
     def read(self) -> DataFrame:
         """The rows as of the last finished batch."""
         return self.warehouse.read_partitions(self.feed.table, self._schema)
@@ -45,11 +57,10 @@ class LiveTable:
         """
         reader = self.warehouse.spark.readStream.schema(SCHEMAS[self.feed.source])
         rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
-        if self.feed.copy_key:
-            rows = rows.dropDuplicates(list(self.feed.copy_key))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(self.apply_batch)
+            self._without_copies(rows)
+            .writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", self.warehouse.path(f"streams/{self.feed.table}/progress"))
             .trigger(**trigger)
             .start()

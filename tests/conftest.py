@@ -14,11 +14,10 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # Tiny tables are done before large buffers or the optimizing compiler pay off.
             "spark.buffer.pageSize": "1m",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
             ),
             # A zone with daylight saving shows any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -196,7 +196,7 @@ def test_targets_look_only_ahead_and_see_events_without_a_panel_row():
             ("a", month_end(month(9)), status.HARD_CLOSE, month(9), None, 1, 0),
         ],
     )
-    master = targets.master_table(_rollup(volume=[0] * 7), statuses, date(2024, 9, 15))
+    master = targets.master_table(_rollup(volume=[0] * 7), statuses, Calendar(date(2024, 9, 15)))
     names = ["target_silent_3m", "target_hard_8m", "target_3m", "is_event", "is_noise"]
     assert _series(master, *names, "is_post_attrition", "immature_3m") == [
         [0, 0, 1, 1, 1, 0, 0],
@@ -207,7 +207,8 @@ def test_targets_look_only_ahead_and_see_events_without_a_panel_row():
         [False] * 6 + [True],
         [False] * 6 + [True],
     ]
-    cautious = targets.master_table(_rollup(volume=[0] * 7), statuses, date(2024, 9, 15), 2)
+    patient = Calendar(date(2024, 9, 15), extra_maturity_months=2)
+    cautious = targets.master_table(_rollup(volume=[0] * 7), statuses, patient)
     assert values(cautious, "immature_3m", "cohort_month") == [False] * 4 + [True] * 3
 
 

@@ -2,11 +2,13 @@ import random
 from collections import Counter
 from datetime import date, datetime, timedelta
 
-from holdfast.operators import ownership
+from holdfast.operators import identity, ownership
 from holdfast.operators.graph import connected_components
+from holdfast.operators.owner_totals import owner_totals
 from tests.support import keyed, source, table, tuples
 
 ANCHOR = date(2024, 6, 1)
+START = datetime(2024, 1, 25)
 
 
 def _history(*periods):
@@ -19,7 +21,7 @@ def _accounts(*uris):
 
 def _tangled_periods():
     """Random periods with repeats, shared bounds, empty and reversed ones, and one busy account."""
-    chance, start = random.Random(3), datetime(2024, 1, 1)
+    chance, start = random.Random(3), START
     periods = []
     for _ in range(600):
         uri = chance.choice(["busy", *(f"u{chance.randrange(120)}" for _ in range(2))])
@@ -68,21 +70,40 @@ def test_the_bridge_backfills_only_before_the_anchor():
     assert bridge(None) == [(may, "old", False), *recorded]
 
 
-def test_events_get_each_owner_of_their_moment_once():
-    periods, chance = _tangled_periods(), random.Random(4)
-    uris = sorted({period[0] for period in periods})
-    events, expected = [], []
-    for number in range(1500):
+def _events_with_owners(periods):
+    """Random events, many exactly on a bound or a month's start, with their owners."""
+    chance, uris = random.Random(4), sorted({period[0] for period in periods})
+    owners = {}
+    for number in range(3000):
         uri = chance.choice([None, "unknown", "busy", "busy", *chance.sample(uris, 3)])
-        moment = datetime(2024, 1, 1) + timedelta(hours=12 * chance.randrange(60))
-        events.append((number, uri and f"id-{uri}", moment))
-        owners = {o for u, o, a, b in periods if u == uri and a <= moment < (b or datetime.max)}
-        expected += [(number, owner) for owner in sorted(owners) or [None]]
-    frame = table("number int, account_id string, moment timestamp_ntz", events)
-    owned = ownership.with_owner_at(frame, "moment", _accounts(*uris), _history(*periods))
+        moment = START + timedelta(hours=12 * chance.randrange(-60, 90))
+        owning = {o for u, o, a, b in periods if u == uri and a <= moment < (b or datetime.max)}
+        owners[number, uri and f"id-{uri}", moment] = owning
+    events = table("number int, account_id string, seen timestamp_ntz", owners)
+    return events, _accounts(*uris), owners
+
+
+def test_rows_get_each_owner_of_their_moment_once():
+    periods = _tangled_periods()
+    events, accounts, owners = _events_with_owners(periods)
+    owned = ownership.with_owner_at(events, "seen", accounts, _history(*periods))
+    expected = [(event[0], org) for event, orgs in owners.items() for org in sorted(orgs)]
     assert tuples(owned, "number", "org_id") == expected
 
 
+def test_owner_totals_equal_attributing_every_event():
+    periods = _tangled_periods()
+    events, accounts, owners = _events_with_owners(periods)
+    expected = {}
+    for (number, account, moment), orgs in owners.items():
+        for org in orgs or [ownership.UNMAPPED]:
+            expected.setdefault((org, account, moment.date().replace(day=1)), []).append(number)
+    totals = owner_totals(events, "seen", ["number"], accounts, _history(*periods))
+    assert {row[:3]: row[3:] for row in totals.collect()} == {
+        key: (len(numbers), sum(numbers)) for key, numbers in expected.items()
+    }
+
+
 def test_contested_periods_equal_a_comparison_of_all_pairs():
     periods = _tangled_periods()
 
@@ -94,7 +115,7 @@ def test_contested_periods_equal_a_comparison_of_all_pairs():
 
     expected = {period: (copies, is_contested(*period)) for period, copies in Counter(periods).items()}
     assert {verdict for _, verdict in expected.values()} == {True, False}
-    found = ownership.contested_periods(_history(*periods)).collect()
+    found = identity.contested_periods(_history(*periods)).collect()
     assert {row[:4]: (row.copies, row.contested) for row in found} == expected
 
 
@@ -110,5 +131,5 @@ def test_components_of_a_long_chain_a_star_and_a_ring():
 
 def test_families_count_each_account_once():
     owned = [("u1", "c"), ("u1", "b"), ("u1", "b"), ("u2", "b"), ("u2", "a"), ("u3", "a"), ("u4", "z")]
-    families = ownership.ownership_families(_history(*[(*pair, "2024-01-01", None) for pair in owned]))
+    families = identity.ownership_families(_history(*[(*pair, "2024-01-01", None) for pair in owned]))
     assert tuples(families) == [("a", "a", 3, 3), ("b", "a", 3, 3), ("c", "a", 3, 3), ("z", "z", 1, 1)]

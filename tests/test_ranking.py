@@ -48,8 +48,9 @@ def test_row_ranks_equal_a_plain_sort(records, rows):
     assert tuples(ranked, "grp", "id", "row_rank", ranking.decile()) == sorted(expected)
 
 
-def test_a_frequent_value_is_split_over_ranges(rows):
-    groups = ranking.SortedGroups.of(rows, ["grp"], ["value", "id"], rows_per_range=1000)
+def test_a_frequent_value_is_split_over_ranges(rows, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 500)
+    groups = ranking.SortedGroups.of(rows, ["grp"], ["value", "id"])
     largest = groups.ranged.groupBy(*groups.piece).count().agg(F.max("count")).first()[0]
     assert largest < 3000
 

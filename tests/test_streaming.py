@@ -23,15 +23,16 @@ def deliver(tmp_path):
     return take_in
 
 
-def test_authorizations_count_once_however_late_or_often_they_come(warehouse, deliver):
-    table = LiveTable(warehouse, feeds.monthly_declines())
+@pytest.mark.parametrize("copies_within", [None, "60 days"])
+def test_authorizations_count_once_however_late_or_often_they_come(warehouse, deliver, copies_within):
+    table = LiveTable(warehouse, feeds.monthly_declines(), copies_within)
     declined = (1, "a", "approved", "2024-01-09")
     first = [declined, declined, (2, "a", None, "2024-01-20"), (3, None, "X", "2024-01-01")]
     assert tuples(deliver(table, first, [(4, "a", "APPROVED", "2025-01-01")])) == [
         ("a", month(0), 2, 1, datetime(2024, 1, 9)),
         ("a", month(12), 1, 0, None),
     ]
-    resumed = LiveTable(warehouse, feeds.monthly_declines())
+    resumed = LiveTable(warehouse, feeds.monthly_declines(), copies_within)
     assert tuples(deliver(resumed, [declined], [(5, "a", "", "2024-01-02")])) == [
         ("a", month(0), 3, 2, datetime(2024, 1, 9)),
         ("a", month(12), 1, 0, None),
