@@ -13,8 +13,8 @@ from holdfast.functions.dates import date_array, falls_within, month_of, months_
 from holdfast.functions.numbers import compact_amounts
 from holdfast.operators import accounts, facts
 from holdfast.operators.facts import ACCOUNT_MONTH
-from holdfast.operators.skew import over_all_cores
 from holdfast.periods import DEFAULT_HORIZON, HORIZONS, MonthSpan
+from holdfast.sources.storage import leaves_cores_idle, over_all_cores
 from holdfast.sources.tables import Sources
 
 # A business with fewer outstanding cards than this is small.
@@ -45,9 +45,10 @@ def _account_attributes(sources: Sources, first_month: date, tables: Collection[
     traits = {**accounts.account_traits(), **accounts.application_traits()}
     programs = accounts.account_closures(sources["account_activity"])
     in_scope = accounts.accounts_in_scope(sources["accounts"], first_month)
+    if leaves_cores_idle(in_scope):
+        in_scope = over_all_cores(in_scope, "account_id")
     attributes = (
-        over_all_cores(in_scope, "account_id")
-        .withColumns(traits)
+        in_scope.withColumns(traits)
         .select("account_id", "partner", "industry_code", "industry_name", *traits)
         .join(programs.select("account_id", "program_id"), "account_id", "left")
     )

@@ -1,4 +1,4 @@
-"""Rate every feature against every attrition target, in two scans for them all."""
+"""Rate every feature against every attrition target, with a fixed number of scans for them all."""
 
 from __future__ import annotations
 
@@ -19,10 +19,9 @@ from holdfast.operators.encoding import label_codes, with_code
 from holdfast.operators.org_panel import ORG_MONTH
 from holdfast.operators.ranking import decile_runs, number_short_list
 from holdfast.operators.sampling import draw, sample_exactly
-from holdfast.operators.skew import over_all_cores
 from holdfast.operators.targets import Target
 from holdfast.periods import month_start
-from holdfast.sources.storage import materialize
+from holdfast.sources.storage import leaves_cores_idle, materialize, over_all_cores
 from holdfast.sources.tables import require_columns
 
 # The latest months are held back to measure drift.
@@ -142,9 +141,9 @@ def _runs(rows: DataFrame, features: Sequence[str], populations: Sequence[_Popul
     """All feature values, condensed as far as every population's deciles allow."""
     sides = {population.column("side"): population.side for population in populations}
     labels = [target.column for population in populations for target in population.targets]
-    spread = over_all_cores(rows, *ORG_MONTH)
-    stored = rows if spread is rows else materialize(spread)
-    values = statistics.long_form(stored.withColumns(sides), ["tie", *sides, *labels], features)
+    if leaves_cores_idle(rows):
+        rows = materialize(over_all_cores(rows, *ORG_MONTH))
+    values = statistics.long_form(rows.withColumns(sides), ["tie", *sides, *labels], features)
     ranked = {p.name: (F.col(p.column("side")) == _TRAIN) & F.isnotnull("value") for p in populations}
     events = _event_counts(populations)
     return materialize(decile_runs(values, ["feature"], ["value", "tie"], ranked, [*sides], events))

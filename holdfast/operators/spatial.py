@@ -19,8 +19,11 @@ SEARCH_MILES = 100
 # Up to this many (site, cell) rows, about 80 MB, are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# A point in a city meets thousands of sites, so tasks get far fewer points than rows elsewhere.
-POINTS_PER_TASK = 20_000
+# A place in a city meets thousands of sites, so tasks get far fewer places than rows elsewhere.
+PLACES_PER_TASK = 20_000
+
+# Widens a search by more than any rounding error.
+_MARGIN = 1.000001
 
 
 def miles_to_site() -> Column:
@@ -57,8 +60,8 @@ class _Grid:
 
     @property
     def _reach(self) -> float:
-        """The radius in degrees of latitude, with a margin for rounding errors."""
-        return math.degrees(self.miles / EARTH_RADIUS_MILES) * 1.000001
+        """The radius in degrees of latitude."""
+        return math.degrees(self.miles / EARTH_RADIUS_MILES) * _MARGIN
 
     @property
     def _columns(self) -> int:
@@ -101,40 +104,39 @@ def network_coverage(
 ) -> DataFrame:
     """For each point (``keys``, ``lat``, ``lon``), the closest site and the sites around it.
 
-    A first join on small cells counts the sites and bounds the distance to the closest. A second
-    one on large cells finds the sites at that distance, or the closest far one. Neither stores
-    or shuffles its pairs: they are aggregated as they are made.
+    A place that many points share, such as a postal centroid, is searched once. A first join on
+    small cells counts the sites and bounds the distance to the closest. A second one on large
+    cells finds the sites at that distance, or the closest far one. Neither stores or shuffles its
+    pairs: they are aggregated as they are made.
 
-    A network that is counted and found small is broadcast, and the points are shuffled once.
-    A larger one is joined by cell, with crowded cells salted. Both inputs are read several times.
+    A network that is counted and found small is broadcast. A larger one is joined by cell, with
+    crowded cells salted. Both inputs are read several times.
     """
+    place = ["lat", "lon"]
     sites = sites.selectExpr("site_id", "lat AS site_lat", "lon AS site_lon")
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, points.count() // POINTS_PER_TASK)
-    points = points.select(*keys, "lat", "lon")
+    shared = points.groupBy(*place).count()
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, points.count() // PLACES_PER_TASK)
+    places = shared.select(*place)
 
     def pairs(rows: DataFrame, miles: float, greatest_gap: Column | float) -> DataFrame:
         grid, near = _Grid(miles), _gap() <= greatest_gap
         placed, covered = grid.place(rows), grid.cover(sites)
         if covered.count() <= max_broadcast_rows:
             small = F.broadcast(covered.withColumnRenamed("cell", "site_cell"))
-            return placed.join(small, (F.col("cell") == F.col("site_cell")) & near, "left")
-        crowding = grid.place(points).groupBy("cell").count()
-        return salted_join(
-            placed, covered, ["cell"], keys[0], "left", near, crowding, POINTS_PER_TASK
-        )
+            spread = placed.repartition(tasks, "lon", "lat")
+            return spread.join(small, (F.col("cell") == F.col("site_cell")) & near, "left")
+        crowding = grid.place(places).groupBy("cell").count()
+        return salted_join(placed, covered, ["cell"], "x", "left", near, crowding, PLACES_PER_TASK)
 
     widest = max(DENSITY_MILES)
     counts = {f"sites_{miles}mi": F.count_if(_gap() <= _gap_at(miles)) for miles in DENSITY_MILES}
     density = (
-        pairs(points.repartition(tasks, *keys), widest, _gap_at(widest))
-        .groupBy(*points.columns)
-        .agg(F.min(_gap()).alias("least_gap"), *[n.alias(name) for name, n in counts.items()])
-    )
-    bound = F.least(F.col("least_gap") * 1.000001, F.lit(_gap_at(SEARCH_MILES)))
-    closest = (
-        pairs(density, SEARCH_MILES, bound)
-        .groupBy(*keys, *counts)
-        .agg(*closest_site(miles_to_site()))
+        pairs(places, widest, _gap_at(widest))
+        .groupBy(*place)
+        .agg(F.min(_gap()).alias("least_gap"), *[count.alias(name) for name, count in counts.items()])
     )
-    return closest.select(*keys, "closest_site_id", "closest_miles", *counts)
+    # The margin lets the exact distance decide between sites that are about equally close.
+    bound = F.least(F.col("least_gap") * _MARGIN, F.lit(_gap_at(SEARCH_MILES)))
+    closest = pairs(density, SEARCH_MILES, bound).groupBy(*place, *counts).agg(*closest_site(miles_to_site()))
+    located = salted_join(points.select(*keys, *place), closest, place, keys[0], key_counts=shared)
+    return located.select(*keys, "closest_site_id", "closest_miles", *counts)

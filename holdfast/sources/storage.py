@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from itertools import accumulate
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default Spark does not cut files into smaller tasks than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
@@ -20,10 +24,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes of a file named by a URI, as ``DataFrame.inputFiles`` gives them."""
-    file_system, location = _locate(spark, unquote(path))
-    return file_system.getFileStatus(location).getLen()
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether a frame's files are too few and too small for Spark to give every core a task."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return False
+    located = (_locate(spark, unquote(file)) for file in files)
+    sizes = accumulate(system.getFileStatus(location).getLen() for system, location in located)
+    return all(size < cores * _LEAST_SPLIT_BYTES for size in sizes)
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out the rows of a frame that ``leaves_cores_idle`` although it makes much work."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def _shared_root(spark: SparkSession) -> str:

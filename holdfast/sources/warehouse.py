@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.sources.delimited import write_delimited
-from holdfast.sources.storage import path_exists, scratch_folder
+from holdfast.sources.storage import leaves_cores_idle, over_all_cores, path_exists, scratch_folder
 from holdfast.sources.tables import require_columns
 
 _MONTH_COLUMNS = ("cohort_month", "month_end")
@@ -55,19 +55,20 @@ class Warehouse:
         require_columns(table, required, name)
         return table
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table as a whole and return its stored rows."""
         months = [column for column in _MONTH_COLUMNS if self.by_month and column in rows.columns]
-        if months:
-            rows = rows.hint("rebalance", *months)
+        if months and not partition_by:
+            rows, partition_by = rows.hint("rebalance", *months), months
         writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=months)
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
-        return stored.select(*rows.columns) if months else stored
+        return stored.select(*rows.columns) if partition_by else stored
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the partitions for which ``rows`` has a value in ``column``; keep the others."""
-        writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
+        grouped = over_all_cores(rows, column) if leaves_cores_idle(rows) else rows.hint("rebalance", column)
+        writer = grouped.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=column)
 
     def read_partitions(self, name: str, schema: StructType) -> DataFrame:

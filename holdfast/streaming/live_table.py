@@ -78,21 +78,23 @@ class LiveTable:
         over the table's. After a crash Spark repeats the batch; if its merge was finished, only
         the copy is repeated, so nothing is added twice and a half-replaced table is repaired.
         """
-        feed, warehouse = self.feed, self.warehouse
-        staging = f"streams/{feed.table}/staged"
-        staged = f"{warehouse.path(staging)}/batch_id={batch_id}"
+        feed = self.feed
+        partition = F.col(feed.partition).cast("string")
         changes = feed.merge(feed.prepare(batch)).persist()
         try:
-            # Also on a repeat: the state store commits only when the batch has been read.
-            touched = changes.agg(F.collect_set(feed.partition)).first()[0]
-            if not touched:
-                return
-            if not (warehouse.has(staging) and path_exists(warehouse.spark, staged)):
-                stored = self.read().where(F.col(feed.partition).isin(touched))
-                merged = feed.merge(stored.unionByName(changes)).withColumn("batch_id", F.lit(batch_id))
-                writer = merged.write.option("partitionOverwriteMode", "static")
-                writer.parquet(warehouse.path(staging), mode="overwrite", partitionBy="batch_id")
+            # Needed on a repeat too: the state store commits only when the batch has been read.
+            touched = changes.agg(F.collect_set(partition)).first()[0]
+            if touched:
+                stored = self.read().where(partition.isin(touched))
+                merged = self._stage_once(feed.merge(stored.unionByName(changes)), batch_id)
+                self.warehouse.replace_partitions(feed.table, merged, feed.partition)
         finally:
             changes.unpersist()
-        rows = warehouse.spark.read.schema(self._schema).parquet(staged)
-        warehouse.replace_partitions(feed.table, rows, feed.partition)
+
+    def _stage_once(self, merged: DataFrame, batch_id: int) -> DataFrame:
+        """The rows staged for a batch. Staging them replaces those of the batch before."""
+        warehouse, name = self.warehouse, f"streams/{self.feed.table}/staged"
+        staged = f"{warehouse.path(name)}/batch_id={batch_id}"
+        if not (warehouse.has(name) and path_exists(warehouse.spark, staged)):
+            warehouse.replace(name, merged.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
+        return warehouse.spark.read.schema(self._schema).parquet(staged)

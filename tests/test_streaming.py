@@ -60,6 +60,12 @@ def test_a_crash_within_a_batch_neither_loses_nor_doubles_rows(
     assert tuples(recovered, "attempts") == [(3,)]
 
 
+def test_placeholder_times_get_months_of_their_own(warehouse, deliver):
+    rows = [(1, "a", "X", "0001-01-01"), (2, "a", "X", "9999-12-31 23:59:59")]
+    current = deliver(LiveTable(warehouse, feeds.monthly_declines()), rows)
+    assert tuples(current, "cohort_month") == [(date(1, 1, 1),), (date(9999, 12, 1),)]
+
+
 def test_a_later_day_displaces_and_the_same_day_adds(warehouse, deliver):
     def day(number, balance, overdue=None, code=None):
         position = {"aged_balance": balance, "days_past_due": overdue, "recourse_code": code}
