@@ -22,8 +22,8 @@ from holdfast.sources.tables import Sources
 
 LISTED_FIELDS = ("account_id", "program_id", "gross_spend", "volume")
 
-# A list of this many accounts takes about 10 MB, which is as large as a stored row should get.
-MAX_LISTED_ACCOUNTS = 100_000
+# A list of this many accounts takes about 2 MB. Windows and Parquet buffer dozens of such rows.
+MAX_LISTED_ACCOUNTS = 20_000
 
 _END_MARK = "end of list"
 
@@ -73,7 +73,7 @@ def listed_accounts(
 
 def unlisted_accounts(members: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The members of those rows of a stored table that got no ``account_list``."""
-    crowded = stored.where(F.isnull("account_list")).select(*keys)
+    crowded = stored.where(F.isnull("account_list.account_id")).select(*keys)
     return members.limit(0) if crowded.isEmpty() else members.join(crowded, list(keys), "left_semi")
 
 

@@ -9,6 +9,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The write option that decides whether a finished table gets a _SUCCESS file.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # By default Spark does not cut files into smaller tasks than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
 
@@ -74,5 +77,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    frame.write.option(MARK_SUCCESS, False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

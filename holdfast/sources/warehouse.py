@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.sources.delimited import write_delimited
-from holdfast.sources.storage import leaves_cores_idle, over_all_cores, path_exists, scratch_folder
+from holdfast.sources.storage import (
+    MARK_SUCCESS,
+    leaves_cores_idle,
+    over_all_cores,
+    path_exists,
+    scratch_folder,
+)
 from holdfast.sources.tables import require_columns
 
 _MONTH_COLUMNS = ("cohort_month", "month_end")
@@ -60,7 +66,7 @@ class Warehouse:
         months = [column for column in _MONTH_COLUMNS if self.by_month and column in rows.columns]
         if months and not partition_by:
             rows, partition_by = rows.hint("rebalance", *months), months
-        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = rows.write.option("partitionOverwriteMode", "static").option(MARK_SUCCESS, True)
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return stored.select(*rows.columns) if partition_by else stored

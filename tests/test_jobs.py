@@ -4,6 +4,7 @@ import logging
 import shutil
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from holdfast import cli
 from holdfast.functions.numbers import wide_amounts
 from holdfast.jobs import monthly, scoring, stages, training
 from holdfast.ml.model import AttritionModel, Boosting
-from holdfast.operators.account_lists import summarize_account_lists
+from holdfast.operators import account_lists
 from holdfast.operators.targets import hard_and_silent
 from holdfast.panels import MODEL_FEATURES
 from holdfast.periods import DEFAULT_CALENDAR
@@ -70,6 +71,19 @@ def test_features_built_stage_by_stage_match_their_statement(finished, folder):
     assert finished.read(stages.UNLISTED_ACCOUNTS).isEmpty()
 
 
+def test_accounts_that_do_not_fit_a_list_are_stored_beside_it(extract, copy, folder, monkeypatch):
+    short_lists = partial(account_lists.listed_accounts, max_listed=2)
+    monkeypatch.setattr(account_lists, "listed_accounts", short_lists)
+    stored = stages.build_org_months(extract, copy, DEFAULT_CALENDAR)
+    assert set(tuples(stored, F.isnull("account_list"), F.col("account_count") > 2)) == {
+        (True, True),
+        (False, False),
+    }
+    listed = stored.select("org_id", "cohort_month", F.inline("account_list"))
+    everything = wide_amounts(listed.unionByName(copy.read(stages.UNLISTED_ACCOUNTS)))
+    assert_same_rows(everything.toArrow(), _expected(folder, "owned_accounts"))
+
+
 def test_a_failing_stage_stops_the_run_and_leaves_the_other_tables_whole(extract, copy):
     before = {stage.table: _files(copy, stage.table) for stage in stages.STAGES}
     broken = extract.replacing(revenue_lines=extract["revenue_lines"].drop("amount"))
@@ -129,7 +143,7 @@ def test_predictions_agree_with_the_stored_models_and_the_contact_rules(finished
 
 def test_exported_account_lists_can_be_read_back(spark, finished):
     exported = read_delimited(spark, finished.path("exports/predictions_8m"))
-    totals = summarize_account_lists(exported.select("org_id", "account_list"))
+    totals = account_lists.summarize_account_lists(exported.select("org_id", "account_list"))
     stored = finished.read("predictions_8m")
     assert keyed(totals, "org_id", "volume") == keyed(stored, "org_id", "volume")
 
