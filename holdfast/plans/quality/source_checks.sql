@@ -31,6 +31,10 @@ WITH verdicts(check_name, fails) AS (
     SELECT 'case_account', (account_id IN (SELECT account_id FROM accounts)) IS NOT TRUE
     FROM support_cases
 )
-SELECT check_name, count(*) AS checked, count(*) FILTER (fails) AS failed
-FROM verdicts
+SELECT check_name, count(fails) AS checked, count(*) FILTER (fails) AS failed
+FROM unnest([
+    'account_number', 'account_owner', 'ownership_overlap', 'activity_repeat', 'purchase_site',
+    'purchase_day', 'call_score', 'case_account'
+]) AS checks(check_name)
+LEFT JOIN verdicts USING (check_name)
 GROUP BY ALL

@@ -11,10 +11,13 @@ WITH labels AS (
         cohort_month <= max(cohort_month) OVER () - to_months(3) AS early
     FROM labels JOIN activity_features USING (org_id, cohort_month)
 )
-SELECT target, count(*) AS all_rows, count(*) FILTER (clean) AS clean_rows,
+SELECT target, count(positive) AS all_rows, count(*) FILTER (clean) AS clean_rows,
     count(*) FILTER (usable) AS usable_rows, count(*) FILTER (usable AND positive) AS usable_positives,
     count(*) FILTER (mature AND early) AS train_rows,
     count(*) FILTER (mature AND early AND positive) AS train_positives,
     count(*) FILTER (mature AND NOT early) AS test_rows
-FROM judged
+FROM (
+    SELECT 'target_' || kind || horizon || 'm' AS target
+    FROM unnest(['', 'hard_', 'silent_']) AS kinds(kind), unnest([3, 6, 8, 12]) AS horizons(horizon)
+) LEFT JOIN judged USING (target)
 GROUP BY ALL

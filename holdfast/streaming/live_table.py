@@ -21,8 +21,8 @@ class LiveTable:
     """The stored table of a feed. Its progress lies beside it, under ``streams/<table>``.
 
     Totals live in the table instead of Spark's state store, so no row is ever too late for them.
-    The state store only remembers the keys of rows that could be delivered again: for ever, or
-    for a time such as '60 days' after their first arrival if copies come within ``copies_within``.
+    The state store only remembers the keys of rows that could be delivered again. It keeps them
+    for ever, unless ``copies_within`` gives a time, such as '60 days', after which no copy comes.
     """
 
     warehouse: Warehouse
