@@ -105,18 +105,13 @@ def silent_attrition_impact(
     account_months: DataFrame, owners: DataFrame, master: DataFrame, period: ReportPeriod
 ) -> DataFrame:
     """The organizations that have gone silent, and the own-brand business they stood for."""
-    business = (
-        _own_brand_base(account_months, period)
-        .join(_sole_owners(owners), ACCOUNT_MONTH)
-        .groupBy("org_id")
-        .agg(F.sum("volume").alias("volume"), F.sum("revenue").alias("revenue"))
-    )
     silent = _reported_status(master, period).where(F.col("status") == SILENT)
-    return silent.join(business, "org_id", "left").agg(
-        F.count("*").alias("silent_orgs"),
-        F.sum("volume").cast(AMOUNT).alias("volume_missed"),
-        F.sum("revenue").cast(AMOUNT).alias("revenue_missed"),
-    )
+    silent = materialize(silent.select("org_id"))
+    # An account counts if any of its owners has gone silent, and only once if several have.
+    theirs = owners.join(silent, "org_id").select(*ACCOUNT_MONTH)
+    missed = _own_brand_base(account_months, period).join(theirs, ACCOUNT_MONTH, "left_semi")
+    totals = missed.agg(*[F.sum(name).cast(AMOUNT).alias(f"{name}_missed") for name in ("volume", "revenue")])
+    return totals.select(F.lit(silent.count()).cast("long").alias("silent_orgs"), "*")
 
 
 def involuntary_by_size(

@@ -5,7 +5,9 @@ import pytest
 from holdfast.operators import cohorts, quality, reconciliation, status
 from holdfast.operators.reconciliation import ChurnScope, ReportPeriod
 from holdfast.periods import MonthSpan, month_end
-from tests.support import keyed, month, table, tuples
+from holdfast.plans import named_queries
+from holdfast.plans.statements import statement
+from tests.support import assert_same_rows, keyed, month, sql_database, table, tuples
 
 BASE, REPORT = month(0), month(12)
 
@@ -77,6 +79,40 @@ def test_a_closed_account_with_two_owners_counts_once(inputs):
     ]
 
 
+@pytest.mark.parametrize(("first_status", "expected"), [(status.HEALTHY, (1, 10, 5)), (status.SILENT, (2, 10, 5))])
+def test_a_shared_account_counts_once_if_any_owner_is_silent(first_status, expected):
+    base, report = date(2026, 3, 1), date(2026, 4, 1)
+    panel = table(
+        "account_id string, cohort_month date, is_own_brand boolean, volume int, revenue int",
+        [("shared", base, True, 10, 5), ("partner", base, False, 7, 7), ("shared", report, True, 1, 1)],
+    )
+    owners = table(
+        "account_id string, cohort_month date, org_id string",
+        [("shared", base, "o1"), ("shared", base, "o2"), ("partner", base, "o2")],
+    )
+    statuses = [("o1", report, first_status), ("o2", report, status.SILENT)]
+    master = table("org_id string, cohort_month date, status string", statuses)
+    impact = reconciliation.silent_attrition_impact(panel, owners, master, ReportPeriod(base, report))
+    assert tuples(impact) == [expected]
+
+
+@pytest.mark.parametrize(
+    "name", ["closed_accounts_by_status", "silent_attrition_impact", "involuntary_by_size", "org_attrition_by_size"]
+)
+def test_reports_follow_their_period(spark, data_root, name):
+    other_dates = {
+        "cohort_month = DATE '2025-04-01'": "cohort_month = DATE '2024-02-01'",
+        "master_table WHERE cohort_month = DATE '2026-04-01'": "master_table WHERE cohort_month = DATE '2025-09-01'",
+        "DATE '2025-04-02' AND DATE '2026-04-30'": "DATE '2024-02-02' AND DATE '2025-09-30'",
+    }
+    folder, text = f"{data_root}/sf0.01", statement(name)
+    for usual, other in other_dates.items():
+        text = text.replace(usual, other)
+    report = named_queries()[name](spark, folder, period=ReportPeriod(date(2024, 2, 1), date(2025, 9, 1)))
+    assert text != statement(name)
+    assert_same_rows(report.toArrow(), sql_database(folder).sql(text).to_arrow_table())
+
+
 def test_summaries_of_no_churn_still_have_their_lines(inputs):
     nothing = reconciliation.partial_vs_complete_churn(*inputs, [month(40)])
     by_range = reconciliation.churn_summary_by_range(nothing, [month(40)])
