@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.geo import EARTH_RADIUS_MILES, miles_between
 from holdfast.operators.skew import salted_join
+from holdfast.sources.storage import materialize
 
 # Sites are counted within these distances, and are of no use beyond the last one.
 DENSITY_MILES = (1, 5, 10, 25)
@@ -96,6 +97,10 @@ class _Grid:
         )
 
 
+def _coordinates() -> list[Column]:
+    return [F.first(name).alias(name) for name in ("lat", "lon")]
+
+
 def network_coverage(
     points: DataFrame,
     sites: DataFrame,
@@ -104,39 +109,32 @@ def network_coverage(
 ) -> DataFrame:
     """For each point (``keys``, ``lat``, ``lon``), the closest site and the sites around it.
 
-    A place that many points share, such as a postal centroid, is searched once. A first join on
-    small cells counts the sites and bounds the distance to the closest. A second one on large
-    cells finds the sites at that distance, or the closest far one. Neither stores or shuffles its
-    pairs: they are aggregated as they are made.
+    A place that many points share, such as a postal centroid, is searched once. A join on small
+    cells counts the sites and finds the closest. Only the places left without one are searched
+    again on large cells. No pairs are shuffled: they are aggregated where they are made.
 
     A network that is counted and found small is broadcast. A larger one is joined by cell, with
     crowded cells salted. Both inputs are read several times.
     """
-    place = ["lat", "lon"]
     sites = sites.selectExpr("site_id", "lat AS site_lat", "lon AS site_lon")
-    shared = points.groupBy(*place).count()
-    tasks = max(points.sparkSession.sparkContext.defaultParallelism, points.count() // PLACES_PER_TASK)
-    places = shared.select(*place)
+    points = points.select(*keys, "lat", "lon", F.concat_ws(" ", "lat", "lon").alias("place"))
+    places = materialize(points.groupBy("place").agg(*_coordinates(), F.count("*").alias("count")))
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, places.count() // PLACES_PER_TASK)
 
-    def pairs(rows: DataFrame, miles: float, greatest_gap: Column | float) -> DataFrame:
-        grid, near = _Grid(miles), _gap() <= greatest_gap
-        placed, covered = grid.place(rows), grid.cover(sites)
+    def search(rows: DataFrame, miles: float) -> DataFrame:
+        grid, near = _Grid(miles), _gap() <= _gap_at(miles)
+        placed, covered = grid.place(rows.select("place", "lat", "lon")), grid.cover(sites)
         if covered.count() <= max_broadcast_rows:
             small = F.broadcast(covered.withColumnRenamed("cell", "site_cell"))
-            spread = placed.repartition(tasks, "lon", "lat")
-            return spread.join(small, (F.col("cell") == F.col("site_cell")) & near, "left")
-        crowding = grid.place(places).groupBy("cell").count()
-        return salted_join(placed, covered, ["cell"], "x", "left", near, crowding, PLACES_PER_TASK)
-
-    widest = max(DENSITY_MILES)
-    counts = {f"sites_{miles}mi": F.count_if(_gap() <= _gap_at(miles)) for miles in DENSITY_MILES}
-    density = (
-        pairs(places, widest, _gap_at(widest))
-        .groupBy(*place)
-        .agg(F.min(_gap()).alias("least_gap"), *[count.alias(name) for name, count in counts.items()])
-    )
-    # The margin lets the exact distance decide between sites that are about equally close.
-    bound = F.least(F.col("least_gap") * _MARGIN, F.lit(_gap_at(SEARCH_MILES)))
-    closest = pairs(density, SEARCH_MILES, bound).groupBy(*place, *counts).agg(*closest_site(miles_to_site()))
-    located = salted_join(points.select(*keys, *place), closest, place, keys[0], key_counts=shared)
-    return located.select(*keys, "closest_site_id", "closest_miles", *counts)
+            # Pairs come out in the order of the places, so the aggregation need not sort them.
+            spread = placed.repartition(tasks, "place").sortWithinPartitions("place")
+            pairs = spread.join(small, (F.col("cell") == F.col("site_cell")) & near, "left")
+        else:
+            pairs = salted_join(placed, covered, ["cell"], "x", "left", near, rows_per_salt=PLACES_PER_TASK)
+        counts = [F.count_if(_gap() <= _gap_at(radius)).alias(f"sites_{radius}mi") for radius in DENSITY_MILES]
+        return pairs.groupBy("place").agg(*_coordinates(), *closest_site(miles_to_site()), *counts)
+
+    nearby = materialize(search(places, max(DENSITY_MILES)))
+    remote = search(nearby.where(F.isnull("closest_site_id")), SEARCH_MILES)
+    found = nearby.where(F.isnotnull("closest_site_id")).unionByName(remote).drop("lat", "lon")
+    return salted_join(points.select(*keys, "place"), found, ["place"], keys[0], key_counts=places).drop("place")
