@@ -10,13 +10,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.jobs import monthly, profiling, scoring, stages, training
+from holdfast.jobs import monthly, profiling, publishing, scoring, stages, training
 from holdfast.ml.model import Boosting
 from holdfast.operators.prioritization import MIN_OUTREACH_VOLUME
 from holdfast.operators.profiling import candidate_features
 from holdfast.operators.quality import validate_sources
 from holdfast.operators.targets import EVENT_STATUSES, Target
-from holdfast.panels import MASTER, MODEL_FEATURES
+from holdfast.panels import MASTER
 from holdfast.periods import DEFAULT_CALENDAR, DEFAULT_HORIZON, HORIZONS, Calendar
 from holdfast.plans import named_queries
 from holdfast.session import build_session
@@ -32,6 +32,8 @@ _CALENDAR_OPTIONS = {
     "call_cutover": "day on which the new phone system took over",
 }
 
+_SHOWN_PRIORITIES = ("priority_rank", "org_id", "combined_score", "primary_reason", "journey_id")
+
 _FEEDS: dict[str, Callable[[Sources, Calendar], feeds.Feed]] = {
     "declines": lambda sources, calendar: feeds.monthly_declines(),
     "credit-risk": lambda sources, calendar: feeds.credit_risk(),
@@ -55,6 +57,9 @@ class Commands:
             tiers = read_program_tiers(spark, options.tier_file)
             self.sources = self.sources.replacing(program_tiers=tiers)
 
+    def _boosting(self) -> Boosting:
+        return Boosting(self.options.trees, max_training_rows=self.options.max_training_rows)
+
     def validate(self) -> DataFrame:
         """Count the source rows that jobs would drop or count twice."""
         return validate_sources(self.sources)
@@ -66,9 +71,8 @@ class Commands:
 
     def profile(self) -> DataFrame:
         """Rate the stored features against the attrition targets."""
-        everything = self.options.all_features
-        table = self.warehouse.read(MODEL_FEATURES if everything else MASTER)
-        features = candidate_features(table) if everything else profiling.PROFILED_FEATURES
+        table = self.warehouse.read(MASTER)
+        features = candidate_features(table) if self.options.all_features else profiling.PROFILED_FEATURES
         metrics = profiling.build_feature_profile(
             self.warehouse, features=features, max_negatives=self.options.max_negatives, table=table
         )
@@ -78,8 +82,8 @@ class Commands:
         """Train, store and evaluate attrition models on the stored features."""
         options = self.options
         targets = [Target(kind, options.horizon) for kind in options.kinds]
-        training.train_models(self.warehouse, targets, options.exclude, Boosting(options.trees))
-        return training.holdout_metrics(self.warehouse, targets)
+        training.train_models(self.warehouse, targets, options.exclude, self._boosting())
+        return training.holdout_metrics(self.warehouse, targets).drop("lift")
 
     def score(self) -> DataFrame:
         """Score the latest month with the stored models and publish the outreach list."""
@@ -87,8 +91,20 @@ class Commands:
         predictions = scoring.score_latest_snapshot(
             self.sources, self.warehouse, self.calendar, options.horizon, options.min_volume
         )
-        shown = ["priority_rank", "org_id", "combined_score", "primary_reason", "journey_id"]
-        return predictions.select(*shown).orderBy("priority_rank")
+        return predictions.select(*_SHOWN_PRIORITIES).orderBy("priority_rank")
+
+    def backfill(self) -> DataFrame:
+        """Score all past months with the stored models and store their history."""
+        history = scoring.backfill_score_history(self.sources, self.warehouse, self.calendar, self.options.horizon)
+        return history.groupBy("cohort_month", "risk_tier").count().orderBy("cohort_month", "risk_tier", ascending=False)
+
+    def publish(self) -> DataFrame:
+        """Rebuild the stages and the outreach list as catalog tables, with the stored models."""
+        options = self.options
+        outreach = publishing.publish_catalog_tables(
+            self.sources, self.warehouse, options.namespace, self.calendar, options.horizon, options.min_volume
+        )
+        return outreach.select(*_SHOWN_PRIORITIES).orderBy("priority_rank")
 
     def run(self) -> DataFrame:
         """The monthly run: build, profile, train and score."""
@@ -100,13 +116,13 @@ class Commands:
             options.horizon,
             options.exclude,
             options.min_volume,
-            Boosting(options.trees),
+            self._boosting(),
         )
 
     def stream(self) -> DataFrame:
         """Take newly arrived files into a live table."""
         feed = _FEEDS[self.options.feed](self.sources, self.calendar)
-        table = LiveTable(self.warehouse, feed, self.options.copies_within)
+        table = LiveTable(self.warehouse, feed)
         table.start(self.options.arrivals, interval=self.options.interval).awaitTermination()
         return table.read()
 
@@ -149,25 +165,27 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.validate)
     build, profile = command(Commands.build), command(Commands.profile)
     train, score, run = command(Commands.train), command(Commands.score), command(Commands.run)
+    backfill, publish = command(Commands.backfill), command(Commands.publish)
     stream, query = command(Commands.stream), command(Commands.query)
 
     build.add_argument("--first-stage", type=int, default=1, help="keep the stages before this one")
-    profile.add_argument("--all-features", action="store_true", help="rate every model feature")
+    profile.add_argument("--all-features", action="store_true", help="rate all of the master table")
     profile.add_argument("--max-negatives", type=int, help="thin out the negative training rows")
     train.add_argument("--kinds", nargs="+", choices=EVENT_STATUSES, default=["HARD", "SILENT"])
-    for modelling in (train, score, run):
+    for modelling in (train, score, run, backfill, publish):
         modelling.add_argument("--horizon", type=int, choices=HORIZONS, default=DEFAULT_HORIZON)
     for fitting in (train, run):
         fitting.add_argument("--exclude", help="CSV list of organizations not to train on")
         fitting.add_argument("--trees", type=int, default=Boosting.trees, help="trees per model")
-    for publishing in (score, run):
-        publishing.add_argument(
+        fitting.add_argument("--max-training-rows", type=int, help="fit on a sample of so many rows")
+    publish.add_argument("--namespace", required=True, help="catalog namespace for the tables")
+    for listing in (score, run, publish):
+        listing.add_argument(
             "--min-volume", type=float, default=MIN_OUTREACH_VOLUME, help="least gallons to contact"
         )
     stream.add_argument("feed", choices=_FEEDS)
     stream.add_argument("--arrivals", required=True, help="folder in which new files appear")
     stream.add_argument("--interval", help="keep running and poll this often, as in '5 minutes'")
-    stream.add_argument("--copies-within", help="forget delivered keys after this time, as in '60 days'")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     return parser
 

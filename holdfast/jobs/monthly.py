@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,19 +21,18 @@ from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
 
 
-def artifact_report(warehouse: Warehouse, horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """The row count of each main table of a run that is stored."""
+def artifact_report(warehouse: Warehouse, horizon: int = DEFAULT_HORIZON, failed: Collection[str] = ()) -> DataFrame:
+    """The row count of each main table of a run; 0 for those that the run ``failed`` to build."""
     fixed = (ORG_STATUS, ACCOUNT_MONTHS, MODEL_FEATURES, ACCOUNT_GEO, FEATURE_PROFILE)
     tables = {
         **{name: name for name in fixed},
         "predictions": scoring.predictions_name(horizon),
         "outreach": scoring.outreach_name(horizon),
     }
-    lines = [
-        warehouse.read(table).agg(F.lit(artifact).alias("artifact"), F.count("*").alias("row_count"))
-        for artifact, table in tables.items()
-        if warehouse.has(table)
-    ]
+    lines = []
+    for artifact, table in tables.items():
+        rows = warehouse.spark.range(0) if table in failed else warehouse.read(table)
+        lines.append(rows.agg(F.lit(artifact).alias("artifact"), F.count("*").alias("row_count")))
     return reduce(DataFrame.unionByName, lines)
 
 
@@ -47,11 +47,14 @@ def monthly_run(
 ) -> DataFrame:
     """Rebuild the features, profile them, train both models and score with them.
 
-    Each job reads what the ones before it stored, and the first failure ends the run.
+    Each job reads what the ones before it stored, and the first failure ends the run. Only site
+    coverage may fail without that; its earlier table then stays, but is neither used nor counted.
     """
     targets = hard_and_silent(horizon)
     stages.rebuild_stages(sources, warehouse, calendar)
     build_feature_profile(warehouse, (*GENERAL_TARGETS, *targets))
     train_models(warehouse, targets, exclusion_csv, boosting)
+    earlier_coverage = warehouse.version(ACCOUNT_GEO)
     scoring.score_latest_snapshot(sources, warehouse, calendar, horizon, min_volume)
-    return artifact_report(warehouse, horizon)
+    failed = [ACCOUNT_GEO] if warehouse.version(ACCOUNT_GEO) == earlier_coverage else []
+    return artifact_report(warehouse, horizon, failed)

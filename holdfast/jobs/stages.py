@@ -1,7 +1,7 @@
 """The six stages that turn the raw sources into the table that models read.
 
 Each stage replaces one table as a whole, which also absorbs late and corrected source rows. It
-reads the earlier stages' stored tables; one that is not stored is derived on the way.
+reads the earlier stages' stored tables, and refuses one that is missing or was built for other dates.
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.account_lists import unlisted_accounts
 from holdfast.operators.account_panel import PANEL_TABLES
-from holdfast.operators.org_panel import ORG_MONTH
 from holdfast.panels import (
     ACCOUNT_MONTHS,
     MASTER,
@@ -25,6 +23,7 @@ from holdfast.panels import (
     ORG_SENTIMENT,
     ORG_STATUS,
     Panels,
+    require_stage,
 )
 from holdfast.periods import Calendar
 from holdfast.sources.tables import Sources
@@ -32,54 +31,40 @@ from holdfast.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-UNLISTED_ACCOUNTS = "unlisted_accounts"
-
-
-def _store_with_lists(panels: Panels, table: str, rows: DataFrame) -> DataFrame:
-    """Store a table with an ``account_list`` column.
-
-    An organization with too many accounts for one row has a null list. The stage that makes the
-    lists stores those accounts one per row in ``unlisted_accounts``.
-    """
-    warehouse = panels.warehouse
-    stored = warehouse.replace(table, rows)
-    if table == ORG_MONTHS or not warehouse.has(ORG_MONTHS):
-        unlisted = unlisted_accounts(panels.owned_accounts, stored, ORG_MONTH)
-        warehouse.replace(UNLISTED_ACCOUNTS, unlisted)
-    return stored
-
 
 def build_org_status(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     """Store every organization's attrition status for each complete month."""
-    return warehouse.replace(ORG_STATUS, Panels(sources, calendar).org_status())
+    return warehouse.replace(ORG_STATUS, Panels(sources, calendar).org_status(), calendar.dates())
 
 
 def build_account_months(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     """Store the dense panel of account attributes and monthly measures."""
-    return warehouse.replace(ACCOUNT_MONTHS, Panels(sources, calendar).account_months(PANEL_TABLES))
+    rows = Panels(sources, calendar).account_months(PANEL_TABLES)
+    return warehouse.replace(ACCOUNT_MONTHS, rows, calendar.dates())
 
 
 def build_org_months(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     """Store the organization panel with its history features and nested account lists."""
-    panels = Panels(sources, calendar, warehouse)
-    return _store_with_lists(panels, ORG_MONTHS, panels.org_months(with_lists=True))
+    rows = Panels(sources, calendar, warehouse).org_months(with_lists=True)
+    return warehouse.replace(ORG_MONTHS, rows, calendar.dates())
 
 
 def build_org_sentiment(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     """Store monthly and rolling call sentiment for every row of the organization panel."""
-    return warehouse.replace(ORG_SENTIMENT, Panels(sources, calendar, warehouse).org_sentiment())
+    rows = Panels(sources, calendar, warehouse).org_sentiment()
+    return warehouse.replace(ORG_SENTIMENT, rows, calendar.dates())
 
 
 def build_master_table(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     """Store the organization panel with statuses, targets and exclusion flags."""
-    panels = Panels(sources, calendar, warehouse)
-    return _store_with_lists(panels, MASTER, panels.master(with_lists=True))
+    rows = Panels(sources, calendar, warehouse).master(with_lists=True)
+    return warehouse.replace(MASTER, rows, calendar.dates())
 
 
 def build_model_features(sources: Sources, warehouse: Warehouse, calendar: Calendar) -> DataFrame:
     """Store the targets and flags with all history, compound and sentiment features."""
-    panels = Panels(sources, calendar, warehouse)
-    return _store_with_lists(panels, MODEL_FEATURES, panels.model_features(with_lists=True))
+    rows = Panels(sources, calendar, warehouse).model_features(with_lists=True)
+    return warehouse.replace(MODEL_FEATURES, rows, calendar.dates())
 
 
 class Stage(NamedTuple):
@@ -120,10 +105,13 @@ def rebuild_stages(
 ) -> DataFrame:
     """Run the stages in order from ``first_stage`` on and report what is stored.
 
-    A failure stops the run and leaves the earlier tables whole, so it can go on from there.
+    The stages before it must be stored for the same dates; that is checked before any work. A
+    failure stops the run and leaves all tables whole, so it can go on from there.
     """
     if not 1 <= first_stage <= len(STAGES):
         raise ValueError(f"first_stage must be between 1 and {len(STAGES)}, not {first_stage}")
+    for stage in STAGES[: first_stage - 1]:
+        require_stage(warehouse, stage.table, calendar)
     for stage in STAGES[first_stage - 1 :]:
         logger.info("building %s", stage.table)
         stage.build(sources, warehouse, calendar)

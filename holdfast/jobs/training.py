@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import or_zero
 from holdfast.ml import evaluation
 from holdfast.ml.catalog import FEATURES
-from holdfast.ml.model import AttritionModel, Boosting, feature_importance, model_name, stored_nodes
+from holdfast.ml.model import AttritionModel, Boosting, feature_importance, model_name, stored_nodes, stored_parts
 from holdfast.operators.org_panel import ORG_MONTH
 from holdfast.operators.sampling import TEST, TRAIN, grouped_stratified_split
 from holdfast.operators.targets import Target, is_comparable, training_rows, without_orgs
@@ -43,7 +43,8 @@ def fit_model(
         rows = without_orgs(rows, read_excluded_orgs(warehouse.spark, exclusion_csv))
     labelled = rows.select(*ORG_MONTH, or_zero(target.column).alias("label"), *features)
     examples = materialize(grouped_stratified_split(labelled, "cohort_month", seed=boosting.seed))
-    AttritionModel.fit(examples.where(F.col("side") == TRAIN), target, boosting).save(warehouse)
+    model = AttritionModel.fit(examples.where(F.col("side") == TRAIN), target, boosting)
+    model.save(warehouse, held_out=examples.where(F.col("side") == TEST))
     return examples
 
 
@@ -83,9 +84,14 @@ def evaluate_model(warehouse: Warehouse, target: Target, examples: DataFrame) ->
 
 
 def holdout_metrics(warehouse: Warehouse, targets: Sequence[Target]) -> DataFrame:
-    """The ROC area and average precision that the stored models reached when they were trained."""
-    stored = [warehouse.read(_evaluation(target, "metrics")) for target in targets]
-    return reduce(DataFrame.unionByName, stored)
+    """One row per stored model with its ``quality_summary`` on the examples that were held out from it."""
+
+    def measure(target: Target) -> DataFrame:
+        scored = AttritionModel.load(warehouse, target).score(stored_parts(warehouse, target).read("held_out"))
+        summary = evaluation.quality_summary(materialize(scored.select(*ORG_MONTH, "label", "score")))
+        return summary.select(F.lit(target.kind).alias("model"), F.lit(target.horizon).alias("horizon"), "*")
+
+    return reduce(DataFrame.unionByName, side_by_side(warehouse.spark, measure, targets))
 
 
 def train_models(

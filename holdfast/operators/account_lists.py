@@ -14,33 +14,34 @@ from holdfast.functions.columns import or_zero
 from holdfast.functions.dates import month_of
 from holdfast.functions.numbers import AMOUNT
 from holdfast.functions.text import unquoted
-from holdfast.operators.accounts import account_closures, accounts_in_scope
-from holdfast.operators.facts import ACCOUNT_MONTH, monthly_usage
+from holdfast.operators.accounts import accounts_in_scope
+from holdfast.operators.facts import ACCOUNT_MONTH
 from holdfast.operators.ownership import ownership_bridge
+from holdfast.operators.reductions import Reductions
 from holdfast.periods import Calendar, MonthSpan
 from holdfast.sources.tables import Sources
 
 LISTED_FIELDS = ("account_id", "program_id", "gross_spend", "volume")
 
-# A list of this many accounts takes about 2 MB. Windows and Parquet buffer dozens of such rows.
-MAX_LISTED_ACCOUNTS = 20_000
-
 _END_MARK = "end of list"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def owned_accounts(sources: Sources, span: MonthSpan, calendar: Calendar) -> DataFrame:
+def owned_accounts(
+    sources: Sources, span: MonthSpan, calendar: Calendar, reduced: Reductions | None = None
+) -> DataFrame:
     """The ``LISTED_FIELDS`` per organization, month and account, without building the panel."""
-    activity = sources["account_activity"]
+    reduced = reduced or Reductions(sources, span)
     accounts = (
         accounts_in_scope(sources["accounts"], calendar.first_month)
         .select("account_id", "account_uri", "open_date")
-        .join(account_closures(activity).select("account_id", "program_id"), "account_id", "left")
+        .join(reduced.closures.select("account_id", "program_id"), "account_id", "left")
     )
     return (
         ownership_bridge(accounts, sources["ownership_history"], span.starts, calendar.anchor_date)
         .withColumnRenamed("observed_on", "cohort_month")
         .where(F.col("cohort_month") >= month_of("open_date"))
-        .join(monthly_usage(activity.where(span.holds("activity_month"))), ACCOUNT_MONTH, "left")
+        .join(reduced.usage, ACCOUNT_MONTH, "left")
         .withColumns({name: or_zero(name) for name in ("gross_spend", "volume")})
         .select("org_id", "cohort_month", *LISTED_FIELDS)
     )
@@ -49,34 +50,16 @@ def owned_accounts(sources: Sources, span: MonthSpan, calendar: Calendar) -> Dat
 def nest_accounts(
     members: DataFrame, keys: Sequence[str], fields: Sequence[str] = LISTED_FIELDS
 ) -> DataFrame:
-    """One row per key with ``account_count`` and the whole ``account_list``, sorted by account."""
+    """One row per key with ``account_count`` and the whole ``account_list``, sorted by account.
+
+    A list is never shortened. One beyond Spark's 2 GB for a row, some 20 million accounts, is an error.
+    """
     return members.groupBy(*keys).agg(
         F.count("*").alias("account_count"),
         F.sort_array(F.collect_list(F.struct(*fields))).alias("account_list"),
     )
 
 
-def listed_accounts(
-    members: DataFrame,
-    keys: Sequence[str],
-    fields: Sequence[str] = LISTED_FIELDS,
-    max_listed: int = MAX_LISTED_ACCOUNTS,
-) -> DataFrame:
-    """The ``account_list`` of every key whose accounts fit into a row.
-
-    Larger groups are never gathered; ``unlisted_accounts`` gives their accounts one per row.
-    """
-    crowded = members.groupBy(*keys).count().where(F.col("count") > max_listed)
-    fitting = members.join(crowded, list(keys), "left_anti")
-    return nest_accounts(fitting, keys, fields).drop("account_count")
-
-
-def unlisted_accounts(members: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The members of those rows of a stored table that got no ``account_list``."""
-    crowded = stored.where(F.isnull("account_list.account_id")).select(*keys)
-    return members.limit(0) if crowded.isEmpty() else members.join(crowded, list(keys), "left_semi")
-
-
 def parse_account_list(text: str) -> Column:
     """An exported JSON list as an array of accounts; null if the text is no well-formed array.
 
@@ -84,7 +67,9 @@ def parse_account_list(text: str) -> Column:
     """
     # Spark's parser stops at the first closing bracket. Reading the text as the first of two
     # elements makes it look at whatever follows as well.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]'))
+    # Only the single elements become variants, whose size is limited.
+    lists = F.from_json(wrapped, "array<array<variant>>", _STRICT_JSON)
 
     def entry(element: Column) -> Column:
         def field(name: str, kind: str) -> Column:
@@ -99,12 +84,11 @@ def parse_account_list(text: str) -> Column:
         )
 
     def entries(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        elements = F.try_variant_get(parsed, "$[0]", "array<variant>")
-        return F.when(is_whole, F.transform(elements, entry))
+        is_whole = F.get(F.get(parsed, 1), 0).cast("string") == _END_MARK
+        return F.when(is_whole, F.transform(F.get(parsed, 0), entry))
 
     # Passing the parsed text through a one-element array has it parsed only once.
-    return F.transform(F.array(wrapped), entries)[0]
+    return F.transform(F.array(lists), entries)[0]
 
 
 def summarize_account_lists(exported: DataFrame, text: str = "account_list") -> DataFrame:

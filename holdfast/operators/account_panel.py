@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import or_zero
 from holdfast.functions.dates import date_array, falls_within, month_of, months_apart
-from holdfast.functions.numbers import compact_amounts
 from holdfast.operators import accounts, facts
 from holdfast.operators.facts import ACCOUNT_MONTH
+from holdfast.operators.reductions import Reductions
 from holdfast.periods import DEFAULT_HORIZON, HORIZONS, MonthSpan
 from holdfast.sources.storage import leaves_cores_idle, over_all_cores
 from holdfast.sources.tables import Sources
@@ -24,26 +24,31 @@ SMALL_BUSINESS_CARDS = 10
 _NOT_FILLED = {*ACCOUNT_MONTH, "active_cards", "outstanding_cards", "days_past_due", "exposure"}
 
 
-def _credit_measures(receivables: DataFrame) -> DataFrame:
-    positions = facts.month_end_receivables(receivables)
-    return positions.drop("reported_on", "fraud_or_bankruptcy", "credit_risk")
-
-
-# The sources of monthly measures, each with its time column and its reduction.
-_MONTHLY_MEASURES = {
-    "account_activity": ("activity_month", facts.monthly_usage),
+# The sources of counted and billed events, each with its time column and its reduction.
+_EVENTS = {
     "card_authorizations": ("occurred_at", facts.monthly_declines),
-    "receivables_daily": ("business_date", _credit_measures),
     "revenue_lines": ("revenue_date", facts.monthly_revenue_and_fees),
     "support_cases": ("created_at", facts.monthly_case_counts),
 }
-MEASURE_TABLES = tuple(_MONTHLY_MEASURES)
+MEASURE_TABLES = ("account_activity", "receivables_daily", *_EVENTS)
 PANEL_TABLES = (*MEASURE_TABLES, "purchase_lines", "bureau_reports")
 
 
-def _account_attributes(sources: Sources, first_month: date, tables: Collection[str]) -> DataFrame:
+def _monthly_measures(
+    sources: Sources, span: MonthSpan, tables: Collection[str], reduced: Reductions
+) -> Iterator[DataFrame]:
+    yield reduced.usage.drop("tenure_months")
+    if "receivables_daily" in tables:
+        yield reduced.credit.drop("reported_on", "fraud_or_bankruptcy", "credit_risk")
+    for table, (moment, summarize) in _EVENTS.items():
+        if table in tables:
+            yield summarize(sources[table].where(span.holds(moment)))
+
+
+def _account_attributes(
+    sources: Sources, first_month: date, tables: Collection[str], programs: DataFrame
+) -> DataFrame:
     traits = {**accounts.account_traits(), **accounts.application_traits()}
-    programs = accounts.account_closures(sources["account_activity"])
     in_scope = accounts.accounts_in_scope(sources["accounts"], first_month)
     if leaves_cores_idle(in_scope):
         in_scope = over_all_cores(in_scope, "account_id")
@@ -67,7 +72,11 @@ def month_spine(opened: DataFrame, span: MonthSpan) -> DataFrame:
 
 
 def account_months(
-    sources: Sources, span: MonthSpan, first_month: date, tables: Collection[str] = PANEL_TABLES
+    sources: Sources,
+    span: MonthSpan,
+    first_month: date,
+    tables: Collection[str] = PANEL_TABLES,
+    reduced: Reductions | None = None,
 ) -> DataFrame:
     """One row per account in scope and month of ``span``, with idle months filled with zeros.
 
@@ -75,15 +84,14 @@ def account_months(
     to take columns from. Every monthly measure is aggregated on the panel's key, so the joins
     reuse that partitioning, and Spark drops the joins whose columns a query does not use.
     """
-    panel = month_spine(_account_attributes(sources, first_month, tables), span)
+    reduced = reduced or Reductions(sources, span)
+    panel = month_spine(_account_attributes(sources, first_month, tables, reduced.closures), span)
     filled = []
-    for table, (moment, summarize) in _MONTHLY_MEASURES.items():
-        if table in ("account_activity", *tables):
-            measures = compact_amounts(summarize(sources[table].where(span.holds(moment))))
-            panel = panel.join(measures, ACCOUNT_MONTH, "left")
-            filled += [name for name in measures.columns if name not in _NOT_FILLED]
+    for measures in _monthly_measures(sources, span, tables, reduced):
+        panel = panel.join(measures, ACCOUNT_MONTH, "left")
+        filled += [name for name in measures.columns if name not in _NOT_FILLED]
     if "bureau_reports" in tables:
-        bureau = compact_amounts(facts.bureau_changes(sources["bureau_reports"], span))
+        bureau = facts.bureau_changes(sources["bureau_reports"], span)
         panel = panel.join(bureau, ACCOUNT_MONTH, "left").fillna({"bureau_hit": False})
         filled += [name for name in bureau.columns if "_change_" in name]
     return panel.withColumns(

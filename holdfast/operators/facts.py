@@ -6,6 +6,8 @@ a third of all records therefore sends only one row per month and task through t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -93,14 +95,14 @@ def by_account_month(rows: DataFrame, moment: str) -> GroupedData:
     return rows.groupBy("account_id", month_of(moment).alias("cohort_month"))
 
 
-def monthly_usage(activity: DataFrame) -> DataFrame:
-    """Gallons, spend and transactions in and out of the network, and the month's card counts."""
+def monthly_usage(activity: DataFrame, also_greatest: Sequence[str] = ()) -> DataFrame:
+    """Gallons, spend and transactions in and out of the network, and the month's greatest card counts."""
+    greatest = ["active_cards", "outstanding_cards", *also_greatest]
     amounts = ("volume", "in_network_volume", "fuel_spend", "gross_spend", "out_network_spend")
     totals = by_account_month(activity, "activity_month").agg(
         *[F.expr(f"CAST(sum({name}) AS {AMOUNT}) AS {name}") for name in amounts],
         F.sum("transactions").alias("transactions"),
-        F.max("active_cards").alias("active_cards"),
-        F.max("outstanding_cards").alias("outstanding_cards"),
+        *[F.max(name).alias(name) for name in greatest],
     )
     return totals.selectExpr(
         *ACCOUNT_MONTH,
@@ -112,8 +114,7 @@ def monthly_usage(activity: DataFrame) -> DataFrame:
         "gross_spend - out_network_spend AS in_network_spend",
         "out_network_spend",
         "transactions",
-        "active_cards",
-        "outstanding_cards",
+        *greatest,
     )
 
 

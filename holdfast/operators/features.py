@@ -148,7 +148,7 @@ def activity_features() -> dict[str, Column]:
 
 
 def model_features(master: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """The master table with the compound and sentiment features in place of the raw measures."""
+    """The master table with the compound and sentiment features in place of the raw measures but volume."""
     reasons = [name for name in CASE_COUNTS if name != "cases"]
     raw = [*ROLLED_UP["sum"], *(f"{name}_lag{rows}" for name in reasons for rows in LAGS[name])]
     compound = master.withColumns(
@@ -160,4 +160,4 @@ def model_features(master: DataFrame, sentiment: DataFrame) -> DataFrame:
             **activity_features(),
         }
     )
-    return join_by_org(compound.drop(*raw), sentiment)
+    return join_by_org(compound.drop(*set(raw) - {"volume"}), sentiment)

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from holdfast.functions.columns import ColumnOrName, or_zero
 from holdfast.functions.numbers import ratio
@@ -21,7 +21,7 @@ from holdfast.operators.ranking import decile_runs, number_short_list
 from holdfast.operators.sampling import draw, sample_exactly
 from holdfast.operators.targets import Target
 from holdfast.periods import month_start
-from holdfast.sources.storage import leaves_cores_idle, materialize, over_all_cores
+from holdfast.sources.storage import materialize, over_all_tasks
 from holdfast.sources.tables import require_columns
 
 # The latest months are held back to measure drift.
@@ -30,21 +30,18 @@ HELD_BACK_MONTHS = 3
 # Features are compared at this precision, so that floating-point noise does not break ties.
 DECIMAL_PLACES = 6
 
-# Columns that state the outcome or depend on later months, and so are never features.
-_OUTCOME_COLUMNS = re.compile(
-    r"(target|immature|short_history|status)_.*|is_(event|noise|post_attrition)|open_accounts"
-)
+# The key, and the columns that state the outcome or exclude a row, are never features.
+_NO_FEATURES = re.compile(r"org_id|status|(target|immature|short_history|status)_.*|is_(event|noise|post_attrition)")
 
 _PAIR = ["feature", "target"]
 
 
 def candidate_features(table: DataFrame) -> list[str]:
-    """All numbers and flags of a master or model-feature table that could serve as features."""
+    """All numbers, flags and texts of a master or model-feature table that could serve as features."""
     return [
         field.name
         for field in table.schema
-        if isinstance(field.dataType, (NumericType, BooleanType))
-        and not _OUTCOME_COLUMNS.fullmatch(field.name)
+        if isinstance(field.dataType, (NumericType, BooleanType, StringType)) and not _NO_FEATURES.fullmatch(field.name)
     ]
 
 
@@ -127,7 +124,9 @@ def _as_numbers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         for name, kind in rows.dtypes
         if name in features and kind in ("float", "double")
     }
-    stored = materialize(rows.withColumns({"tie": statistics.tie_breaker("org_id"), **rounded}))
+    # Every row becomes one per feature, so even a small table is worth many files.
+    spread = over_all_tasks(rows, *ORG_MONTH)
+    stored = materialize(spread.withColumns({"tie": statistics.tie_breaker("org_id"), **rounded}))
     if not texts:
         return stored
     codes = label_codes(stored, texts)
@@ -137,16 +136,28 @@ def _as_numbers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return materialize(stored)
 
 
-def _runs(rows: DataFrame, features: Sequence[str], populations: Sequence[_Population]) -> DataFrame:
-    """All feature values, condensed as far as every population's deciles allow."""
+def _values(rows: DataFrame, features: Sequence[str], populations: Sequence[_Population]) -> DataFrame:
     sides = {population.column("side"): population.side for population in populations}
     labels = [target.column for population in populations for target in population.targets]
-    if leaves_cores_idle(rows):
-        rows = materialize(over_all_cores(rows, *ORG_MONTH))
-    values = statistics.long_form(rows.withColumns(sides), ["tie", *sides, *labels], features)
+    return statistics.long_form(rows.withColumns(sides), ["tie", *sides, *labels], features)
+
+
+def _runs(rows: DataFrame, features: Sequence[str], populations: Sequence[_Population]) -> DataFrame:
+    """All feature values, condensed as far as every population's deciles allow."""
     ranked = {p.name: (F.col(p.column("side")) == _TRAIN) & F.isnotnull("value") for p in populations}
-    events = _event_counts(populations)
-    return materialize(decile_runs(values, ["feature"], ["value", "tie"], ranked, [*sides], events))
+    sides, events = [population.column("side") for population in populations], _event_counts(populations)
+    values, sizes = _values(rows, features, populations), (len(features), len(features) * rows.count())
+    return materialize(decile_runs(values, ["feature"], ["value", "tie"], ranked, sides, events, sizes))
+
+
+def _category_information(rows: DataFrame, categories: Sequence[str], populations: Sequence[_Population]) -> DataFrame:
+    """The mutual information with each value, null too, as a bin of its own."""
+    sides = [population.column("side") for population in populations]
+    values = _values(rows, categories, populations).withColumn("size", F.lit(1))
+    counts = _add_up(values, ["value", *sides], populations)
+    training = _per_target(counts, populations, "side").where(F.col("side") == _TRAIN)
+    rated = statistics.run_label_counts(training, [*_PAIR, "value"]).groupBy(*_PAIR)
+    return statistics.with_feature_names(rated.agg(statistics.mutual_information().alias("by_value")), categories)
 
 
 def _separation(runs: DataFrame, populations: Sequence[_Population]) -> DataFrame:
@@ -202,6 +213,8 @@ def profile_features(
 
     Per target, the mature rows are split by time. ``iv``, ``max_lift``, ``mutual_info`` and
     ``missing_share`` describe the earlier rows; ``psi`` is the drift from them to the later ones.
+    Texts and flags are of the ``kind`` category: they are ranked in sorted order like numbers, but
+    their mutual information takes each value by itself.
 
     ``max_negatives`` thins out the negative training rows to show a rare target's features in a
     more balanced population. The missing share is always taken before that.
@@ -213,8 +226,12 @@ def profile_features(
     runs = _runs(rows, features, populations)
     rated = _separation(runs, populations).join(_distribution(_bins(runs, populations)), _PAIR)
     lift = or_zero(ratio("best_rate", "event_rate")).alias("max_lift")
-    metrics = rated.select(*_PAIR, "iv", "psi", lift, "mutual_info", "missing_share")
-    return statistics.with_feature_names(metrics, features)
+    rated = statistics.with_feature_names(rated, features)
+    if categories := [name for name, kind in master.select(*features).dtypes if kind in ("string", "boolean")]:
+        rated = rated.join(_category_information(rows, categories, populations), _PAIR, "left")
+        rated = rated.withColumn("mutual_info", F.coalesce("by_value", "mutual_info"))
+    kind = F.when(F.col("feature").isin(categories), "category").otherwise("number").alias("kind")
+    return rated.select(*_PAIR, kind, "iv", "psi", lift, "mutual_info", "missing_share")
 
 
 def iv_by_horizon(profile: DataFrame, targets: Sequence[Target]) -> DataFrame:

@@ -158,6 +158,7 @@ def decile_runs(
     populations: Mapping[str, Column],
     keys: Sequence[str] = (),
     aggregates: Sequence[Column] = (),
+    sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Condense a few large groups into runs of rows that lie in one exact decile.
 
@@ -171,6 +172,7 @@ def decile_runs(
         populations: Conditions by name. The rows that meet one are ranked among themselves.
         keys: Columns on which the rows of a run agree.
         aggregates: What to compute per run.
+        sizes: The numbers of groups and of rows, if known; that saves a scan.
 
     Returns:
         One row per run with its ``size`` and its least ranked value. For each population it has
@@ -180,7 +182,7 @@ def decile_runs(
     """
     value = order[0]
     flagged = rows.withColumns({name: is_true(test) for name, test in populations.items()})
-    group_count, count = rows.groupBy(*by).count().agg(F.count("*"), or_zero(F.sum("count"))).first()
+    group_count, count = sizes or rows.groupBy(*by).count().agg(F.count("*"), or_zero(F.sum("count"))).first()
     wanted = min(10 * RANGES_PER_DECILE * group_count * len(populations), count // LEAST_ROWS_PER_RANGE)
     groups = SortedGroups(_with_range(flagged, [*by, *order], count, wanted), tuple(by), tuple(order))
     members = {name: F.col(name).cast("int") for name in populations}

@@ -11,9 +11,10 @@ from holdfast.functions.columns import first_match, is_true, or_zero
 from holdfast.functions.dates import month_of
 from holdfast.functions.numbers import amount_total, ratio
 from holdfast.functions.timeline import Timeline
-from holdfast.operators.accounts import account_closures, customer_accounts
-from holdfast.operators.facts import ACCOUNT_MONTH, by_account_month, month_end_receivables
+from holdfast.operators.accounts import customer_accounts
+from holdfast.operators.facts import ACCOUNT_MONTH
 from holdfast.operators.ownership import ownership_bridge
+from holdfast.operators.reductions import Reductions
 from holdfast.periods import Calendar
 from holdfast.sources.tables import Sources
 
@@ -43,29 +44,28 @@ RECOVERY_MONTHS = 4
 LONG_STOP_MONTHS = 6
 SUDDEN_STOP_MONTHS = 3
 
+# Sums that show a customer's size beside its status. No status rule reads them.
+CARD_USE = ("active_cards", "outstanding_cards", "transactions")
+
 
 def _within_days(day: str, days: int) -> Column:
     return F.datediff("month_end", day).between(0, days)
 
 
-def status_rollup(sources: Sources, calendar: Calendar) -> DataFrame:
-    """Usage, credit position and closures of the accounts an organization owns at month end."""
-    span, activity = calendar.status_span, sources["account_activity"]
-    closures = account_closures(activity).select("account_id", "closed_date", "attrition_type")
+def status_rollup(sources: Sources, calendar: Calendar, reduced: Reductions | None = None) -> DataFrame:
+    """Usage, cards, credit position and closures of the accounts an organization owns at month end."""
+    span = calendar.status_span
+    reduced = reduced or Reductions(sources, span)
     accounts = (
         customer_accounts(sources["accounts"])
         .select("account_id", "account_uri")
-        .join(closures, "account_id", "left")
-    )
-    usage = by_account_month(activity.where(span.holds("activity_month")), "activity_month").agg(
-        F.sum("volume").alias("volume"), F.max("tenure_months").alias("tenure_months")
+        .join(reduced.closures, "account_id", "left")
     )
-    credit = month_end_receivables(sources["receivables_daily"].where(span.holds("business_date")))
     members = (
         ownership_bridge(accounts, sources["ownership_history"], span.ends, calendar.anchor_date)
         .withColumns({"month_end": F.col("observed_on"), "cohort_month": month_of("observed_on")})
-        .join(usage, ACCOUNT_MONTH, "left")
-        .join(credit, ACCOUNT_MONTH, "left")
+        .join(reduced.usage, ACCOUNT_MONTH, "left")
+        .join(reduced.credit, ACCOUNT_MONTH, "left")
     )
 
     def any_recent(attrition_type: str) -> Column:
@@ -83,6 +83,7 @@ def status_rollup(sources: Sources, calendar: Calendar) -> DataFrame:
         F.bool_or(is_true("credit_risk")).alias("credit_risk"),
         any_recent(INVOLUNTARY).alias("involuntary_close"),
         any_recent(CONVERSION).alias("conversion_close"),
+        *[or_zero(F.sum(name)).alias(name) for name in CARD_USE],
     )
 
 
@@ -165,7 +166,7 @@ def classify_status(flagged: DataFrame) -> DataFrame:
     )
 
 
-def org_status(sources: Sources, calendar: Calendar) -> DataFrame:
+def org_status(sources: Sources, calendar: Calendar, reduced: Reductions | None = None) -> DataFrame:
     """The status for every complete month. The running month only serves to show recoveries."""
-    flagged = with_silent_flag(status_rollup(sources, calendar), calendar.anchor_date)
+    flagged = with_silent_flag(status_rollup(sources, calendar, reduced), calendar.anchor_date)
     return classify_status(flagged).where(F.col("month_end") < calendar.current_month)

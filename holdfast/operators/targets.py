@@ -137,27 +137,29 @@ def latest_scorable_month(master: DataFrame) -> date | None:
     return scorable_rows(master).agg(F.max("cohort_month")).first()[0]
 
 
-def scoring_cohort(master: DataFrame, sources: Sources, month: date | None) -> DataFrame:
-    """The scorable rows of ``month`` whose organization owns an account reported in that month.
+def scoring_cohorts(master: DataFrame, sources: Sources, span: MonthSpan) -> DataFrame:
+    """The scorable rows of ``span`` whose organization owns an account reported in the row's month.
 
     This drops organizations that live on only through backfilled or outdated ownership.
     """
-    if month is None:
-        return master.limit(0)
     reported = (
         sources["account_activity"]
-        .where(MonthSpan(month).holds("activity_month"))
-        .select("account_id")
+        .where(span.holds("activity_month"))
+        .select("account_id", month_of("activity_month").alias("cohort_month"))
         .distinct()
+        .join(sources["accounts"].select("account_id", "account_uri"), "account_id")
     )
-    uris = sources["accounts"].join(reported, "account_id", "left_semi").select("account_uri")
     owners = (
         sources["ownership_history"]
         .withColumns({name: F.to_date(name) for name in ("valid_from", "valid_to")})
-        .where(period_holds(F.lit(month)))
-        .join(uris, "account_uri", "left_semi")
-        .select("org_id")
+        .join(reported, "account_uri")
+        .where(period_holds("cohort_month"))
+        .select("org_id", "cohort_month")
         .distinct()
     )
-    of_month = scorable_rows(master).where(F.col("cohort_month") == month)
-    return of_month.join(owners, "org_id", "left_semi")
+    return scorable_rows(master).where(span.holds("cohort_month")).join(owners, owners.columns, "left_semi")
+
+
+def scoring_cohort(master: DataFrame, sources: Sources, month: date | None) -> DataFrame:
+    """The ``scoring_cohorts`` of one month; no rows if there is none."""
+    return master.limit(0) if month is None else scoring_cohorts(master, sources, MonthSpan(month))

@@ -12,8 +12,10 @@ from holdfast.functions.numbers import amount_total
 from holdfast.operators import account_lists, account_panel, features, org_panel, sentiment, status
 from holdfast.operators.account_panel import MEASURE_TABLES
 from holdfast.operators.org_panel import ORG_MONTH
+from holdfast.operators.reductions import Reductions
 from holdfast.operators.targets import master_table
 from holdfast.periods import Calendar, MonthSpan
+from holdfast.sources.storage import materialize
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
 
@@ -26,25 +28,38 @@ MASTER = "master"
 MODEL_FEATURES = "model_features"
 
 
+class StaleStageError(ValueError):
+    """A stored stage table was built for other dates than those of the run that needs it."""
+
+
+def require_stage(warehouse: Warehouse, table: str, calendar: Calendar) -> None:
+    """Fail unless the table is stored and was built with the dates of ``calendar``."""
+    if (dates := warehouse.note(table)) != calendar.dates():
+        raise StaleStageError(f"{table} was built for {dates}, not {calendar.dates()}; rebuild it first")
+
+
 @dataclass(frozen=True)
 class Panels:
     """The plan of each stage table. Spark computes only the columns that end up being used.
 
     Attributes:
-        warehouse: Where earlier stages may be stored. A plan reads those that it finds there and
-            derives the others from the sources.
+        warehouse: Where the earlier stages are stored. A plan reads them there and fails if one is
+            missing or stale. Without a warehouse it derives everything from the sources.
         months: The panel months, if fewer than the calendar's. Features that look back see only
             these.
+        shared: Compute closures, monthly usage, credit positions and owned accounts once, and store
+            them for all parts of a plan. Worthwhile for plans that span several stages.
     """
 
     sources: Sources
     calendar: Calendar
     warehouse: Warehouse | None = None
     months: MonthSpan | None = None
+    shared: bool = False
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, calendar: Calendar) -> Panels:
-        return cls(Sources.from_folder(spark, data_dir), calendar)
+    def open(cls, spark: SparkSession, data_dir: str, calendar: Calendar, shared: bool = False) -> Panels:
+        return cls(Sources.from_folder(spark, data_dir), calendar, shared=shared)
 
     def of_months(self, months: MonthSpan) -> Panels:
         """Panels that are derived from the sources for only some months."""
@@ -55,8 +70,14 @@ class Panels:
         return self.months or self.calendar.panel_span
 
     def _input(self, table: str, plan: Callable[[], DataFrame]) -> DataFrame:
-        is_stored = self.warehouse is not None and self.warehouse.has(table)
-        return self.warehouse.read(table) if is_stored else plan()
+        if self.warehouse is None:
+            return plan()
+        require_stage(self.warehouse, table, self.calendar)
+        return self.warehouse.read(table)
+
+    @cached_property
+    def _reductions(self) -> Reductions | None:
+        return Reductions.stored(self.sources, self.span, self.calendar.status_span) if self.shared else None
 
     @cached_property
     def owners(self) -> DataFrame:
@@ -65,21 +86,34 @@ class Panels:
     @cached_property
     def members(self) -> DataFrame:
         """The account panel with each row's owners."""
-        return org_panel.org_members(self._input(ACCOUNT_MONTHS, self.account_months), self.owners)
+        is_known = self.shared and self.warehouse is None
+        owners = self.owned_accounts.select("account_id", *ORG_MONTH) if is_known else self.owners
+        return org_panel.org_members(self._input(ACCOUNT_MONTHS, self.account_months), owners)
 
     @cached_property
     def owned_accounts(self) -> DataFrame:
         """``members`` with only program, spend and volume, which takes far fewer sources."""
-        if self.warehouse is not None and self.warehouse.has(ACCOUNT_MONTHS):
-            return self.members.select(*ORG_MONTH, *account_lists.LISTED_FIELDS)
-        return account_lists.owned_accounts(self.sources, self.span, self.calendar)
+        if self.warehouse is not None:
+            of_span = self.members.where(self.span.holds("cohort_month"))
+            return of_span.select(*ORG_MONTH, *account_lists.LISTED_FIELDS)
+        owned = account_lists.owned_accounts(self.sources, self.span, self.calendar, self._reductions)
+        return materialize(owned) if self.shared else owned
+
+    def _with_lists(self, panel: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """Attach the account lists, taken from an ``earlier`` stage if it has them.
+
+        They are the largest column and no feature needs them, so they come after all windows.
+        """
+        has_lists = earlier is not None and "account_list" in earlier.columns
+        lists = earlier if has_lists else account_lists.nest_accounts(self.owned_accounts, ORG_MONTH)
+        return panel.join(lists.select(*ORG_MONTH, "account_list"), ORG_MONTH, "left")
 
     def org_status(self) -> DataFrame:
-        return status.org_status(self.sources, self.calendar)
+        return status.org_status(self.sources, self.calendar, self._reductions)
 
     def account_months(self, tables: Collection[str] = MEASURE_TABLES) -> DataFrame:
         first_month = self.calendar.first_month
-        return account_panel.account_months(self.sources, self.span, first_month, tables)
+        return account_panel.account_months(self.sources, self.span, first_month, tables, self._reductions)
 
     def org_rollup(self) -> DataFrame:
         return org_panel.org_rollup(self.members)
@@ -89,11 +123,8 @@ class Panels:
         return self.owned_accounts.groupBy(*ORG_MONTH).agg(amount_total("volume").alias("volume"))
 
     def org_months(self, with_lists: bool = False) -> DataFrame:
-        rollup = self.org_rollup()
-        if with_lists:
-            lists = account_lists.listed_accounts(self.owned_accounts, ORG_MONTH)
-            rollup = rollup.join(lists, ORG_MONTH, "left")
-        return features.with_history_features(rollup)
+        panel = features.with_history_features(self.org_rollup())
+        return self._with_lists(panel) if with_lists else panel
 
     def org_sentiment(self) -> DataFrame:
         panel = self._input(ORG_MONTHS, self.org_volumes)
@@ -104,8 +135,11 @@ class Panels:
         return master_table(panel, self._input(ORG_STATUS, self.org_status), self.calendar)
 
     def master(self, with_lists: bool = False) -> DataFrame:
-        return self.labelled(self._input(ORG_MONTHS, lambda: self.org_months(with_lists)))
+        panel = self._input(ORG_MONTHS, self.org_months)
+        labelled = self.labelled(panel.drop("account_list"))
+        return self._with_lists(labelled, panel) if with_lists else labelled
 
     def model_features(self, with_lists: bool = False) -> DataFrame:
-        master = self._input(MASTER, lambda: self.master(with_lists))
-        return features.model_features(master, self._input(ORG_SENTIMENT, self.org_sentiment))
+        master = self._input(MASTER, self.master)
+        table = features.model_features(master.drop("account_list"), self._input(ORG_SENTIMENT, self.org_sentiment))
+        return self._with_lists(table, master) if with_lists else table

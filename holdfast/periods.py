@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -81,6 +81,10 @@ class Calendar:
     call_cutover: date = date(2025, 11, 1)
     extra_maturity_months: int = 0
 
+    def dates(self) -> dict[str, str]:
+        """All settings as text, to be kept with a table that depends on them."""
+        return {name: str(value) for name, value in asdict(self).items()}
+
     @property
     def current_month(self) -> date:
         return month_start(self.run_date)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.jobs import stages
 from holdfast.operators import sentiment
+from holdfast.panels import ORG_SENTIMENT, Panels
 from holdfast.periods import DEFAULT_CALENDAR, Calendar
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
@@ -32,8 +32,8 @@ def build_org_sentiment(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Store and return each organization's monthly and rolling call sentiment."""
-    sources, warehouse = Sources.from_folder(spark, data_dir), Warehouse.scratch(spark)
-    return stages.build_org_sentiment(sources, warehouse, calendar)
+    rows = Panels.open(spark, data_dir, calendar).org_sentiment()
+    return Warehouse.scratch(spark).replace(ORG_SENTIMENT, rows, calendar.dates())
 
 
 def approx_sentiment_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

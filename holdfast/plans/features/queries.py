@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from holdfast.functions.numbers import wide_amounts
 from holdfast.jobs import stages
 from holdfast.ml.catalog import ALL_FEATURES
 from holdfast.operators import features
 from holdfast.operators.account_lists import nest_accounts, owned_accounts
 from holdfast.operators.org_panel import ORG_MONTH
 from holdfast.operators.targets import hard_and_silent, training_rows
-from holdfast.panels import MODEL_FEATURES, Panels
+from holdfast.panels import MASTER, MODEL_FEATURES, Panels
 from holdfast.periods import DEFAULT_CALENDAR, DEFAULT_HORIZON, Calendar
 from holdfast.sources.tables import Sources, require_columns
 from holdfast.sources.warehouse import Warehouse
@@ -52,7 +51,7 @@ def org_month_rollup(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The account panel summed per owning organization and month."""
-    return wide_amounts(Panels.open(spark, data_dir, calendar).org_rollup().select(*ROLLUP_COLUMNS))
+    return Panels.open(spark, data_dir, calendar).org_rollup().select(*ROLLUP_COLUMNS)
 
 
 def org_account_lists(
@@ -91,25 +90,24 @@ def build_org_months(
     sources, warehouse = Sources.from_folder(spark, data_dir), Warehouse.scratch(spark)
     stages.build_account_months(sources, warehouse, calendar)
     stored = stages.build_org_months(sources, warehouse, calendar)
-    return wide_amounts(stored.select(*ORG_MONTH_COLUMNS))
+    return stored.select(*ORG_MONTH_COLUMNS)
 
 
 def build_master_table(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Store the master table and return its statuses, targets and exclusion flags."""
-    sources = Sources.from_folder(spark, data_dir)
-    stored = stages.build_master_table(sources, Warehouse.scratch(spark), calendar)
-    return wide_amounts(stored.select(*MASTER_COLUMNS))
+    rows = Panels.open(spark, data_dir, calendar, shared=True).master(with_lists=True)
+    return Warehouse.scratch(spark).replace(MASTER, rows, calendar.dates()).select(*MASTER_COLUMNS)
 
 
 def build_model_features(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Store the table that training and scoring read and return what the models use of it."""
-    sources = Sources.from_folder(spark, data_dir)
-    stored = stages.build_model_features(sources, Warehouse.scratch(spark), calendar)
-    return wide_amounts(stored.select(*MODEL_CONTEXT_COLUMNS, *ALL_FEATURES))
+    rows = Panels.open(spark, data_dir, calendar, shared=True).model_features(with_lists=True)
+    stored = Warehouse.scratch(spark).replace(MODEL_FEATURES, rows, calendar.dates())
+    return stored.select(*MODEL_CONTEXT_COLUMNS, *ALL_FEATURES)
 
 
 def rebuild_all_stages(
@@ -128,7 +126,7 @@ def training_population(
 ) -> DataFrame:
     """The clean, mature rows and the features on which the hard and silent models train."""
     hard, silent = hard_and_silent(horizon)
-    table = Panels.open(spark, data_dir, calendar).model_features()
+    table = Panels.open(spark, data_dir, calendar, shared=True).model_features()
     require_columns(table, ALL_FEATURES, MODEL_FEATURES)
     columns = [*ORG_MONTH, hard.column, silent.column, *ALL_FEATURES]
-    return wide_amounts(training_rows(table, hard).select(*columns))
+    return training_rows(table, hard).select(*columns)

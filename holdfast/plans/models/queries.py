@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
@@ -18,8 +19,7 @@ from holdfast.operators import facts, sampling, targets
 from holdfast.operators.account_panel import with_closure_label
 from holdfast.operators.org_panel import ORG_MONTH
 from holdfast.operators.targets import GENERAL_TARGETS, Target
-from holdfast.panels import MODEL_FEATURES
-from holdfast.panels import Panels
+from holdfast.panels import MODEL_FEATURES, Panels
 from holdfast.periods import DEFAULT_CALENDAR, DEFAULT_HORIZON, Calendar
 from holdfast.session import side_by_side
 from holdfast.sources.storage import materialize
@@ -28,15 +28,15 @@ from holdfast.sources.warehouse import Warehouse
 
 SCORED_TARGETS = targets.hard_and_silent(DEFAULT_HORIZON)
 
-_CONTEXT = ("is_noise", "is_post_attrition", "short_history_15m", "open_accounts", "fleet_segment")
+_CONTEXT = ("is_noise", "is_post_attrition", "short_history_15m", "open_accounts", "fleet_segment", "volume")
 
 
 def _store_features(panels: Panels, wanted: Sequence[Target]) -> Warehouse:
     """A scratch warehouse with those columns of the model features that the targets need."""
     used = [name for t in wanted for name in (t.column, t.immature_flag, *FEATURES[t.kind])]
-    table = panels.model_features().select(*ORG_MONTH, *_CONTEXT, *dict.fromkeys(used))
+    table = replace(panels, shared=True).model_features().select(*ORG_MONTH, *_CONTEXT, *dict.fromkeys(used))
     warehouse = Warehouse.scratch(table.sparkSession)
-    warehouse.replace(MODEL_FEATURES, table)
+    warehouse.replace(MODEL_FEATURES, table, panels.calendar.dates())
     return warehouse
 
 
@@ -113,6 +113,12 @@ def train_general_models(
     return training.train_models(warehouse, GENERAL_TARGETS).drop("model")
 
 
+def holdout_metrics(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """How well the hard and the silent model rank and classify the organizations held out from them."""
+    warehouse = store_models(Panels.open(spark, data_dir, calendar))
+    return training.holdout_metrics(warehouse, SCORED_TARGETS).drop("horizon")
+
+
 def feature_importance(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_of, real_date
 from holdfast.functions.numbers import AMOUNT, amount_total
-from holdfast.jobs.profiling import PROFILED_FEATURES, build_feature_profile
+from holdfast.jobs.profiling import PROFILED_FEATURES, PROFILED_TARGETS, build_feature_profile
 from holdfast.ml.catalog import ALL_FEATURES
 from holdfast.operators import facts, profiling, sampling, statistics
 from holdfast.operators.account_panel import with_closure_label
 from holdfast.operators.facts import ACCOUNT_MONTH
-from holdfast.operators.targets import GENERAL_TARGETS, hard_and_silent, is_comparable
+from holdfast.operators.targets import GENERAL_TARGETS, Target, hard_and_silent, training_rows
 from holdfast.panels import Panels
 from holdfast.periods import DEFAULT_CALENDAR, DEFAULT_HORIZON, Calendar
 from holdfast.sources.storage import materialize
@@ -43,24 +45,38 @@ def profile_features(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Every panel feature's information value, drift, lift and gaps for every attrition target."""
-    master = Panels.open(spark, data_dir, calendar).master()
-    return build_feature_profile(Warehouse.scratch(spark), table=master)
+    master = Panels.open(spark, data_dir, calendar, shared=True).master()
+    return build_feature_profile(Warehouse.scratch(spark), table=master).drop("kind")
+
+
+def profile_all_features(
+    spark: SparkSession,
+    data_dir: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    targets: Sequence[Target] = PROFILED_TARGETS,
+) -> DataFrame:
+    """The same ratings for all of the master table, with case counts by reason, flags and the risk grade."""
+    master = Panels.open(spark, data_dir, calendar, shared=True).master()
+    return build_feature_profile(Warehouse.scratch(spark), targets, profiling.candidate_features(master), table=master)
 
 
 def profile_model_features(
-    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR, max_negatives: int | None = None
 ) -> DataFrame:
-    """The same ratings for the models' own features, on their rows with thinned-out negatives."""
-    rows = Panels.open(spark, data_dir, calendar).model_features().where(is_comparable())
-    targets = hard_and_silent(DEFAULT_HORIZON)
-    return profiling.profile_features(rows, targets, ALL_FEATURES, sampling.MAX_NEGATIVES)
+    """The same ratings for the models' own features, on all rows that they can train on.
+
+    Drift is that of the last three months with final labels. ``max_negatives`` thins out the rows.
+    """
+    hard, silent = hard_and_silent(DEFAULT_HORIZON)
+    rows = training_rows(Panels.open(spark, data_dir, calendar, shared=True).model_features(), hard)
+    return profiling.profile_features(rows, [hard, silent], ALL_FEATURES, max_negatives)
 
 
 def iv_by_horizon(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The features' information values for the four horizons side by side, strongest first."""
-    master = Panels.open(spark, data_dir, calendar).master()
+    master = Panels.open(spark, data_dir, calendar, shared=True).master()
     profile = profiling.profile_features(master, GENERAL_TARGETS, PROFILED_FEATURES)
     return profiling.iv_by_horizon(profile, GENERAL_TARGETS)
 

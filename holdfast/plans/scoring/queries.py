@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.jobs import monthly, scoring
+from holdfast.jobs import monthly, publishing, scoring, stages, training
 from holdfast.jobs.geography import site_coverage
 from holdfast.operators import contacts, targets
 from holdfast.operators.account_lists import owned_accounts
 from holdfast.operators.org_panel import ORG_MONTH
+from holdfast.operators.prioritization import MIN_OUTREACH_VOLUME
 from holdfast.panels import Panels
-from holdfast.periods import DEFAULT_CALENDAR, Calendar
+from holdfast.periods import DEFAULT_CALENDAR, DEFAULT_HORIZON, Calendar
 from holdfast.plans.models.queries import store_models
+from holdfast.session import side_by_side
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
@@ -24,6 +29,11 @@ PREDICTION_COLUMNS = """
     volume_at_risk spend_at_risk priority_rank primary_reason primary_category secondary_category
     score_delta rapid_escalation journey_id channel
 """.split()
+OUTREACH_COLUMNS = """
+    org_id cohort_month fleet_segment account_count account_ids volume spend
+    contact_account_id contact_rule contact_program_id hard_score silent_score combined_score
+    risk_tier priority_rank primary_category journey_id channel
+""".split()
 
 
 def scoring_cohort(
@@ -64,6 +74,35 @@ def score_latest_snapshot(
     return predictions.select(*PREDICTION_COLUMNS)
 
 
+def dominant_reasons(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Every scored organization's four reasons from the model on which it ranks as the greater risk."""
+    panels = Panels.open(spark, data_dir, calendar)
+    return scoring.dominant_reasons(panels.sources, store_models(panels))
+
+
+def backfill_score_history(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Fit both models, then store and return the risk tiers and escalations of every past month."""
+    panels = Panels.open(spark, data_dir, calendar)
+    return scoring.backfill_score_history(panels.sources, store_models(panels), calendar)
+
+
+def publish_catalog_tables(
+    spark: SparkSession,
+    data_dir: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    namespace: str = "holdfast_scratch",
+    horizon: int = DEFAULT_HORIZON,
+    min_volume: float = MIN_OUTREACH_VOLUME,
+) -> DataFrame:
+    """Build the stages as catalog tables, fit both models on them, and publish and return the outreach table."""
+    sources, catalog = Sources.from_folder(spark, data_dir), publishing.in_catalog(Warehouse.scratch(spark), namespace)
+    stages.rebuild_stages(sources, catalog, calendar)
+    side_by_side(spark, partial(training.fit_model, catalog), targets.hard_and_silent(horizon))
+    scoring.score_latest_snapshot(sources, catalog, calendar, horizon, min_volume)
+    outreach = catalog.read(scoring.outreach_name(horizon))
+    return outreach.withColumn("account_ids", F.col("account_list.account_id")).select(*OUTREACH_COLUMNS)
+
+
 def monthly_attrition_run(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:

@@ -25,7 +25,7 @@ def org_status_rollup(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Each organization's usage, credit position and closures at every month end."""
-    return status.status_rollup(Sources.from_folder(spark, data_dir), calendar)
+    return status.status_rollup(Sources.from_folder(spark, data_dir), calendar).drop(*status.CARD_USE)
 
 
 def silent_attrition_flags(

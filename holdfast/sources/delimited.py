@@ -28,7 +28,7 @@ def json_text(value: ColumnOrName) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def write_delimited(frame: DataFrame, path: str, separator: str = ",", mode: str = "error") -> None:
+def write_delimited(frame: DataFrame, path: str, separator: str = ",") -> None:
     """Write a folder of text files with headers. Nested columns become JSON.
 
     The files of a sorted frame hold its rows in order when taken by name.
@@ -38,7 +38,7 @@ def write_delimited(frame: DataFrame, path: str, separator: str = ",", mode: str
         for field in frame.schema
         if isinstance(field.dataType, (ArrayType, MapType, StructType))
     }
-    frame.withColumns(nested).write.csv(path, mode=mode, sep=separator, **_DIALECT)
+    frame.withColumns(nested).write.csv(path, sep=separator, **_DIALECT)
 
 
 def read_delimited(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
@@ -59,6 +59,8 @@ def read_program_tiers(spark: SparkSession, path: str) -> DataFrame:
     lines = read_delimited(spark, path, "\t")
     require_columns(lines, ["program_id", "tier"], path)
     numbered = "line_no" in map(str.lower, lines.columns)
+    if not numbered and len(lines.inputFiles()) > 1:
+        raise ValueError(f"{path} has several files, so its lines need a line_no column to be ordered")
     line_no = F.col("line_no").cast("long") if numbered else F.monotonically_increasing_id()
     return lines.select(line_no.alias("line_no"), "program_id", "tier")
 

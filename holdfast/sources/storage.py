@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import closing
 from itertools import accumulate
 from urllib.parse import unquote
 from uuid import uuid4
@@ -10,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 # The write option that decides whether a finished table gets a _SUCCESS file.
-MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # By default Spark does not cut files into smaller tasks than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
@@ -27,6 +28,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether a frame's files are too few and too small for Spark to give every core a task."""
     spark, files = rows.sparkSession, rows.inputFiles()
@@ -43,13 +65,21 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that will multiply, without letting adaptive execution merge partitions for their small size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
+    own_folder = tempfile.mkdtemp(prefix="holdfast-")
+    context.setCheckpointDir(own_folder)
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
     return context.getCheckpointDir()
 
 
@@ -77,5 +107,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    frame.write.option(MARK_SUCCESS, False).parquet(path)
+    frame.write.option(_MARK_SUCCESS, False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

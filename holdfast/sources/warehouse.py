@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.sources.delimited import write_delimited
-from holdfast.sources.storage import (
-    MARK_SUCCESS,
-    leaves_cores_idle,
-    over_all_cores,
-    path_exists,
-    scratch_folder,
-)
+from holdfast.sources.storage import entry_names, path_exists, read_text, scratch_folder, write_text
 from holdfast.sources.tables import require_columns
 
 _MONTH_COLUMNS = ("cohort_month", "month_end")
 
+_NOTE, _FINISHED = "_NOTE.json", "_FINISHED"
+
 
 class MissingArtifactError(FileNotFoundError):
     """A table or model that an earlier job should have stored is absent or unfinished."""
@@ -28,7 +28,12 @@ class MissingArtifactError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Named Parquet tables below ``root``, on any file system that Spark can reach.
+    """Named artifacts below ``root``, on any file system that Spark can reach.
+
+    Nothing is overwritten or deleted. An artifact is replaced by writing a new version folder,
+    ``<name>/v000002``, which counts only once it is marked as finished. A failed write therefore
+    leaves the earlier version in place, and readers are never disturbed. One job at a time may
+    write an artifact.
 
     With ``by_month``, monthly tables get one folder per month. That pays off once a month fills
     files of its own, because readers of a single month then skip the rest.
@@ -43,45 +48,77 @@ class Warehouse:
         """An empty warehouse in shared storage that lasts as long as the application."""
         return cls(spark, scratch_folder(spark))
 
-    def path(self, name: str) -> str:
-        """Where an artifact lies. Names cannot point at the root itself or out of it."""
+    def folder(self, name: str) -> str:
+        """Where all versions of an artifact lie. Names cannot point at the root itself or out of it."""
         if not re.fullmatch(r"\w+(/\w+)*", name):
             raise ValueError(f"not a valid artifact name: {name!r}")
         return f"{self.root.rstrip('/')}/{name}"
 
+    def _begun(self, name: str) -> list[int]:
+        entries = entry_names(self.spark, self.folder(name))
+        return sorted((int(entry[1:]) for entry in entries if re.fullmatch(r"v\d{6,}", entry)), reverse=True)
+
+    def _finished(self, name: str) -> Iterator[int]:
+        """The finished versions, newest first."""
+        return (n for n in self._begun(name) if path_exists(self.spark, f"{self.path(name, n)}/{_FINISHED}"))
+
+    def version(self, name: str) -> int | None:
+        """The number of the current version; it rises with every replacement."""
+        return next(self._finished(name), None)
+
     def has(self, name: str) -> bool:
-        """Whether the table was written to its end."""
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return self.version(name) is not None
+
+    def path(self, name: str, version: int | None = None) -> str:
+        """The folder of a version, by default the current one."""
+        if (number := version or self.version(name)) is None:
+            raise MissingArtifactError(f"nothing finished is stored at {self.folder(name)}; build it first")
+        return f"{self.folder(name)}/v{number:06d}"
+
+    def note(self, name: str, version: int | None = None) -> Any:
+        """What the writer of a version, by default the current one, noted about it."""
+        return json.loads(read_text(self.spark, f"{self.path(name, version)}/{_NOTE}"))
+
+    @contextmanager
+    def new_version(self, name: str, note: Any = None) -> Iterator[str]:
+        """A folder to write to. It becomes the current version if the block ends without an error."""
+        path = self.path(name, max(self._begun(name), default=0) + 1)
+        yield path
+        write_text(self.spark, f"{path}/{_NOTE}", json.dumps(note))
+        write_text(self.spark, f"{path}/{_FINISHED}", "")
 
     def read(self, name: str, required: Iterable[str] = ()) -> DataFrame:
-        """A table stored by ``replace``. One left unfinished by a failed job is never read."""
-        if not self.has(name):
-            raise MissingArtifactError(f"no finished table at {self.path(name)}; build it first")
+        """A table stored by ``replace``."""
         table = self.spark.read.parquet(self.path(name))
         require_columns(table, required, name)
         return table
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, note: Any = None) -> DataFrame:
         """Replace a table as a whole and return its stored rows."""
         months = [column for column in _MONTH_COLUMNS if self.by_month and column in rows.columns]
-        if months and not partition_by:
-            rows, partition_by = rows.hint("rebalance", *months), months
-        writer = rows.write.option("partitionOverwriteMode", "static").option(MARK_SUCCESS, True)
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
-        stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
-        return stored.select(*rows.columns) if partition_by else stored
+        with self.new_version(name, note) as path:
+            (rows.hint("rebalance", *months) if months else rows).write.parquet(path, partitionBy=months)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        return stored.select(*rows.columns) if months else stored
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace the partitions for which ``rows`` has a value in ``column``; keep the others."""
-        grouped = over_all_cores(rows, column) if leaves_cores_idle(rows) else rows.hint("rebalance", column)
-        writer = grouped.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=column)
+        """Replace the partitions for which ``rows`` has a value in ``column``; keep the others.
+
+        The new version holds only these partitions, so earlier versions stay in use.
+        """
+        with self.new_version(name) as path:
+            rows.withColumn("part", F.col(column)).hint("rebalance", "part").write.parquet(path, partitionBy="part")
 
     def read_partitions(self, name: str, schema: StructType) -> DataFrame:
         """A table kept by ``replace_partitions``; empty until its first rows are written."""
-        paths = [self.path(name)] if path_exists(self.spark, self.path(name)) else []
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        newest: dict[str, str] = {}
+        for path in (self.path(name, version) for version in self._finished(name)):
+            for entry in entry_names(self.spark, path):
+                if entry.startswith("part="):
+                    newest.setdefault(entry, f"{path}/{entry}")
+        return self.spark.read.schema(schema).parquet(*newest.values())
 
     def export_csv(self, name: str, rows: DataFrame) -> None:
         """Replace the CSV export ``exports/<name>``."""
-        write_delimited(rows, self.path(f"exports/{name}"), mode="overwrite")
+        with self.new_version(f"exports/{name}") as path:
+            write_delimited(rows, path)

@@ -23,19 +23,19 @@ class Feed:
     Attributes:
         source: The source table whose rows arrive.
         table: The name of the stored table.
-        partition: Its partition column. A batch rewrites only the partitions that it touches.
         prepare: Brings arriving rows into the columns that ``merge`` reads.
         merge: Reduces any mix of prepared and stored rows to the stored ones. Neither the order
             of the rows nor how they were cut into batches may matter.
-        copy_key: Columns that identify a row that may be delivered again, if there are such.
+        copy_key: Columns that identify a row of which exact copies may be delivered, if there are such.
+        copy_time: The time column under whose month those keys are filed.
     """
 
     source: str
     table: str
-    partition: str
     prepare: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     copy_key: tuple[str, ...] = ()
+    copy_time: str | None = None
 
 
 def monthly_declines() -> Feed:
@@ -57,35 +57,24 @@ def monthly_declines() -> Feed:
             F.max("last_decline_at").alias("last_decline_at"),
         )
 
-    return Feed("card_authorizations", "live_declines", "cohort_month", prepare, merge, ("auth_id",))
+    return Feed("card_authorizations", "live_declines", prepare, merge, ("auth_id",), "occurred_at")
 
 
 def credit_risk() -> Feed:
     """The credit position and risk flag on each account's last reported day of the month."""
-    return Feed(
-        "receivables_daily",
-        "live_credit_risk",
-        "cohort_month",
-        facts.credit_positions,
-        facts.latest_credit_position,
-    )
+    return Feed("receivables_daily", "live_credit_risk", facts.credit_positions, facts.latest_credit_position)
 
 
-def account_state(buckets: int = 8) -> Feed:
-    """Each account's latest closure state.
-
-    More ``buckets`` make a small batch rewrite less. Their number is fixed once the table exists.
-    """
+def account_state() -> Feed:
+    """Each account's latest closure state."""
 
     def prepare(activity: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("account_id"), buckets).cast("int").alias("bucket")
-        return activity.select("account_id", F.inline(F.array(closure_state())), bucket)
+        return activity.select("account_id", F.inline(F.array(closure_state())))
 
     def merge(rows: DataFrame) -> DataFrame:
-        latest = rows.groupBy("account_id", "bucket").agg(F.max(closure_state()).alias("state"))
-        return latest.select("account_id", "state.*", "bucket")
+        return rows.groupBy("account_id").agg(F.max(closure_state()).alias("state")).select("account_id", "state.*")
 
-    return Feed("account_activity", "live_account_state", "bucket", prepare, merge)
+    return Feed("account_activity", "live_account_state", prepare, merge)
 
 
 def call_sentiment(cases: DataFrame, cutover: date) -> Feed:
@@ -104,5 +93,4 @@ def call_sentiment(cases: DataFrame, cutover: date) -> Feed:
         totals = sentiment.sum_call_totals(rows, "account_id", "call_month")
         return totals.withColumn("mean_sentiment", mean)
 
-    copy_key = tuple(sentiment.CALL_KEY)
-    return Feed("voice_calls", "live_call_sentiment", "call_month", prepare, merge, copy_key)
+    return Feed("voice_calls", "live_call_sentiment", prepare, merge, tuple(sentiment.CALL_KEY), "started_at")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from holdfast.sources.schemas import SCHEMAS
-from holdfast.sources.storage import path_exists
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.feeds import Feed
 
@@ -20,37 +20,57 @@ from holdfast.streaming.feeds import Feed
 class LiveTable:
     """The stored table of a feed. Its progress lies beside it, under ``streams/<table>``.
 
-    Totals live in the table instead of Spark's state store, so no row is ever too late for them.
-    The state store only remembers the keys of rows that could be delivered again. It keeps them
-    for ever, unless ``copies_within`` gives a time, such as '60 days', after which no copy comes.
+    A batch writes only its own merged rows, as a new layer, and reading merges the layers. Whenever
+    ``fan_in`` layers hold equally many batches they are written as one, so their number, and the
+    number of times that a row is rewritten, grow only logarithmically.
+
+    The keys of rows that could be delivered again are stored with the layers, in order of their
+    month, and a batch looks up only its own months. Spark holds no state, so no row is ever too
+    late and memory does not grow with the history.
     """
 
     warehouse: Warehouse
     feed: Feed
-    copies_within: str | None = None
+    fan_in: int = 8
+
+    def __post_init__(self) -> None:
+        if self.fan_in < 2:
+            raise ValueError("it takes at least two layers to merge")
 
     @cached_property
     def _schema(self) -> StructType:
         no_rows = self.warehouse.spark.read.schema(SCHEMAS[self.feed.source]).parquet()
         return self.feed.merge(self.feed.prepare(no_rows)).schema
 
-    def _without_copies(self, rows: DataFrame) -> DataFrame:
-        key = list(self.feed.copy_key)
-        if not key:
-            return rows
-        if self.copies_within is None:
-            return rows.dropDuplicates(key)
-        # The watermark follows the time of arrival, so it expires keys but never drops a row.
-        stamped = rows.withColumn("arrived_at", F.current_timestamp())
-        return stamped.withWatermark("arrived_at", self.copies_within).dropDuplicatesWithinWatermark(key)
+    def _state(self) -> tuple[int | None, list[Sequence[int]]]:
+        """The last batch taken in, and each layer's version and number of batches, oldest first."""
+        if (version := self.warehouse.version(self.feed.table)) is None:
+            return None, []
+        note = self.warehouse.note(self.feed.table, version)
+        return note["batch_id"], [*note["earlier_layers"], (version, note["batches"])]
+
+    def _read(self, layers: Sequence[Sequence[int]], part: str, schema: StructType) -> DataFrame:
+        paths = [f"{self.warehouse.path(self.feed.table, version)}/{part}" for version, _ in layers]
+        return self.warehouse.spark.read.schema(schema).parquet(*paths)
+
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        moment = F.col(self.feed.copy_time)
+        month = F.coalesce(F.year(moment) * 12 + F.month(moment), F.lit(0))
+        return rows.select(month.alias("key_month"), *self.feed.copy_key)
+
+    def _without_copies(self, batch: DataFrame, layers: Sequence[Sequence[int]]) -> DataFrame:
+        key, keys = list(self.feed.copy_key), self._keys(batch)
+        if not layers:
+            return batch.distinct()
+        months = keys.agg(F.collect_set("key_month")).first()[0]
+        seen = self._read(layers, "keys", keys.schema).where(F.col("key_month").isin(months))
+        return batch.distinct().join(seen, key, "left_anti")
 
     def read(self) -> DataFrame:
         """The rows as of the last finished batch."""
-        return self.warehouse.read_partitions(self.feed.table, self._schema)
+        return self.feed.merge(self._read(self._state()[1], "rows", self._schema))
 
-    def start(
-        self, arrivals: str, files_per_batch: int = 1000, interval: str | None = None
-    ) -> StreamingQuery:
+    def start(self, arrivals: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
         """Follow the Parquet files that appear in ``arrivals``, resuming where the last run ended.
 
         The stream ends when it has caught up, unless it is given an ``interval`` to poll at.
@@ -59,9 +79,8 @@ class LiveTable:
         rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self._without_copies(rows)
-            .writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", self.warehouse.path(f"streams/{self.feed.table}/progress"))
+            rows.writeStream.foreachBatch(self.apply_batch)
+            .option("checkpointLocation", self.warehouse.folder(f"streams/{self.feed.table}"))
             .trigger(**trigger)
             .start()
         )
@@ -72,29 +91,29 @@ class LiveTable:
         return self.read()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch into the table. Repeating the latest batch changes nothing.
+        """Add one batch to the table. Repeating the latest batch changes nothing.
 
-        The merged partitions are first written aside under the batch's number and then copied
-        over the table's. After a crash Spark repeats the batch; if its merge was finished, only
-        the copy is repeated, so nothing is added twice and a half-replaced table is repaired.
+        A layer's rows, keys and batch number take effect together. After a crash Spark repeats the
+        batch, which is then either known already or written anew.
         """
-        feed = self.feed
-        partition = F.col(feed.partition).cast("string")
-        changes = feed.merge(feed.prepare(batch)).persist()
+        feed, (last_batch, layers) = self.feed, self._state()
+        if batch_id == last_batch:
+            return
+        kept, batches, others = len(layers), 1, self.fan_in - 1
+        while kept >= others and layers[kept - others][1] == batches:
+            kept, batches = kept - others, batches * self.fan_in
+        note = {"batch_id": batch_id, "batches": batches, "earlier_layers": layers[:kept]}
+
+        fresh = self._without_copies(batch, layers).persist() if feed.copy_key else batch
         try:
-            # Needed on a repeat too: the state store commits only when the batch has been read.
-            touched = changes.agg(F.collect_set(partition)).first()[0]
-            if touched:
-                stored = self.read().where(partition.isin(touched))
-                merged = self._stage_once(feed.merge(stored.unionByName(changes)), batch_id)
-                self.warehouse.replace_partitions(feed.table, merged, feed.partition)
+            with self.warehouse.new_version(feed.table, note) as path:
+                rows = feed.merge(feed.prepare(fresh))
+                if absorbed := layers[kept:]:
+                    rows = feed.merge(rows.unionByName(self._read(absorbed, "rows", self._schema)))
+                rows.write.parquet(f"{path}/rows")
+                if feed.copy_key:
+                    keys = self._keys(fresh)
+                    keys = keys.unionByName(self._read(absorbed, "keys", keys.schema))
+                    keys.sortWithinPartitions(*keys.columns).write.parquet(f"{path}/keys")
         finally:
-            changes.unpersist()
-
-    def _stage_once(self, merged: DataFrame, batch_id: int) -> DataFrame:
-        """The rows staged for a batch. Staging them replaces those of the batch before."""
-        warehouse, name = self.warehouse, f"streams/{self.feed.table}/staged"
-        staged = f"{warehouse.path(name)}/batch_id={batch_id}"
-        if not (warehouse.has(name) and path_exists(warehouse.spark, staged)):
-            warehouse.replace(name, merged.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
-        return warehouse.spark.read.schema(self._schema).parquet(staged)
+            fresh.unpersist()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import account_lists, features, sentiment, status, targets
 from holdfast.operators.org_panel import ROLLED_UP, org_rollup
+from holdfast.panels import Panels
 from holdfast.periods import Calendar, month_end
 from holdfast.sources.tables import MissingColumnError
 from tests.support import keyed, month, sources, table, tuples, values
@@ -30,6 +31,16 @@ def _rollup(months=None, **series):
     return table(f"org_id string, cohort_month date, account_count bigint, {SUMS}", rows)
 
 
+def _panels_of_two_accounts(measures):
+    """One month of one organization, whose two accounts each have two activity rows with the measures."""
+    given = sources(
+        accounts=[{"account_id": n, "account_uri": n, "open_date": month(0)} for n in ("a-1", "a-2")],
+        ownership_history=[(n, "a", "2020-01-01", None) for n in ("a-1", "a-2")],
+        account_activity=[{"account_id": n, "activity_month": month(0), **measures} for n in ("a-1", "a-2") * 2],
+    )
+    return Panels(given, Calendar(month(1), first_month=month(0), status_months=2))
+
+
 def _series(frame, *names):
     rows = frame.select("cohort_month", *names).orderBy("cohort_month").collect()
     return [[row[name] for row in rows] for name in names]
@@ -56,13 +67,21 @@ def test_flags_roll_up_as_any_or_all():
         org_rollup(members.drop("total_fees"))
 
 
-def test_every_account_is_listed_or_spilled():
-    rows = [("small", "2"), ("small", "10"), *[("large", str(n)) for n in range(3)]]
-    members = table("org_id string, account_id string", rows)
-    lists = account_lists.listed_accounts(members, ["org_id"], ["account_id"], max_listed=2)
-    assert tuples(lists, "org_id", "account_list.account_id") == [("small", ["10", "2"])]
-    stored = members.select("org_id").distinct().join(lists, "org_id", "left")
-    assert tuples(account_lists.unlisted_accounts(members, stored, ["org_id"])) == rows[2:]
+def test_totals_may_outgrow_the_digits_of_single_amounts():
+    largest = Decimal("9999999999999999.99")
+    panels = _panels_of_two_accounts({"volume": largest, "active_cards": 3, "outstanding_cards": 4, "transactions": 5})
+    stored = panels.org_months(with_lists=True)
+    assert tuples(stored, "volume", "account_list.volume") == [(4 * largest, [2 * largest] * 2)]
+
+    rollup = status.status_rollup(panels.sources, panels.calendar)
+    assert tuples(rollup, "volume", *status.CARD_USE) == [(0, 0, 0, 0), (4 * largest, 6, 8, 20)]
+
+
+def test_a_list_too_large_for_one_variant_is_read_whole(spark):
+    entry = """concat('{"volume":1.5,"account_id":"', n, '","remark":"', repeat('x', 100000), '"}')"""
+    text = f"concat('[', array_join(transform(sequence(id, 1399), n -> {entry}), ','), ']') AS account_list"
+    totals = account_lists.summarize_account_lists(spark.range(1, numPartitions=1).selectExpr(text))
+    assert tuples(totals) == [(True, 1400, 1400, 2100, 0)]
 
 
 def test_exported_lists_are_read_in_both_forms_and_broken_ones_count_as_empty():

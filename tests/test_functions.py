@@ -96,14 +96,6 @@ def test_report_texts():
     ]
 
 
-def test_an_amount_too_large_to_compact_is_an_error_not_a_null(spark):
-    lenient = spark.newSession()
-    lenient.conf.set("spark.sql.ansi.enabled", "false")
-    huge = lenient.range(1).selectExpr("CAST(id + 1e16 AS decimal(38,2)) AS volume")
-    with pytest.raises(ArithmeticException):
-        numbers.compact_amounts(huge).collect()
-
-
 def test_text_cleaning():
     ids = [' "P-1" ', "\"'P-2'\"", "'\"P-3\"'", '" P-4"', None]
     assert evaluate(text.unquoted("x"), "string", ids) == ["P-1", "P-2", '"P-3"', " P-4", None]

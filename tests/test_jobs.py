@@ -4,25 +4,26 @@ import logging
 import shutil
 from collections import Counter
 from dataclasses import replace
-from functools import partial
+from datetime import date
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast import cli
-from holdfast.functions.numbers import wide_amounts
-from holdfast.jobs import monthly, scoring, stages, training
+from holdfast.jobs import monthly, publishing, scoring, stages, training
 from holdfast.ml.model import AttritionModel, Boosting
 from holdfast.operators import account_lists
 from holdfast.operators.targets import hard_and_silent
-from holdfast.panels import MODEL_FEATURES
+from holdfast.panels import MASTER, MODEL_FEATURES, ORG_MONTHS, StaleStageError
 from holdfast.periods import DEFAULT_CALENDAR
 from holdfast.plans.statements import statement
 from holdfast.sources.delimited import read_delimited
 from holdfast.sources.tables import MissingColumnError, Sources
 from holdfast.sources.warehouse import MissingArtifactError, Warehouse
-from tests.support import assert_same_rows, keyed, sources, sql_database, tuples, values
+from tests.support import assert_same_rows, keyed, source, sources, sql_database, tuples, values
 
 HARD, SILENT = hard_and_silent(8)
 
@@ -65,33 +66,59 @@ def test_the_run_stores_every_output(finished, folder):
 
 def test_features_built_stage_by_stage_match_their_statement(finished, folder):
     expected, stored = _expected(folder, "model_features"), finished.read(MODEL_FEATURES)
-    assert_same_rows(wide_amounts(stored.select(*expected.column_names)).toArrow(), expected)
+    assert_same_rows(stored.select(*expected.column_names).toArrow(), expected)
     lists = _expected(folder, "org_account_lists")
     assert_same_rows(stored.select(*lists.column_names).toArrow(), lists)
-    assert finished.read(stages.UNLISTED_ACCOUNTS).isEmpty()
 
 
-def test_accounts_that_do_not_fit_a_list_are_stored_beside_it(extract, copy, folder, monkeypatch):
-    short_lists = partial(account_lists.listed_accounts, max_listed=2)
-    monkeypatch.setattr(account_lists, "listed_accounts", short_lists)
-    stored = stages.build_org_months(extract, copy, DEFAULT_CALENDAR)
-    assert set(tuples(stored, F.isnull("account_list"), F.col("account_count") > 2)) == {
-        (True, True),
-        (False, False),
-    }
-    listed = stored.select("org_id", "cohort_month", F.inline("account_list"))
-    everything = wide_amounts(listed.unionByName(copy.read(stages.UNLISTED_ACCOUNTS)))
-    assert_same_rows(everything.toArrow(), _expected(folder, "owned_accounts"))
+def test_a_very_large_customer_keeps_all_its_accounts_in_the_published_tables(spark, copy):
+    size, calendar = 20_001, replace(DEFAULT_CALENDAR, first_month=date(2026, 4, 1), status_months=2)
+    numbers = spark.range(size).selectExpr("concat('a-', id) AS account_id", "account_id AS account_uri")
 
+    def for_each_account(table, **common):
+        row = source(table, [common])
+        return numbers.join(row.drop(*numbers.columns)).select(*row.columns)
 
-def test_a_failing_stage_stops_the_run_and_leaves_the_other_tables_whole(extract, copy):
-    before = {stage.table: _files(copy, stage.table) for stage in stages.STAGES}
-    broken = extract.replacing(revenue_lines=extract["revenue_lines"].drop("amount"))
+    given = sources().replacing(
+        accounts=for_each_account("accounts", open_date="2026-01-01", eligibility_tags=["Risk Eligible"]),
+        ownership_history=for_each_account("ownership_history", org_id="large", valid_from="2026-01-01"),
+        account_activity=for_each_account("account_activity", activity_month="2026-04-01", volume=1),
+    )
+    outreach = publishing.publish_catalog_tables(given, copy, "retention", calendar)
+    names = {table.name for table in spark.catalog.listTables("retention") if not table.isTemporary}
+    assert names == {*(stage.table for stage in stages.STAGES), "account_geo", "outreach_8m"}
+    assert "silent_reason_4" in outreach.columns and "hard_rank" not in outreach.columns
+
+    everyone = sorted(f"a-{number}" for number in range(size))
+    for table in (ORG_MONTHS, MASTER, MODEL_FEATURES, "outreach_8m"):
+        stored = spark.table(f"retention.{table}")
+        assert tuples(stored, "account_count", "account_list.account_id") == [(size, everyone)]
+    exported = read_delimited(spark, copy.path("exports/predictions_8m")).select("account_list")
+    assert tuples(account_lists.summarize_account_lists(exported), "account_count", "volume") == [(size, size)]
+
+
+def test_a_failing_stage_stops_the_run_and_leaves_all_tables_whole(extract, copy):
+    before, lines = {stage.table: _files(copy, stage.table) for stage in stages.STAGES}, extract["revenue_lines"]
     with pytest.raises(MissingColumnError, match="amount"):
-        stages.rebuild_stages(broken, copy, DEFAULT_CALENDAR, first_stage=2)
+        stages.rebuild_stages(extract.replacing(revenue_lines=lines.drop("amount")), copy, DEFAULT_CALENDAR, 2)
+    unreadable = lines.withColumn("amount", F.expr("if(amount > 0, raise_error('made-up failure'), amount)"))
+    with pytest.raises(Exception, match="made-up failure"):
+        stages.rebuild_stages(extract.replacing(revenue_lines=unreadable), copy, DEFAULT_CALENDAR, 2)
     assert {stage.table: _files(copy, stage.table) for stage in stages.STAGES} == before
 
 
+def test_missing_and_differently_dated_stages_are_refused_before_any_work(extract, finished, warehouse):
+    with pytest.raises(MissingArtifactError, match="org_status"):
+        stages.rebuild_stages(extract, warehouse, DEFAULT_CALENDAR, first_stage=2)
+    assert not Path(warehouse.root).exists()
+    later = replace(DEFAULT_CALENDAR, run_date=date(2026, 6, 15))
+    with pytest.raises(StaleStageError, match="org_status"):
+        stages.rebuild_stages(extract, finished, later, first_stage=2)
+    for job in (stages.build_master_table, scoring.score_latest_snapshot):
+        with pytest.raises(StaleStageError):
+            job(extract, finished, later)
+
+
 def test_later_stages_read_only_stored_tables_and_rebuild_the_same_rows(finished, copy):
     by_month = replace(copy, by_month=True)
     stages.rebuild_stages(sources(), by_month, DEFAULT_CALENDAR, first_stage=5)
@@ -100,6 +127,23 @@ def test_later_stages_read_only_stored_tables_and_rebuild_the_same_rows(finished
     assert_same_rows(rebuilt.toArrow(), original.toArrow())
 
 
+def _assert_measures(found, held_out):
+    label, score = held_out["label"].to_numpy(bool), held_out["score"].to_numpy()
+    predicted = score > 0.5
+    counts = (held_out["org_id"].nunique(), len(label), label.sum(), sum(predicted & label), sum(predicted & ~label))
+    assert (found.test_orgs, found.examples, found.positives, found.true_positives, found.false_positives) == counts
+    assert found.roc_auc == pytest.approx((np.sign(score[label, None] - score[~label]).mean() + 1) / 2)
+    assert found.average_precision == pytest.approx(np.mean([label[score >= own].mean() for own in score[label]]))
+    assert found.accuracy == pytest.approx(np.mean(predicted == label))
+    for number in (0, 1):
+        said, true = predicted == number, label == number
+        right = sum(said & true)
+        expected = [right / max(said.sum(), 1), right / true.sum(), 2 * right / (said.sum() + true.sum())]
+        assert [found[f"{name}_{number}"] for name in ("precision", "recall", "f1")] == pytest.approx(expected)
+    assert [line.decile for line in found.lift] == [*range(10)] and found.lift[-1].max_score == score.max()
+    assert sum(line.examples * line.event_rate for line in found.lift) == pytest.approx(label.sum())
+
+
 def test_models_are_judged_on_organizations_they_have_not_seen(spark, finished, folder):
     population = _expected(folder, "training_population").to_pylist()
     metrics = keyed(training.holdout_metrics(finished, [HARD, SILENT]), "model")
@@ -109,7 +153,7 @@ def test_models_are_judged_on_organizations_they_have_not_seen(spark, finished,
         assert tuples(scores, "org_id", "cohort_month", "label") == sorted(labels)
         sides = keyed(scores.select("org_id", "side").distinct(), "org_id", "side")
         assert abs(Counter(sides.values())["test"] - len(sides) / 5) <= 1
-        assert metrics[target.kind].examples == scores.where("side = 'test'").count()
+        _assert_measures(metrics[target.kind], scores.where("side = 'test'").toPandas())
         assert metrics[target.kind].roc_auc > 0.6
         for report, lines in (("ranking_metrics", 1), ("classification_report", 4), ("lift_table", 10)):
             assert read_delimited(spark, finished.path(f"exports/{name}/{report}")).count() == lines
@@ -141,6 +185,38 @@ def test_predictions_agree_with_the_stored_models_and_the_contact_rules(finished
         assert (row.score_delta, row.rapid_escalation) == (None, False)
 
 
+def test_dominant_reasons_are_all_four_of_the_model_with_the_higher_percentile(extract, finished):
+    predictions = finished.read("predictions_8m").drop("account_list").toPandas().set_index("org_id")
+    hard_dominates = predictions["hard_score"].rank() >= predictions["silent_score"].rank()
+    rows = scoring.dominant_reasons(extract, finished).collect()
+    assert len({(row.org_id, row.reason_no) for row in rows}) == len(rows) == 4 * len(predictions)
+    for row in rows:
+        stored, kind = predictions.loc[row.org_id], "hard" if hard_dominates[row.org_id] else "silent"
+        assert row.dominant_type == kind.upper()
+        for field in ("reason", "category", "contribution"):
+            assert row[field] == stored[f"{kind}_{field}_{row.reason_no}"]
+        place = ("primary", "secondary", "tertiary", "quaternary")[row.reason_no - 1]
+        assert (row.reason, row.category) == (stored[f"{place}_reason"], stored[f"{place}_category"])
+
+
+def test_a_backfilled_history_lets_the_next_run_see_escalations(extract, finished, copy):
+    history = scoring.backfill_score_history(extract, copy, DEFAULT_CALENDAR)
+    rows = {(row.org_id, row.cohort_month): row for row in history.collect()}
+    months = sorted({when for _, when in rows})
+    assert len(months) > 12 and copy.read_partitions("score_history_8m", history.schema).count() == len(rows)
+    for (org, when), row in rows.items():
+        assert row.previous_month == max((earlier for earlier in months if earlier < when), default=None)
+        before = rows.get((org, row.previous_month))
+        assert row.score_delta == (before and pytest.approx(row.combined_score - before.combined_score, abs=5e-5))
+    table = pd.DataFrame(row.asDict() for row in rows.values())
+    share = table.groupby("cohort_month")["combined_score"].rank(pct=True)
+    assert table["risk_tier"].tolist() == (3 - (share > 0.65).astype(int) - (share > 0.85)).tolist()
+
+    latest = scoring.score_latest_snapshot(extract, copy, DEFAULT_CALENDAR)
+    assert tuples(latest, *history.columns) == tuples(history.where(F.col("cohort_month") == months[-1]))
+    assert set(values(latest.where("rapid_escalation"), "journey_id")) == {"RAPID-ESCALATION"}
+
+
 def test_exported_account_lists_can_be_read_back(spark, finished):
     exported = read_delimited(spark, finished.path("exports/predictions_8m"))
     totals = account_lists.summarize_account_lists(exported.select("org_id", "account_list"))
@@ -148,17 +224,22 @@ def test_exported_account_lists_can_be_read_back(spark, finished):
     assert keyed(totals, "org_id", "volume") == keyed(stored, "org_id", "volume")
 
 
-def test_scoring_again_without_site_or_tier_data_uses_defaults(extract, finished, copy, caplog):
+def test_a_run_without_site_or_tier_data_uses_defaults_and_says_so(extract, finished, copy, caplog, monkeypatch):
     damaged = extract.replacing(
         fuel_sites=extract["fuel_sites"].drop("lat"), program_tiers=extract["program_tiers"].drop("tier")
     )
+    # The jobs before scoring read neither table, so their stored results stand.
+    for module, job in ((stages, "rebuild_stages"), (monthly, "build_feature_profile"), (monthly, "train_models")):
+        monkeypatch.setattr(module, job, lambda *arguments: None)
     with caplog.at_level(logging.WARNING):
-        predictions = scoring.score_latest_snapshot(damaged, copy, DEFAULT_CALENDAR)
+        report = dict(tuples(monthly.monthly_run(damaged, copy, DEFAULT_CALENDAR)))
+    assert len(report) == 7 and report == dict(tuples(monthly.artifact_report(finished))) | {"account_geo": 0}
+    predictions = copy.read("predictions_8m")
     assert caplog.text.count("defaults are used") == 2
     assert set(values(predictions, "contact_rule")) == {"R1", "R5"}
     shown = ["org_id", "combined_score", "priority_rank", "score_delta"]
     assert tuples(predictions, *shown) == tuples(finished.read("predictions_8m"), *shown)
-    assert copy.spark.read.parquet(copy.path("score_history_8m")).count() == predictions.count()
+    assert copy.read_partitions("score_history_8m", predictions[["org_id"]].schema).count() == predictions.count()
 
 
 def test_scoring_needs_models_and_a_cohort(spark, extract, copy):

@@ -3,9 +3,11 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
+from pyspark import SparkContext
 
 from holdfast.ml import catalog, explanation
 from holdfast.ml.evaluation import ranking_metrics
@@ -83,6 +85,34 @@ def test_the_layout_of_the_training_rows_does_not_change_the_model(examples, mod
     assert keyed(refitted.score(examples), "org_id", "score") == scores
 
 
+def test_the_number_of_cores_does_not_change_the_model(spark, monkeypatch):
+    rows = spark.range(70_000).selectExpr(
+        "string(id) AS org_id",
+        "DATE'2024-01-01' AS cohort_month",
+        "pmod(hash(id), 1000) AS calls",
+        "int(calls > pmod(hash(id, 1), 1000)) AS label",
+    )
+    stored, trees = materialize(rows), []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fitted = AttritionModel.fit(stored, TARGET, Boosting(trees=3, depth=3), ["calls"])
+        trees.append(fitted.classifier.toDebugString.splitlines()[1:])
+    assert trees[0] == trees[1]
+
+
+def test_the_training_rows_can_be_bounded(examples, warehouse):
+    bounded = replace(SMALL, trees=1, row_sampling=1.0, max_training_rows=200)
+    AttritionModel.fit(examples, TARGET, bounded, FEATURES[:2]).save(warehouse)
+    assert max(values(stored_nodes(warehouse, TARGET), "training_rows")) == 200
+
+
+def test_a_failed_save_leaves_the_earlier_model(examples, model, store):
+    earlier = store.path("models/hard_8m")
+    with pytest.raises(Exception, match="made-up failure"):
+        model.save(store, held_out=examples.selectExpr("int(raise_error('made-up failure')) AS label"))
+    assert store.path("models/hard_8m") == earlier
+
+
 def test_a_reloaded_model_scores_the_same(examples, model, store):
     reloaded = AttritionModel.load(store, TARGET)
     scores = keyed(model.score(examples), "org_id", "score")

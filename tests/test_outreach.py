@@ -121,7 +121,7 @@ def test_each_run_is_compared_with_the_latest_earlier_one(warehouse):
     assert run(4, a=0.15, b=0.1499, back=0.9) == expected
     assert run(4, a=0.15, b=0.1499, back=0.9) == expected
     assert run(1, a=0.2) == {"a": (-0.7, False)}
-    assert warehouse.spark.read.parquet(warehouse.path(scoring.history_name(8))).count() == 6
+    assert warehouse.read_partitions(scoring.history_name(8), table("org_id string", []).schema).count() == 6
 
 
 def test_journeys_follow_tier_and_reason_unless_risk_has_jumped():

@@ -1,12 +1,15 @@
 """What the physical plans read and shuffle."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from holdfast.operators import features
 from holdfast.panels import Panels
 from holdfast.periods import DEFAULT_CALENDAR, MonthSpan
+from holdfast.plans.features.queries import build_model_features
 from holdfast.sources.storage import materialize
 from tests.support import month
 
@@ -42,3 +45,18 @@ def test_the_wide_panel_is_shuffled_once_for_all_features_and_targets(panels, pl
     plan = plan_of(features.model_features(master, panels.org_sentiment()))
     shuffled = re.findall(r"\) Exchange\nInput .*", plan)
     assert sum("is_trucking" in columns for columns in shuffled) == 1
+
+
+def test_the_feature_build_reduces_the_large_sources_once(spark, data_root, plan_of, monkeypatch):
+    write, written = DataFrameWriter.parquet, []
+
+    def recording(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    build_model_features(spark, f"{data_root}/sf0.001")
+    plans = "".join(map(plan_of, written))
+    scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", plans))
+    assert (scans["account_activity"], scans["receivables_daily"], scans["revenue_lines"]) == (2, 1, 1)
+    assert "account_list" in plans and not re.search(r"\) Window\nInput .*account_list", plans)

@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.sources import delimited
+from holdfast.sources.catalog import CatalogWarehouse
 from holdfast.sources.storage import materialize, scratch_folder
 from holdfast.sources.tables import MissingColumnError, Sources, conform
 from holdfast.sources.warehouse import MissingArtifactError, Warehouse
@@ -65,6 +67,9 @@ def test_tier_lines_are_numbered_in_file_order(spark, tmp_path):
     path.write_text("PROGRAM_ID\tTIER\n007\tTier 2\n007\tTier 1\nP\t\n")
     lines = delimited.read_program_tiers(spark, str(path))
     assert tuples(lines) == [(0, "007", "Tier 2"), (1, "007", "Tier 1"), (2, "P", None)]
+    (tmp_path / "more.tsv").write_text("PROGRAM_ID\tTIER\n007\tTier 3\n")
+    with pytest.raises(ValueError, match="line_no"):
+        delimited.read_program_tiers(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize(
@@ -85,17 +90,59 @@ def test_replacing_a_table_leaves_nothing_of_the_old_one(spark, tmp_path, by_mon
     stored = warehouse.replace("panel", table(MONTHLY, [(month(1), "c")]))
     assert tuples(stored) == [(month(1), "c")]
     assert tuples(warehouse.read("panel"), "cohort_month", "org_id") == [(month(1), "c")]
-    assert (tmp_path / "panel" / "cohort_month=2024-02-01").exists() == by_month
+    assert Path(warehouse.path("panel"), "cohort_month=2024-02-01").exists() == by_month
 
 
-def test_a_table_whose_write_failed_is_not_read(spark, warehouse):
-    failing = spark.range(1).select(F.raise_error(F.lit("made-up failure")).cast("int").alias("x"))
+@pytest.fixture
+def failing(spark):
+    """Rows that fail while they are written."""
+    org = F.when(F.col("id") == 0, F.raise_error(F.lit("made-up failure"))).otherwise("x")
+    return spark.range(2).select(F.lit(month(5)).alias("cohort_month"), org.alias("org_id"))
+
+
+def test_a_table_whose_write_failed_is_not_read(warehouse, failing):
     with pytest.raises(Exception, match="made-up failure"):
         warehouse.replace("panel", failing)
     with pytest.raises(MissingArtifactError):
         warehouse.read("panel")
 
 
+def test_failed_writes_leave_earlier_tables_partitions_and_exports_readable(spark, warehouse, failing):
+    writers = [
+        partial(warehouse.replace, "panel"),
+        partial(warehouse.replace_partitions, "history", column="cohort_month"),
+        partial(warehouse.export_csv, "list"),
+    ]
+    for write in writers:
+        write(table(MONTHLY, [(month(5), "a")]))
+        with pytest.raises(Exception, match="made-up failure"):
+            write(failing)
+    exported = delimited.read_delimited(spark, warehouse.path("exports/list"))
+    for stored in (warehouse.read("panel"), warehouse.read_partitions("history", failing.schema), exported):
+        assert values(stored, "org_id") == ["a"]
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_a_catalog_table_is_replaced_as_a_whole_or_not_at_all(spark, tmp_path, failing, by_month):
+    namespace = f"analysts_{by_month}"
+    catalog = CatalogWarehouse(spark, str(tmp_path), by_month, namespace=namespace, published=["panel"])
+    catalog.replace("panel", table(MONTHLY, [(month(0), "a"), (month(1), "b")]))
+    catalog.replace("panel", table(MONTHLY, [(month(1), "c")]))
+    with pytest.raises(Exception, match="made-up failure"):
+        catalog.replace("panel", failing)
+    assert tuples(spark.table(f"{namespace}.panel"), "cohort_month", "org_id") == [(month(1), "c")]
+    assert tuples(catalog.replace("panel", table("other int", [(1,)]))) == [(1,)]
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    spark.sql("CREATE NAMESPACE taken LOCATION {path}", path=str(tmp_path))
+    spark.range(3).write.saveAsTable("taken.panel")
+    catalog = CatalogWarehouse(spark, f"{tmp_path}/own", namespace="taken", published=["panel"])
+    with pytest.raises(ValueError, match="not an external table"):
+        catalog.replace("panel", spark.range(1))
+    assert spark.table("taken.panel").count() == 3
+
+
 def test_replacing_partitions_keeps_the_others(warehouse):
     first = table(MONTHLY, [(month(0), "a"), (month(1), "b")])
     assert warehouse.read_partitions("history", first.schema).isEmpty()

@@ -47,9 +47,9 @@ def _assert_is_quantile(estimate, sample, share, tolerance):
 
 def test_the_profile_tells_signal_from_noise_and_drift(spark, master, warehouse, caplog):
     features = profiling.candidate_features(master)
-    assert features == ["telling", "constant", "drifting", "patchy", "absent"]
+    assert features == ["telling", "constant", "drifting", "patchy", "absent", "wording"]
     with caplog.at_level(logging.WARNING):
-        stored = build_feature_profile(warehouse, [SOON, LATE], [*features, "wording"], table=master)
+        stored = build_feature_profile(warehouse, [SOON, LATE], features, table=master)
     assert "target_12m has no mature training rows" in caplog.text
 
     profile = keyed(stored, "feature")
@@ -73,6 +73,21 @@ def test_thinning_changes_the_balance_but_not_the_missing_share(master):
     assert profile["patchy"].missing_share == 0.5
 
 
+def test_all_negatives_count_and_a_category_takes_null_as_a_value(spark):
+    rows = spark.range(240_000).selectExpr(
+        "string(id div 4) AS org_id",
+        "add_months(DATE'2024-01-01', int(id % 4)) AS cohort_month",
+        "int(id < 24000) AS target_3m",
+        "false AS immature_3m",
+        "id AS telling",
+        "if(id < 24000, NULL, true) AS flag",
+    )
+    entropy = pytest.approx(-0.1 * math.log(0.1) - 0.9 * math.log(0.9))
+    profile = keyed(profiling.profile_features(rows, [SOON], ["telling", "flag"]), "feature")
+    assert (profile["telling"].max_lift, profile["telling"].mutual_info) == (pytest.approx(10), entropy)
+    assert (profile["flag"].kind, profile["flag"].mutual_info) == ("category", entropy)
+
+
 def test_stability_is_null_when_a_side_has_no_values():
     rows = table(
         "late boolean, same int, moved int, ended int, absent int",

@@ -1,4 +1,6 @@
+from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,16 +25,16 @@ def deliver(tmp_path):
     return take_in
 
 
-@pytest.mark.parametrize("copies_within", [None, "60 days"])
-def test_authorizations_count_once_however_late_or_often_they_come(warehouse, deliver, copies_within):
-    table = LiveTable(warehouse, feeds.monthly_declines(), copies_within)
+@pytest.mark.parametrize("fan_in", [2, 8])
+def test_authorizations_count_once_however_late_or_often_they_come(warehouse, deliver, fan_in):
+    table = LiveTable(warehouse, feeds.monthly_declines(), fan_in)
     declined = (1, "a", "approved", "2024-01-09")
     first = [declined, declined, (2, "a", None, "2024-01-20"), (3, None, "X", "2024-01-01")]
     assert tuples(deliver(table, first, [(4, "a", "APPROVED", "2025-01-01")])) == [
         ("a", month(0), 2, 1, datetime(2024, 1, 9)),
         ("a", month(12), 1, 0, None),
     ]
-    resumed = LiveTable(warehouse, feeds.monthly_declines(), copies_within)
+    resumed = LiveTable(warehouse, feeds.monthly_declines(), fan_in)
     assert tuples(deliver(resumed, [declined], [(5, "a", "", "2024-01-02")])) == [
         ("a", month(0), 3, 2, datetime(2024, 1, 9)),
         ("a", month(12), 1, 0, None),
@@ -45,15 +47,18 @@ def test_a_crash_within_a_batch_neither_loses_nor_doubles_rows(
 ):
     table = LiveTable(warehouse, feeds.monthly_declines())
     deliver(table, [(1, "a", "X", "2024-01-01")])
-    replace_partitions = Warehouse.replace_partitions
+    new_version = Warehouse.new_version
 
+    @contextmanager
     def crash(*arguments):
-        if table_was_written:
-            replace_partitions(*arguments)
+        with new_version(*arguments) as path:
+            yield path
+            if not table_was_written:
+                raise OSError("made-up crash")
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patch:
-        patch.setattr(Warehouse, "replace_partitions", crash)
+        patch.setattr(Warehouse, "new_version", crash)
         with pytest.raises(StreamingQueryException, match="made-up crash"):
             deliver(table, [(2, "a", "X", "2024-01-02")])
     recovered = deliver(table, [(2, "a", "X", "2024-01-02"), (3, "a", "X", "2024-01-03")])
@@ -83,12 +88,25 @@ def test_an_older_state_that_arrives_later_is_ignored(warehouse, deliver):
         dates = {"activity_month": month(number), "loaded_on": month(9), "closed_date": closed}
         return {"account_id": account, **dates}
 
-    table = LiveTable(warehouse, feeds.account_state(buckets=2))
+    table = LiveTable(warehouse, feeds.account_state())
     deliver(table, [state("a", 1, month(1)), state("b", 1, month(1)), state("c", 1, None)])
     current = deliver(table, [state("a", 2, "9999-12-31"), state("b", 0, None)])
     assert tuples(current, "account_id", "closed_date") == [("a", None), ("b", month(1)), ("c", None)]
 
 
+def test_a_small_batch_writes_only_its_own_accounts(spark, warehouse, deliver):
+    def files():
+        return {file: file.stat().st_mtime_ns for file in Path(warehouse.folder(table.feed.table)).rglob("*.parquet")}
+
+    table = LiveTable(warehouse, feeds.account_state())
+    deliver(table, [{"account_id": str(number), "activity_month": month(0)} for number in range(500)])
+    before = files()
+    current = deliver(table, [{"account_id": "7", "activity_month": month(1)}])
+    assert before.items() < files().items()
+    assert spark.read.parquet(f"{warehouse.path(table.feed.table)}/rows").count() == 1
+    assert tuples(current.groupBy("activity_month").count()) == [(month(0), 499), (month(1), 1)]
+
+
 def test_mean_sentiment_weighs_calls_across_batches(warehouse, deliver):
     def call(number, score):
         link = {"feed": "old", "case_id": 1, "duration_seconds": 60, "started_at": "2024-01-05"}
