@@ -17,7 +17,7 @@ from holdfast.functions.numbers import WHOLE, parse_double, parse_whole, rounded
 from holdfast.functions.timeline import Timeline
 from holdfast.operators.org_panel import ORG_MONTH
 from holdfast.operators.ownership import with_owner_at
-from holdfast.operators.skew import salted_join
+from holdfast.operators.skew import grid_join
 from holdfast.periods import Calendar
 from holdfast.sources.tables import Sources
 
@@ -87,7 +87,7 @@ def unified_calls(voice_calls: DataFrame, cases: DataFrame, cutover: date) -> Da
     sentiment = F.col("sentiment")
     tiers = [(sentiment <= highest, tier) for tier, highest in SENTIMENT_TIERS.items()]
     tier = first_match([*tiers, (sentiment.isNotNull(), BEST_TIER)])
-    return salted_join(calls, account_links(cases), _LINK, "call_id").select(
+    return grid_join(calls, account_links(cases), _LINK).select(
         *CALL_KEY,
         "account_id",
         "call_month",

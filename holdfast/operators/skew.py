@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.sources.storage import materialize, over_all_tasks
+
 ROWS_PER_SALT = 500_000
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows and is
@@ -69,3 +71,27 @@ def salted_join(
     if condition is not None:
         matches.append(condition)
     return left.join(right, matches, how).select(*rows.columns, *added)
+
+
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_cell: int = ROWS_PER_SALT) -> DataFrame:
+    """An inner many-to-many join of distinct rows that spreads each key by the pairs it makes.
+
+    A key's pairs form a rectangle, which is cut into nearly square cells of ``pairs_per_cell``. A row
+    of either side goes to one line of cells, so it does not matter which side is the large one.
+    Both sides are read twice, and their other column names must differ.
+    """
+    on = list(on)
+    sizes = [side.groupBy(*on).agg(F.count("*").alias(name)) for side, name in ((left, "height"), (right, "width"))]
+    cells = F.ceil(F.col("height").cast("double") * F.col("width") / pairs_per_cell)
+    lines = F.least(F.ceil(F.sqrt(cells * (F.col("height") / F.col("width")))), cells)
+    crowded = sizes[0].join(sizes[1], on).where(cells > 1).orderBy(cells.desc(), *on).limit(MAX_HOT_KEYS)
+    grids = F.broadcast(materialize(crowded.select(*on, lines.alias("_row"), F.ceil(cells / lines).alias("_column"))))
+
+    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        line = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1)))
+        across = F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)
+        in_cells = side.join(grids, on, "left").withColumn(own, line).withColumn(other, F.explode(across))
+        return over_all_tasks(in_cells, *on, "_row", "_column")
+
+    joined = placed(left, "_row", "_column").join(placed(right, "_column", "_row"), [*on, "_row", "_column"])
+    return joined.drop("_row", "_column")

@@ -1,7 +1,9 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators.skew import salted_join
+from holdfast.operators.skew import grid_join, salted_join
 from tests.support import table, tuples
 
 
@@ -32,6 +34,16 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark):
     assert max(sizes) < 750
 
 
+@pytest.mark.parametrize(("calls", "accounts"), [(2, 6_000), (6_000, 2), (100, 120)])
+def test_the_pairs_of_one_link_are_spread_whichever_side_is_large(spark, calls, accounts):
+    left = spark.range(calls + 2).selectExpr(f"greatest(id - {calls}, -1) AS link", "id AS call")
+    right = spark.range(accounts + 1).selectExpr(f"greatest(id - {accounts}, -1) AS link", "id AS account")
+    joined = grid_join(left, right, ["link"], pairs_per_cell=100)
+    rows = tuples(joined.withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in rows] == tuples(left.join(right, "link"))
+    assert max(Counter(task for *_, task in rows).values()) < len(rows) / 4
+
+
 def test_joins_that_would_repeat_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError, match="inner"):
         salted_join(_events(spark), _events(spark), ["key"], "id", "full")
