@@ -66,9 +66,11 @@ def test_the_sample_corpus_matches_plain_counting(spark, corpus_folder):
     assert all(kept == (not failed and score >= 0.5) for *_, failed, kept, score in judged)
 
 
-def test_held_out_documents_are_judged_well(spark, corpus_folder):
-    corpus, labels = read_table(spark, corpus_folder, "documents"), quality_labels(spark, corpus_folder)
+def test_held_out_documents_are_judged_well(spark, data_root):
+    # Only the largest sample has enough of each kind of junk in every fold.
+    folder = f"{data_root}/sf0.1"
+    corpus, labels = read_table(spark, folder, "documents"), quality_labels(spark, folder)
     judged = apply_rules(corpus, learn_rules(corpus, labels.where(~in_fold(3, 0))))
     right = F.avg(((F.col("score") >= 0.5) == (F.col("label") == 1)).cast("int"))
     recall = dict(judged.join(labels.where(in_fold(3, 0)), "doc_id").groupBy("label").agg(right).collect())
-    assert recall[0] >= 0.9 and recall[1] >= 0.98
+    assert recall[0] >= 0.98 and recall[1] >= 0.99
