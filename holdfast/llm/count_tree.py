@@ -8,6 +8,7 @@ set similarity search using tree structure indexes" (2017).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -22,6 +23,22 @@ _BOX_PAIRS_AT_ONCE = 256
 _TOKENS_AT_ONCE = 2**16
 
 
+class IdSets:
+    """Sets of small non-negative ids, laid end to end."""
+
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.ids, self.lengths, self.offsets = ids, lengths, offsets_of(lengths)
+
+    def overlaps(self, pairs: np.ndarray) -> np.ndarray:
+        """How many ids the two sets of each column of ``pairs`` share."""
+        sides = [
+            owners(self.lengths[side]) << 32 | self.ids[ranges(self.offsets[side], self.lengths[side])]
+            for side in pairs
+        ]
+        both = np.sort(np.concatenate(sides))
+        return np.bincount(both[1:][both[1:] == both[:-1]] >> 32, minlength=pairs.shape[1])
+
+
 class _Boxes(NamedTuple):
     """One level of the tree. Box i holds the boxes i * FANOUT and following of the level below."""
 
@@ -66,13 +83,11 @@ class CountTree:
         owner = owners(sizes)
         _, ids, holders = np.unique(tokens ^ scramble(tiles)[owner], return_inverse=True, return_counts=True)
         shared = holders[ids] > 1
-        self.ids = ids[shared]
-        points = np.bincount(owner[shared] * GROUPS + self.ids % GROUPS, minlength=len(sizes) * GROUPS)
+        points = np.bincount(owner[shared] * GROUPS + ids[shared] % GROUPS, minlength=len(sizes) * GROUPS)
         points = points.astype(np.int32).reshape(-1, GROUPS)
-        self.lengths = points.sum(axis=1)
-        self.offsets = offsets_of(self.lengths)
+        self.shared = IdSets(ids[shared], points.sum(axis=1))
 
-        sets = np.flatnonzero(self._similar(self.lengths, sizes + self.lengths) & (sizes > 0))
+        sets = np.flatnonzero(self._similar(self.shared.lengths, sizes + self.shared.lengths) & (sizes > 0))
         self.sets = sets[_packing_order(np.column_stack([points, sizes])[sets], tiles[sets])]
         self.levels = [_Boxes(*(values[self.sets] for values in (points, sizes, tiles, tiles)))]
         while len(self.levels) == 1 or len(self.levels[-1].corners) > 1:
@@ -91,22 +106,28 @@ class CountTree:
         most_overlap = np.minimum(boxes.corners[left], boxes.corners[right]).sum(axis=1)
         return pairs[:, self._similar(most_overlap, boxes.least_size[left] + boxes.least_size[right])]
 
-    def _verify(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which pairs of sets are similar, by their exact overlap."""
-        sides = [
-            owners(self.lengths[side]) << 32 | self.ids[ranges(self.offsets[side], self.lengths[side])]
-            for side in (left, right)
-        ]
-        both = np.sort(np.concatenate(sides))
-        overlap = np.bincount(both[1:][both[1:] == both[:-1]] >> 32, minlength=len(left))
-        return self._similar(overlap, self.sizes[left] + self.sizes[right])
+    def _candidates(self, worth_opening: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+        """Descend the tree against itself, depth first, and yield the pairs of sets that no bound rules out."""
+        pending = [(len(self.levels) - 1, np.zeros((2, 1), np.int64))] if len(self.sets) else []
+        while pending:
+            level, pairs = pending.pop()
+            pairs = self._surviving_children(level, *worth_opening(level, pairs))
+            if level == 1:
+                yield self.sets[pairs[:, pairs[0] != pairs[1]]]
+            else:
+                cuts = range(_BOX_PAIRS_AT_ONCE, pairs.shape[1], _BOX_PAIRS_AT_ONCE)
+                pending += [(level - 1, part) for part in np.split(pairs, cuts, axis=1)]
+
+    def _verified(self, pairs: np.ndarray, wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+        """Those of the ``wanted`` pairs that are similar by their exact overlap, a few at a time."""
+        for part in portions(self.shared.lengths[pairs].sum(axis=0), _TOKENS_AT_ONCE):
+            if (some := pairs[:, part][:, wanted(pairs[:, part])]).size:
+                yield some[:, self._similar(self.shared.overlaps(some), self.sizes[some].sum(axis=0))]
 
-    def _link(self, pairs: np.ndarray, members: np.ndarray, roots: np.ndarray) -> None:
-        """Verify the pairs that are still in different components, and unite the similar ones."""
-        for part in portions(self.lengths[pairs].sum(axis=0), _TOKENS_AT_ONCE):
-            apart = pairs[:, part][:, np.not_equal(*roots[members[pairs[:, part]]])]
-            if apart.size:
-                _unite(roots, *members[apart[:, self._verify(*apart)]])
+    def similar_pairs(self, wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+        """All pairs of similar sets that pass the test ``wanted``, each once, as arrays of two rows."""
+        for pairs in self._candidates(lambda level, boxes: boxes):
+            yield from self._verified(pairs, wanted)
 
     def connect(self, labels: np.ndarray) -> np.ndarray:
         """Give each set the lowest label that similar sets, or equal labels, connect it with.
@@ -116,20 +137,19 @@ class CountTree:
         """
         names, members = np.unique(labels, return_inverse=True)
         roots = np.arange(len(names))
-        pending = [(len(self.levels) - 1, np.zeros((2, 1), np.int64))] if len(self.sets) else []
-        while pending:
-            level, pairs = pending.pop()
+
+        def spanning_components(level: int, boxes: np.ndarray) -> np.ndarray:
             components, starts = roots[members[self.sets]], np.arange(0, len(self.sets), FANOUT**level)
-            lowest = np.minimum.reduceat(components, starts)[pairs].min(axis=0)
-            highest = np.maximum.reduceat(components, starts)[pairs].max(axis=0)
-            pairs = self._surviving_children(level, *pairs[:, lowest != highest])
-            if level > 1:
-                cuts = range(_BOX_PAIRS_AT_ONCE, pairs.shape[1], _BOX_PAIRS_AT_ONCE)
-                pending += [(level - 1, part) for part in np.split(pairs, cuts, axis=1)]
-            else:
-                # One partner per set is tried first; among near copies that settles all the rest.
-                pairs = self.sets[pairs[:, pairs[0] != pairs[1]]]
-                for side in pairs:
-                    self._link(pairs[:, np.unique(side, return_index=True)[1]], members, roots)
-                self._link(pairs, members, roots)
+            lowest = np.minimum.reduceat(components, starts)[boxes].min(axis=0)
+            return boxes[:, lowest != np.maximum.reduceat(components, starts)[boxes].max(axis=0)]
+
+        def still_apart(pairs: np.ndarray) -> np.ndarray:
+            return np.not_equal(*roots[members[pairs]])
+
+        for pairs in self._candidates(spanning_components):
+            # One partner per set is tried first; among near copies that settles all the rest.
+            one_each = [pairs[:, np.unique(side, return_index=True)[1]] for side in pairs]
+            for attempt in (*one_each, pairs):
+                for similar in self._verified(attempt, still_apart):
+                    _unite(roots, *members[similar])
         return names[roots[members]]

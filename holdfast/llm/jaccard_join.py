@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from holdfast.llm.blocks import (
     window_hashes,
 )
 from holdfast.llm.corpus import SPACED_WORD, document_key, keyed_bytes, stored
-from holdfast.llm.count_tree import CountTree
+from holdfast.llm.count_tree import CountTree, IdSets
 from holdfast.operators.graph import connected_components
 
 TILE_BYTES = 2**20
@@ -110,10 +111,10 @@ def _shared_shingles(samples: DataFrame) -> DataFrame:
 
 
 def _screen(samples: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``text_no`` and ``text`` of the texts that share enough with the corpus to link at all."""
+    """The ``text_no``, ``copies`` and ``text`` of the texts that share enough with the corpus to link at all."""
     shared = _shared_shingles(samples).groupBy("text_no").count()
-    passed = samples.join(shared, "text_no").where("count >= needed").select("digest", "text_no")
-    return rows.join(stored(passed), "digest").groupBy("text_no").agg(F.first("text").alias("text"))
+    passed = samples.join(shared, "text_no").where("count >= needed").select("digest", "text_no", "copies")
+    return rows.join(stored(passed), "digest").groupBy("text_no", "copies").agg(F.first("text").alias("text"))
 
 
 def _cell_members(texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
@@ -143,6 +144,16 @@ def _part(parts: Column) -> Column:
     return F.pmod(F.xxhash64("text_no"), parts)
 
 
+def _meeting(members: DataFrame, partners: Column) -> DataFrame:
+    """Repeat each member for the ``tile`` that its ``part`` forms with each of the first ``partners`` parts."""
+    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
+    return paired.withColumn("tile", F.xxhash64("cell", F.least("part", "partner"), F.greatest("part", "partner")))
+
+
+def _dealt(tiles: DataFrame, texts: DataFrame) -> DataFrame:
+    return tiles.join(texts, "text_no").repartition("tile").sortWithinPartitions("tile")
+
+
 def _tiles_within_parts(members: DataFrame) -> DataFrame:
     """Each part of a cell is a tile. The cell's most typical text joins all, as a bridge between them."""
     all_parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
@@ -161,15 +172,10 @@ def _tiles_across_parts(members: DataFrame, components: DataFrame, tile_bytes: i
 
     outside, outer = F.col("outside"), F.col("outer_parts")
     cuts = labelled.groupBy("cell").agg(parts_of(outside).alias("outer_parts"), parts_of(~outside).alias("inner_parts"))
-    last_partner = F.when(outside, outer + F.col("inner_parts")).otherwise(outer) - 1
-    return (
-        labelled.join(stored(cuts.where(outer > 0)), "cell")
-        .withColumn("part", F.when(outside, _part(outer)).otherwise(outer + _part(F.col("inner_parts"))))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), last_partner)))
-        .where("partner != part")
-        .withColumn("tile", F.xxhash64("cell", F.least("part", "partner"), F.greatest("part", "partner")))
-        .select("text_no", "label", "tile")
-    )
+    part = F.when(outside, _part(outer)).otherwise(outer + _part(F.col("inner_parts")))
+    placed = labelled.join(stored(cuts.where(outer > 0)), "cell").withColumn("part", part)
+    partners = F.when(outside, outer + F.col("inner_parts")).otherwise(outer)
+    return _meeting(placed, partners).where("partner != part").select("text_no", "label", "tile")
 
 
 def _components(tiles: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
@@ -182,8 +188,7 @@ def _components(tiles: DataFrame, texts: DataFrame, similarity: Similarity, tile
             lowest = CountTree(tokens, sizes, tile, similarity.fraction).connect(labels)
             yield pa.record_batch({"source": labels[labels != lowest], "target": lowest[labels != lowest]})
 
-    dealt = tiles.join(texts, "text_no").drop("text_no").repartition("tile").sortWithinPartitions("tile")
-    return stored(connected_components(dealt.mapInArrow(link, "source long, target long")))
+    return stored(connected_components(_dealt(tiles, texts).mapInArrow(link, "source long, target long")))
 
 
 def _with_label(rows: DataFrame, components: DataFrame, node: str, label: str) -> DataFrame:
@@ -192,25 +197,50 @@ def _with_label(rows: DataFrame, components: DataFrame, node: str, label: str) -
     return joined.withColumn(label, F.coalesce("component", node)).drop("component")
 
 
-def _link_texts(texts: DataFrame, similarity: Similarity, tile_bytes: int) -> list[DataFrame]:
-    """The relabellings that, applied in turn to ``text_no``, give each text's component."""
-    members = stored(_cell_members(texts, similarity, tile_bytes))
+def _cells(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """The cells with more than one text, with the ``parts`` to cut them into and their most typical text."""
     cells = members.groupBy("cell").agg(
         F.count("*").alias("texts"),
         F.ceil(F.sum("weight") / tile_bytes).alias("parts"),
         F.max_by("text_no", "typical").alias("bridge"),
     )
-    cells = stored(cells.where("texts > 1"))
-    within = _components(_tiles_within_parts(members.join(cells, "cell")), texts, similarity, tile_bytes)
-    cut_cells = cells.where("parts > 1")
-    if cut_cells.isEmpty():
-        return [within]
-    tiles = _tiles_across_parts(members.join(cut_cells, "cell"), within, tile_bytes)
-    return [within, _components(tiles, texts, similarity, tile_bytes)]
+    return cells.where("texts > 1")
+
+
+def _relabellings(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> Iterator[DataFrame]:
+    """The relabellings that, applied in turn to ``text_no``, give each text's component."""
+    yield (within := _components(_tiles_within_parts(members), texts, similarity, tile_bytes))
+    if not (of_cut_cells := members.where("parts > 1")).isEmpty():
+        yield _components(_tiles_across_parts(of_cut_cells, within, tile_bytes), texts, similarity, tile_bytes)
+
+
+def _linked_rows(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
+    """Per ``text_no``, the number of rows with other texts that it is ``linked`` with.
+
+    Every two parts of a cell form a tile, and a pair is counted in the first cell that holds both.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in packs(batches, "tile", tile_bytes):
+            tile, side, text_no, copies = np.array([*map(itemgetter("tile", "side", "text_no", "copies"), rows)]).T
+            _, cells = np.unique([cell for row in rows for cell in row["earlier"]], return_inverse=True)
+            earlier = IdSets(cells, np.array([len(row["earlier"]) for row in rows]))
+            tree = CountTree(*similarity.shingle_sets([row["text"] for row in rows]), tile, similarity.fraction)
+            linked = np.zeros(len(rows), np.int64)
+            for pairs in tree.similar_pairs(lambda some: (side[some].sum(axis=0) == 0) & (earlier.overlaps(some) == 0)):
+                np.add.at(linked, pairs, copies[pairs[::-1]])
+            yield pa.record_batch({"text_no": text_no, "linked": linked})
+
+    so_far = Window.partitionBy("text_no").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    placed = members.withColumns({"earlier": F.collect_list("cell").over(so_far), "part": _part(F.col("parts"))})
+    side = F.signum(F.col("part") - F.col("partner")).cast("int").alias("side")
+    tiles = _meeting(placed, F.col("parts")).select("text_no", "earlier", "tile", side)
+    counted = _dealt(tiles, texts).mapInArrow(count, "text_no long, linked long")
+    return counted.groupBy("text_no").agg(F.sum("linked").alias("linked"))
 
 
 def near_duplicate_groups(
-    documents: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
+    documents: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES, count_links: bool = False
 ) -> DataFrame:
     """Give every document the group that chains of similar texts connect it with.
 
@@ -220,6 +250,8 @@ def near_duplicate_groups(
 
     Args:
         tile_bytes: About how much text of one cell a task takes at once; it changes no result.
+        count_links: Also return ``n_links``, the number of other rows that each is similar to. No
+            pairs are stored, but all within a group are verified, which the groups alone do not need.
 
     Returns:
         ``doc_id``, ``doc_key``, ``n_shingles``, ``component_id`` (the group's smallest id; null
@@ -231,11 +263,17 @@ def near_duplicate_groups(
         _samples(rows, similarity, whole=False)
         .where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "needed")
-        .agg(F.min(seniority).alias("first"), F.first("sample").alias("sample"))
+        .agg(F.min(seniority).alias("first"), F.count("*").alias("copies"), F.first("sample").alias("sample"))
         .withColumn("text_no", F.monotonically_increasing_id())
     )
-    labelled = samples.select("digest", "n_shingles", "first", F.col("text_no").alias("label"))
-    for components in _link_texts(stored(_screen(samples, rows)), similarity, tile_bytes):
+    texts = stored(_screen(samples, rows))
+    members = stored(_cell_members(texts, similarity, tile_bytes))
+    members = members.join(stored(_cells(members, tile_bytes)), "cell")
+
+    labelled = samples.drop("sample", "needed").withColumn("label", F.col("text_no"))
+    if count_links:
+        labelled = labelled.join(_linked_rows(members, texts, similarity, tile_bytes), "text_no", "left")
+    for components in _relabellings(members, texts, similarity, tile_bytes):
         labelled = _with_label(labelled, components, "label", "label")
     labelled = stored(labelled)
     firsts = stored(labelled.groupBy("label").agg(F.min("first")["doc_key"].alias("first_key")))
@@ -247,6 +285,7 @@ def near_duplicate_groups(
         F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
         first_key["doc_id"].alias("component_id"),
         (first_key == F.col("doc_key")).alias("is_first"),
+        *([F.expr("zeroifnull(copies - 1) + zeroifnull(linked) AS n_links")] if count_links else []),
     )
 
 

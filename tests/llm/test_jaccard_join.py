@@ -8,31 +8,37 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from holdfast.llm.count_tree import CountTree
+from holdfast.llm.count_tree import CountTree, IdSets
 from holdfast.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
 from holdfast.llm.queries import similar_document_groups
 from tests.llm.support import documents, edited, lowered, prose, sample_rows, spaced_words, with_odd_rows
 from tests.support import tuples
 
 
-def components_of(sets, threshold):
-    labels = list(range(len(sets)))
+def links_of(sets, threshold):
     for (i, left), (j, right) in combinations(enumerate(sets), 2):
-        if 0 < len(left) * threshold.numerator <= len(right) * threshold.denominator:
-            common = len(left & right)
-            if common and common >= threshold * (len(left) + len(right) - common):
-                low, high = sorted((labels[i], labels[j]))
-                labels = [low if label == high else label for label in labels]
+        if (common := len(left & right)) and common >= threshold * (len(left) + len(right) - common):
+            yield i, j
+
+
+def components_of(count, links):
+    labels = list(range(count))
+    for i, j in links:
+        if labels[i] != labels[j]:
+            low, high = sorted((labels[i], labels[j]))
+            labels = [low if label == high else label for label in labels]
     return labels
 
 
 def expected_groups(rows, width, threshold):
+    """Per row: its id, its number of shingles, its group's smallest id and its number of links."""
     texts = [spaced_words(lowered(text)) for _, text in rows]
     sets = [{tuple(words[i : i + width]) for i in range(max(len(words) - width, 0) + 1) if words} for words in texts]
-    labels, ids = components_of(sets, threshold), {}
+    links, ids = list(links_of(sets, threshold)), {}
+    labels, degrees = components_of(len(rows), links), Counter(end for link in links for end in link)
     for (doc_id, _), label in zip(rows, labels, strict=True):
         ids.setdefault(label, set()).update({doc_id} - {None})
-    return Counter((row[0], len(own), min(ids[label], default=None)) for row, own, label in zip(rows, sets, labels))
+    return [(row[0], len(sets[i]), min(ids[labels[i]], default=None), degrees[i]) for i, row in enumerate(rows)]
 
 
 def tree_of(sets, tiles, threshold):
@@ -49,18 +55,21 @@ def test_the_tree_connects_what_all_pairs_connect(threshold, count):
     sets = [{token for token in chance.choice(bases) if chance.random() >= loss} for loss in losses]
     tiles = [chance.randrange(2) for _ in sets]
     apart = [{(tile, token) for token in tokens} for tile, tokens in zip(tiles, sets, strict=True)]
-    assert tree_of(sets, tiles, threshold).connect(np.arange(count)).tolist() == components_of(apart, threshold)
+    tree, links = tree_of(sets, tiles, threshold), list(links_of(apart, threshold))
+    assert tree.connect(np.arange(count)).tolist() == components_of(count, links)
+    found = tree.similar_pairs(lambda pairs: np.ones(pairs.shape[1], bool))
+    assert sorted(tuple(sorted(pair)) for pairs in found for pair in pairs.T.tolist()) == links
 
 
 def test_a_group_of_near_copies_is_not_verified_pair_by_pair(monkeypatch):
-    verify, verified = CountTree._verify, []
-    monkeypatch.setattr(CountTree, "_verify", lambda *both: verified.append(len(both[1])) or verify(*both))
+    verify, verified = IdSets.overlaps, []
+    monkeypatch.setattr(IdSets, "overlaps", lambda sets, pairs: verified.append(pairs.shape[1]) or verify(sets, pairs))
     sets = [set(range(100)) - {number % 100} | {1_000 + number} for number in range(3_000)]
     assert not tree_of(sets, [0] * len(sets), Fraction(4, 5)).connect(np.arange(len(sets))).any()
     assert sum(verified) < 20 * len(sets)
 
 
-def test_groups_are_whole_although_crowded_cells_are_cut_into_many_tiles():
+def test_groups_and_link_counts_are_whole_although_crowded_cells_are_cut_into_many_tiles():
     base, passage, chain = prose(1, 200), prose(2, 150), [prose(3, 120)]
     for step in range(25):
         chain.append(edited(chain[-1], step, 1))
@@ -75,13 +84,14 @@ def test_groups_are_whole_although_crowded_cells_are_cut_into_many_tiles():
         *[base] * 90,
     ]
     rows = with_odd_rows(texts)
-    found = near_duplicate_groups(documents(rows), Similarity(4, 0.85), tile_bytes=12_000)
-    assert Counter(tuples(found, "doc_id", "n_shingles", "component_id")) == expected_groups(rows, 4, Fraction(17, 20))
+    found = near_duplicate_groups(documents(rows), Similarity(4, 0.85), tile_bytes=12_000, count_links=True)
+    expected = expected_groups(rows, 4, Fraction(17, 20))
+    assert Counter(tuples(found, "doc_id", "n_shingles", "component_id", "n_links")) == Counter(expected)
 
 
 def test_the_sample_corpus_matches_all_pairs(spark, corpus_folder):
     expected = expected_groups(sample_rows(corpus_folder, "documents", "doc_id", "text"), 4, Fraction(17, 20))
-    assert Counter(tuples(similar_document_groups(spark, corpus_folder))) == expected
+    assert tuples(similar_document_groups(spark, corpus_folder)) == sorted(row[:3] for row in expected)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns():
