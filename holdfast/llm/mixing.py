@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import SPACED_WORD, document_key, stored, whole_text
 from holdfast.operators.ranking import with_row_rank
+from holdfast.operators.skew import salted_join
 
 _DRAW_BITS, _BUCKET_BITS = 60, 12
 
@@ -30,10 +31,6 @@ def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key()), 64 - _DRAW_BITS).alias("draw")
 
 
-def _copies() -> Column:
-    return F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
-
-
 def _target(sources: DataFrame, budget: float, max_epochs: float) -> Column:
     """Raise the words per unit of weight until the sources below their caps absorb the rest of the budget."""
     cap, weight, level = max_epochs * F.col("source_size"), F.col("weight"), 0.0
@@ -50,13 +47,14 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """Per ``stratum`` and ``budget``, the draw below which the documents come nearest to ``missing`` words."""
     keys, settled = ["stratum", "budget"], []
     searching = targets.where("missing > 0").select(*keys, "missing", F.lit(0).cast("long").alias("prefix"))
+    inside = sized.where("size > 0")
     for shift in reversed(range(0, _DRAW_BITS, _BUCKET_BITS)):
+        bucketed = inside.withColumn("bucket", F.shiftright("draw", shift))
         histogram = (
-            sized.where("size > 0")
-            .withColumn("prefix", F.shiftright("draw", shift + _BUCKET_BITS))
-            .join(searching, ["stratum", "prefix"])
-            .groupBy(*keys, "missing", F.shiftright("draw", shift).alias("bucket"))
+            bucketed.groupBy("stratum", "bucket")
             .agg(F.sum("size").alias("words"), F.min("draw").alias("lowest"), F.max("draw").alias("highest"))
+            .withColumn("prefix", F.shiftright("bucket", _BUCKET_BITS))
+            .join(searching, ["stratum", "prefix"])
         )
         before = F.sum("words").over(Window.partitionBy(*keys).orderBy("bucket")) - F.col("words")
         boundary = histogram.withColumn("missing", F.col("missing") - before).where("0 <= missing AND missing < words")
@@ -66,6 +64,7 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         searching = boundary.where("lowest < highest").selectExpr(*keys, "missing", "bucket AS prefix")
         if searching.isEmpty():
             break
+        inside = bucketed.join(boundary.select("stratum", "bucket"), ["stratum", "bucket"], "left_semi")
     return reduce(DataFrame.union, settled)
 
 
@@ -87,7 +86,12 @@ class SourceMixer:
     def of(cls, documents: DataFrame, seed: int = 42) -> SourceMixer:
         size = F.regexp_count(whole_text(), F.lit(SPACED_WORD)).cast("long").alias("size")
         sized = stored(documents.select("doc_id", _stratum(), size, _draw(seed)))
-        return cls(documents, sized, stored(sized.groupBy("stratum").agg(F.sum("size").alias("source_size"))), seed)
+        sources = sized.groupBy("stratum").agg(F.sum("size").alias("source_size"), F.count("*").alias("count"))
+        return cls(documents, sized, stored(sources), seed)
+
+    def _with_copies(self, rows: DataFrame, plan: DataFrame) -> DataFrame:
+        planned = salted_join(rows, plan, ["stratum"], "draw", key_counts=self.sources)
+        return planned.withColumn("copies", F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long"))
 
     def weights_in_turn(self, cycle: Sequence[float]) -> DataFrame:
         """Deal out the weights of ``cycle``, again and again, to the sources in code-point order, null last."""
@@ -124,11 +128,11 @@ class SourceMixer:
 
     def allocation(self, plan: DataFrame) -> DataFrame:
         """Per row and ``budget``: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``."""
-        columns = ["doc_id", "stratum.source", "budget", "size", "source_size", "target"]
-        return self.sized.join(plan, "stratum").select(*columns, _copies().alias("copies"))
+        columns = ["doc_id", "stratum.source", "budget", "size", "source_size", "target", "copies"]
+        return self._with_copies(self.sized, plan).select(*columns)
 
     def mix(self, plan: DataFrame, budget: float) -> DataFrame:
         """The documents of one planned budget with all their columns, each as many times as it is taken."""
         rows = self.documents.select(_stratum(), _draw(self.seed), F.struct("*").alias("row"))
-        planned = rows.join(plan.where(F.col("budget") == budget), "stratum")
-        return planned.select(F.inline(F.array_repeat("row", _copies().cast("int"))))
+        planned = self._with_copies(rows, plan.where(F.col("budget") == budget))
+        return planned.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
