@@ -96,7 +96,7 @@ class Commands:
     def backfill(self) -> DataFrame:
         """Score all past months with the stored models and store their history."""
         history = scoring.backfill_score_history(self.sources, self.warehouse, self.calendar, self.options.horizon)
-        return history.groupBy("cohort_month", "risk_tier").count().orderBy("cohort_month", "risk_tier", ascending=False)
+        return history.groupBy("cohort_month").count().orderBy("cohort_month", ascending=False)
 
     def publish(self) -> DataFrame:
         """Rebuild the stages and the outreach list as catalog tables, with the stored models."""
