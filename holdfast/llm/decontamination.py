@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import PLAIN_WORD, ascii_lower, let, stored, whole_text, without_documents
+from holdfast.llm.corpus import PLAIN_WORD, ascii_lower, let, places_from, stored, whole_text, without_documents
 from holdfast.llm.positional_index import build_index, search_phrases
 from holdfast.llm.spans import covered, merged, span
 
@@ -33,8 +33,9 @@ class ContaminationRule:
         """The windows of the (``item_id``, ``text``) items, as phrases to search for."""
 
         def cut(words: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.window_words + 1, F.lit(1)))
-            return F.transform(starts, lambda start: F.slice(words, start, self.window_words))
+            starts = F.sequence(F.lit(0), F.greatest(F.size(words) - self.window_words, F.lit(0)))
+            windows = F.transform(starts, lambda start: places_from(words, start, self.window_words))
+            return F.transform(windows, lambda own: F.array_compact(F.transform(own, lambda at: F.get(words, at))))
 
         words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(PLAIN_WORD), 0)
         return benchmark.select(F.col("item_id").alias("query_id"), F.explode(let(words, cut)).alias("words"))

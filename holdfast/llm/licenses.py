@@ -19,7 +19,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import PLAIN_WORD, ascii_lower, let, stored, whole_text
+from holdfast.llm.corpus import PLAIN_WORD, ascii_lower, let, places_from, stored, whole_text
 from holdfast.llm.license_notices import NAMES, NOTICES
 
 # Bounds the broadcast template index and the word counts that reach the coordinating process.
@@ -49,11 +49,16 @@ def _name_places(words: Column, name: list[str], label: str) -> Column:
 def _blocks(words: Column, vocabulary: list[str], stride: int) -> Column:
     """Each block's distinct template words; no other word can add to an overlap."""
 
-    def cut(known: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(known) - stride, F.lit(1)), F.lit(stride))
-        return F.transform(starts, lambda at: F.array_compact(F.array_distinct(F.slice(known, at, 2 * stride))))
+    def known_words(start: Column) -> Column:
+        places = F.filter(places_from(words, start, stride), lambda at: F.get(words, at).isin(vocabulary))
+        return F.transform(places, lambda at: F.get(words, at))
 
-    return let(F.transform(words, lambda word: F.when(word.isin(vocabulary), word)), cut)
+    def paired(halves: Column) -> Column:
+        firsts = F.slice(halves, 1, F.greatest(F.size(halves) - 1, F.lit(1)))
+        return F.transform(firsts, lambda half, at: F.array_union(half, F.coalesce(F.get(halves, at + 1), half)))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(stride))
+    return let(F.transform(starts, known_words), paired)
 
 
 def _by_falling_frequency(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
