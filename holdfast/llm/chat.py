@@ -12,7 +12,6 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
@@ -91,13 +90,9 @@ class ChatTemplate:
     def markers(self) -> tuple[str, ...]:
         return self.start, self.separator, self.end
 
-    @cached_property
-    def _needs_escape(self) -> re.Pattern:
-        openings = [f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in self.markers + self.foreign]
-        return re.compile("|".join([re.escape(self.escape), *openings]))
-
     def escaped(self, text: str) -> str:
-        return self._needs_escape.sub(lambda found: found[0] + self.escape, text)
+        openings = [f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.markers + self.foreign]
+        return re.sub("|".join([re.escape(self.escape), *openings]), lambda found: found[0] + self.escape, text)
 
     def unescaped(self, text: str) -> str:
         return re.sub(f"(?s){re.escape(self.escape)}(.)", r"\1", text)

@@ -6,7 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm.chat import ChatCodec, ChatTemplate, Vocabulary, conversation_digests, format_conversations, read_turns
+from holdfast.llm.chat import (
+    ChatCodec,
+    ChatTemplate,
+    Vocabulary,
+    conversation_digests,
+    format_conversations,
+    read_turns,
+)
 from tests.llm.support import prose
 from tests.support import keyed, table
 
