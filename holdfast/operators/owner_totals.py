@@ -19,6 +19,7 @@ from holdfast.functions.dates import month_of
 from holdfast.operators.facts import ACCOUNT_MONTH, is_decline
 from holdfast.operators.ownership import FOREVER, UNMAPPED, with_covered_to
 from holdfast.operators.ranking import SortedGroups
+from holdfast.operators.skew import salted_join
 from holdfast.sources.storage import materialize
 
 
@@ -46,7 +47,7 @@ def _whole_months(monthly: DataFrame, periods: DataFrame) -> DataFrame:
     return monthly.join(periods.where(first < last), "account_id").where((first <= month) & (month < last))
 
 
-def _month_beginnings(events: DataFrame, periods: DataFrame, counts: Sequence[str]) -> DataFrame:
+def _month_beginnings(events: DataFrame, monthly: DataFrame, periods: DataFrame, counts: Sequence[str]) -> DataFrame:
     """For each bound of a period, the counts of its month's events before it."""
     both_bounds = "stack(2, valid_from, -sign, valid_to, sign) AS (moment, sign)"
     bounds = (
@@ -55,7 +56,9 @@ def _month_beginnings(events: DataFrame, periods: DataFrame, counts: Sequence[st
         .withColumn("cohort_month", month_of("moment"))
         .where(F.col("moment") > F.col("cohort_month"))
     )
-    mixed = events.join(bounds, ACCOUNT_MONTH, "left_semi").unionByName(bounds, allowMissingColumns=True)
+    changing, sizes = bounds.select(*ACCOUNT_MONTH).distinct(), monthly.withColumnRenamed("events", "count")
+    affected = salted_join(events, changing, ACCOUNT_MONTH, "moment", key_counts=sizes)
+    mixed = affected.unionByName(bounds, allowMissingColumns=True)
     timeline = materialize(_sums(mixed, bounds.columns, counts)).withColumn("is_event", F.isnull("sign"))
     ordered = SortedGroups.of(timeline, ACCOUNT_MONTH, ["moment", "is_event"])
     swept = ordered.with_sums({name: F.col(name) for name in counts}).where(~F.col("is_event"))
@@ -77,12 +80,12 @@ def owner_totals(
         *counts,
     )
     counts = ["events", *counts]
-    monthly = _sums(dated, ACCOUNT_MONTH, counts)
+    monthly = materialize(_sums(dated, ACCOUNT_MONTH, counts))
     periods = materialize(_signed_periods(accounts, history))
     terms = [
         monthly.withColumns({"org_id": F.lit(UNMAPPED), "sign": F.lit(1)}),
         _whole_months(monthly, periods),
-        _month_beginnings(dated, periods, counts),
+        _month_beginnings(dated, monthly, periods, counts),
     ]
     keys = ["org_id", *ACCOUNT_MONTH]
     signed = [term.selectExpr(*keys, *[f"sign * {name} AS {name}" for name in counts]) for term in terms]

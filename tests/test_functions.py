@@ -2,7 +2,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from holdfast.functions import dates, geo, numbers, text
