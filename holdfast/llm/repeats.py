@@ -3,13 +3,14 @@
 Suffix arrays find the repeats, one bounded shard at a time, so equal windows must meet in a shard.
 Each window is therefore filed under its anchor, the lowest hash among its substrings of a fixed
 width. Neighbouring windows mostly share their anchor and travel as one piece of text. Pieces whose
-anchor occurs once in the corpus stay behind, and identical pieces travel once. Hashes only route:
-whether two windows are equal is decided on their bytes.
+anchor occurs once in the corpus stay behind, and of the pieces with one 128-bit digest only one is
+fetched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.blocks import changes, offsets_of, packs, range_sums, scramble, small_batches
-from holdfast.llm.corpus import keyed_bytes, stored
+from holdfast.llm.corpus import keyed_bytes, let, stored
 from holdfast.llm.spans import SPANS_TYPE, cut_out, merged, span
 from holdfast.llm.suffix_array import repeated_runs
 
@@ -62,42 +63,45 @@ def _anchor_runs(texts: Sequence[bytes], length: int, width: int) -> tuple[np.nd
 
 
 def _anchored(strings: DataFrame, length: int, width: int) -> DataFrame:
-    """The ``key``, ``anchor``, ``start``, ``end`` and occurrences (``times``) of all pieces of the strings."""
+    """Where each piece of the strings lies, with its digest, its anchor and the ``times`` that this occurs."""
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            text, anchors, start, end, times = _anchor_runs(batch["text"].to_pylist(), length, width)
+            texts = batch["text"].to_pylist()
+            text, anchors, start, end, times = _anchor_runs(texts, length, width)
+            places = zip(text.tolist(), start.tolist(), end.tolist(), strict=True)
+            digests = [blake2b(texts[row][first:beyond], digest_size=16).digest() for row, first, beyond in places]
             offset, copies = (batch[name].to_numpy()[text] for name in ("offset", "copies"))
-            columns = [batch["key"].take(text), anchors, start + offset, end + offset, times * copies]
-            yield pa.record_batch(columns, ["key", "anchor", "start", "end", "times"])
+            columns = [batch["key"].take(text), start + offset, end + offset, digests, copies, anchors, times * copies]
+            yield pa.record_batch(columns, ["key", "start", "end", "piece", "copies", "anchor", "times"])
 
-    def stretch(offset: Column) -> Column:
-        text = F.col("text").substr(offset + 1, F.lit(_STRETCH_WINDOWS + length - 1))
-        return F.struct(offset.alias("offset"), text.alias("text"))
+    def cut(text: Column) -> Column:
+        offsets = F.sequence(F.lit(0), F.length(text) - length, F.lit(_STRETCH_WINDOWS))
+        size = F.lit(_STRETCH_WINDOWS + length - 1)
+        return F.transform(offsets, lambda at: F.struct(at.alias("offset"), text.substr(at + 1, size).alias("text")))
 
-    offsets = F.sequence(F.lit(0), F.length("text") - length, F.lit(_STRETCH_WINDOWS))
-    long_enough = strings.where(F.length("text") >= length)
-    stretches = long_enough.select("key", "copies", F.inline(F.transform(offsets, stretch)))
-    key_type = strings.schema["key"].dataType.simpleString()
-    return stretches.mapInArrow(anchor, f"key {key_type}, anchor long, start long, end long, times long")
+    stretches = strings.where(F.length("text") >= length).select("key", "copies", F.inline(let(F.col("text"), cut)))
+    found = "start long, end long, piece binary, copies long, anchor long, times long"
+    return stretches.mapInArrow(anchor, f"{strings.select('key').schema.toDDL()}, {found}")
 
 
-def _candidate_pieces(strings: DataFrame, length: int, width: int) -> DataFrame:
-    """Cut out the pieces whose anchor occurs more than once."""
+def _candidate_places(strings: DataFrame, length: int, width: int) -> DataFrame:
+    """The places of the pieces whose anchor occurs more than once."""
     places = stored(_anchored(strings, length, width))
     repeated = places.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    wanted = (
-        places.join(stored(repeated), "anchor")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "end", "anchor")).alias("wanted"))
-    )
+    return places.drop("times").join(stored(repeated), "anchor")
+
 
-    def piece(place: Column) -> Column:
-        text = F.col("text").substr(place["start"] + 1, place["end"] - place["start"])
-        return F.struct(place["start"].alias("offset"), place["anchor"].alias("anchor"), text.alias("text"))
+def _fetched(pieces: DataFrame, strings: DataFrame) -> DataFrame:
+    """Cut each piece's ``text`` out of the string at its place. Its digest becomes its ``key``."""
+    wanted = pieces.groupBy("key").agg(F.collect_list(F.struct(*pieces.drop("key").columns)).alias("wanted"))
 
-    pieces = F.inline(F.transform(F.sort_array("wanted"), piece))
-    return strings.join(stored(wanted), "key").select("key", "copies", pieces)
+    def cut(text: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("text", text.substr(one.start + 1, one.end - one.start)))
+
+    sources = strings.groupBy("key").agg(F.first("text").alias("text")).join(wanted, "key")
+    fetched = sources.select(F.inline(let(F.col("text"), cut)))
+    return fetched.selectExpr("piece AS key", "text", "copies", "anchor", "crowded")
 
 
 def _search_shards(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
@@ -117,26 +121,23 @@ def _search_shards(pieces: DataFrame, length: int, shard_bytes: int) -> DataFram
 def _spans(strings: DataFrame, length: int, widths: Sequence[int], shard_bytes: int) -> DataFrame:
     """The possibly overlapping repeated spans of some (``key``, ``text``, ``copies``) strings."""
     width, *wider = widths
-    pieces = stored(_candidate_pieces(strings, length, width).withColumn("piece", F.unhex(F.sha2("text", 256))))
-    distinct = pieces.groupBy(F.col("piece").alias("key"), "anchor", "text").agg(F.sum("copies").alias("copies"))
-    distinct = stored(distinct)
-    groups = distinct.groupBy("anchor").agg(
+    places = stored(_candidate_places(strings, length, width))
+    one_place = F.min(F.struct("key", "start", "end")).alias("place")
+    pieces = places.groupBy("piece", "anchor").agg(F.sum("copies").alias("copies"), one_place)
+    pieces = stored(pieces.select("piece", "anchor", "copies", "place.*"))
+    groups = pieces.groupBy("anchor").agg(
         (F.min("copies") > 1).alias("all_copied"),
-        ((F.sum(F.length("text")) > shard_bytes) & F.lit(bool(wider))).alias("crowded"),
+        ((F.sum(F.col("end") - F.col("start")) > shard_bytes) & F.lit(bool(wider))).alias("crowded"),
     )
-    groups = stored(groups)
-
-    def pieces_of(condition: str) -> DataFrame:
-        return distinct.join(groups.where(condition).select("anchor"), "anchor")
+    pieces = pieces.join(stored(groups), "anchor")
 
     # Where every piece of a group has a copy, no window is left to decide.
-    copied = pieces_of("all_copied").select("key", F.lit(0).alias("start"), F.length("text").alias("end"))
-    found = _search_shards(pieces_of("NOT all_copied AND NOT crowded"), length, shard_bytes).union(copied)
-    too_large = "NOT all_copied AND crowded"
-    if not groups.where(too_large).isEmpty():
-        found = found.union(_spans(pieces_of(too_large).drop("anchor"), length, wider, shard_bytes))
-    in_pieces = stored(found).withColumnRenamed("key", "piece")
-    return pieces.join(in_pieces, "piece").selectExpr("key", "offset + start AS start", "offset + end AS end")
+    copied = pieces.where("all_copied").selectExpr("piece", "0 AS first", "end - start AS beyond")
+    undecided = stored(_fetched(pieces.where("NOT all_copied"), strings))
+    found = copied.union(_search_shards(undecided.where("NOT crowded"), length, shard_bytes))
+    if not (crowded := undecided.where("crowded")).isEmpty():
+        found = found.union(_spans(crowded, length, wider, shard_bytes))
+    return places.join(stored(found), "piece").selectExpr("key", "start + first AS start", "start + beyond AS end")
 
 
 def repeated_spans(documents: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -151,7 +152,7 @@ def repeated_spans(documents: DataFrame, length: int = 400, shard_bytes: int = S
     if length < 1:
         raise ValueError("a repeated string has at least one byte")
     widths = sorted({length - slack for slack in (3 * length // 4, length // 4, length // 16, 0)})
-    strings = keyed_bytes(documents).select(F.col("doc_key").alias("key"), "text", F.lit(1).alias("copies"))
+    strings = keyed_bytes(documents).selectExpr("doc_key AS key", "text", "1L AS copies")
     found = _spans(strings, length, widths, shard_bytes).groupBy(F.col("key").alias("doc_key"))
     gathered = found.agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("spans"))
     return stored(gathered.withColumn("spans", merged(F.col("spans"))))
