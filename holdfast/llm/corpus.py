@@ -17,6 +17,9 @@ PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
+# Up to so many keys and spans, about 40 MB, are sent to every executor.
+MAX_BROADCAST_ENTRIES = 500_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,7 +47,7 @@ def keyed_bytes(documents: DataFrame) -> DataFrame:
 
 def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows whose ``doc_key`` is not in ``rejected``, with all their columns."""
-    keys = stored(rejected.select("doc_key").distinct())
+    keys = for_corpus_join(rejected.select("doc_key").distinct())
     return documents.join(keys, document_key() == keys["doc_key"], "left_anti")
 
 
@@ -80,6 +83,17 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def for_corpus_join(findings: DataFrame) -> DataFrame:
+    """Store a ``doc_key`` per affected document, with its ``spans`` if any, to be joined with the texts.
+
+    The entries are counted. A few are broadcast, which spares shuffling the corpus; more never are.
+    """
+    kept = stored(findings)
+    entries = F.size("spans") + 1 if "spans" in kept.columns else F.lit(1)
+    is_small = (kept.agg(F.sum(entries)).first()[0] or 0) <= MAX_BROADCAST_ENTRIES
+    return kept.hint("broadcast" if is_small else "merge")
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:
     """At most ``max_examples`` rows of ``text`` (bytes), ``label`` (0 or 1) and a random ``draw``.
 

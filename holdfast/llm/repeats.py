@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.blocks import changes, offsets_of, packs, range_sums, scramble, small_batches
-from holdfast.llm.corpus import keyed_bytes, let, stored
+from holdfast.llm.corpus import for_corpus_join, keyed_bytes, let, stored
 from holdfast.llm.spans import SPANS_TYPE, cut_out, merged, span
 from holdfast.llm.suffix_array import repeated_runs
 
@@ -155,7 +155,7 @@ def repeated_spans(documents: DataFrame, length: int = 400, shard_bytes: int = S
     strings = keyed_bytes(documents).selectExpr("doc_key AS key", "text", "1L AS copies")
     found = _spans(strings, length, widths, shard_bytes).groupBy(F.col("key").alias("doc_key"))
     gathered = found.agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("spans"))
-    return stored(gathered.withColumn("spans", merged(F.col("spans"))))
+    return for_corpus_join(gathered.withColumn("spans", merged(F.col("spans"))))
 
 
 def remove_repeats(documents: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import document_key, let, stored, whole_text
+from holdfast.llm.corpus import document_key, for_corpus_join, let, stored, whole_text
 from holdfast.llm.spans import cut_out, merged, span
 
 
@@ -179,7 +179,7 @@ def redact_secrets(
     """
     live = find_secrets(documents, detectors, ownership).where("verdict = 'live'")
     gathered = live.groupBy("doc_key").agg(F.collect_set("value_span").alias("spans"))
-    spans = stored(gathered.withColumn("spans", merged(F.col("spans"))))
+    spans = for_corpus_join(gathered.withColumn("spans", merged(F.col("spans"))))
     rows = documents.select(document_key().alias("doc_key"), F.struct("*").alias("row")).join(spans, "doc_key", "left")
 
     def rewritten(text: Column) -> Column:

@@ -1,15 +1,18 @@
-"""The array helpers and span expressions that the operators share."""
+"""The array helpers, span expressions and joins that the operators share."""
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from holdfast.llm import corpus
 from holdfast.llm.blocks import ROW_BYTES, TextBlock, byte_class, packs, small_batches
 from holdfast.llm.corpus import SPACED_WORD
 from holdfast.llm.spans import SPANS_TYPE, covered, cut_out, merged
-from tests.support import table
+from tests.llm.support import documents
+from tests.support import table, tuples
 
 
 @settings(deadline=None, database=None)
@@ -41,3 +44,12 @@ def test_spans_merge_when_they_touch_and_can_cut_through_a_character():
         (0, 0, "aébcdef".encode()),
         (0, 0, "aébcdef".encode()),
     ]
+
+
+@pytest.mark.parametrize(("most", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_rejected_documents_go_whether_or_not_their_keys_are_broadcast(monkeypatch, capsys, most, join):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ENTRIES", most)
+    going, staying = [(1, "a"), (1, "a"), (None, None)], [(1, "b"), (None, "a"), (2, None)]
+    rest = corpus.without_documents(documents(going + staying), corpus.keyed_bytes(documents(going)))
+    rest.explain()
+    assert join in capsys.readouterr().out and tuples(rest) == tuples(documents(staying))
