@@ -21,6 +21,7 @@ from holdfast.llm.blocks import changes, offsets_of, packs, range_sums, scramble
 from holdfast.llm.corpus import for_corpus_join, keyed_bytes, let, stored
 from holdfast.llm.spans import SPANS_TYPE, cut_out, merged, span
 from holdfast.llm.suffix_array import repeated_runs
+from holdfast.sources.storage import over_all_tasks
 
 SHARD_BYTES = 2**20
 
@@ -114,7 +115,7 @@ def _search_shards(pieces: DataFrame, length: int, shard_bytes: int) -> DataFram
             keys = pa.array([row["key"] for row in rows], pa.binary())
             yield pa.record_batch({"key": keys.take(piece), "start": start, "end": end})
 
-    dealt = pieces.repartition("anchor").sortWithinPartitions("anchor")
+    dealt = over_all_tasks(pieces, "anchor").sortWithinPartitions("anchor")
     return dealt.mapInArrow(search, "key binary, start long, end long")
 
 
