@@ -36,8 +36,12 @@ def ascii_lower(text: Column) -> Column:
 
 
 def document_key() -> Column:
-    """Identifies a document in joins. It is never null, and equal only for the same id and text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    """Identifies a document in joins. It is never null, and equal only for the same id and text.
+
+    It has exactly the type of a stored key. A join would otherwise cast it, and shuffle rows again
+    that are already partitioned by it.
+    """
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(KEY_TYPE)
 
 
 def keyed_bytes(documents: DataFrame) -> DataFrame:
