@@ -139,7 +139,13 @@ class ChatCodec:
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for at in range(0, len(batch), 64) for row in batch[at : at + 64].to_pylist())
+    """The rows one by one, with lists as arrays."""
+    for some in (batch[at : at + 64] for batch in batches for at in range(0, len(batch), 64)):
+        columns = [
+            column.to_numpy(zero_copy_only=False) if pa.types.is_list(column.type) else column.to_pylist()
+            for column in some.columns
+        ]
+        yield from (dict(zip(some.column_names, row, strict=True)) for row in zip(*columns, strict=True))
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -218,7 +224,7 @@ def read_turns(sequences: DataFrame, vocabulary: Vocabulary, template: ChatTempl
     def read(rows: Iterator[dict]) -> Iterator[tuple]:
         codec = ChatCodec(Vocabulary(ranks.value, pattern), template)
         for row in rows:
-            for number, turn in enumerate(codec.read(np.array(row["input_ids"]), np.array(row["loss_mask"]))):
+            for number, turn in enumerate(codec.read(row["input_ids"], row["loss_mask"])):
                 yield row["conv_id"], row["part"], row["piece"], number, *turn
 
     return _map_rows(sequences.select("conv_id", "part", "piece", "input_ids", "loss_mask"), read, _TURN_SCHEMA)
