@@ -17,7 +17,7 @@ PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
-# Up to so many keys and spans, about 40 MB, are sent to every executor.
+# Up to so many keys and spans, under 100 MB, are sent to every executor.
 MAX_BROADCAST_ENTRIES = 500_000
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -88,7 +88,7 @@ def stored(frame: DataFrame) -> DataFrame:
 
 
 def for_corpus_join(findings: DataFrame) -> DataFrame:
-    """Store a ``doc_key`` per affected document, with its ``spans`` if any, to be joined with the texts.
+    """Store a narrow row per affected text, with its ``spans`` if any, to be joined with the corpus.
 
     The entries are counted. A few are broadcast, which spares shuffling the corpus; more never are.
     """

@@ -31,7 +31,7 @@ from holdfast.llm.blocks import (
     small_batches,
     window_hashes,
 )
-from holdfast.llm.corpus import SPACED_WORD, document_key, keyed_bytes, stored
+from holdfast.llm.corpus import SPACED_WORD, document_key, for_corpus_join, keyed_bytes, stored
 from holdfast.llm.count_tree import CountTree, IdSets
 from holdfast.operators.graph import connected_components
 
@@ -114,7 +114,8 @@ def _screen(samples: DataFrame, rows: DataFrame) -> DataFrame:
     """The ``text_no``, ``copies`` and ``text`` of the texts that share enough with the corpus to link at all."""
     shared = _shared_shingles(samples).groupBy("text_no").count()
     passed = samples.join(shared, "text_no").where("count >= needed").select("digest", "text_no", "copies")
-    return rows.join(stored(passed), "digest").groupBy("text_no", "copies").agg(F.first("text").alias("text"))
+    fetched = rows.join(for_corpus_join(passed), "digest")
+    return fetched.groupBy("text_no", "copies").agg(F.first("text").alias("text"))
 
 
 def _cell_members(texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
