@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.skew import KeyLoad
 from holdfast.sources.storage import materialize
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """For every node, the one with the smallest hash among itself and its neighbours."""
+    """For every node its ``degree``, and the one with the smallest hash among itself and its neighbours."""
     ends = edges.selectExpr(
         "explode(array(source, target)) AS node",
         f"""least(
@@ -20,14 +21,15 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
             named_struct('draw', xxhash64({seed}, target), 'node', target)
         ) AS best""",
     )
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("component"))
+    return ends.groupBy("node").agg(F.min("best")["node"].alias("component"), F.count("*").alias("degree"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels; a node without one stays."""
+def _relabel(pairs: DataFrame, column: str, labels: DataFrame, degrees: KeyLoad) -> DataFrame:
+    """Replace the nodes in one ``column`` of two by their labels; a node without one stays."""
+    (other,) = set(pairs.columns) - {column}
     renamed = labels.selectExpr(f"node AS {column}", "component AS _label")
-    labelled = rows.join(renamed, column, "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    labelled = degrees.join(pairs, renamed, column, spread_by=other, how="left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -42,16 +44,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every pass merges each node into a randomly chosen neighbour, which removes a constant share
     of the nodes, so even a long chain needs only logarithmically many passes over a shrinking
-    graph. Hubs are reduced by partial aggregation, and both sides of every join are stored
-    tables, whose skewed partitions adaptive execution can split.
+    graph. Hubs are reduced by partial aggregation, and salted by their degree in every join.
     """
     remaining = _simplified(edges)
     passes = []
     while not passes or not remaining.isEmpty():
         merged = materialize(_representatives(remaining, seed=len(passes)))
-        passes.append(merged)
-        remaining = _simplified(_relabel(_relabel(remaining, "source", merged), "target", merged))
-    labels = passes.pop()
-    for merged in reversed(passes):
-        labels = _relabel(merged, "component", labels)
+        degrees = KeyLoad.of(merged, "node", "degree")
+        passes.append((merged.drop("degree"), degrees))
+        remaining = _simplified(_relabel(_relabel(remaining, "source", merged, degrees), "target", merged, degrees))
+    labels, _ = passes.pop()
+    for merged, degrees in reversed(passes):
+        labels = _relabel(merged, "component", labels, degrees)
     return labels

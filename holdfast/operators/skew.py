@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.sources.storage import materialize, over_all_tasks
+from holdfast.sources.storage import materialize, over_all_tasks, shuffle_tasks
 
 ROWS_PER_SALT = 500_000
 
+# Splitting a key with fewer rows than this costs more than it saves.
+MIN_ROWS_PER_SALT = 1_000
+
 # Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows and is
 # joined like any other.
 MAX_HOT_KEYS = 10_000
@@ -73,6 +77,34 @@ def salted_join(
     return left.join(right, matches, how).select(*rows.columns, *added)
 
 
+@dataclass(frozen=True)
+class KeyLoad:
+    """How many rows each value of a join key has, for joins that give no value more than one task's share.
+
+    Attributes:
+        counts: Each ``key`` once, with its ``count``.
+        rows_per_salt: One task's share of the counted rows, or None if no key exceeds it.
+    """
+
+    counts: DataFrame
+    rows_per_salt: int | None
+
+    @classmethod
+    def of(cls, totals: DataFrame, key: str, count: str) -> KeyLoad:
+        """Read the load off two columns of a stored aggregate, so that the rows need no pass of their own."""
+        counts = totals.select(F.col(key).alias("key"), F.col(count).alias("count"))
+        rows, most = counts.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+        share = max(rows // shuffle_tasks(totals.sparkSession), MIN_ROWS_PER_SALT)
+        return cls(counts, share if most > share else None)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
+        """A ``salted_join`` on the counted key, or the plain join with the same result if no key is frequent."""
+        if self.rows_per_salt is None:
+            return rows.join(lookup, on, how).select(*rows.columns, *lookup.drop(on).columns)
+        counts = self.counts.withColumnRenamed("key", on)
+        return salted_join(rows, lookup, [on], spread_by, how, key_counts=counts, rows_per_salt=self.rows_per_salt)
+
+
 def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_cell: int = ROWS_PER_SALT) -> DataFrame:
     """An inner many-to-many join of distinct rows that spreads each key by the pairs it makes.
 

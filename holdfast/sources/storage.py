@@ -65,9 +65,13 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that will multiply, without letting adaptive execution merge partitions for their small size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
 def _shared_root(spark: SparkSession) -> str:
