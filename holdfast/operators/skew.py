@@ -13,7 +13,7 @@ from holdfast.sources.storage import materialize, over_all_tasks, shuffle_tasks
 ROWS_PER_SALT = 500_000
 
 # Splitting a key with fewer rows than this costs more than it saves.
-MIN_ROWS_PER_SALT = 1_000
+MIN_ROWS_PER_SALT = 100_000
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows and is
 # joined like any other.

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from holdfast.operators import skew
 from holdfast.session import build_session
 from holdfast.sources.warehouse import Warehouse
 
@@ -35,6 +36,14 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(params=["plain", "salted"])
+def plain_and_salted_joins(request, monkeypatch):
+    """Runs a test a second time with every key of over three rows taken for a hot one."""
+    if request.param == "salted":
+        monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 3)
+        monkeypatch.setattr(skew, "shuffle_tasks", lambda spark: 10**9)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

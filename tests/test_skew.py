@@ -3,7 +3,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators.skew import grid_join, salted_join
+from holdfast.operators import skew
+from holdfast.operators.graph import connected_components
+from holdfast.operators.skew import KeyLoad, grid_join, salted_join
 from tests.support import table, tuples
 
 
@@ -12,6 +14,15 @@ def _events(session):
     return session.range(3000).selectExpr("id", f"{key} AS key")
 
 
+@pytest.fixture
+def fixed(spark):
+    """A session that neither broadcasts nor splits a join of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_changes_no_result(spark, how):
     lookup = table(
@@ -23,10 +34,7 @@ def test_salting_changes_no_result(spark, how):
     assert tuples(salted) == tuples(plain, "id", events["key"], "up_to")
 
 
-def test_hot_and_null_keys_are_spread_over_tasks(spark):
-    fixed = spark.newSession()
-    fixed.conf.set("spark.sql.adaptive.enabled", "false")
-    fixed.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_hot_and_null_keys_are_spread_over_tasks(fixed):
     lookup = _events(fixed).groupBy("key").agg(F.max("id").alias("last_id"))
     joined = salted_join(_events(fixed), lookup, ["key"], "id", "left", rows_per_salt=25)
     sizes = [len(part) for part in joined.rdd.glom().collect()]
@@ -34,6 +42,33 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark):
     assert max(sizes) < 750
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_with_a_third_of_the_rows_is_cut_to_the_share_of_one_task(fixed, monkeypatch, how):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 1_000)
+    fixed.conf.set("spark.sql.shuffle.partitions", "60")
+    rows = fixed.range(60_000).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS word")
+    totals = rows.groupBy("word").agg(F.count("*").alias("uses"))
+    lookup = totals.where("word != 7")
+    joined = KeyLoad.of(totals, "word", "uses").join(rows, lookup, "word", spread_by="id", how=how)
+    found = tuples(joined.withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in found] == tuples(rows.join(lookup, "word", how), "id", "word", "uses")
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 10
+
+
+@pytest.mark.parametrize("rows", [0, 60_000])
+def test_even_keys_are_not_salted(spark, monkeypatch, rows):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 1_000)
+    totals = spark.range(rows).groupBy((F.col("id") % 20).alias("key")).count()
+    assert KeyLoad.of(totals, "key", "count").rows_per_salt is None
+
+
+@pytest.mark.usefixtures("plain_and_salted_joins")
+def test_two_linked_hubs_and_a_third_make_two_components(spark):
+    stars = spark.range(3, 9_003).selectExpr("id % 3 AS source", "id AS target")
+    labels = connected_components(stars.union(table("source long, target long", [(3, 4)])))
+    assert tuples(labels.groupBy("component").count(), "count") == [(3_001,), (6_002,)]
+
+
 @pytest.mark.parametrize(("calls", "accounts"), [(2, 6_000), (6_000, 2), (100, 120)])
 def test_the_pairs_of_one_link_are_spread_whichever_side_is_large(spark, calls, accounts):
     left = spark.range(calls + 2).selectExpr(f"greatest(id - {calls}, -1) AS link", "id AS call")
