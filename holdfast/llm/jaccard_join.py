@@ -3,7 +3,8 @@
 No single R-tree can hold a corpus, so Spark first deals the distinct texts into cells such that
 any two similar texts meet in one. Each cell is cut into tiles of bounded size, a ``CountTree``
 finds the links in each tile, and connected components join them up. Only links that connect
-something new leave a task, so a group of n copies never becomes n² pairs.
+something new leave a task, so a group of n copies never becomes n² pairs. Every join on a key that
+such a group shares (its digest, shingles, cell or label) is salted by the key's count.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from holdfast.llm.blocks import (
 from holdfast.llm.corpus import SPACED_WORD, document_key, for_corpus_join, keyed_bytes, stored
 from holdfast.llm.count_tree import CountTree, IdSets
 from holdfast.operators.graph import connected_components
+from holdfast.operators.skew import KeyLoad
 
 TILE_BYTES = 2**20
 
@@ -107,14 +109,19 @@ def _shared_shingles(samples: DataFrame) -> DataFrame:
     """A row for each sampled shingle that other samples have too, with its holders' count and first one."""
     postings = samples.select("text_no", F.explode_outer("sample").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("text_no").alias("cell"))
-    return postings.join(stored(holders.where("holders > 1")), "shingle").drop("shingle")
+    shared = stored(holders.where("holders > 1"))
+    load = KeyLoad.of(shared, "shingle", "holders")
+    return load.join(postings, shared, "shingle", spread_by="text_no").drop("shingle")
 
 
 def _screen(samples: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``text_no``, ``copies`` and ``text`` of the texts that share enough with the corpus to link at all."""
+    """The ``text_no``, ``copies`` and ``text`` of the texts that share enough with the corpus to link at all.
+
+    A text is fetched from its first document, so its copies never meet in a task.
+    """
     shared = _shared_shingles(samples).groupBy("text_no").count()
-    passed = samples.join(shared, "text_no").where("count >= needed").select("digest", "text_no", "copies")
-    fetched = rows.join(for_corpus_join(passed), "digest")
+    passed = samples.join(shared, "text_no").where("count >= needed").select("first.doc_key", "text_no", "copies")
+    fetched = rows.join(for_corpus_join(passed), "doc_key")
     return fetched.groupBy("text_no", "copies").agg(F.first("text").alias("text"))
 
 
@@ -152,7 +159,10 @@ def _meeting(members: DataFrame, partners: Column) -> DataFrame:
 
 
 def _dealt(tiles: DataFrame, texts: DataFrame) -> DataFrame:
-    return tiles.join(texts, "text_no").repartition("tile").sortWithinPartitions("tile")
+    """Bring the texts to their tiles. A bridge is in every tile of its cell, so several tasks copy it."""
+    tiles = stored(tiles)
+    load = KeyLoad.of(tiles.groupBy("text_no").count(), "text_no", "count")
+    return load.join(tiles, texts, "text_no", spread_by="tile").repartition("tile").sortWithinPartitions("tile")
 
 
 def _tiles_within_parts(members: DataFrame) -> DataFrame:
@@ -163,18 +173,21 @@ def _tiles_within_parts(members: DataFrame) -> DataFrame:
     return placed.select("text_no", F.col("text_no").alias("label"), F.xxhash64("cell", "part").alias("tile"))
 
 
-def _tiles_across_parts(members: DataFrame, components: DataFrame, tile_bytes: int) -> DataFrame:
+def _tiles_across_parts(members: DataFrame, cells: DataFrame, components: DataFrame, tile_bytes: int) -> DataFrame:
     """Let the texts of a cut cell that its bridge did not reach meet all others of the cell."""
-    labelled = _with_label(_with_label(members, components, "bridge", "reached"), components, "text_no", "label")
+    bridged = _in_cells(members, stored(_with_label(cells, components, "bridge", "reached")))
+    labelled = _with_label(bridged, components, "text_no", "label")
     labelled = stored(labelled.withColumn("outside", F.col("label") != F.col("reached")))
 
     def parts_of(side: Column) -> Column:
         return F.ceil(F.sum(F.when(side, F.col("weight"))) / tile_bytes)
 
     outside, outer = F.col("outside"), F.col("outer_parts")
-    cuts = labelled.groupBy("cell").agg(parts_of(outside).alias("outer_parts"), parts_of(~outside).alias("inner_parts"))
+    cuts = labelled.groupBy("cell").agg(
+        F.count("*").alias("texts"), parts_of(outside).alias("outer_parts"), parts_of(~outside).alias("inner_parts")
+    )
     part = F.when(outside, _part(outer)).otherwise(outer + _part(F.col("inner_parts")))
-    placed = labelled.join(stored(cuts.where(outer > 0)), "cell").withColumn("part", part)
+    placed = _in_cells(labelled, stored(cuts.where(outer > 0))).withColumn("part", part)
     partners = F.when(outside, outer + F.col("inner_parts")).otherwise(outer)
     return _meeting(placed, partners).where("partner != part").select("text_no", "label", "tile")
 
@@ -208,11 +221,24 @@ def _cells(members: DataFrame, tile_bytes: int) -> DataFrame:
     return cells.where("texts > 1")
 
 
-def _relabellings(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> Iterator[DataFrame]:
-    """The relabellings that, applied in turn to ``text_no``, give each text's component."""
-    yield (within := _components(_tiles_within_parts(members), texts, similarity, tile_bytes))
-    if not (of_cut_cells := members.where("parts > 1")).isEmpty():
-        yield _components(_tiles_across_parts(of_cut_cells, within, tile_bytes), texts, similarity, tile_bytes)
+def _in_cells(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """The members of the given cells, with their cell's columns other than its number of ``texts``."""
+    return KeyLoad.of(cells, "cell", "texts").join(members, cells.drop("texts"), "cell", spread_by="text_no")
+
+
+def _linked_texts(
+    members: DataFrame, cells: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int
+) -> DataFrame:
+    """The ``component`` of every text that has a link, with its ``text_no`` as the ``node``."""
+    within = _components(_tiles_within_parts(_in_cells(members, cells)), texts, similarity, tile_bytes)
+    if (cut := cells.where("parts > 1")).isEmpty():
+        return within
+    across = _components(_tiles_across_parts(members, cut, within, tile_bytes), texts, similarity, tile_bytes)
+    sizes = KeyLoad.of(stored(within.groupBy("component").count()), "component", "count")
+    mergers = across.selectExpr("node AS component", "component AS merged")
+    relabelled = sizes.join(within, mergers, "component", spread_by="node", how="left")
+    newly_linked = across.join(within, "node", "left_anti")
+    return relabelled.select("node", F.coalesce("merged", "component").alias("component")).unionByName(newly_linked)
 
 
 def _linked_rows(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
@@ -262,31 +288,35 @@ def near_duplicate_groups(
     seniority = F.struct(F.col("doc_key.doc_id").isNull().alias("unnamed"), "doc_key")
     samples = stored(
         _samples(rows, similarity, whole=False)
-        .where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "needed")
         .agg(F.min(seniority).alias("first"), F.count("*").alias("copies"), F.first("sample").alias("sample"))
         .withColumn("text_no", F.monotonically_increasing_id())
     )
     texts = stored(_screen(samples, rows))
     members = stored(_cell_members(texts, similarity, tile_bytes))
-    members = members.join(stored(_cells(members, tile_bytes)), "cell")
+    cells = stored(_cells(members, tile_bytes))
 
-    labelled = samples.drop("sample", "needed").withColumn("label", F.col("text_no"))
+    components = _linked_texts(members, cells, texts, similarity, tile_bytes)
+    labelled = _with_label(samples.drop("sample", "needed"), components, "text_no", "label")
     if count_links:
-        labelled = labelled.join(_linked_rows(members, texts, similarity, tile_bytes), "text_no", "left")
-    for components in _relabellings(members, texts, similarity, tile_bytes):
-        labelled = _with_label(labelled, components, "label", "label")
+        links = _linked_rows(_in_cells(members, cells), texts, similarity, tile_bytes)
+        labelled = labelled.join(links, "text_no", "left")
     labelled = stored(labelled)
-    firsts = stored(labelled.groupBy("label").agg(F.min("first")["doc_key"].alias("first_key")))
-
-    first_key = F.coalesce("first_key", "doc_key")
-    return rows.join(labelled.join(firsts, "label"), "digest", "left").select(
+    firsts = labelled.groupBy("label").agg(F.min("first")["doc_key"].alias("first_key"), F.count("*").alias("texts"))
+    firsts = stored(firsts)
+    grouped = KeyLoad.of(firsts, "label", "texts").join(labelled, firsts, "label", spread_by="text_no")
+    rows = KeyLoad.of(labelled, "digest", "copies").join(rows.drop("text"), grouped, "digest", spread_by="doc_key")
+
+    has_words = F.col("n_shingles") > 0
+    first_key = F.when(has_words, F.col("first_key")).otherwise(F.col("doc_key"))
+    n_links = F.when(has_words, F.col("copies") - 1 + F.zeroifnull("linked")).otherwise(0)
+    return rows.select(
         "doc_key.doc_id",
         "doc_key",
-        F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
+        "n_shingles",
         first_key["doc_id"].alias("component_id"),
         (first_key == F.col("doc_key")).alias("is_first"),
-        *([F.expr("zeroifnull(copies - 1) + zeroifnull(linked) AS n_links")] if count_links else []),
+        *([n_links.alias("n_links")] if count_links else []),
     )
 
 
