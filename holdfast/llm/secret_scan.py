@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import document_key, for_corpus_join, let, stored, whole_text
 from holdfast.llm.spans import cut_out, merged, span
+from holdfast.operators.skew import KeyLoad
 
 
 @dataclass(frozen=True)
@@ -112,12 +113,15 @@ def _candidates(documents: DataFrame, detectors: Sequence[Detector], ownership:
 
 def _verdicts(candidates: DataFrame, ownership: Ownership) -> DataFrame:
     """Count each value's repositories and owners in steps, so that no task sees all places of a common one."""
-    places = candidates.where("valid").select("value_hash", "looks_live", "owner", "repository").distinct()
+    matches = F.sum("matches").alias("matches")
     spread = (
-        places.groupBy("value_hash", "looks_live", "owner")
-        .count()
+        candidates.where("valid")
+        .groupBy("value_hash", "looks_live", "owner", "repository")
+        .agg(F.count("*").alias("matches"))
+        .groupBy("value_hash", "looks_live", "owner")
+        .agg(F.count("*").alias("repositories"), matches)
         .groupBy("value_hash", "looks_live")
-        .agg(F.count("*").alias("n_owners"), F.sum("count").alias("n_repositories"))
+        .agg(F.count("*").alias("n_owners"), F.sum("repositories").alias("n_repositories"), matches)
     )
     many_owners = F.col("n_owners") >= ownership.example_owners
     copied = many_owners & (F.col("n_repositories") >= ownership.example_repositories)
@@ -143,12 +147,16 @@ def find_secrets(
     so_far = Window.partitionBy("doc_key", "detector").orderBy("index")
     end, last_byte = F.col("end"), F.col("last_byte")
     loose = F.col("detector").isin([number for number, detector in enumerate(detectors) if detector.only_live])
-    return (
+    verdicts = stored(_verdicts(candidates, ownership))
+    located = (
         candidates.drop("owner", "repository", "looks_live")
         .distinct()
         .withColumns({"end": F.sum("step_chars").over(so_far), "last_byte": F.sum("step_bytes").over(so_far)})
         .where("valid")
-        .join(stored(_verdicts(candidates, ownership)), "value_hash")
+    )
+    return (
+        KeyLoad.of(verdicts, "value_hash", "matches")
+        .join(located, verdicts, "value_hash", spread_by="doc_key")
         .where(~loose | (F.col("verdict") == "live"))
         .select(
             "doc_key.doc_id",
