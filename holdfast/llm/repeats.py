@@ -4,7 +4,8 @@ Suffix arrays find the repeats, one bounded shard at a time, so equal windows mu
 Each window is therefore filed under its anchor, the lowest hash among its substrings of a fixed
 width. Neighbouring windows mostly share their anchor and travel as one piece of text. Pieces whose
 anchor occurs once in the corpus stay behind, and of the pieces with one 128-bit digest only one is
-fetched.
+fetched. The joins on anchors and digests are salted by their counts, since one passage can be in a
+large share of all documents.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from holdfast.llm.blocks import changes, offsets_of, packs, range_sums, scramble
 from holdfast.llm.corpus import for_corpus_join, keyed_bytes, let, stored
 from holdfast.llm.spans import SPANS_TYPE, cut_out, merged, span
 from holdfast.llm.suffix_array import repeated_runs
+from holdfast.operators.skew import KeyLoad
 from holdfast.sources.storage import over_all_tasks
 
 SHARD_BYTES = 2**20
@@ -89,8 +91,31 @@ def _anchored(strings: DataFrame, length: int, width: int) -> DataFrame:
 def _candidate_places(strings: DataFrame, length: int, width: int) -> DataFrame:
     """The places of the pieces whose anchor occurs more than once."""
     places = stored(_anchored(strings, length, width))
-    repeated = places.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    return places.drop("times").join(stored(repeated), "anchor")
+    anchors = places.groupBy("anchor").agg(F.sum("times").alias("times"), F.count("*").alias("places"))
+    repeated = stored(anchors.where("times > 1").drop("times"))
+    load = KeyLoad.of(repeated, "anchor", "places")
+    return load.join(places.drop("times"), repeated.drop("places"), "anchor", spread_by="key")
+
+
+def _distinct_pieces(places: DataFrame) -> DataFrame:
+    """Each piece once, at its first place, with its number of ``places`` and the ``copies`` they stand for."""
+    pieces = places.groupBy("piece", "anchor").agg(
+        F.count("*").alias("places"),
+        F.sum("copies").alias("copies"),
+        F.min(F.struct("key", "start", "end")).alias("first"),
+    )
+    return pieces.select("piece", "anchor", "places", "copies", "first.*")
+
+
+def _with_group_state(pieces: DataFrame, shard_bytes: int, can_split: bool) -> DataFrame:
+    """Add whether the pieces of each anchor are ``all_copied``, and whether they are too ``crowded`` for a shard."""
+    groups = pieces.groupBy("anchor").agg(
+        F.count("*").alias("pieces"),
+        (F.min("copies") > 1).alias("all_copied"),
+        ((F.sum(F.col("end") - F.col("start")) > shard_bytes) & F.lit(can_split)).alias("crowded"),
+    )
+    groups = stored(groups)
+    return KeyLoad.of(groups, "anchor", "pieces").join(pieces, groups.drop("pieces"), "anchor", spread_by="piece")
 
 
 def _fetched(pieces: DataFrame, strings: DataFrame) -> DataFrame:
@@ -123,14 +148,8 @@ def _spans(strings: DataFrame, length: int, widths: Sequence[int], shard_bytes:
     """The possibly overlapping repeated spans of some (``key``, ``text``, ``copies``) strings."""
     width, *wider = widths
     places = stored(_candidate_places(strings, length, width))
-    one_place = F.min(F.struct("key", "start", "end")).alias("place")
-    pieces = places.groupBy("piece", "anchor").agg(F.sum("copies").alias("copies"), one_place)
-    pieces = stored(pieces.select("piece", "anchor", "copies", "place.*"))
-    groups = pieces.groupBy("anchor").agg(
-        (F.min("copies") > 1).alias("all_copied"),
-        ((F.sum(F.col("end") - F.col("start")) > shard_bytes) & F.lit(bool(wider))).alias("crowded"),
-    )
-    pieces = pieces.join(stored(groups), "anchor")
+    counted = stored(_distinct_pieces(places))
+    pieces = _with_group_state(counted.drop("places"), shard_bytes, can_split=bool(wider))
 
     # Where every piece of a group has a copy, no window is left to decide.
     copied = pieces.where("all_copied").selectExpr("piece", "0 AS first", "end - start AS beyond")
@@ -138,7 +157,8 @@ def _spans(strings: DataFrame, length: int, widths: Sequence[int], shard_bytes:
     found = copied.union(_search_shards(undecided.where("NOT crowded"), length, shard_bytes))
     if not (crowded := undecided.where("crowded")).isEmpty():
         found = found.union(_spans(crowded, length, wider, shard_bytes))
-    return places.join(stored(found), "piece").selectExpr("key", "start + first AS start", "start + beyond AS end")
+    placed = KeyLoad.of(counted, "piece", "places").join(places, stored(found), "piece", spread_by="key")
+    return placed.selectExpr("key", "start + first AS start", "start + beyond AS end")
 
 
 def repeated_spans(documents: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,6 +52,7 @@ def test_a_shard_reports_exactly_its_repeated_windows(pieces, length):
     assert found == {place for place, window in windows.items() if seen[window] > 1}
 
 
+@pytest.mark.usefixtures("plain_and_salted_joins")
 def test_odd_texts_and_crowded_anchors_lose_exactly_their_repeats():
     line, passage, long_text = prose(1, 40)[:30], prose(2, 40), prose(3, 8_000)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+-*/"
