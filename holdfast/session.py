@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Per session and setting: the value to restore, once for every open ``switched_on`` block.
+_switched: dict[tuple[SparkSession, str], list[str]] = {}
+_switching = Lock()
+
 
 def build_session(
     name: str = "holdfast", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,6 +37,23 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a session setting on for a block. Where blocks of several threads overlap, the last restores it."""
+    with _switching:
+        users = _switched.setdefault((spark, setting), [])
+        users.append(users[0] if users else spark.conf.get(setting))
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            before = users.pop()
+            if not users:
+                del _switched[spark, setting]
+                spark.conf.set(setting, before)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from itertools import accumulate
 from urllib.parse import unquote
 from uuid import uuid4
@@ -16,6 +18,12 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # By default Spark does not cut files into smaller tasks than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
 
+# The folders that this process made and has not released. No other path is ever removed.
+_own_folders: set[str] = set()
+
+# The scratch folders of the innermost open ``scratch_scope``.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
@@ -49,6 +57,40 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The path, size and modification time of every file at or below ``path``, in order."""
+    file_system, location = _locate(spark, path)
+    files, stamps = file_system.listFiles(location, True), []
+    while files.hasNext():
+        file = files.next()
+        stamps.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(stamps)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder that does not exist yet; only such a one can be ``release``d."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        raise FileExistsError(folder)
+    file_system.mkdirs(location)
+    _own_folders.add(folder)
+
+
+def release(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder with its contents if this process made it, and tell whether it did so."""
+    if folder not in _own_folders:
+        return False
+    _own_folders.discard(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.cancelDeleteOnExit(location)
+    return file_system.delete(location, True)
+
+
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether a frame's files are too few and too small for Spark to give every core a task."""
     spark, files = rows.sparkSession, rows.inputFiles()
@@ -88,14 +130,35 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``; it is removed when the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It is removed when the enclosing ``scratch_scope`` ends, or else when the application does.
+    """
     folder = f"{_shared_root(spark).rstrip('/')}/holdfast-{uuid4().hex}"
+    make_folder(spark, folder)
     file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders that the block's thread makes, however the block ends.
+
+    What is needed afterwards must be written to a folder from outside the block.
+    """
+    folders: list[str] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            release(spark, folder)
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let iterative Spark ML algorithms cut their lineage in the shared folder."""
     root = _shared_root(spark)
