@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from holdfast.sources.storage import scratch_folder
+from holdfast.session import switched_on
+from holdfast.sources.storage import scratch_folder, scratch_scope
 
 # A word as a run of anything but ASCII white space, and as a run of lower-case letters, digits
 # and characters beyond ASCII.
@@ -70,32 +73,47 @@ def places_from(values: Column, start: Column, count: int) -> Column:
     return F.sequence(start, F.least(start + count, F.greatest(F.size(values), F.lit(1))) - 1)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each write deletes its shuffle files, which can be as large as the corpus, when it ends."""
+    return switched_on(spark, _RELEASE_SHUFFLES)
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    spark, path = frame.sparkSession, f"{folder}/rows"
+    with releasing_shuffles(spark):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared checkpoint folder and continue from the written rows.
 
-    No lost executor can make Spark compute the frame again, so row numbers drawn in it are final,
-    and its shuffle files, which can be as large as the corpus, are released at once.
+    No lost executor can make Spark compute the frame again, so row numbers drawn in it are final.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        frame.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_folder(frame.sparkSession))
 
 
-def for_corpus_join(findings: DataFrame) -> DataFrame:
-    """Store a narrow row per affected text, with its ``spans`` if any, to be joined with the corpus.
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the frame that ``compute`` returns, and release the tables that it stored on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _written(compute(), folder)
+
+
+def sized_for_join(findings: DataFrame) -> DataFrame:
+    """Prepare stored narrow rows for a join with a table as large as the corpus.
 
-    The entries are counted. A few are broadcast, which spares shuffling the corpus; more never are.
+    The rows and the elements of their arrays are counted. A few are broadcast, which spares
+    shuffling the large table; more never are.
     """
-    kept = stored(findings)
-    entries = F.size("spans") + 1 if "spans" in kept.columns else F.lit(1)
-    is_small = (kept.agg(F.sum(entries)).first()[0] or 0) <= MAX_BROADCAST_ENTRIES
-    return kept.hint("broadcast" if is_small else "merge")
+    arrays = [F.array_size(field.name) for field in findings.schema if isinstance(field.dataType, ArrayType)]
+    entries = findings.agg(F.sum(sum(map(F.zeroifnull, arrays), F.lit(1)))).first()[0] or 0
+    return findings.hint("broadcast" if entries <= MAX_BROADCAST_ENTRIES else "merge")
+
+
+def for_corpus_join(findings: DataFrame) -> DataFrame:
+    """Store a narrow row per affected text, ``sized_for_join`` with the corpus."""
+    return sized_for_join(stored(findings))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int, seed: int) -> DataFrame:

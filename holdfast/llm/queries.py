@@ -25,6 +25,9 @@ from holdfast.llm.spans import covered
 # The standard mix: weights dealt to the sources in turn, 150% of the corpus, two epochs at most.
 MIX_WEIGHTS, MIX_BUDGET, MIX_EPOCHS = (5, 2, 1), 1.5, 2
 
+# Fifty words of three letters, each with its space.
+PASSAGE_BYTES = 200
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -76,13 +79,20 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeated 400-byte strings takes from each document, with a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), length=400).select(
+    """What removing all repeated 400-byte strings takes from each document, with a digest of the rest.
+
+    A repeated passage of some fifty words is too short to be removed, so the last two columns
+    report repeats from ``PASSAGE_BYTES`` on.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    return remove_repeats(documents, length=400, passage_length=PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
         covered(F.col("spans")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered(F.col("passages")).alias("n_passage_bytes"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
     )
 
 

@@ -4,8 +4,9 @@ Suffix arrays find the repeats, one bounded shard at a time, so equal windows mu
 Each window is therefore filed under its anchor, the lowest hash among its substrings of a fixed
 width. Neighbouring windows mostly share their anchor and travel as one piece of text. Pieces whose
 anchor occurs once in the corpus stay behind, and of the pieces with one 128-bit digest only one is
-fetched. The joins on anchors and digests are salted by their counts, since one passage can be in a
-large share of all documents.
+fetched. A piece's findings are merged into one row before they go back to its places, so no join
+makes more rows than there are places. The joins on anchors and digests are salted by their counts,
+since one passage can be in a large share of all documents.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.blocks import changes, offsets_of, packs, range_sums, scramble, small_batches
-from holdfast.llm.corpus import for_corpus_join, keyed_bytes, let, stored
+from holdfast.llm.corpus import keyed_bytes, let, sized_for_join, stored, stored_result
 from holdfast.llm.spans import SPANS_TYPE, cut_out, merged, span
 from holdfast.llm.suffix_array import repeated_runs
 from holdfast.operators.skew import KeyLoad
@@ -120,12 +121,13 @@ def _with_group_state(pieces: DataFrame, shard_bytes: int, can_split: bool) -> D
 
 def _fetched(pieces: DataFrame, strings: DataFrame) -> DataFrame:
     """Cut each piece's ``text`` out of the string at its place. Its digest becomes its ``key``."""
-    wanted = pieces.groupBy("key").agg(F.collect_list(F.struct(*pieces.drop("key").columns)).alias("wanted"))
+    wanted = stored(pieces.groupBy("key").agg(F.collect_list(F.struct(*pieces.drop("key").columns)).alias("wanted")))
 
     def cut(text: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("text", text.substr(one.start + 1, one.end - one.start)))
 
-    sources = strings.groupBy("key").agg(F.first("text").alias("text")).join(wanted, "key")
+    needed = strings.join(sized_for_join(wanted.select("key")), "key", "left_semi")
+    sources = needed.groupBy("key").agg(F.first("text").alias("text")).join(wanted.hint("merge"), "key")
     fetched = sources.select(F.inline(let(F.col("text"), cut)))
     return fetched.selectExpr("piece AS key", "text", "copies", "anchor", "crowded")
 
@@ -144,59 +146,108 @@ def _search_shards(pieces: DataFrame, length: int, shard_bytes: int) -> DataFram
     return dealt.mapInArrow(search, "key binary, start long, end long")
 
 
+def _gathered(found: DataFrame) -> DataFrame:
+    """One row per ``key`` with the maximal ``spans`` that its (``start``, ``end``) rows cover."""
+    gathered = found.groupBy("key").agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("spans"))
+    return gathered.withColumn("spans", merged(F.col("spans")))
+
+
 def _spans(strings: DataFrame, length: int, widths: Sequence[int], shard_bytes: int) -> DataFrame:
-    """The possibly overlapping repeated spans of some (``key``, ``text``, ``copies``) strings."""
-    width, *wider = widths
-    places = stored(_candidate_places(strings, length, width))
+    """The ``key`` and maximal repeated ``spans`` of those (``key``, ``text``, ``copies``) strings that have any."""
+    spark, (width, *wider) = strings.sparkSession, widths
+    places = stored_result(spark, lambda: _candidate_places(strings, length, width))
     counted = stored(_distinct_pieces(places))
     pieces = _with_group_state(counted.drop("places"), shard_bytes, can_split=bool(wider))
 
     # Where every piece of a group has a copy, no window is left to decide.
-    copied = pieces.where("all_copied").selectExpr("piece", "0 AS first", "end - start AS beyond")
+    whole = F.array(span(F.lit(0), F.col("end") - F.col("start")))
+    copied = pieces.where("all_copied").select("piece", whole.alias("spans"))
     undecided = stored(_fetched(pieces.where("NOT all_copied"), strings))
-    found = copied.union(_search_shards(undecided.where("NOT crowded"), length, shard_bytes))
+    found = copied.union(_gathered(_search_shards(undecided.where("NOT crowded"), length, shard_bytes)))
     if not (crowded := undecided.where("crowded")).isEmpty():
         found = found.union(_spans(crowded, length, wider, shard_bytes))
-    placed = KeyLoad.of(counted, "piece", "places").join(places, stored(found), "piece", spread_by="key")
-    return placed.selectExpr("key", "start + first AS start", "start + beyond AS end")
+    offsets = places.select("piece", "key", F.col("start").alias("offset"))
+    placed = KeyLoad.of(counted, "piece", "places").join(offsets, stored(found), "piece", spread_by="key")
+    runs = placed.select("key", "offset", F.inline("spans"))
+    return _gathered(runs.selectExpr("key", "offset + start AS start", "offset + end AS end"))
+
+
+def _anchor_widths(length: int) -> list[int]:
+    return sorted({length - slack for slack in (3 * length // 4, length // 4, length // 16, 0)})
+
+
+def _spans_within(texts: DataFrame, shorter: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """The repeats of ``length`` bytes. All their occurrences lie in the spans of ``shorter`` repeats."""
+    long_enough = F.filter("spans", lambda one: one.end - one.start >= length)
+    searched = shorter.withColumn("spans", long_enough).where("size(spans) > 0")
+
+    def cut(text: Column) -> Column:
+        def passage(one: Column) -> Column:
+            key = F.struct(F.col("key").alias("whole"), one.start.alias("offset"))
+            return F.struct(key.alias("key"), text.substr(one.start + 1, one.end - one.start).alias("text"), "copies")
+
+        return F.transform("spans", passage)
 
+    passages = texts.join(sized_for_join(searched), "key").select(F.inline(let(F.col("text"), cut)))
+    runs = _spans(stored(passages), length, _anchor_widths(length), shard_bytes).select("key.*", F.inline("spans"))
+    return _gathered(runs.selectExpr("whole AS key", "offset + start AS start", "offset + end AS end"))
 
-def repeated_spans(documents: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """The ``doc_key`` and maximal byte ``spans`` of the documents that have repeated strings.
+
+def repeated_spans(
+    documents: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES, passage_length: int | None = None
+) -> DataFrame:
+    """The ``doc_key`` and maximal byte ``spans`` and ``passages`` of the documents that have repeated strings.
 
     Args:
         length: A byte is repeated if a string of so many bytes that covers it also starts anywhere
             else, in any document, overlapping or not. No string crosses from one document to another.
         shard_bytes: About how much text one suffix array takes; it changes no result. An anchor
             with more text is split by ever wider anchors, in the end by the windows themselves.
+        passage_length: A shorter length whose repeats are the ``passages``; by default these are
+            the ``spans``. The longer repeats are then looked for inside the passages only.
     """
-    if length < 1:
-        raise ValueError("a repeated string has at least one byte")
-    widths = sorted({length - slack for slack in (3 * length // 4, length // 4, length // 16, 0)})
-    strings = keyed_bytes(documents).selectExpr("doc_key AS key", "text", "1L AS copies")
-    found = _spans(strings, length, widths, shard_bytes).groupBy(F.col("key").alias("doc_key"))
-    gathered = found.agg(F.collect_set(span(F.col("start"), F.col("end"))).alias("spans"))
-    return for_corpus_join(gathered.withColumn("spans", merged(F.col("spans"))))
+    shortest = length if passage_length is None else passage_length
+    if not 1 <= shortest <= length:
+        raise ValueError("a repeated string has at least one byte, and a passage no more than it")
+    spark, texts = documents.sparkSession, keyed_bytes(documents).selectExpr("doc_key AS key", "text", "1L AS copies")
+    passages = stored_result(spark, lambda: _spans(texts, shortest, _anchor_widths(shortest), shard_bytes))
+    if shortest == length:
+        return sized_for_join(passages.selectExpr("key AS doc_key", "spans", "spans AS passages"))
+
+    def both_lengths() -> DataFrame:
+        longer = _spans_within(texts, passages, length, shard_bytes)
+        both = passages.withColumnRenamed("spans", "passages").join(longer, "key", "left")
+        return both.select(F.col("key").alias("doc_key"), _or_none("spans"), "passages")
+
+    return sized_for_join(stored_result(spark, both_lengths))
+
+
+def _or_none(spans: str) -> Column:
+    return F.coalesce(spans, F.array().cast(SPANS_TYPE)).alias(spans)
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES, passage_length: int | None = None
+) -> DataFrame:
     """Cut all occurrences of the ``repeated_spans``, judged on the input, out of every text.
 
     A null text is empty, and a text under ``length`` bytes stays whole. Repeated rows are copies
     of each other, and each gets a result.
 
     Returns:
-        ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes. A span may end inside
-        a character, so ``make_valid_utf8`` is the way to read them as text.
+        ``doc_id``, ``n_bytes``, the removed ``spans``, the ``passages``, which are only reported,
+        and the ``kept`` bytes. A span may end inside a character, so ``make_valid_utf8`` is the way
+        to read them as text.
     """
-    spans = F.coalesce("spans", F.array().cast(SPANS_TYPE))
     return (
         keyed_bytes(documents)
-        .join(repeated_spans(documents, length, shard_bytes), "doc_key", "left")
+        .join(repeated_spans(documents, length, shard_bytes, passage_length), "doc_key", "left")
+        .select("doc_key.doc_id", "text", _or_none("spans"), _or_none("passages"))
         .select(
-            "doc_key.doc_id",
+            "doc_id",
             F.length("text").cast("long").alias("n_bytes"),
-            spans.alias("spans"),
-            cut_out(F.col("text"), spans).alias("kept"),
+            "spans",
+            "passages",
+            cut_out(F.col("text"), F.col("spans")).alias("kept"),
         )
     )

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from holdfast.llm.queries import repeat_removal
 from holdfast.llm.repeats import remove_repeats
 from holdfast.llm.suffix_array import permuted_common_prefixes, repeated_runs, suffix_array
+from holdfast.operators.skew import KeyLoad
 from tests.llm.support import documents, edited, prose, sample_rows, with_odd_rows
 from tests.support import tuples
 
@@ -68,15 +69,35 @@ def test_odd_texts_and_crowded_anchors_lose_exactly_their_repeats():
     assert Counter((r.doc_id, r.n_bytes, len(r.spans), r.kept) for r in found) == Counter(without_repeats(rows, 40))
 
 
-def test_the_sample_corpus_matches_counting_every_window(spark, data_root):
-    folder = f"{data_root}/sf0.001"
+def test_no_join_makes_more_rows_than_a_crowd_of_near_copies_has_places(monkeypatch):
+    join, growth = KeyLoad.join, []
+
+    def measured(load, rows, lookup, on, **options):
+        joined = join(load, rows, lookup, on, **options)
+        if on == "piece":
+            growth.append(joined.count() - rows.count())
+        return joined
+
+    monkeypatch.setattr(KeyLoad, "join", measured)
+    rows = list(enumerate(edited(prose(1, 40), seed, 2) for seed in range(300)))
+    found = remove_repeats(documents(rows), length=40, shard_bytes=1_000).collect()
+    assert Counter((r.doc_id, r.n_bytes, len(r.spans), r.kept) for r in found) == Counter(without_repeats(rows, 40))
+    assert len(growth) > 1 and max(growth) <= 0
+
+
+def test_the_sample_corpus_and_odd_rows_match_counting_every_window_of_both_lengths(spark, data_root, tmp_path):
+    fifty_words = prose(1, 51)
+    sample = sample_rows(f"{data_root}/sf0.001", "documents", "doc_id", "text")
+    rows = with_odd_rows([f"{prose(seed, 80)} {fifty_words} {prose(-seed, 80)}" for seed in (7, 8, 9)]) + sample
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
     expected = [
-        (doc_id, size, size - len(kept), runs, sha256(kept).hexdigest())
-        for doc_id, size, runs, kept in without_repeats(sample_rows(folder, "documents", "doc_id", "text"), 400)
+        (doc_id, size, size - len(kept), runs, sha256(kept).hexdigest(), size - len(rest), len(rest) < size)
+        for (doc_id, size, runs, kept), (*_, rest) in zip(without_repeats(rows, 400), without_repeats(rows, 200))
     ]
-    assert tuples(repeat_removal(spark, folder)) == sorted(expected)
+    assert Counter(tuples(repeat_removal(spark, str(tmp_path)))) == Counter(expected)
     assert any(0 < removed < size for _, size, removed, *_ in expected)
+    assert (expected[0][2], expected[0][-1]) == (0, True)
 
 
 def test_an_empty_table_gives_no_rows():
-    assert remove_repeats(documents([])).collect() == []
+    assert remove_repeats(documents([]), passage_length=200).collect() == []
