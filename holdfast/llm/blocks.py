@@ -69,10 +69,31 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches, which Spark sizes by rows, down to about ``limit`` bytes of ``text``."""
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join components so that every element still points straight at the lowest one of its own."""
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]
+
+
+def strings_at(data: bytes, offsets: np.ndarray) -> pa.Array:
+    """The byte strings between successive offsets, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def joined(strings: pa.Array, lengths: np.ndarray, separator: str | bytes) -> pa.Array:
+    """Join the strings of each of some consecutive ranges. An empty range gives the empty string."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), strings), separator)
+
+
+def small_batches(
+    batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches, which Spark sizes by rows, down to about ``limit`` bytes of ``column``."""
     for batch in batches:
-        for rows in portions(pc.binary_length(batch["text"]).to_numpy() + 1, limit):
+        for rows in portions(pc.binary_length(batch[column]).to_numpy() + 1, limit):
             yield batch[rows]
 
 
@@ -109,8 +130,8 @@ class TextBlock:
     """UTF-8 texts laid end to end, with a line feed before and after each."""
 
     def __init__(self, texts: Sequence[bytes], lower: bool = False) -> None:
-        joined = b"\n".join([b"", *texts, b""])
-        self.raw = joined.lower() if lower else joined
+        lines = b"\n".join([b"", *texts, b""])
+        self.raw = lines.lower() if lower else lines
         self.offsets = offsets_of([len(text) + 1 for text in texts]) + 1
 
     def marks(self, members: bytes) -> np.ndarray:
@@ -127,6 +148,11 @@ class TextBlock:
         starts = edges[1::2]
         return Runs(starts, edges[2::2] - starts, self.per_text(starts))
 
+    def words(self, members: bytes) -> tuple[Runs, pa.Array]:
+        """The ``runs`` of a ``byte_class`` and their bytes."""
+        runs, others = self.runs(members), bytes(value for value in range(256) if not members[value])
+        return runs, strings_at(self.raw.translate(None, others), offsets_of(runs.lengths))
+
     def hashes(self, runs: Runs) -> np.ndarray:
         """A 64-bit hash of each run's bytes, read eight at a time."""
         eights = np.ndarray(len(self.raw), "<u8", self.raw + bytes(7), strides=(1,))

@@ -58,6 +58,28 @@ def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return documents.join(keys, document_key() == keys["doc_key"], "left_anti")
 
 
+def seniority() -> Column:
+    """Orders rows with a ``doc_key`` by their id, those without one last."""
+    return F.struct(F.col("doc_key.doc_id").isNull().alias("unnamed"), "doc_key")
+
+
+def keep_firsts(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row for each ``doc_key`` that ``groups``, which has a row per document, marks as ``is_first``.
+
+    Of rows that repeat both id and text, the other columns decide which one stays. Only those rows
+    are grouped; all others pass or go by their key.
+    """
+    counted = groups.groupBy("doc_key", "is_first").count()
+    affected = stored(counted.where("count > 1 OR NOT is_first"))
+    untouched = without_documents(documents, affected)
+    if (repeated := affected.where("is_first").select("doc_key")).isEmpty():
+        return untouched
+    rows = documents.select(document_key().alias("doc_key"), F.struct("*").alias("row"))
+    chosen = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+    once = rows.join(sized_for_join(repeated), "doc_key", "left_semi").groupBy("doc_key").agg(chosen)
+    return untouched.union(once.select("row.*"))
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from holdfast.llm.blocks import offsets_of, owners, portions, ranges, scramble
+from holdfast.llm.blocks import offsets_of, owners, portions, ranges, scramble, unite
 
 GROUPS = 64
 FANOUT = 8
@@ -66,14 +66,6 @@ def _packing_order(points: np.ndarray, tiles: np.ndarray) -> np.ndarray:
     return order
 
 
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Join components so that every element still points straight at the lowest one of its own."""
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
-        while (roots[roots] != roots).any():
-            roots[:] = roots[roots]
-
-
 class CountTree:
     """Indexes token sets, laid end to end in ``tokens``. Only sets of the same tile are compared."""
 
@@ -151,5 +143,5 @@ class CountTree:
             one_each = [pairs[:, np.unique(side, return_index=True)[1]] for side in pairs]
             for attempt in (*one_each, pairs):
                 for similar in self._verified(attempt, still_apart):
-                    _unite(roots, *members[similar])
+                    unite(roots, *members[similar])
         return names[roots[members]]

@@ -36,8 +36,11 @@ def _tally(tables: list[pa.Table]) -> pa.Table:
     return pa.table({"key": sums["key"], "count": sums["count_sum"]})
 
 
-def count_units(documents: DataFrame, training: Column, units: Units) -> DataFrame:
-    """The ``key`` of every unit of any document, with its ``count`` in those where ``training`` is true."""
+def count_units(documents: DataFrame, training: Column, units: Units, source: Column | None = None) -> DataFrame:
+    """The ``key`` of every unit of any document, with its ``count`` in those where ``training`` is true.
+
+    The units are cut from the bytes of ``source``, by default from the text.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
@@ -51,18 +54,24 @@ def count_units(documents: DataFrame, training: Column, units: Units) -> DataFra
         if pending:
             yield from _tally(pending).to_batches()
 
-    texts = documents.select(training.eqNullSafe(True).cast("long").alias("weight"), text_bytes().alias("text"))
+    content = text_bytes() if source is None else source
+    texts = documents.select(training.eqNullSafe(True).cast("long").alias("weight"), content.alias("text"))
     return stored(texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count")))
 
 
-def _common_entries(entries: DataFrame, limit: int) -> tuple[np.ndarray, ...]:
-    """Keys, known flags and values of the entries above the lowest count that leaves at most ``limit``."""
+def common_entries(entries: DataFrame, limit: int) -> DataFrame:
+    """The entries above the lowest ``count`` that leaves at most ``limit``."""
     level = F.floor(4 * F.log2(F.col("count") + 1))
     levels, taken = [], 0
     for number, size in sorted(entries.groupBy(level).count().collect(), reverse=True):
         if (taken := taken + size) <= limit:
             levels.append(number)
-    common = entries.where(level.isin(levels)).select("key", F.col("count") > 0, "value").toArrow()
+    return entries.where(level.isin(levels))
+
+
+def _common_arrays(entries: DataFrame, limit: int) -> tuple[np.ndarray, ...]:
+    """Keys, known flags and values of the ``common_entries``."""
+    common = common_entries(entries, limit).select("key", F.col("count") > 0, "value").toArrow()
     return tuple(column.to_numpy() for column in common.columns)
 
 
@@ -91,7 +100,7 @@ def sum_over_units(
     are broadcast and summed as the texts are read. All others are joined, so the sums are whole.
     """
     context = documents.sparkSession.sparkContext
-    common = context.broadcast({name: _common_entries(table.entries, max_common) for name, table in tables.items()})
+    common = context.broadcast({name: _common_arrays(table.entries, max_common) for name, table in tables.items()})
     cutters = {name: table.units for name, table in tables.items()}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

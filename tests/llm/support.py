@@ -54,6 +54,15 @@ def plain_words(text):
     return re.findall(PLAIN_WORD, lowered(text))
 
 
+def components_of(count, links):
+    labels = list(range(count))
+    for i, j in links:
+        if labels[i] != labels[j]:
+            low, high = sorted((labels[i], labels[j]))
+            labels = [low if label == high else label for label in labels]
+    return labels
+
+
 def sample_rows(folder, name, *columns):
     rows = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pylist()
     return [tuple(row.values()) for row in rows]

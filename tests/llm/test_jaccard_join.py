@@ -11,7 +11,7 @@ import pytest
 from holdfast.llm.count_tree import CountTree, IdSets
 from holdfast.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
 from holdfast.llm.queries import similar_document_groups
-from tests.llm.support import documents, edited, lowered, prose, sample_rows, spaced_words, with_odd_rows
+from tests.llm.support import components_of, documents, edited, lowered, prose, sample_rows, spaced_words, with_odd_rows
 from tests.support import tuples
 
 
@@ -21,15 +21,6 @@ def links_of(sets, threshold):
             yield i, j
 
 
-def components_of(count, links):
-    labels = list(range(count))
-    for i, j in links:
-        if labels[i] != labels[j]:
-            low, high = sorted((labels[i], labels[j]))
-            labels = [low if label == high else label for label in labels]
-    return labels
-
-
 def expected_groups(rows, width, threshold):
     """Per row: its id, its number of shingles, its group's smallest id and its number of links."""
     texts = [spaced_words(lowered(text)) for _, text in rows]
