@@ -1,7 +1,8 @@
 """Ready-made reports: each applies one operator to the whole corpus in a folder of Parquet tables.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``, ``quality``)
-and ``benchmark`` (``item_id``, ``text``). Every report has one row per document.
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
+``quality``), ``benchmark`` (``item_id``, ``text``) and ``conversations`` (``conv_id``, ``turn``, ``role``,
+``text``). A report has one row per document unless it says otherwise.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.collocations import top_collocations
 from holdfast.llm.corpus import document_key, in_fold, stored
 from holdfast.llm.decontamination import contamination_report
 from holdfast.llm.jaccard_join import Similarity, near_duplicate_groups
@@ -20,7 +22,10 @@ from holdfast.llm.quality_classifier import quality_score, train_classifier
 from holdfast.llm.quality_rules import apply_rules, learn_rules
 from holdfast.llm.repeats import remove_repeats
 from holdfast.llm.secret_scan import STRICT_DETECTORS, find_secrets
+from holdfast.llm.simhash import simhash_groups
 from holdfast.llm.spans import covered
+from holdfast.llm.token_alignment import COUNTS, TokenizerPair, align_tokens, count_links, with_link_agreement
+from holdfast.sources.storage import leaves_cores_idle, over_all_cores
 
 # The standard mix: weights dealt to the sources in turn, 150% of the corpus, two epochs at most.
 MIX_WEIGHTS, MIX_BUDGET, MIX_EPOCHS = (5, 2, 1), 1.5, 2
@@ -33,6 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for work that costs much per byte: dealt out first if their files would leave cores idle."""
+    documents = read_table(spark, data_dir, "documents")
+    return over_all_cores(documents) if leaves_cores_idle(documents) else documents
+
+
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
 
@@ -157,3 +168,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixer = SourceMixer.of(read_table(spark, data_dir, "documents"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixer.allocation(standard_mix_plan(mixer)).select("doc_id", "size", "source_size", "target", taken)
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles in hex, and its group under links of up to two bits."""
+    groups = simhash_groups(read_documents(spark, data_dir), shingle_words=3, max_distance=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def tokenizer_agreement(
+    spark: SparkSession, data_dir: str, a_path: str | None = None, b_path: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are in the corpus.
+
+    ``groups_sha256`` is the digest of the aligned ids, and empty for a document without tokens.
+    """
+    aligned = align_tokens(read_documents(spark, data_dir), TokenizerPair.load(a_path, b_path), ["groups", "links"])
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = stored(aligned.select("doc_id", *COUNTS, digest, "links"))
+    judged = with_link_agreement(aligned, count_links(aligned))
+    return judged.select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two or three words that occur ten times or more."""
+    return top_collocations(read_documents(spark, data_dir), per_language=2_000, min_count=10, max_words=3)
