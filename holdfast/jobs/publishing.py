@@ -17,8 +17,7 @@ PUBLISHED_TABLES = (*(stage.table for stage in stages.STAGES), ACCOUNT_GEO, *map
 
 def in_catalog(warehouse: Warehouse, namespace: str) -> CatalogWarehouse:
     """The same warehouse, with the ``PUBLISHED_TABLES`` written and read as tables of ``namespace``."""
-    spark, root, by_month = warehouse.spark, warehouse.root, warehouse.by_month
-    return CatalogWarehouse(spark, root, by_month, namespace=namespace, published=PUBLISHED_TABLES)
+    return CatalogWarehouse.over(warehouse, namespace, PUBLISHED_TABLES)
 
 
 def publish_catalog_tables(

@@ -2,56 +2,119 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from holdfast.sources.storage import path_exists, write_text
 from holdfast.sources.tables import require_columns
-from holdfast.sources.warehouse import Warehouse
+from holdfast.sources.warehouse import IN_CATALOG, OBSOLETE, Warehouse
+
+
+def _quoted(names: Iterable[str]) -> str:
+    return ", ".join("`{}`".format(name.replace("`", "``")) for name in names)
 
 
 @dataclass(frozen=True, kw_only=True)
 class CatalogWarehouse(Warehouse):
-    """Keeps each of the ``published`` tables as an external table ``<namespace>.<name>``.
+    """Offers each of the ``published`` tables as ``<namespace>.<name>``.
 
-    A table is pointed at its new files only after they are written, so a failed write leaves it
-    as it was.
+    That name is a view. Every version is first written, then defined as an external table of
+    ``<namespace>_versions`` with all its partitions, and only then does one ``ALTER VIEW`` turn the
+    name to it. Whatever fails, and however columns and layout change, the name has either all the
+    old rows or all the new ones. The view also decides which version is the current one.
     """
 
     namespace: str
     published: Collection[str]
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         if not re.fullmatch(r"\w+(\.\w+)*", self.namespace):
             raise ValueError(f"not a valid namespace: {self.namespace!r}")
+        if invalid := [name for name in self.published if not re.fullmatch(r"\w+", name)]:
+            raise ValueError(f"not valid table names: {invalid}")
+
+    @classmethod
+    def over(cls, warehouse: Warehouse, namespace: str, published: Collection[str]) -> CatalogWarehouse:
+        """The same folder and settings, with some tables written and read through the catalog."""
+        settings = (warehouse.spark, warehouse.root, warehouse.by_month, warehouse.keep_versions)
+        return cls(*settings, namespace=namespace, published=published)
+
+    def _definition(self, table: str) -> dict[str, Any] | None:
+        if not self.spark.catalog.tableExists(table):
+            return None
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+
+    def _view(self, name: str) -> dict[str, Any] | None:
+        view = self._definition(f"{self.namespace}.{name}")
+        if view is not None and view["type"] != "VIEW":
+            raise ValueError(f"{self.namespace}.{name} is not a view, so it cannot be switched; rename it first")
+        return view
+
+    def _version_behind(self, name: str, text: str) -> int | None:
+        """The version that the table named at the end of ``text`` reads, if it is one of this warehouse's."""
+        if not (named := re.search(rf"(?i)\b{name}_v(\d+)_[0-9a-f]+$", text)):
+            return None
+        table = self._definition(f"{self.namespace}_versions.{named[0]}") or {}
+        return int(named[1]) if table.get("comment") == self.path(name, int(named[1])) else None
 
-    def read(self, name: str, required: Iterable[str] = ()) -> DataFrame:
+    def version(self, name: str) -> int | None:
         if name not in self.published:
-            return super().read(name, required)
+            return super().version(name)
+        return (view := self._view(name)) and self._version_behind(name, view["view_text"])
+
+    def read(self, name: str, required: Iterable[str] = (), version: int | None = None) -> DataFrame:
+        if name not in self.published or version is not None:
+            return super().read(name, required, version)
         table = self.spark.table(f"{self.namespace}.{name}")
         require_columns(table, required, name)
         return table
 
-    def replace(self, name: str, rows: DataFrame, note: Any = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, note: Any = None, compression: str | None = None) -> DataFrame:
         if name not in self.published:
-            return super().replace(name, rows, note)
-        spark, table = self.spark, f"{self.namespace}.{name}"
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {{root}}", root=self.root)
-        exists = spark.catalog.tableExists(table)
-        if exists and spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is not an external table; replacing it would discard its data")
-
-        stored = super().replace(name, rows, note)
-        if exists and not self.by_month and spark.table(table).dtypes == stored.dtypes:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {{path}}", path=self.path(name))
-        else:
-            # New columns or month folders need a new definition. Dropping the old one keeps its files.
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-            spark.catalog.createTable(table, self.path(name), "parquet")
-            if self.by_month and any(column.isPartition for column in spark.catalog.listColumns(table)):
-                spark.catalog.recoverPartitions(table)
-        spark.catalog.refreshTable(table)
+            return super().replace(name, rows, note, compression)
+        self._view(name)
+        super().replace(name, rows, note, compression)
+        return self.publish(name, next(self._finished(name)))
+
+    def publish(self, name: str, version: int) -> DataFrame:
+        """Turn a name to any finished version: a new one, one whose switch failed, or an earlier one."""
+        spark, path, (schema, partitioned_by) = self.spark, self.path(name, version), self.layout(name, version)
+        if not path_exists(spark, marker := f"{self.folder(name)}/{IN_CATALOG}"):
+            write_text(spark, marker, self.namespace)
+        # Dropping a namespace deletes its folder, so that must not hold the tables' files.
+        for namespace in (self.namespace, f"{self.namespace}_versions"):
+            location = self.folder(f"namespaces/{namespace.replace('.', '_')}")
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :location", {"location": location})
+
+        table = f"{self.namespace}_versions.{name}_v{version:06d}_{uuid4().hex[:8]}"
+        folders = f"PARTITIONED BY ({_quoted(partitioned_by)})" if partitioned_by else ""
+        definition = f"({schema.toDDL()}) USING parquet {folders} LOCATION :path COMMENT :path"
+        spark.sql(f"CREATE TABLE {table} {definition}", {"path": path})
+        if partitioned_by:
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        # CREATE OR REPLACE VIEW would drop the name before creating it again.
+        switch = "CREATE" if self._view(name) is None else "ALTER"
+        spark.sql(f"{switch} VIEW {self.namespace}.{name} AS SELECT {_quoted(schema.names)} FROM {table}")
+        if self.keep_versions:
+            self.prune(name, self.keep_versions)
         return self.read(name)
+
+    def _knows_readers(self, name: str) -> bool:
+        return self.has(name) if name in self.published else super()._knows_readers(name)
+
+    def prune(self, name: str, keep: int) -> list[str]:
+        """Also drop the obsolete versions' table definitions, which removes no file."""
+        if name in self.published and self.has(name):
+            states = self.version_states(name, keep)
+            for table in self.spark.sql(f"SHOW TABLES IN {self.namespace}_versions LIKE '{name}_v*'").collect():
+                version = self._version_behind(name, table.tableName)
+                if version is not None and states.get(version, OBSOLETE) == OBSOLETE:
+                    self.spark.sql(f"DROP TABLE {self.namespace}_versions.{table.tableName}")
+        return super().prune(name, keep)

@@ -36,12 +36,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
+def entry_names(spark: SparkSession, folder: str, only_folders: bool = False) -> list[str]:
     """The names of the files and folders in ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    entries = file_system.listStatus(location)
+    return [entry.getPath().getName() for entry in entries if not only_folders or entry.isDirectory()]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -72,13 +73,12 @@ def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(stamps)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder that does not exist yet; only such a one can be ``release``d."""
-    file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
+def claim(spark: SparkSession, folder: str) -> str:
+    """Take a path that does not exist yet for a folder of this run's own; only such a one can be ``release``d."""
+    if path_exists(spark, folder):
         raise FileExistsError(folder)
-    file_system.mkdirs(location)
     _own_folders.add(folder)
+    return folder
 
 
 def release(spark: SparkSession, folder: str) -> bool:
@@ -134,9 +134,9 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It is removed when the enclosing ``scratch_scope`` ends, or else when the application does.
     """
-    folder = f"{_shared_root(spark).rstrip('/')}/holdfast-{uuid4().hex}"
-    make_folder(spark, folder)
+    folder = claim(spark, f"{_shared_root(spark).rstrip('/')}/holdfast-{uuid4().hex}")
     file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     if (scope := _scope.get()) is not None:
         scope.append(folder)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from holdfast.sources.schemas import SCHEMAS
 
+# The tables whose rows tell on which day they became known.
+_KNOWN_SINCE = {"account_activity": "loaded_on", "receivables_daily": "business_date"}
+
 
 class MissingColumnError(ValueError):
     """A table lacks columns that a job needs."""
@@ -76,6 +80,22 @@ class Sources:
         parts = [self[table], *(conform(archive, table) for archive in archives)]
         return self.replacing(**{table: reduce(DataFrame.unionByName, parts)})
 
+    def with_named_archives(self, spark: SparkSession, archives: Mapping[str, Sequence[str]]) -> Sources:
+        """``with_archives`` for each source table, given by their full names in the catalog."""
+        sources = self
+        for table, names in archives.items():
+            sources = sources.with_archives(table, *map(spark.table, names))
+        return sources
+
+    def as_known_on(self, day: date) -> Sources:
+        """The same sources without the activity and receivables that arrived later, to repeat an earlier run."""
+
+        def load(name: str) -> DataFrame:
+            rows = self[name]
+            return rows.where(rows[_KNOWN_SINCE[name]] <= day) if name in _KNOWN_SINCE else rows
+
+        return Sources(load)
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             self._opened[table] = conform(self._load(table), table)

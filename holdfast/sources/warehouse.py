@@ -7,6 +7,8 @@ import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.sources.delimited import write_delimited
-from holdfast.sources.storage import entry_names, path_exists, read_text, scratch_folder, write_text
+from holdfast.sources.storage import claim, entry_names, path_exists, read_text, release, scratch_folder, write_text
 from holdfast.sources.tables import require_columns
 
 _MONTH_COLUMNS = ("cohort_month", "month_end")
 
-_NOTE, _FINISHED = "_NOTE.json", "_FINISHED"
+# The small files in a version's folder.
+_NOTE, _LAYOUT, _BUILDS_ON, _FINISHED = "_NOTE.json", "_LAYOUT.json", "_BUILDS_ON.json", "_FINISHED"
+
+# Lies beside the versions of a table that a catalog refers to.
+IN_CATALOG = "_IN_CATALOG"
+
+OBSOLETE = "obsolete"
 
 
 class MissingArtifactError(FileNotFoundError):
@@ -30,18 +38,26 @@ class MissingArtifactError(FileNotFoundError):
 class Warehouse:
     """Named artifacts below ``root``, on any file system that Spark can reach.
 
-    Nothing is overwritten or deleted. An artifact is replaced by writing a new version folder,
+    Nothing is overwritten. An artifact is replaced by writing a new version folder,
     ``<name>/v000002``, which counts only once it is marked as finished. A failed write therefore
     leaves the earlier version in place, and readers are never disturbed. One job at a time may
     write an artifact.
 
-    With ``by_month``, monthly tables get one folder per month. That pays off once a month fills
-    files of its own, because readers of a single month then skip the rest.
+    Attributes:
+        by_month: Give monthly tables one folder per month. That pays off once a month fills files
+            of its own, because readers of a single month then skip the rest.
+        keep_versions: ``prune`` down to so many versions after every write. It is at least 2, so
+            that whoever is reading the version before can finish.
     """
 
     spark: SparkSession
     root: str
     by_month: bool = False
+    keep_versions: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.keep_versions is not None and self.keep_versions < 2:
+            raise ValueError("keep at least the current version and the one before")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -54,13 +70,27 @@ class Warehouse:
             raise ValueError(f"not a valid artifact name: {name!r}")
         return f"{self.root.rstrip('/')}/{name}"
 
+    def artifacts(self, below: str = "") -> Iterator[str]:
+        """The names of everything that has versions, finished or not."""
+        for entry in sorted(entry_names(self.spark, self.folder(below) if below else self.root, only_folders=True)):
+            if re.fullmatch(r"\w+", entry):
+                name = f"{below}/{entry}".lstrip("/")
+                yield from [name] if self._begun(name) else self.artifacts(name)
+
     def _begun(self, name: str) -> list[int]:
         entries = entry_names(self.spark, self.folder(name))
         return sorted((int(entry[1:]) for entry in entries if re.fullmatch(r"v\d{6,}", entry)), reverse=True)
 
+    def _is_finished(self, name: str, version: int) -> bool:
+        return path_exists(self.spark, f"{self.path(name, version)}/{_FINISHED}")
+
     def _finished(self, name: str) -> Iterator[int]:
         """The finished versions, newest first."""
-        return (n for n in self._begun(name) if path_exists(self.spark, f"{self.path(name, n)}/{_FINISHED}"))
+        return (version for version in self._begun(name) if self._is_finished(name, version))
+
+    def _recorded(self, name: str, version: int | None, file: str) -> Any:
+        path = f"{self.path(name, version)}/{file}"
+        return json.loads(read_text(self.spark, path)) if path_exists(self.spark, path) else None
 
     def version(self, name: str) -> int | None:
         """The number of the current version; it rises with every replacement."""
@@ -77,48 +107,110 @@ class Warehouse:
 
     def note(self, name: str, version: int | None = None) -> Any:
         """What the writer of a version, by default the current one, noted about it."""
-        return json.loads(read_text(self.spark, f"{self.path(name, version)}/{_NOTE}"))
+        return self._recorded(name, version, _NOTE)
 
     @contextmanager
-    def new_version(self, name: str, note: Any = None) -> Iterator[str]:
-        """A folder to write to. It becomes the current version if the block ends without an error."""
-        path = self.path(name, max(self._begun(name), default=0) + 1)
+    def new_version(self, name: str, note: Any = None, builds_on: Iterable[int] = ()) -> Iterator[str]:
+        """A folder to write to. It becomes the current version if the block ends without an error.
+
+        ``builds_on`` names all earlier versions whose files the new one needs.
+        """
+        path = claim(self.spark, self.path(name, max(self._begun(name), default=0) + 1))
         yield path
         write_text(self.spark, f"{path}/{_NOTE}", json.dumps(note))
+        write_text(self.spark, f"{path}/{_BUILDS_ON}", json.dumps(sorted(builds_on)))
         write_text(self.spark, f"{path}/{_FINISHED}", "")
-
-    def read(self, name: str, required: Iterable[str] = ()) -> DataFrame:
-        """A table stored by ``replace``."""
-        table = self.spark.read.parquet(self.path(name))
+        if self.keep_versions:
+            self.prune(name, self.keep_versions)
+
+    def layout(self, name: str, version: int | None = None) -> tuple[StructType, list[str]]:
+        """The columns of a table stored by ``replace``, and those that its folders are named for."""
+        if version is not None and not self._is_finished(name, version):
+            raise MissingArtifactError(f"{self.path(name, version)} is absent or unfinished")
+        if (layout := self._recorded(name, version, _LAYOUT)) is not None:
+            return StructType.fromJson(layout["schema"]), layout["partitioned_by"]
+        path = self.path(name, version)
+        folders = {entry.partition("=")[0] for entry in entry_names(self.spark, path) if "=" in entry}
+        return self.spark.read.parquet(path).schema, sorted(folders)
+
+    def read(self, name: str, required: Iterable[str] = (), version: int | None = None) -> DataFrame:
+        """A table stored by ``replace``. The frame keeps to its version, by default the one current now."""
+        version = version or self.version(name)
+        schema, _ = self.layout(name, version)
+        table = self.spark.read.schema(schema).parquet(self.path(name, version))
         require_columns(table, required, name)
-        return table
+        return table if table.columns == schema.names else table.select(*schema.names)
 
-    def replace(self, name: str, rows: DataFrame, note: Any = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, note: Any = None, compression: str | None = None) -> DataFrame:
         """Replace a table as a whole and return its stored rows."""
         months = [column for column in _MONTH_COLUMNS if self.by_month and column in rows.columns]
         with self.new_version(name, note) as path:
-            (rows.hint("rebalance", *months) if months else rows).write.parquet(path, partitionBy=months)
-        stored = self.spark.read.schema(rows.schema).parquet(path)
-        return stored.select(*rows.columns) if months else stored
+            arranged = rows.hint("rebalance", *months) if months else rows
+            arranged.write.parquet(path, partitionBy=months, compression=compression)
+            layout = {"schema": rows.schema.toNullable().jsonValue(), "partitioned_by": months}
+            write_text(self.spark, f"{path}/{_LAYOUT}", json.dumps(layout))
+        return self.read(name, version=next(self._finished(name)))
+
+    def _partition_versions(self, name: str) -> dict[str, int]:
+        """The folder name of each partition, and the newest version that holds it."""
+        newest: dict[str, int] = {}
+        for version in self._finished(name):
+            for entry in entry_names(self.spark, self.path(name, version)):
+                if entry.startswith("part="):
+                    newest.setdefault(entry, version)
+        return newest
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace the partitions for which ``rows`` has a value in ``column``; keep the others.
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, covering: Iterable[date] = ()) -> None:
+        """Replace the partitions for which ``rows`` has a date in ``column``; keep the others.
 
-        The new version holds only these partitions, so earlier versions stay in use.
+        The dates in ``covering`` are replaced even if they have no rows now. The new version holds
+        only the replaced partitions, so earlier versions stay in use.
         """
-        with self.new_version(name) as path:
+        covered = {f"part={day}" for day in covering}
+        others = {version for entry, version in self._partition_versions(name).items() if entry not in covered}
+        with self.new_version(name, None, others) as path:
             rows.withColumn("part", F.col(column)).hint("rebalance", "part").write.parquet(path, partitionBy="part")
+            for entry in covered.difference(entry_names(self.spark, path)):
+                write_text(self.spark, f"{path}/{entry}/_EMPTY", "")
 
-    def read_partitions(self, name: str, schema: StructType) -> DataFrame:
+    def read_partitions(self, name: str, schema: StructType | str) -> DataFrame:
         """A table kept by ``replace_partitions``; empty until its first rows are written."""
-        newest: dict[str, str] = {}
-        for path in (self.path(name, version) for version in self._finished(name)):
-            for entry in entry_names(self.spark, path):
-                if entry.startswith("part="):
-                    newest.setdefault(entry, f"{path}/{entry}")
-        return self.spark.read.schema(schema).parquet(*newest.values())
+        folders = [f"{self.path(name, version)}/{entry}" for entry, version in self._partition_versions(name).items()]
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def export_csv(self, name: str, rows: DataFrame) -> None:
         """Replace the CSV export ``exports/<name>``."""
         with self.new_version(f"exports/{name}") as path:
             write_delimited(rows, path)
+
+    def _knows_readers(self, name: str) -> bool:
+        """Whether readers are on the ``version`` that this warehouse takes for the current one."""
+        return not path_exists(self.spark, f"{self.folder(name)}/{IN_CATALOG}")
+
+    def version_states(self, name: str, keep: int) -> dict[int, str]:
+        """Why each version must stay if the ``keep`` latest are to remain readable, or that it need not.
+
+        A version is ``current``; ``retained`` as one of the others to keep; ``needed`` by one of
+        those; ``pending`` because it is newer and may still be written; ``unknown`` where only a
+        catalog can tell which one is read; or else ``obsolete``, as failed writes soon are.
+        """
+        if keep < 1:
+            raise ValueError("the current version is always kept")
+        begun, current = self._begun(name), self.version(name) or 0
+        if not self._knows_readers(name):
+            return dict.fromkeys(begun, "unknown")
+        states = {version: "pending" if version > current else OBSOLETE for version in begun}
+        kept = list(islice((version for version in self._finished(name) if version <= current), keep))
+        for version in kept:
+            bases = self._recorded(name, version, _BUILDS_ON)
+            states |= {base: "needed" for base in (begun if bases is None else bases) if base < version}
+        return states | {version: "current" if version == current else "retained" for version in kept}
+
+    def prune(self, name: str, keep: int) -> list[str]:
+        """Remove the obsolete versions that this run wrote, and return the folders of the other obsolete ones.
+
+        What earlier runs stored is never deleted here; its owner can safely delete the returned folders.
+        """
+        states = self.version_states(name, keep)
+        folders = [self.path(name, version) for version, state in states.items() if state == OBSOLETE]
+        return [folder for folder in folders if not release(self.spark, folder)]

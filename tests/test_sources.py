@@ -6,9 +6,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.session import switched_on
 from holdfast.sources import delimited
 from holdfast.sources.catalog import CatalogWarehouse
-from holdfast.sources.storage import materialize, scratch_folder
+from holdfast.sources.storage import materialize, release, scratch_folder, scratch_scope
 from holdfast.sources.tables import MissingColumnError, Sources, conform
 from holdfast.sources.warehouse import MissingArtifactError, Warehouse
 from tests.support import month, source, sources, table, tuples, values
@@ -138,7 +139,7 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
     spark.sql("CREATE NAMESPACE taken LOCATION {path}", path=str(tmp_path))
     spark.range(3).write.saveAsTable("taken.panel")
     catalog = CatalogWarehouse(spark, f"{tmp_path}/own", namespace="taken", published=["panel"])
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(ValueError, match="not a view"):
         catalog.replace("panel", spark.range(1))
     assert spark.table("taken.panel").count() == 3
 
@@ -152,6 +153,12 @@ def test_replacing_partitions_keeps_the_others(warehouse):
     assert tuples(stored) == [(month(0), "a"), (month(1), "c")]
 
 
+def test_a_covered_partition_that_has_become_empty_loses_its_old_rows(warehouse):
+    warehouse.replace_partitions("history", table(MONTHLY, [(month(n), "a") for n in range(3)]), "cohort_month")
+    warehouse.replace_partitions("history", table(MONTHLY, [(month(1), "b")]), "cohort_month", [month(0), month(1)])
+    assert tuples(warehouse.read_partitions("history", MONTHLY)) == [(month(1), "b"), (month(2), "a")]
+
+
 @pytest.mark.parametrize("name", ["", ".", "../elsewhere", "/root", "a//b"])
 def test_artifact_names_stay_inside_the_warehouse(warehouse, name):
     with pytest.raises(ValueError, match="artifact name"):
@@ -170,3 +177,22 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scope_releases_its_own_scratch_folders_and_nothing_else(spark, tmp_path):
+    outer = scratch_folder(spark)
+    with pytest.raises(OSError, match="made-up failure"), scratch_scope(spark):
+        inner = scratch_folder(spark)
+        raise OSError("made-up failure")
+    assert [Path(urlparse(folder).path).exists() for folder in (outer, inner)] == [True, False]
+    assert not release(spark, str(tmp_path)) and tmp_path.exists()
+
+
+def test_a_setting_stays_on_until_the_last_of_two_overlapping_blocks_ends(spark):
+    setting = "spark.sql.cbo.enabled"
+    first, second = switched_on(spark, setting), switched_on(spark, setting)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
