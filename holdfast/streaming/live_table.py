@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,8 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from holdfast.sources.schemas import SCHEMAS
+from holdfast.sources.storage import path_exists, read_text
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.feeds import Feed
+from holdfast.streaming.key_index import KEYS_PER_FILE, stored_near, write_keys
+
+
+class LostProgressError(RuntimeError):
+    """The record of which files a live table has taken in is gone, and taking them again would double rows."""
 
 
 @dataclass(frozen=True)
@@ -24,14 +31,15 @@ class LiveTable:
     ``fan_in`` layers hold equally many batches they are written as one, so their number, and the
     number of times that a row is rewritten, grow only logarithmically.
 
-    The keys of rows that could be delivered again are stored with the layers, in order of their
-    month, and a batch looks up only its own months. Spark holds no state, so no row is ever too
-    late and memory does not grow with the history.
+    The keys of rows that could be delivered again are indexed with the layers, by month and key,
+    and a batch reads only the files of ``keys_per_file`` keys that may hold one of its own. Spark
+    holds no state, so no row is ever too late and memory does not grow with the history.
     """
 
     warehouse: Warehouse
     feed: Feed
     fan_in: int = 8
+    keys_per_file: int = KEYS_PER_FILE
 
     def __post_init__(self) -> None:
         if self.fan_in < 2:
@@ -42,16 +50,27 @@ class LiveTable:
         no_rows = self.warehouse.spark.read.schema(SCHEMAS[self.feed.source]).parquet()
         return self.feed.merge(self.feed.prepare(no_rows)).schema
 
-    def _state(self) -> tuple[int | None, list[Sequence[int]]]:
-        """The last batch taken in, and each layer's version and number of batches, oldest first."""
+    @property
+    def _progress(self) -> str:
+        return self.warehouse.folder(f"streams/{self.feed.table}")
+
+    def _stream_id(self) -> str | None:
+        """The id that Spark gave the stream. Batch numbers mean something only together with it."""
+        spark, path = self.warehouse.spark, f"{self._progress}/metadata"
+        return json.loads(read_text(spark, path))["id"] if path_exists(spark, path) else None
+
+    def _state(self) -> tuple[tuple[str, int] | None, list[Sequence[int]]]:
+        """The stream id and number of the last batch, and each layer's version and number of batches, oldest first."""
         if (version := self.warehouse.version(self.feed.table)) is None:
             return None, []
         note = self.warehouse.note(self.feed.table, version)
-        return note["batch_id"], [*note["earlier_layers"], (version, note["batches"])]
+        return (note["stream_id"], note["batch_id"]), [*note["earlier_layers"], (version, note["batches"])]
+
+    def _folders(self, layers: Sequence[Sequence[int]], part: str) -> list[str]:
+        return [f"{self.warehouse.path(self.feed.table, version)}/{part}" for version, _ in layers]
 
     def _read(self, layers: Sequence[Sequence[int]], part: str, schema: StructType) -> DataFrame:
-        paths = [f"{self.warehouse.path(self.feed.table, version)}/{part}" for version, _ in layers]
-        return self.warehouse.spark.read.schema(schema).parquet(*paths)
+        return self.warehouse.spark.read.schema(schema).parquet(*self._folders(layers, part))
 
     def _keys(self, rows: DataFrame) -> DataFrame:
         moment = F.col(self.feed.copy_time)
@@ -59,12 +78,10 @@ class LiveTable:
         return rows.select(month.alias("key_month"), *self.feed.copy_key)
 
     def _without_copies(self, batch: DataFrame, layers: Sequence[Sequence[int]]) -> DataFrame:
-        key, keys = list(self.feed.copy_key), self._keys(batch)
         if not layers:
             return batch.distinct()
-        months = keys.agg(F.collect_set("key_month")).first()[0]
-        seen = self._read(layers, "keys", keys.schema).where(F.col("key_month").isin(months))
-        return batch.distinct().join(seen, key, "left_anti")
+        seen = stored_near(self._keys(batch), self._folders(layers, "keys"))
+        return batch.distinct().join(seen, list(self.feed.copy_key), "left_anti")
 
     def read(self) -> DataFrame:
         """The rows as of the last finished batch."""
@@ -73,14 +90,18 @@ class LiveTable:
     def start(self, arrivals: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
         """Follow the Parquet files that appear in ``arrivals``, resuming where the last run ended.
 
-        The stream ends when it has caught up, unless it is given an ``interval`` to poll at.
+        The stream ends when it has caught up, unless it is given an ``interval`` to poll at. If its
+        progress was lost, it reads all files again where it can recognize copies, and refuses otherwise.
         """
+        last_batch, _ = self._state()
+        if last_batch and last_batch[0] != self._stream_id() and not self.feed.copy_key:
+            raise LostProgressError(f"restore {self._progress}, or rebuild {self.feed.table} in another folder")
         reader = self.warehouse.spark.readStream.schema(SCHEMAS[self.feed.source])
         rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", self.warehouse.folder(f"streams/{self.feed.table}"))
+            .option("checkpointLocation", self._progress)
             .trigger(**trigger)
             .start()
         )
@@ -96,17 +117,17 @@ class LiveTable:
         A layer's rows, keys and batch number take effect together. After a crash Spark repeats the
         batch, which is then either known already or written anew.
         """
-        feed, (last_batch, layers) = self.feed, self._state()
-        if batch_id == last_batch:
+        feed, stream_id, (last_batch, layers) = self.feed, self._stream_id(), self._state()
+        if (stream_id, batch_id) == last_batch:
             return
         kept, batches, others = len(layers), 1, self.fan_in - 1
         while kept >= others and layers[kept - others][1] == batches:
             kept, batches = kept - others, batches * self.fan_in
-        note = {"batch_id": batch_id, "batches": batches, "earlier_layers": layers[:kept]}
+        note = {"stream_id": stream_id, "batch_id": batch_id, "batches": batches, "earlier_layers": layers[:kept]}
 
         fresh = self._without_copies(batch, layers).persist() if feed.copy_key else batch
         try:
-            with self.warehouse.new_version(feed.table, note) as path:
+            with self.warehouse.new_version(feed.table, note, [version for version, _ in layers[:kept]]) as path:
                 rows = feed.merge(feed.prepare(fresh))
                 if absorbed := layers[kept:]:
                     rows = feed.merge(rows.unionByName(self._read(absorbed, "rows", self._schema)))
@@ -114,6 +135,6 @@ class LiveTable:
                 if feed.copy_key:
                     keys = self._keys(fresh)
                     keys = keys.unionByName(self._read(absorbed, "keys", keys.schema))
-                    keys.sortWithinPartitions(*keys.columns).write.parquet(f"{path}/keys")
+                    write_keys(keys, f"{path}/keys", self.keys_per_file)
         finally:
             fresh.unpersist()

@@ -1,4 +1,7 @@
+import random
+import shutil
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -6,8 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.sources.warehouse import Warehouse
-from holdfast.streaming import feeds
-from holdfast.streaming.live_table import LiveTable
+from holdfast.streaming import feeds, live_table
+from holdfast.streaming.key_index import stored_near, write_keys
+from holdfast.streaming.live_table import LiveTable, LostProgressError
+from tests import support
 from tests.support import month, source, tuples
 
 ACCOUNT = "9100000000001"
@@ -118,3 +123,58 @@ def test_mean_sentiment_weighs_calls_across_batches(warehouse, deliver):
     assert tuples(deliver(table, [call(1, "n/a")]), *shown) == [(1, 0, 0, 20)]
     current = deliver(table, [call(2, "-10"), call(3, "20")], [call(3, "20"), call(4, "80")])
     assert tuples(current, *shown) == [(4, 3, 1, 30)]
+
+
+def test_a_lookup_opens_exactly_the_files_whose_range_holds_one_of_its_keys(spark, tmp_path):
+    chance, columns, folders = random.Random(0), "id long, feed string", [f"{tmp_path}/{name}" for name in "abc"]
+
+    def drawn(count):
+        numbers = [chance.randrange(-(2**63), 2**63) >> chance.choice([0, 58]) for _ in range(count)]
+        return [(number, chance.choice("aé")) for number in numbers]
+
+    layers = [drawn(200), drawn(50), []]
+    for folder, keys in zip(folders, layers, strict=True):
+        write_keys(support.table(columns, [*keys, (None, "a")]), folder, keys_per_file=10)
+    files = {}
+    for *key, file in spark.read.parquet(*folders).select("*", "_metadata.file_path").collect():
+        files.setdefault(file, []).append(tuple(key))
+    assert max(map(len, files.values())) == 10
+    for wanted in (drawn(3) + layers[0][:3], [min(layers[0]), max(layers[1])], [(2**63 - 1, "z")], []):
+        near = [key for keys in files.values() if any(min(keys) <= one <= max(keys) for one in wanted) for key in keys]
+        assert tuples(stored_near(support.table(columns, wanted), folders)) == sorted(near)
+
+
+def test_a_small_batch_reads_a_small_part_of_its_months_keys(warehouse, deliver, monkeypatch):
+    read = []
+    monkeypatch.setattr(live_table, "stored_near", lambda *given: read.append(stored_near(*given)) or read[-1])
+
+    def attempts(*numbers):
+        return [(number, "a", "X", "2024-01-09") for number in numbers]
+
+    table = LiveTable(warehouse, feeds.monthly_declines(), keys_per_file=100)
+    current = deliver(table, attempts(*range(3_000)), attempts(1_234, 3_000), attempts(3_001, 3_002))
+    assert tuples(current, "attempts") == [(3_003,)]
+    assert [keys.count() for keys in read] == [100, 0]
+
+
+def test_lost_progress_never_doubles_rows(warehouse, deliver, tmp_path):
+    sums = LiveTable(warehouse, feeds.credit_risk())
+    deliver(sums, [{"account_id": "a", "business_date": month(0), "aged_balance": 5}])
+    shutil.rmtree(warehouse.folder("streams"))
+    with pytest.raises(LostProgressError):
+        deliver(sums)
+    assert tuples(sums.read(), "exposure") == [(5,)]
+
+    shutil.rmtree(tmp_path / "in")
+    counts = LiveTable(warehouse, feeds.monthly_declines())
+    deliver(counts, [(1, "a", "X", "2024-01-01")])
+    shutil.rmtree(warehouse.folder("streams"))
+    source("card_authorizations", [(2, "a", "X", "2024-01-02")]).write.parquet(f"{tmp_path}/in", mode="append")
+    assert tuples(counts.catch_up(f"{tmp_path}/in"), "attempts") == [(2,)]
+
+
+def test_merged_layers_are_pruned_and_those_in_use_stay(warehouse, deliver):
+    table = LiveTable(replace(warehouse, keep_versions=2), feeds.monthly_declines(), fan_in=2)
+    current = deliver(table, *[[(number % 4, "a", "X", "2024-01-01")] for number in range(5)])
+    assert tuples(current, "attempts") == [(4,)]
+    assert warehouse.version_states(table.feed.table, keep=1) == {4: "needed", 5: "current"}
