@@ -10,8 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.jobs import monthly, profiling, publishing, scoring, stages, training
+from holdfast.jobs import monthly, outcomes, profiling, publishing, restatement, retention, scoring, stages, training
 from holdfast.ml.model import Boosting
+from holdfast.operators.call_audit import call_feed_audit
 from holdfast.operators.prioritization import MIN_OUTREACH_VOLUME
 from holdfast.operators.profiling import candidate_features
 from holdfast.operators.quality import validate_sources
@@ -20,7 +21,9 @@ from holdfast.panels import MASTER
 from holdfast.periods import DEFAULT_CALENDAR, DEFAULT_HORIZON, HORIZONS, Calendar
 from holdfast.plans import named_queries
 from holdfast.session import build_session
+from holdfast.sources.catalog import CatalogWarehouse
 from holdfast.sources.delimited import read_program_tiers
+from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming import feeds
@@ -44,18 +47,29 @@ _FEEDS: dict[str, Callable[[Sources, Calendar], feeds.Feed]] = {
 }
 
 
+def _open_sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
+    if options.source_namespace:
+        sources = Sources.from_catalog(spark, options.source_namespace)
+    else:
+        sources = Sources.from_folder(spark, options.sources)
+    sources = sources.replacing(**{source: spark.table(name) for source, name in options.table})
+    for source, name in options.archive:
+        sources = sources.with_archives(source, spark.table(name))
+    if options.tier_file:
+        sources = sources.replacing(program_tiers=read_program_tiers(spark, options.tier_file))
+    return sources.as_known_on(options.run_date) if options.as_known_then else sources
+
+
 class Commands:
     """One method per command. Each returns the rows to show when it is done."""
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
         self.options = options
-        self.warehouse = Warehouse(spark, options.target, options.by_month)
-        dates = {name: getattr(options, name) for name in _CALENDAR_OPTIONS}
-        self.calendar = Calendar(options.run_date, **dates)
-        self.sources = Sources.from_folder(spark, options.sources)
-        if options.tier_file:
-            tiers = read_program_tiers(spark, options.tier_file)
-            self.sources = self.sources.replacing(program_tiers=tiers)
+        self.warehouse = Warehouse(spark, options.target, options.by_month, options.keep_versions)
+        if "run_date" in options:
+            dates = {name: getattr(options, name) for name in _CALENDAR_OPTIONS}
+            self.calendar = Calendar(options.run_date, **dates)
+            self.sources = _open_sources(spark, options)
 
     def _boosting(self) -> Boosting:
         return Boosting(self.options.trees, max_training_rows=self.options.max_training_rows)
@@ -64,6 +78,13 @@ class Commands:
         """Count the source rows that jobs would drop or count twice."""
         return validate_sources(self.sources)
 
+    def audit(self) -> DataFrame:
+        """Account for every phone record, and store why calls miss the call history."""
+        calls, cases = self.sources["voice_calls"], self.sources["support_cases"]
+        audit = self.warehouse.replace("call_feed_audit", call_feed_audit(calls, cases, self.calendar.call_cutover))
+        self.warehouse.export_csv("call_feed_audit", audit.orderBy("feed", "period"))
+        return audit.orderBy("period", "feed", ascending=False)
+
     def build(self) -> DataFrame:
         """Rebuild the stage tables, from attrition status to model features."""
         first_stage = self.options.first_stage
@@ -98,6 +119,28 @@ class Commands:
         history = scoring.backfill_score_history(self.sources, self.warehouse, self.calendar, self.options.horizon)
         return history.groupBy("cohort_month").count().orderBy("cohort_month", ascending=False)
 
+    def outcomes(self) -> DataFrame:
+        """Measure how often the risk tiers and escalations of the score history came true."""
+        measured = outcomes.escalation_outcomes(self.warehouse, self.calendar, self.options.horizon)
+        return measured.where("period = 'All'").orderBy("tier", "escalation")
+
+    def restate(self) -> DataFrame:
+        """Replace the published status table and report how past statuses changed."""
+        changes = restatement.republish_status(self.sources, self.warehouse, self.calendar, self.options.name)
+        return changes.where("old_status != new_status").orderBy("month_end", "orgs", ascending=False)
+
+    def restore(self) -> DataFrame:
+        """Turn a published name to another stored version of its table."""
+        namespace, _, table = self.options.name.rpartition(".")
+        return CatalogWarehouse.over(self.warehouse, namespace, [table]).publish(table, self.options.version)
+
+    def retention(self) -> DataFrame:
+        """List the stored versions, and export those that can be deleted."""
+        namespace = self.options.namespace
+        warehouse = publishing.in_catalog(self.warehouse, namespace) if namespace else self.warehouse
+        versions = retention.review_versions(warehouse, self.options.keep)
+        return versions.groupBy("state").agg({"*": "count", "bytes": "sum"}).orderBy("state")
+
     def publish(self) -> DataFrame:
         """Rebuild the stages and the outreach list as catalog tables, with the stored models."""
         options = self.options
@@ -128,7 +171,9 @@ class Commands:
 
     def query(self) -> DataFrame:
         """Run a ready-made query and store its result as queries/<name>."""
-        name = self.options.name
+        options, name = self.options, self.options.name
+        if not options.sources or options.table or options.archive or options.as_known_then:
+            raise ValueError("a ready-made query reads the folder given as --sources, and nothing else")
         query = named_queries()[name]
         is_dated = "calendar" in inspect.signature(query).parameters
         dates = {"calendar": self.calendar} if is_dated else {}
@@ -136,10 +181,29 @@ class Commands:
         return self.warehouse.replace(f"queries/{name}", rows)
 
 
+def _source_and_name(text: str) -> tuple[str, str]:
+    source, _, name = text.partition("=")
+    if source not in SCHEMAS or not name:
+        raise argparse.ArgumentTypeError(f"expected SOURCE=NAME with one of these sources: {', '.join(SCHEMAS)}")
+    return source, name
+
+
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--sources", required=True, help="folder of the raw Parquet tables")
-    shared.add_argument("--target", required=True, help="folder for tables, models and exports")
+    storage = argparse.ArgumentParser(add_help=False)
+    storage.add_argument("--target", required=True, help="folder for tables, models and exports")
+    storage.add_argument("--by-month", action="store_true", help="partition tables by month")
+    storage.add_argument("--keep-versions", type=int, help="remove this run's own versions beyond so many")
+
+    shared = argparse.ArgumentParser(add_help=False, parents=[storage])
+    origin = shared.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--sources", help="folder of the raw Parquet tables")
+    origin.add_argument("--source-namespace", help="catalog namespace of the raw tables")
+    named = {"type": _source_and_name, "action": "append", "default": [], "metavar": "SOURCE=NAME"}
+    shared.add_argument("--table", **named, help="catalog table to read in place of a source table")
+    shared.add_argument("--archive", **named, help="catalog table whose rows count with a source table's")
+    shared.add_argument(
+        "--as-known-then", action="store_true", help="leave out activity and receivables from after the run date"
+    )
     shared.add_argument(
         "--run-date", required=True, type=date.fromisoformat, help="day the sources were extracted"
     )
@@ -150,15 +214,16 @@ def _parser() -> argparse.ArgumentParser:
             default=getattr(DEFAULT_CALENDAR, name),
             help=f"{meaning} (default: %(default)s)",
         )
-    shared.add_argument("--by-month", action="store_true", help="partition tables by month")
     shared.add_argument("--tier-file", help="tab-separated list to use for the program tiers")
 
     parser = argparse.ArgumentParser(prog="holdfast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(method: Callable[[Commands], DataFrame]) -> argparse.ArgumentParser:
+    def command(
+        method: Callable[[Commands], DataFrame], options: argparse.ArgumentParser = shared
+    ) -> argparse.ArgumentParser:
         about = method.__doc__
-        added = commands.add_parser(method.__name__, parents=[shared], help=about, description=about)
+        added = commands.add_parser(method.__name__, parents=[options], help=about, description=about)
         added.set_defaults(method=method)
         return added
 
@@ -167,12 +232,15 @@ def _parser() -> argparse.ArgumentParser:
     train, score, run = command(Commands.train), command(Commands.score), command(Commands.run)
     backfill, publish = command(Commands.backfill), command(Commands.publish)
     stream, query = command(Commands.stream), command(Commands.query)
+    command(Commands.audit)
+    looking_back, restate = command(Commands.outcomes), command(Commands.restate)
+    restore, review = command(Commands.restore, storage), command(Commands.retention, storage)
 
     build.add_argument("--first-stage", type=int, default=1, help="keep the stages before this one")
     profile.add_argument("--all-features", action="store_true", help="rate all of the master table")
     profile.add_argument("--max-negatives", type=int, help="thin out the negative training rows")
     train.add_argument("--kinds", nargs="+", choices=EVENT_STATUSES, default=["HARD", "SILENT"])
-    for modelling in (train, score, run, backfill, publish):
+    for modelling in (train, score, run, backfill, publish, looking_back):
         modelling.add_argument("--horizon", type=int, choices=HORIZONS, default=DEFAULT_HORIZON)
     for fitting in (train, run):
         fitting.add_argument("--exclude", help="CSV list of organizations not to train on")
@@ -183,6 +251,11 @@ def _parser() -> argparse.ArgumentParser:
         listing.add_argument(
             "--min-volume", type=float, default=MIN_OUTREACH_VOLUME, help="least gallons to contact"
         )
+    for switching in (restate, restore):
+        switching.add_argument("name", help="full name of the published table, as in retention.org_status")
+    restore.add_argument("version", type=int)
+    review.add_argument("--keep", type=int, default=2, help="versions to keep readable (default: %(default)s)")
+    review.add_argument("--namespace", help="catalog namespace in which tables of the target are published")
     stream.add_argument("feed", choices=_FEEDS)
     stream.add_argument("--arrivals", required=True, help="folder in which new files appear")
     stream.add_argument("--interval", help="keep running and poll this often, as in '5 minutes'")

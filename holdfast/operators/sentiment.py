@@ -7,6 +7,8 @@ system and by the customer's CRM id in the new one. ``feed`` and ``link_id`` are
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from holdfast.sources.tables import Sources
 
 CALL_KEY = ["call_id", "feed"]
 CALL_TOTALS = ("calls", "scored_calls", "poor_calls", "sentiment_sum")
-_LINK = ["feed", "link_id"]
+LINK = ["feed", "link_id"]
 
 # Shorter calls are hang-ups and transfers, whose scores mean nothing.
 MIN_CALL_SECONDS = 60
@@ -47,31 +49,42 @@ def is_fleet_account() -> Column:
     return number.startswith(FLEET_ACCOUNT_PREFIX) & (F.length(number) == FLEET_ACCOUNT_LENGTH)
 
 
+def call_fields() -> dict[str, Column]:
+    """A record's link, month and length, which each system keeps in its own way."""
+
+    def by_feed(old: str, new: Column) -> Column:
+        return F.when(F.col("feed") == "new", new).otherwise(F.col(old))
+
+    return {
+        "link_id": by_feed("case_id", F.col("crm_account_id")),
+        "call_month": month_of(by_feed("started_at", F.col("created_at"))),
+        "call_seconds": by_feed("duration_seconds", seconds_apart("ended_at", "started_at")),
+    }
+
+
+def call_requirements(cutover: date) -> dict[str, Column]:
+    """What a record must meet to be a real conversation, each under the name of its failure. Null fails."""
+    is_old, is_new = (F.col("feed") == feed for feed in ("old", "new"))
+    return {
+        "wrong_era": (is_old & (F.col("started_at") < cutover)) | (is_new & (F.col("created_at") >= cutover)),
+        "other_queue": is_old | F.col("queue_name").contains(FLEET_QUEUE),
+        "unscored": F.isnotnull("score"),
+        "too_short": call_fields()["call_seconds"] >= MIN_CALL_SECONDS,
+    }
+
+
 def scored_calls(voice_calls: DataFrame, cutover: date) -> DataFrame:
     """Both systems' real conversations in one shape, each system for its side of the cutover.
 
     Copies of a call are still in the result.
     """
-    is_old = F.col("feed") == "old"
-    from_old = is_old & (F.col("started_at") < cutover)
-    from_new = (
-        (F.col("feed") == "new")
-        & (F.col("created_at") >= cutover)
-        & F.col("queue_name").contains(FLEET_QUEUE)
-    )
-
-    def by_feed(old: str, new: Column) -> Column:
-        return F.when(is_old, F.col(old)).otherwise(new)
-
-    calls = voice_calls.where(F.col("score").isNotNull() & (from_old | from_new)).select(
+    calls = voice_calls.where(reduce(and_, call_requirements(cutover).values())).select(
         *CALL_KEY,
-        by_feed("case_id", F.col("crm_account_id")).alias("link_id"),
-        month_of(by_feed("started_at", F.col("created_at"))).alias("call_month"),
+        *[field.alias(name) for name, field in call_fields().items()],
         "started_at",
-        by_feed("duration_seconds", seconds_apart("ended_at", "started_at")).alias("call_seconds"),
         parse_whole("score").alias("sentiment"),
     )
-    return calls.where((F.col("call_seconds") >= MIN_CALL_SECONDS) & F.isnotnull("link_id"))
+    return calls.where(F.isnotnull("link_id"))
 
 
 def account_links(cases: DataFrame) -> DataFrame:
@@ -87,7 +100,7 @@ def unified_calls(voice_calls: DataFrame, cases: DataFrame, cutover: date) -> Da
     sentiment = F.col("sentiment")
     tiers = [(sentiment <= highest, tier) for tier, highest in SENTIMENT_TIERS.items()]
     tier = first_match([*tiers, (sentiment.isNotNull(), BEST_TIER)])
-    return grid_join(calls, account_links(cases), _LINK).select(
+    return grid_join(calls, account_links(cases), LINK).select(
         *CALL_KEY,
         "account_id",
         "call_month",
@@ -109,13 +122,13 @@ def account_call_totals(calls: DataFrame, links: DataFrame, *periods: str) -> Da
     Calls are added up per link before they meet the accounts, so a customer with many calls and
     many accounts costs their sum, not their product.
     """
-    per_link = calls.groupBy(*_LINK, *periods).agg(
+    per_link = calls.groupBy(*LINK, *periods).agg(
         F.count("*").alias("calls"),
         F.count("sentiment").alias("scored_calls"),
         F.count_if(F.col("sentiment") <= POOR_SENTIMENT).alias("poor_calls"),
         or_zero(F.sum(F.col("sentiment").cast(WHOLE))).alias("sentiment_sum"),
     )
-    return sum_call_totals(per_link.join(links, _LINK), "account_id", *periods)
+    return sum_call_totals(per_link.join(links, LINK), "account_id", *periods)
 
 
 def _mean_as_fraction(total: Column, count: Column) -> tuple[Column, Column]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import sentiment
+from holdfast.operators import call_audit, sentiment
 from holdfast.panels import ORG_SENTIMENT, Panels
 from holdfast.periods import DEFAULT_CALENDAR, Calendar
 from holdfast.sources.tables import Sources
@@ -21,6 +21,12 @@ def unified_calls(
     )
 
 
+def call_feed_audit(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Per phone system and month, why calls miss the call history and how far routing loops inflate it."""
+    sources = Sources.from_folder(spark, data_dir)
+    return call_audit.call_feed_audit(sources["voice_calls"], sources["support_cases"], calendar.call_cutover)
+
+
 def trailing_call_features(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:

@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.jobs import monthly, publishing, scoring, stages, training
+from holdfast.jobs import monthly, outcomes, publishing, scoring, stages, training
 from holdfast.jobs.geography import site_coverage
 from holdfast.operators import contacts, targets
 from holdfast.operators.account_lists import owned_accounts
 from holdfast.operators.org_panel import ORG_MONTH
 from holdfast.operators.prioritization import MIN_OUTREACH_VOLUME
-from holdfast.panels import Panels
+from holdfast.panels import MASTER, Panels
 from holdfast.periods import DEFAULT_CALENDAR, DEFAULT_HORIZON, Calendar
 from holdfast.plans.models.queries import store_models
 from holdfast.session import side_by_side
@@ -86,6 +86,15 @@ def backfill_score_history(spark: SparkSession, data_dir: str, calendar: Calenda
     return scoring.backfill_score_history(panels.sources, store_models(panels), calendar)
 
 
+def escalation_outcomes(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Fit both models and backfill their scores, then measure how often each tier and escalation came true."""
+    panels = Panels.open(spark, data_dir, calendar)
+    warehouse = store_models(panels)
+    scoring.backfill_score_history(panels.sources, warehouse, calendar)
+    warehouse.replace(MASTER, panels.labelled(panels.org_volumes()), calendar.dates())
+    return outcomes.escalation_outcomes(warehouse, calendar)
+
+
 def publish_catalog_tables(
     spark: SparkSession,
     data_dir: str,

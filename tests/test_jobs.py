@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast import cli
-from holdfast.jobs import monthly, publishing, scoring, stages, training
+from holdfast.jobs import monthly, outcomes, publishing, scoring, stages, training
 from holdfast.ml.model import AttritionModel, Boosting
 from holdfast.operators import account_lists
 from holdfast.operators.targets import hard_and_silent
@@ -212,6 +212,12 @@ def test_a_backfilled_history_lets_the_next_run_see_escalations(extract, finishe
     share = table.groupby("cohort_month")["combined_score"].rank(pct=True)
     assert table["risk_tier"].tolist() == (3 - (share > 0.65).astype(int) - (share > 0.85)).tolist()
 
+    version, master = copy.version("score_history_8m"), finished.read(MASTER).where("NOT immature_8m")
+    events = [row[2] for row in tuples(master, "org_id", "cohort_month", "target_8m") if row[:2] in rows]
+    totals = outcomes.escalation_outcomes(copy, DEFAULT_CALENDAR).where("period = tier AND tier = escalation")
+    assert tuples(totals, "examples", "attritions", "lift") == [(len(events), sum(events), 1)]
+    assert copy.version("score_history_8m") == version
+
     latest = scoring.score_latest_snapshot(extract, copy, DEFAULT_CALENDAR)
     assert tuples(latest, *history.columns) == tuples(history.where(F.col("cohort_month") == months[-1]))
     assert set(values(latest.where("rapid_escalation"), "journey_id")) == {"RAPID-ESCALATION"}
