@@ -5,6 +5,10 @@ any two similar texts meet in one. Each cell is cut into tiles of bounded size,
 finds the links in each tile, and connected components join them up. Only links that connect
 something new leave a task, so a group of n copies never becomes n² pairs. Every join on a key that
 such a group shares (its digest, shingles, cell or label) is salted by the key's count.
+
+Bounds are compared before any text moves. A text is *indexed* in the cells of its very rarest
+shingles and only *probes* those of some more, and two texts that both probe a cell need not meet
+there. Pages that merely share a template therefore cost no more than unrelated ones.
 """
 
 from __future__ import annotations
@@ -32,10 +36,10 @@ from holdfast.llm.blocks import (
     small_batches,
     window_hashes,
 )
-from holdfast.llm.corpus import SPACED_WORD, document_key, for_corpus_join, keyed_bytes, stored
+from holdfast.llm.corpus import SPACED_WORD, for_corpus_join, keep_firsts, keyed_bytes, seniority, stored, stored_result
 from holdfast.llm.count_tree import CountTree, IdSets
 from holdfast.operators.graph import connected_components
-from holdfast.operators.skew import KeyLoad
+from holdfast.operators.skew import KeyLoad, grid_join
 
 TILE_BYTES = 2**20
 
@@ -44,6 +48,12 @@ _SCREEN_MARGIN = Fraction(1, 12)
 
 _WORD_BYTES = byte_class(SPACED_WORD)
 
+# Whether a member may link with any text of a box, which is known by its smallest size and its most room.
+_IN_REACH = "room >= least_size AND size <= most_room"
+
+# Flags of a member of a cut cell. Two members have to meet only if they have both flags between them.
+_INDEXED, _UNREACHED = 1, 2
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -131,8 +141,13 @@ def _cell_members(texts: DataFrame, similarity: Similarity, tile_bytes: int) ->
     A shingle's cell is named after its first holder, so the many shingles that the same texts
     share lead to one cell. Passages common to many texts rank last and place none of them, unless
     they make up nearly all of it.
+
+    Two texts whose rarest common shingle leads to a cell share no rarer one. That bounds their
+    overlap, and so the size of a member's partners there: its ``room``. A member with room for
+    its own ``size`` is indexed, which holds for the prefix that 2t / (1 + t) leaves; the others probe.
     """
-    weight = F.least(F.length("text") + ROW_BYTES, F.lit(tile_bytes / 4))
+    part, whole = similarity.fraction.as_integer_ratio()
+    weight = F.least(F.length("text") + ROW_BYTES, F.lit(tile_bytes // 4 + 1))
     sets = stored(_samples(texts.withColumn("weight", weight), similarity, whole=True))
     of_text = Window.partitionBy("text_no")
     return (
@@ -143,8 +158,9 @@ def _cell_members(texts: DataFrame, similarity: Similarity, tile_bytes: int) ->
         .withColumn("all_holders", F.sum(F.col("count").cast("double") * F.col("holders")).over(of_text))
         .join(sets.drop("sample"), "text_no")
         .where("as_common >= needed")
-        .select("text_no", "cell", "weight", (F.col("all_holders") / F.col("n_shingles")).alias("typical"))
-        .distinct()
+        .withColumns({"size": F.col("n_shingles"), "typical": F.col("all_holders") / F.col("n_shingles")})
+        .groupBy("text_no", "cell", "weight", "size", "typical")
+        .agg(F.expr(f"max(as_common) * {part + whole} DIV {part} - size AS room"))
     )
 
 
@@ -173,23 +189,36 @@ def _tiles_within_parts(members: DataFrame) -> DataFrame:
     return placed.select("text_no", F.col("text_no").alias("label"), F.xxhash64("cell", "part").alias("tile"))
 
 
+def _packed_by_size(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """Fill the members of each ``cell`` and ``flags`` into parts in order of size, which keeps their boxes tight."""
+    members = stored(members.withColumn("shelf", F.struct("cell", "flags", "size")))
+    shelves = members.groupBy("shelf").agg(F.count("*").alias("texts"), F.sum("weight").alias("load"))
+    so_far = F.sum("load").over(Window.partitionBy("shelf.cell", "shelf.flags").orderBy("shelf.size"))
+    shelves = stored(shelves.withColumn("before", so_far - F.col("load")))
+    placed = KeyLoad.of(shelves, "shelf", "texts").join(members, shelves.drop("texts"), "shelf", spread_by="text_no")
+    part = F.xxhash64("cell", "flags", F.floor((F.col("before") + _part(F.col("load"))) / tile_bytes))
+    return stored(placed.select("text_no", "label", "cell", "flags", "size", "room", part.alias("part")))
+
+
 def _tiles_across_parts(members: DataFrame, cells: DataFrame, components: DataFrame, tile_bytes: int) -> DataFrame:
-    """Let the texts of a cut cell that its bridge did not reach meet all others of the cell."""
+    """Let the texts of a cut cell that its bridge did not reach meet the parts that their bounds allow."""
     bridged = _in_cells(members, stored(_with_label(cells, components, "bridge", "reached")))
+    flags = f"if(room >= size, {_INDEXED}, 0) + if(label != reached, {_UNREACHED}, 0) AS flags"
     labelled = _with_label(bridged, components, "text_no", "label")
-    labelled = stored(labelled.withColumn("outside", F.col("label") != F.col("reached")))
-
-    def parts_of(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, F.col("weight"))) / tile_bytes)
-
-    outside, outer = F.col("outside"), F.col("outer_parts")
-    cuts = labelled.groupBy("cell").agg(
-        F.count("*").alias("texts"), parts_of(outside).alias("outer_parts"), parts_of(~outside).alias("inner_parts")
-    )
-    part = F.when(outside, _part(outer)).otherwise(outer + _part(F.col("inner_parts")))
-    placed = _in_cells(labelled, stored(cuts.where(outer > 0))).withColumn("part", part)
-    partners = F.when(outside, outer + F.col("inner_parts")).otherwise(outer)
-    return _meeting(placed, partners).where("partner != part").select("text_no", "label", "tile")
+    flagged = labelled.selectExpr("text_no", "label", "cell", "weight", "size", "room", flags)
+    placed = _packed_by_size(flagged, tile_bytes)
+    bounds = [F.min("size").alias("least_size"), F.max("room").alias("most_room")]
+    only_label = F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label")
+    boxes = stored(placed.groupBy("cell", "flags", "part").agg(*bounds, only_label))
+
+    both = _INDEXED | _UNREACHED
+    completing = f"explode(filter(sequence(0, {both}), other -> (flags | other) = {both})) AS flags"
+    asking = boxes.selectExpr("cell", completing, "part", "least_size AS size", "most_room AS room")
+    partners = grid_join(asking, boxes.withColumnRenamed("part", "partner"), ["cell", "flags"]).where(_IN_REACH)
+    partners = stored(partners.select("part", "partner", "least_size", "most_room", "only_label"))
+    meeting = grid_join(placed.drop("cell", "flags"), partners, ["part"]).where(_IN_REACH)
+    tile = F.xxhash64(F.least("part", "partner"), F.greatest("part", "partner"))
+    return meeting.where("NOT (label <=> only_label)").select("text_no", "label", tile.alias("tile"))
 
 
 def _components(tiles: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
@@ -212,18 +241,25 @@ def _with_label(rows: DataFrame, components: DataFrame, node: str, label: str) -
 
 
 def _cells(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """The cells with more than one text, with the ``parts`` to cut them into and their most typical text."""
+    """The cells with an indexed text and another: the indexed ones' box and most typical one, and the ``parts``."""
+
+    def indexed(column: str) -> Column:
+        return F.when(F.col("room") >= F.col("size"), F.col(column))
+
     cells = members.groupBy("cell").agg(
         F.count("*").alias("texts"),
         F.ceil(F.sum("weight") / tile_bytes).alias("parts"),
-        F.max_by("text_no", "typical").alias("bridge"),
+        F.max_by("text_no", indexed("typical")).alias("bridge"),
+        F.min(indexed("size")).alias("least_size"),
+        F.max(indexed("room")).alias("most_room"),
     )
-    return cells.where("texts > 1")
+    return cells.where("texts > 1 AND least_size IS NOT NULL")
 
 
 def _in_cells(members: DataFrame, cells: DataFrame) -> DataFrame:
-    """The members of the given cells, with their cell's columns other than its number of ``texts``."""
-    return KeyLoad.of(cells, "cell", "texts").join(members, cells.drop("texts"), "cell", spread_by="text_no")
+    """The members that are in reach of the indexed texts of the given cells, with their cell's other columns."""
+    joined = KeyLoad.of(cells, "cell", "texts").join(members, cells.drop("texts"), "cell", spread_by="text_no")
+    return joined.where(_IN_REACH).drop("least_size", "most_room")
 
 
 def _linked_texts(
@@ -285,15 +321,14 @@ def near_duplicate_groups(
         only if it has none) and ``is_first``, which marks the document that this id belongs to.
     """
     rows = keyed_bytes(documents).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    seniority = F.struct(F.col("doc_key.doc_id").isNull().alias("unnamed"), "doc_key")
     samples = stored(
         _samples(rows, similarity, whole=False)
         .groupBy("digest", "n_shingles", "needed")
-        .agg(F.min(seniority).alias("first"), F.count("*").alias("copies"), F.first("sample").alias("sample"))
+        .agg(F.min(seniority()).alias("first"), F.count("*").alias("copies"), F.first("sample").alias("sample"))
         .withColumn("text_no", F.monotonically_increasing_id())
     )
-    texts = stored(_screen(samples, rows))
-    members = stored(_cell_members(texts, similarity, tile_bytes))
+    texts = stored_result(rows.sparkSession, lambda: _screen(samples, rows))
+    members = stored_result(rows.sparkSession, lambda: _cell_members(texts, similarity, tile_bytes))
     cells = stored(_cells(members, tile_bytes))
 
     components = _linked_texts(members, cells, texts, similarity, tile_bytes)
@@ -327,13 +362,4 @@ def drop_near_duplicates(
 
     Of rows that repeat both id and text, the other columns decide which one stays.
     """
-    groups = near_duplicate_groups(documents, similarity, tile_bytes)
-    firsts = stored(groups.where("is_first").select("doc_key").distinct())
-    among_repeats = Window.partitionBy("doc_key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    return (
-        documents.select(document_key().alias("doc_key"), F.struct("*").alias("row"))
-        .withColumn("repeat", F.row_number().over(among_repeats))
-        .where("repeat = 1")
-        .join(firsts, "doc_key", "left_semi")
-        .select("row.*")
-    )
+    return keep_firsts(documents, near_duplicate_groups(documents, similarity, tile_bytes))

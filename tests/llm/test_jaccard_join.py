@@ -8,6 +8,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from holdfast.llm import jaccard_join
+from holdfast.llm.corpus import stored
 from holdfast.llm.count_tree import CountTree, IdSets
 from holdfast.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
 from holdfast.llm.queries import similar_document_groups
@@ -81,6 +83,28 @@ def test_groups_and_link_counts_are_whole_although_crowded_cells_are_cut_into_ma
     assert Counter(tuples(found, "doc_id", "n_shingles", "component_id", "n_links")) == Counter(expected)
 
 
+def test_four_times_the_templated_pages_deal_four_times_the_rows(monkeypatch):
+    deal, dealt, template = jaccard_join._dealt, Counter(), prose(0, 264)
+
+    def counted(tiles, texts):
+        tiles = stored(tiles)
+        dealt[pages] += tiles.count()
+        return deal(tiles, texts)
+
+    monkeypatch.setattr(jaccard_join, "_dealt", counted)
+    for pages in (100, 400):
+        own = [prose(seed, 36) for seed in range(1, pages + 1)]
+        rows = list(enumerate(f"{template} {words}" for words in own + [edited(words, 0, 1) for words in own[::10]]))
+        found = near_duplicate_groups(documents(rows), Similarity(4, 0.85), tile_bytes=20_000)
+        expected = expected_groups(rows, 4, Fraction(17, 20))
+        assert tuples(found, "doc_id", "n_shingles", "component_id") == [row[:3] for row in expected]
+    assert 0 < dealt[400] <= min(5 * dealt[100], 400)
+
+
+def test_an_empty_table_gives_no_rows():
+    assert near_duplicate_groups(documents([])).collect() == []
+
+
 def test_the_sample_corpus_matches_all_pairs(spark, corpus_folder):
     expected = expected_groups(sample_rows(corpus_folder, "documents", "doc_id", "text"), 4, Fraction(17, 20))
     assert tuples(similar_document_groups(spark, corpus_folder)) == sorted(row[:3] for row in expected)
