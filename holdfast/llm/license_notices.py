@@ -7,15 +7,28 @@ NAMES = {
     "general public license": "gpl",
 }
 
-# The customary notices of common public licenses and a telling sentence of each text, by label.
+# The grants and standard headers of common public licenses, and their customary one-line notices, by label.
+# Relatives whose headers differ in a single word are told apart by their full names, which must match whole.
 NOTICES = (
-    ("agpl", "under the terms of the GNU Affero General Public License"),
+    ("agpl", "GNU Affero General Public License"),
     ("all-rights-reserved", "All rights reserved."),
     ("apache", "Licensed under the Apache License, Version 2.0"),
     (
         "apache",
-        "Unless required by applicable law or agreed to in writing, software distributed under the License "
-        "is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
+        "See the License for the specific language governing permissions and limitations under the License.",
+    ),
+    (
+        "boost",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+        'software and accompanying documentation covered by this license (the "Software") to use, reproduce, '
+        "display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software",
+    ),
+    (
+        "bsd",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution.",
     ),
     (
         "bsd",
@@ -28,27 +41,49 @@ NOTICES = (
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     ("cc-by-sa", "Licensed under CC BY-SA"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("cc0", "CC0 1.0 Universal"),
+    (
+        "cc0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+        "rights to this software to the public domain worldwide.",
+    ),
     ("creative-commons", "Licensed under CC BY"),
-    ("creative-commons", "licensed under a Creative Commons license"),
+    ("creative-commons", "licensed under a Creative Commons"),
+    (
+        "epl",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ),
     ("gpl", "licensed under the GNU General Public License"),
     (
         "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, "
+        "or (at your option) any later version.",
     ),
     (
         "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-        "fee is hereby granted",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    ("lgpl", "under the terms of the GNU Lesser General Public License"),
+    ("lgpl", "GNU Lesser General Public License"),
     ("mit", "Released under the MIT License"),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the Software), to deal in the Software without restriction",
+        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so",
+    ),
+    (
+        "mpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at",
+    ),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    (
+        "zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely, subject to the following restrictions",
     ),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
 )

@@ -1,9 +1,10 @@
 """Finding license notices with an exact set-containment join, in built-in Spark functions only.
 
-Texts are cut into half-overlapping blocks of words, twice as long as the longest template, so a
-notice lies whole in some block however its lines are wrapped. A block matches a template if it
-holds a given share of the template's distinct words. The filters are those of Xiao, Wang, Lin and
-Yu, "Efficient similarity joins for near duplicate detection" (2008), and lose no match.
+A token is a pair of neighbouring words, so word order counts. A template is compared with
+half-overlapping blocks of two to four times its own length: a notice lies whole in one of them
+however its lines are wrapped, and scattered pairs do not add up. A block matches if it holds a
+given share of the template's distinct tokens. The filters are those of Xiao, Wang, Lin and Yu,
+"Efficient similarity joins for near duplicate detection" (2008), and lose no match.
 """
 
 from __future__ import annotations
@@ -14,27 +15,59 @@ import re
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import PLAIN_WORD, ascii_lower, let, places_from, stored, whole_text
+from holdfast.llm.corpus import PLAIN_WORD, ascii_lower, stored, whole_text
 from holdfast.llm.license_notices import NAMES, NOTICES
 
-# Bounds the broadcast template index and the word counts that reach the coordinating process.
+# Bounds the broadcast template index and the token counts that reach the coordinating process.
 MAX_TEMPLATE_WORDS = 50_000
 
-_INDEX_TYPE = "array<struct<label: string, template: array<bigint>, needed: int>>"
 _NAMED_TYPE = "array<struct<label: string, start: bigint>>"
 
 
+class _Template(NamedTuple):
+    """A wording's distinct word pairs, how many a block must hold, and how far apart its blocks start."""
+
+    label: str
+    pairs: frozenset[str]
+    needed: int
+    stride: int
+
+    @classmethod
+    def of(cls, label: str, words: list[str], threshold: Fraction) -> _Template:
+        if len(words) < 2:
+            raise ValueError(f"a template of {label} has only one word; give that as a name")
+        pairs = frozenset(map(" ".join, pairwise(words)))
+        return cls(label, pairs, math.ceil(threshold * len(pairs)), 1 << (len(words) - 1).bit_length())
+
+    def tokens(self, token_of: Mapping[str, int]) -> list[int]:
+        """The pairs' numbers, rarest first."""
+        return sorted((token_of[pair] for pair in self.pairs), reverse=True)
+
+    def prefix(self, token_of: Mapping[str, int]) -> list[int]:
+        """So many of the rarest tokens that a matching block cannot lack them all."""
+        return self.tokens(token_of)[: len(self.pairs) - self.needed + 1]
+
+
 def _words_of(wording: str) -> list[str]:
     if words := re.findall(PLAIN_WORD, wording.encode().lower().decode()):
         return words
     raise ValueError(f"no words in {wording!r}")
 
 
+def _constant(spark: SparkSession, fields: str, rows: Sequence[tuple]) -> DataFrame:
+    """A table made from the templates, as a literal of the plan, for broadcasting."""
+    names = re.findall(r"(\w+):", fields)
+    listed = F.from_json(F.lit(json.dumps([dict(zip(names, row)) for row in rows])), f"array<struct<{fields}>>")
+    return F.broadcast(spark.range(0, 1, 1, 1).select(F.inline(listed)))
+
+
 def _name_places(words: Column, name: list[str], label: str) -> Column:
     """The label and first word of each place where the words of ``name`` stand in a row."""
 
@@ -46,62 +79,65 @@ def _name_places(words: Column, name: list[str], label: str) -> Column:
     return F.when(F.array_contains(words, name[-1]), places).otherwise(F.array()).cast(_NAMED_TYPE)
 
 
-def _blocks(words: Column, vocabulary: list[str], stride: int) -> Column:
-    """Each block's distinct template words; no other word can add to an overlap."""
+def _hits(words: Column, vocabulary: list[str]) -> Column:
+    """The ``place`` and ``pair`` of every template token in a text; no other pair can add to an overlap."""
 
-    def known_words(start: Column) -> Column:
-        places = F.filter(places_from(words, start, stride), lambda at: F.get(words, at).isin(vocabulary))
-        return F.transform(places, lambda at: F.get(words, at))
+    def pair_at(place: Column) -> Column:
+        return F.concat_ws(" ", F.get(words, place), F.get(words, place + 1))
 
-    def paired(halves: Column) -> Column:
-        firsts = F.slice(halves, 1, F.greatest(F.size(halves) - 1, F.lit(1)))
-        return F.transform(firsts, lambda half, at: F.array_union(half, F.coalesce(F.get(halves, at + 1), half)))
+    firsts, seconds = (sorted(set(side)) for side in zip(*(pair.split(" ") for pair in vocabulary)))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(stride))
-    return let(F.transform(starts, known_words), paired)
+    def is_hit(at: Column) -> Column:
+        return F.get(words, at).isin(firsts) & F.get(words, at + 1).isin(seconds) & pair_at(at).isin(vocabulary)
 
+    places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), is_hit)
+    return F.transform(places, lambda place: F.struct(place.cast("long").alias("place"), pair_at(place).alias("pair")))
 
-def _by_falling_frequency(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
-    counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    return sorted(vocabulary, key=lambda word: (-counts.get(word, 0), word))
 
+def _blocks(texts: DataFrame, templates: list[_Template], token_of: Mapping[str, int]) -> DataFrame:
+    """Per ``stride``, the blocks with their ``hits`` and sorted ``tokens``, of the texts that have a prefix token."""
+    in_a_prefix = {token for template in templates for token in template.prefix(token_of)}
+    telling = [pair for pair, token in token_of.items() if token in in_a_prefix]
+    least_needed = {one.stride: one.needed for one in sorted(templates, key=lambda one: -one.needed)}
+    uses = {(pair, token_of[pair], one.stride, least_needed[one.stride]) for one in templates for pair in one.pairs}
+    return (
+        texts.where(F.exists("hits", lambda hit: hit["pair"].isin(telling)))
+        .select("row", F.inline("hits"))
+        .join(_constant(texts.sparkSession, "pair: string, token: int, stride: int, least: int", sorted(uses)), "pair")
+        .withColumn("block", F.expr("explode(array(place DIV stride, place DIV stride - 1))"))
+        .where("block >= 0")
+        .groupBy("row", "stride", "least", "block")
+        .agg(F.collect_list(F.struct("token", "place")).alias("hits"))
+        .withColumn("tokens", F.sort_array(F.array_distinct("hits.token"), asc=False))
+    )
 
-def _template_index(
-    spark: SparkSession, templates: list[tuple[str, list[str]]], order: list[str], threshold: Fraction
-) -> DataFrame:
-    """One row for each of a template's rarest tokens; a matching block cannot lack them all."""
-    token_of = {word: rank for rank, word in enumerate(order, start=1)}
-    entries = [
-        {"label": label, "template": tokens, "needed": math.ceil(threshold * len(tokens))}
-        for label, words in templates
-        for tokens in [sorted({token_of[word] for word in words}, reverse=True)]
+
+def _notices(texts: DataFrame, templates: list[_Template], vocabulary: list[str]) -> DataFrame:
+    """Join blocks to the templates they contain. A token is a pair's rank in the corpus: high is rare."""
+    counts = dict(texts.select(F.explode("hits.pair").alias("pair")).groupBy("pair").count().collect())
+    token_of = {pair: rank for rank, pair in enumerate(sorted(vocabulary, key=lambda pair: -counts.get(pair, 0)))}
+    prefixes = [
+        (number, template.stride, token, len(template.pairs) - place, template.needed)
+        for number, template in enumerate(templates)
+        for place, token in enumerate(template.prefix(token_of))
     ]
-    rows = spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), _INDEX_TYPE)))
-    prefix = F.slice("template", 1, F.size("template") - F.col("needed") + 1)
-    return rows.select("*", F.posexplode(prefix).alias("template_place", "token"))
-
-
-def _matching_blocks(blocks: DataFrame, templates: list[tuple[str, list[str]]], threshold: Fraction) -> DataFrame:
-    """Join blocks to the templates they contain. A token is a word's rank in the corpus: high is rare."""
-    order = _by_falling_frequency(blocks, sorted({word for _, words in templates for word in words}))
-    index = _template_index(blocks.sparkSession, templates, order, threshold)
-    least_needed = min(math.ceil(threshold * len(set(words))) for _, words in templates)
-
-    tokens = F.transform("words", lambda word: F.array_position(F.split(F.lit(" ".join(order)), " "), word))
-    prefix = F.slice("tokens", 1, F.size("tokens") - least_needed + 1)
-    probes = (
-        blocks.where(F.size("words") >= least_needed)
-        .select("row", "block", F.sort_array(tokens, asc=False).alias("tokens"))
-        .select("*", F.posexplode(prefix).alias("place", "token"))
-    )
-    long_enough = F.size("tokens") >= F.col("needed")
-    still_ahead = F.least(F.size("tokens") - F.col("place"), F.size("template") - F.col("template_place"))
-    common = F.array_intersect("tokens", "template")
+    spark, whole = texts.sparkSession, [(n, one.label, one.tokens(token_of)) for n, one in enumerate(templates)]
+    index = _constant(spark, "number: int, stride: int, token: int, template_ahead: int, needed: int", prefixes)
+
+    size, common = F.size("tokens"), F.array_intersect("tokens", "template")
+    places = F.filter("hits", lambda hit: F.array_contains("template", hit["token"]))["place"]
+    extent = [F.array_min(places).alias("start"), (F.array_max(places) + 2).alias("end")]
+    notice = F.struct(*extent, "label", (F.size(common) / F.size("template")).alias("containment"))
     return (
-        probes.join(F.broadcast(index), "token")
-        .where(long_enough & (still_ahead >= F.col("needed")))
-        .where((common[0] == F.col("token")) & (F.size(common) >= F.col("needed")))
-        .select("row", "block", "label", (F.size(common) / F.size("template")).alias("containment"))
+        _blocks(texts, templates, token_of)
+        .where(size >= F.col("least"))
+        .select("*", F.posexplode(F.slice("tokens", 1, size - F.col("least") + 1)).alias("passed", "token"))
+        .join(index, ["stride", "token"])
+        .where((size >= F.col("needed")) & (F.least(size - F.col("passed"), "template_ahead") >= F.col("needed")))
+        .join(_constant(spark, "number: int, label: string, template: array<int>", whole), "number")
+        .where((F.get(common, 0) == F.col("token")) & (F.size(common) >= F.col("needed")))
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     )
 
 
@@ -109,7 +145,7 @@ def scan_licenses(
     documents: DataFrame,
     templates: Sequence[tuple[str, str]] = NOTICES,
     names: Mapping[str, str] = NAMES,
-    threshold: float = 0.9,
+    threshold: float = 0.8,
 ) -> DataFrame:
     """Report the license names and notices in every whole text.
 
@@ -117,43 +153,33 @@ def scan_licenses(
     or without an id, gets a result; a null or empty text has no words and empty lists.
 
     Args:
-        templates: Pairs of a label and a wording. Give a long license by its telling passages.
+        templates: Pairs of a label and a wording of two words or more.
         names: Labels by exact phrase.
-        threshold: The least share of a template's distinct words that a block must hold.
+        threshold: The least share of a template's distinct word pairs that a block must hold. At 0.8,
+            one word in eleven may differ, and a wording of up to five words must be there whole.
 
     Returns:
-        ``doc_id``, ``n_words``, ``named`` (``label`` and ``start`` of each exact phrase) and
-        ``notices`` (``start``, ``end``, ``label`` and ``containment`` of each matching block).
+        ``doc_id``, ``n_words``, ``named`` (``label`` and ``start`` of each exact phrase) and ``notices``
+        (each match's first word ``start``, exclusive ``end``, ``label`` and ``containment``).
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     wordings = [(label, _words_of(wording)) for label, wording in templates]
     if not 0 < sum(len(words) for _, words in wordings) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"the templates must have between 1 and {MAX_TEMPLATE_WORDS} words in all")
-    vocabulary = sorted({word for _, words in wordings for word in words})
-    stride = max(len(words) for _, words in wordings)
+    prepared = [_Template.of(label, words, Fraction(str(threshold))) for label, words in wordings]
+    vocabulary = sorted({pair for template in prepared for pair in template.pairs})
 
     def digest(words: Column) -> Column:
         named = [_name_places(words, _words_of(name), label) for name, label in names.items()]
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.concat(F.array().cast(_NAMED_TYPE), *named).alias("named"),
-            _blocks(words, vocabulary, stride).alias("blocks"),
+            _hits(words, vocabulary).alias("hits"),
         )
 
     all_words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(PLAIN_WORD), 0)
     digests = documents.select("doc_id", F.inline(F.transform(F.array(all_words), digest)))
     texts = stored(digests.withColumn("row", F.monotonically_increasing_id()))
-
-    blocks = texts.select("row", F.posexplode("blocks").alias("block", "words"))
-    matches = _matching_blocks(blocks, wordings, Fraction(str(threshold)))
-    found = matches.groupBy("row").agg(F.collect_list(F.struct("block", "label", "containment")).alias("found"))
-
-    def notice(match: Column) -> Column:
-        start = match["block"].cast("long") * stride
-        end = F.least(start + 2 * stride, F.col("n_words"))
-        fields = {"start": start, "end": end, "label": match["label"], "containment": match["containment"]}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-    notices = F.transform(F.sort_array(F.coalesce("found", F.array())), notice)
-    return texts.join(found, "row", "left").select("doc_id", "n_words", "named", notices.alias("notices"))
+    found = texts.drop("hits").join(_notices(texts, prepared, vocabulary), "row", "left")
+    return found.select("doc_id", "n_words", "named", F.coalesce("notices", F.array()).alias("notices"))

@@ -1,34 +1,36 @@
 """The license scan against a comparison of every block with every template."""
 
+import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from holdfast.llm.license_notices import NAMES, NOTICES
 from holdfast.llm.licenses import scan_licenses
 from holdfast.llm.queries import license_labels
-from tests.llm.support import documents, plain_words, prose, with_odd_rows
-from tests.support import keyed
+from tests.llm.support import documents, edited, plain_words, prose, sample_rows, with_odd_rows
+from tests.support import keyed, tuples
 
 
 def every_match(text, templates, tenths):
-    words, wordings = plain_words(text), [(label, plain_words(wording)) for label, wording in templates]
-    stride = max(len(wording) for _, wording in wordings)
-    return sorted(
-        (start, min(start + 2 * stride, len(words)), label, len(common) / len(set(wording)))
-        for start in range(0, max(len(words) - stride, 1), stride)
-        for label, wording in wordings
-        if 10 * len(common := set(words[start : start + 2 * stride]) & set(wording)) >= tenths * len(set(wording))
-    )
+    pairs, found = list(pairwise(plain_words(text))), set()
+    for label, wording in ((label, plain_words(wording)) for label, wording in templates):
+        wanted, stride = set(pairwise(wording)), 2 ** math.ceil(math.log2(len(wording)))
+        for start in range(0, len(pairs), stride):
+            places = [at for at in range(start, min(start + 2 * stride, len(pairs))) if pairs[at] in wanted]
+            if 10 * (common := len({pairs[at] for at in places})) >= tenths * len(wanted):
+                found.add((places[0], places[-1] + 2, label, common / len(wanted)))
+    return sorted(found)
 
 
 @pytest.mark.parametrize("tenths", [3, 7, 10])
 def test_the_filters_lose_no_block(tenths):
-    chance, vocabulary = random.Random(tenths), [f"w{number}" for number in range(40)]
+    chance, vocabulary = random.Random(tenths), [f"w{number}" for number in range(6)]
 
     def drawn(words):
-        return " ".join(chance.choices(vocabulary, [1 / rank for rank in range(1, 41)], k=words))
+        return " ".join(chance.choices(vocabulary, [1 / rank for rank in range(1, 7)], k=words))
 
     templates = [(f"t{number}", drawn(chance.randint(3, 12))) for number in range(12)]
     rows = with_odd_rows([drawn(chance.randint(1, 70)) for _ in range(60)])
@@ -52,12 +54,46 @@ def test_names_are_located_and_wrapped_notices_found_anywhere(spark, tmp_path):
     assert keyed(report, *report.columns) == {
         0: (9, 3, 1, 7, "apache,mit", "apache,mit", 1.0),
         1: (10, 0, None, None, "", "", 0.0),
-        2: (len(plain_words(texts[2])), 0, None, None, "", "bsd", 18 / 19),
+        2: (len(plain_words(texts[2])), 0, None, None, "", "bsd", 18 / 20),
         3: (3, 1, 0, 0, "gpl", "gpl", 1.0),
         4: (0, 0, None, None, "", "", 0.0),
     }
 
 
+def test_edited_notices_are_all_found_and_their_words_in_another_order_never():
+    chance, cases = random.Random(0), []
+    for seed, (label, wording) in enumerate(NOTICES * 4):
+        words = plain_words(wording)
+        notice = edited(" ".join(words), seed, len(words) // 16).replace(" ", chance.choice([" ", "\n * ", "\n// "]))
+        cases += [(f"{prose(seed, seed)} {notice} {prose(-seed, 9)}", label), (" ".join(words[::-1]), None)]
+        cases.append((" ".join(f"{word} {prose(word, 1)}" for word in words), None))
+    cases += [
+        ("The MIT team released a report on drivers under 18 who lost their license.", None),
+        ("All seats at the human rights conference are reserved for members.", None),
+        ("All rights have limits, as the court held when it weighed the rights reserved to the states.", None),
+        ("Permission is hereby granted, free of charge, to any person who wants to park here.", None),
+        ("The general public needs a license to fish under the terms of the new law.", None),
+    ]
+    found = keyed(scan_licenses(documents(enumerate(text for text, _ in cases))), "doc_id", "notices")
+    for number, (text, label) in enumerate(cases):
+        family = {"creative-commons"} if label and "cc by" in " ".join(plain_words(text)) else set()
+        assert {notice.label for notice in found[number]} == {label, *family} - {None}, text
+
+
+def test_the_sample_corpus_matches_a_scan_of_every_place(spark, corpus_folder):
+    expected = []
+    for doc_id, text in sample_rows(corpus_folder, "documents", "doc_id", "text"):
+        words = plain_words(text)
+        phrases = [(at, " ".join(words[at : at + n])) for n in (2, 3) for at in range(len(words) - n + 1)]
+        starts = sorted(at for at, phrase in phrases if phrase in NAMES)
+        named = {NAMES[phrase] for _, phrase in phrases if phrase in NAMES}
+        labels = [",".join(sorted(own)) for own in (named, named | {hit[2] for hit in every_match(text, NOTICES, 8)})]
+        extent = min(starts, default=None), max(starts, default=None)
+        expected.append((doc_id, len(words), len(starts), *extent, *labels))
+    assert tuples(license_labels(spark, corpus_folder).drop("score")) == sorted(expected)
+    assert any(row[-2] for row in expected) and any(row[-1] != row[-2] for row in expected)
+
+
 def test_an_empty_table_gives_no_rows_and_wordless_templates_are_refused():
     assert scan_licenses(documents([])).collect() == []
     with pytest.raises(ValueError, match="no words"):
