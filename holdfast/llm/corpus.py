@@ -90,11 +90,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def places_from(values: Column, start: Column, count: int) -> Column:
-    """The indices of up to ``count`` elements from ``start`` on. In a loop, ``slice`` would copy the whole array."""
-    return F.sequence(start, F.least(start + count, F.greatest(F.size(values), F.lit(1))) - 1)
-
-
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which each write deletes its shuffle files, which can be as large as the corpus, when it ends."""
     return switched_on(spark, _RELEASE_SHUFFLES)

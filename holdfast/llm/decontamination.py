@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import PLAIN_WORD, ascii_lower, let, places_from, stored, whole_text, without_documents
+from holdfast.llm.corpus import PLAIN_WORD, ascii_lower, stored, whole_text, without_documents
 from holdfast.llm.positional_index import build_index, search_phrases
 from holdfast.llm.spans import covered, merged, span
 
@@ -29,17 +29,6 @@ class ContaminationRule:
         if self.window_words < 1 or not 0 <= self.min_share <= 1:
             raise ValueError("a window needs a word, and the share must lie between 0 and 1")
 
-    def windows(self, benchmark: DataFrame) -> DataFrame:
-        """The windows of the (``item_id``, ``text``) items, as phrases to search for."""
-
-        def cut(words: Column) -> Column:
-            starts = F.sequence(F.lit(0), F.greatest(F.size(words) - self.window_words, F.lit(0)))
-            windows = F.transform(starts, lambda start: places_from(words, start, self.window_words))
-            return F.transform(windows, lambda own: F.array_compact(F.transform(own, lambda at: F.get(words, at))))
-
-        words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(PLAIN_WORD), 0)
-        return benchmark.select(F.col("item_id").alias("query_id"), F.explode(let(words, cut)).alias("words"))
-
 
 def contamination_report(
     index: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
@@ -54,7 +43,9 @@ def contamination_report(
         ids of the ``items`` found exactly and of the ``near_items`` found only with words in
         between, and ``contaminated``.
     """
-    passages = search_phrases(index, rule.windows(benchmark), rule.slop)
+    words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(PLAIN_WORD), 0)
+    items = benchmark.select(F.col("item_id").alias("query_id"), words.alias("words"))
+    passages = search_phrases(index, items, rule.slop, rule.window_words)
     exact = F.col("exact")
     hits = passages.groupBy("doc_key").agg(
         F.collect_set(F.when(exact, span(F.col("start"), F.col("end")))).alias("spans"),

@@ -2,29 +2,34 @@
 
 The index is divided by documents into segments, so no posting list is longer than a segment
 however common its term is, and segments are searched independently of each other.
+
+A search reads the index three times, however many phrases it has, and no phrase passes through
+Spark's driver. The first reading counts the phrases' terms. The second joins each phrase's two
+rarest terms to the segments and intersects those two lists. The third fetches the other lists, but
+only from segments in which that left a candidate.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.blocks import TextBlock, byte_class, offsets_of, owners, portions, ranges, small_batches
-from holdfast.llm.corpus import KEY_TYPE, PLAIN_WORD, keyed_bytes, stored
+from holdfast.llm.blocks import TextBlock, byte_class, changes, offsets_of, owners, portions, ranges, small_batches
+from holdfast.llm.corpus import KEY_TYPE, PLAIN_WORD, for_corpus_join, keyed_bytes, stored, stored_result
+from holdfast.operators.skew import KeyLoad, grid_join
 
 SEGMENT_BYTES = 2**23
 
-# Bounds what is broadcast: the phrases are searched in blocks of about so many words.
-BLOCK_WORDS = 3_000_000
+# With a segment's number, the term under which it lists its documents. No word has this character.
+_DIRECTORY = "#"
 
 _INDEX_SCHEMA = f"""
     segment long, term binary, count long, positions array<int>,
@@ -32,19 +37,19 @@ _INDEX_SCHEMA = f"""
 """
 _MATCH_SCHEMA = f"doc_key {KEY_TYPE}, query_id string, start long, end long, exact boolean"
 
+# A phrase's rarest term, its next rarest, and how many words after the first that one stands.
+_PROBE = ["rarest", "second", "gap"]
+
 _WORD_BYTES = byte_class(PLAIN_WORD)
 
 
 def _posting_lists(texts: list[bytes]) -> tuple[pa.Array, pa.ListArray, np.ndarray]:
     """The terms of some texts, their positions among all the words, and each text's number of words."""
-    block = TextBlock(texts, lower=True)
-    _, lengths, counts = block.runs(_WORD_BYTES)
-    letters = block.raw.translate(None, bytes(value for value in range(256) if not _WORD_BYTES[value]))
-    buffers = [None, pa.py_buffer(offsets_of(lengths).astype(np.int32)), pa.py_buffer(letters)]
-    words = pa.Array.from_buffers(pa.binary(), len(lengths), buffers).dictionary_encode()
+    runs, strings = TextBlock(texts, lower=True).words(_WORD_BYTES)
+    words = strings.dictionary_encode()
     terms = words.indices.to_numpy().astype(np.int64)
     positions = np.sort(terms << 32 | np.arange(len(terms))).astype(np.int32)
-    return words.dictionary, pa.ListArray.from_arrays(offsets_of(np.bincount(terms)), positions), counts
+    return words.dictionary, pa.ListArray.from_arrays(offsets_of(np.bincount(terms)), positions), runs.counts
 
 
 def build_index(documents: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
@@ -52,8 +57,7 @@ def build_index(documents: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Dat
 
     Words are runs of letters and digits with A-Z lower-cased. There is a row per ``segment`` and
     ``term`` with its ``count`` and its ``positions`` among the segment's words, and per segment one
-    row without a term that lists its ``documents`` in order. The table can be kept and searched
-    again for later benchmarks.
+    row that lists its ``documents`` in order.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,13 +67,24 @@ def build_index(documents: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Dat
             entries = pa.StructArray.from_arrays([batch["doc_key"], pa.array(n_words)], ["doc_key", "n_words"])
             counts = positions.value_lengths().cast(pa.int64())
             postings = pa.table({"term": terms, "count": counts, "positions": positions})
-            directory = pa.table({"documents": pa.ListArray.from_arrays([0, len(entries)], entries)})
+            listed = pa.ListArray.from_arrays([0, len(entries)], entries)
+            directory = pa.table({"term": [f"{_DIRECTORY}{segment}".encode()], "documents": listed})
             rows = pa.concat_tables([postings, directory], promote_options="default")
             yield from rows.add_column(0, "segment", [np.full(len(rows), segment)]).to_batches()
 
     return stored(keyed_bytes(documents).mapInArrow(index, _INDEX_SCHEMA))
 
 
+def save_index(index: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Keep an index for later searches, as a new catalog table that is bucketed and sorted by term.
+
+    Terms too many to broadcast are then joined to it without shuffling its postings.
+    """
+    by_term = index.hint("rebalance", buckets, "term").write.bucketBy(buckets, "term").sortBy("term")
+    by_term.saveAsTable(table, "parquet", path=path, compression="zstd")
+    return index.sparkSession.table(table)
+
+
 class _Phrases(NamedTuple):
     """Phrases as term numbers, end to end. ``by_rarity`` holds each one's offsets, rarest term first."""
 
@@ -83,10 +98,21 @@ class _Phrases(NamedTuple):
 class _Segment:
     """The posting lists of one segment as ascending (term, position) numbers between two guards."""
 
-    def __init__(self, postings: pa.Table) -> None:
-        terms = np.repeat(postings["term_no"].to_numpy(), postings["count"].to_numpy())
-        places = terms << 32 | pc.list_flatten(postings["positions"]).to_numpy()
-        self.places = np.concatenate([[-(2**62)], np.sort(places), [2**62]])
+    def __init__(self, rows: pa.Table) -> None:
+        self.rows, self.terms = rows, rows["term"].combine_chunks()
+        self.counts = np.append(pc.list_value_length(rows["positions"]).fill_null(0).to_numpy(), 0)
+        places = owners(self.counts) << 32 | pc.list_flatten(rows["positions"]).to_numpy()
+        self.places = np.concatenate([[-(2**62)], places, [2**62]])
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """The words' term numbers. Those that the segment lacks get the last, whose list is empty."""
+        return pc.index_in(words, self.terms).fill_null(len(self.terms)).to_numpy().astype(np.int64)
+
+    def occurrences(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All positions of some terms, a bounded number at a time, each after its term's place in ``terms``."""
+        begin, counts = np.searchsorted(self.places, terms << 32), self.counts[terms]
+        for part in portions(counts, 2**18):
+            yield part.start + owners(counts[part]), self.places[ranges(begin[part], counts[part])] & 0xFFFFFFFF
 
     def next_at(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Each term's first position from the given one on; far beyond the segment if there is none."""
@@ -98,12 +124,8 @@ class _Segment:
     def candidates(self, phrases: _Phrases, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Phrases with a position of their rarest term from which all others are in place, give or take ``slop``."""
         lead = phrases.by_rarity[phrases.firsts]
-        rarest = phrases.terms[phrases.firsts + lead]
-        begin, end = (np.searchsorted(self.places, terms << 32) for terms in (rarest, rarest + 1))
-        for part in portions(end - begin, 2**18):
-            phrase = part.start + owners((end - begin)[part])
-            at = self.places[ranges(begin[part], (end - begin)[part])] & 0xFFFFFFFF
-            for rank in range(1, phrases.lengths[part].max()):
+        for phrase, at in self.occurrences(phrases.terms[phrases.firsts + lead]):
+            for rank in range(1, phrases.lengths[phrase].max(initial=0)):
                 first = phrases.firsts[phrase]
                 offset = phrases.by_rarity[first + np.minimum(rank, phrases.lengths[phrase] - 1)]
                 expected = at + offset - lead[phrase]
@@ -142,54 +164,107 @@ def _passages(segment: _Segment, bounds: np.ndarray, phrases: _Phrases, slop: in
     return document, kind // 2, start, start + ends - starts, kind % 2 == 1
 
 
-def _search_block(index: DataFrame, block: pa.Table, slop: int) -> DataFrame:
-    spark = index.sparkSession
-    words = pc.list_flatten(block["words"]).combine_chunks().cast(pa.binary()).dictionary_encode()
-    query_ids = block["query_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-    numbers = pa.table({"term": words.dictionary, "term_no": np.arange(len(words.dictionary))})
-    numbered = index.join(F.broadcast(spark.createDataFrame(numbers)), "term", "left")
-
-    totals = numbered.where("term_no IS NOT NULL").groupBy("term_no").agg(F.sum("count").alias("n")).toArrow()
-    frequency = np.zeros(len(numbers), np.int64)
-    frequency[totals["term_no"].to_numpy()] = totals["n"].to_numpy()
-    terms, lengths = words.indices.to_numpy().astype(np.int64), pc.list_value_length(block["words"]).to_numpy()
-    by_rarity = ranges(0, lengths)[np.lexsort((frequency[terms], owners(lengths)))]
-    arrays = (terms, by_rarity, offsets_of(lengths)[:-1], lengths, query_ids.indices.to_numpy().astype(np.int64))
-    shared = spark.sparkContext.broadcast((arrays, query_ids.dictionary))
-
-    def search(rows: pa.Table) -> pa.Table:
-        phrases, names = shared.value
-        keys, n_words = pc.list_flatten(rows["documents"]).combine_chunks().flatten()
-        segment = _Segment(rows.drop_columns("documents").drop_null())
-        document, query, *spans = _passages(segment, offsets_of(n_words.to_numpy()), _Phrases(*phrases), slop)
-        columns = [keys.take(document), names.take(query), *spans]
-        return pa.table(columns, ["doc_key", "query_id", "start", "end", "exact"])
-
-    lists = numbered.where("term_no IS NOT NULL OR term IS NULL").drop("term")
-    matches = stored(lists.groupBy("segment").applyInArrow(search, _MATCH_SCHEMA))
-    shared.destroy()
-    return matches
-
-
-def search_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
+def _ask_segments(
+    lists: DataFrame, questions: DataFrame, answer: Callable[[_Segment, pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Load each segment's ``lists`` and stream its ``questions`` past them, so that a task holds only the former."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.flatnonzero(changes(batch["segment"].to_numpy()) | changes(batch["asks"].to_numpy(False)))
+            yield from (batch[start:stop] for start, stop in pairwise([*starts.tolist(), len(batch)]))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, asks), parts in groupby(runs(batches), lambda run: (run["segment"][0], run["asks"][0].as_py())):
+            if not asks:
+                segment = _Segment(pa.Table.from_batches(parts))
+            else:
+                yield from (answer(segment, part) for part in parts)
+
+    rows = lists.withColumn("asks", F.lit(False)).unionByName(questions.withColumn("asks", F.lit(True)), True)
+    ordered = rows.repartition("segment").sortWithinPartitions("segment", "asks", *questions.drop("segment").columns)
+    return ordered.mapInArrow(search, schema)
+
+
+def _lists_of(index: DataFrame, terms: DataFrame) -> DataFrame:
+    return index.join(for_corpus_join(terms.toDF("term").distinct()), "term", "left_semi")
+
+
+def _windows(index: DataFrame, phrases: DataFrame, window_words: int | None) -> DataFrame:
+    """The ``query_id``, ``words`` and probe of every window whose words all occur in the corpus."""
+    distinct = phrases.select(F.col("query_id").cast("string"), F.col("words").cast("array<binary>")).distinct()
+    wanted = stored(distinct.withColumns({"phrase": F.monotonically_increasing_id(), "length": F.array_size("words")}))
+    width = window_words or wanted.agg(F.max("length")).first()[0] or 1
+    places = wanted.select("query_id", "phrase", "length", F.posexplode("words").alias("place", "term"))
+    terms = for_corpus_join(places.groupBy("term").agg(F.count("*").alias("uses")))
+    totals = stored(index.join(terms, "term").groupBy("term", "uses").agg(F.sum("count").alias("frequency")))
+    known = KeyLoad.of(totals, "term", "uses").join(places, totals.drop("uses"), "term", spread_by="phrase")
+
+    ahead = Window.partitionBy("phrase").orderBy("place").rangeBetween(0, width - 1)
+    windows = known.withColumn("window", F.collect_list(F.struct("frequency", "place", "term")).over(ahead))
+    by_rarity = F.sort_array("window")
+    rarest, second = by_rarity[0], F.coalesce(F.get(by_rarity, 1), by_rarity[0])
+    probe = dict(zip(_PROBE, [rarest["term"], second["term"], second["place"] - rarest["place"]], strict=True))
+    whole = windows.where(F.size("window") == F.least("length", F.lit(width)))
+    return whole.withColumns(probe).selectExpr("query_id", "window.term AS words", *_PROBE).distinct()
+
+
+def _probed(index: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
+    """Each probe with every ``segment`` in which its two terms stand that far apart, give or take ``slop``."""
+
+    def intersect(segment: _Segment, asked: pa.RecordBatch) -> pa.RecordBatch:
+        seconds, gaps, found = segment.numbers(asked["second"]), asked["gap"].to_numpy(), np.zeros(len(asked), bool)
+        for probe, at in segment.occurrences(segment.numbers(asked["rarest"])):
+            expected = at + gaps[probe]
+            found[probe[segment.next_at(seconds[probe], expected - slop) <= expected + slop]] = True
+        return asked.select(["segment", *_PROBE]).filter(found)
+
+    terms = probes.select(F.explode(F.array("rarest", "second")))
+    lists = stored(_lists_of(index, terms).select("segment", "term", "positions"))
+    questions = grid_join(lists.selectExpr("segment", "term AS rarest"), probes, ["rarest"])
+    return _ask_segments(lists, questions, intersect, "segment long, rarest binary, second binary, gap int")
+
+
+def _verified(index: DataFrame, candidates: DataFrame, slop: int) -> DataFrame:
+    """The passages in which the candidate windows of each ``segment`` really stand."""
+
+    def match(segment: _Segment, asked: pa.RecordBatch) -> pa.RecordBatch:
+        terms, lengths = segment.numbers(asked["words"].flatten()), asked["words"].value_lengths().to_numpy()
+        by_rarity = ranges(0, lengths)[np.lexsort((segment.counts[terms], owners(lengths)))]
+        names = asked["query_id"].dictionary_encode(null_encoding="encode")
+        phrases = _Phrases(terms, by_rarity, offsets_of(lengths)[:-1], lengths, names.indices.to_numpy().astype(int))
+        keys, n_words = pc.list_flatten(segment.rows["documents"]).combine_chunks().flatten()
+        document, query, *spans = _passages(segment, offsets_of(n_words.to_numpy()), phrases, slop)
+        columns = [keys.take(document), names.dictionary.take(query), *spans]
+        return pa.record_batch(columns, ["doc_key", "query_id", "start", "end", "exact"])
+
+    segments = for_corpus_join(candidates.select("segment").distinct())
+    directories = segments.select(F.concat(F.lit(_DIRECTORY), F.col("segment").cast("string")).cast("binary"))
+    lists = _lists_of(index, candidates.select(F.explode("words")).union(directories))
+    return _ask_segments(lists.join(segments, "segment", "left_semi"), candidates, match, _MATCH_SCHEMA)
+
+
+def search_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0, window_words: int | None = None) -> DataFrame:
     """Find every place where the words of a phrase stand in order within one document.
 
-    Each phrase starts from the posting list of its rarest term in the corpus, which is intersected
-    with the other terms' lists, shifted by their offsets, in order of rising frequency.
+    Each phrase starts from the posting list of its rarest term, which is intersected with the other
+    terms' lists, shifted by their offsets, in order of rising frequency.
 
     Args:
         phrases: A ``query_id`` and its ``words``. One query may have many phrases; empty ones match nothing.
         slop: How many other words a match may have between those of the phrase.
+        window_words: Search for every so many consecutive words of a longer phrase, not for all at once.
 
     Returns:
         Passages: ``doc_key``, ``query_id`` as text, the word numbers ``start`` and ``end`` (exclusive),
-        and ``exact``, true if no word stands between. A query's overlapping matches are merged.
+        and ``exact``, true if no word stands between. A query's overlapping matches may come as one.
     """
     if slop < 0:
         raise ValueError("the slop cannot be negative")
-    wanted = phrases.select(F.col("query_id").cast("string"), "words").where(F.size("words") > 0)
-    wanted = stored(wanted.distinct())
-    blocks = math.ceil((wanted.agg(F.sum(F.size("words"))).first()[0] or 1) / block_words)
-    block_no = F.pmod(F.xxhash64("query_id", "words"), F.lit(blocks))
-    found = [_search_block(index, wanted.where(block_no == block).toArrow(), slop) for block in range(blocks)]
-    return reduce(DataFrame.union, found)
+
+    def search() -> DataFrame:
+        windows = stored(_windows(index, phrases, window_words))
+        passed = stored(_probed(index, stored(windows.select(*_PROBE).distinct()), slop))
+        return _verified(index, stored(grid_join(passed, windows, _PROBE).drop(*_PROBE)), slop)
+
+    return stored_result(index.sparkSession, search)

@@ -4,8 +4,11 @@ import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
+from holdfast.llm import corpus
 from holdfast.llm.decontamination import ContaminationRule, contamination_report, drop_contaminated
-from holdfast.llm.positional_index import build_index, search_phrases
+from holdfast.llm.positional_index import build_index, save_index, search_phrases
 from holdfast.llm.queries import benchmark_contamination
 from tests.llm.support import documents, plain_words, prose, sample_rows, with_odd_rows
 from tests.support import table, tuples
@@ -34,12 +37,12 @@ def occurs(phrase, words, slop):
     return any(all(word in stretch for word in phrase) for stretch in stretches)
 
 
-def test_phrases_are_found_exactly_and_within_a_slop_over_many_segments_and_blocks():
+def test_phrases_are_found_exactly_and_within_a_slop_over_many_segments():
     chance = random.Random(0)
     texts = [chance.choices("abcdefg", [9, 5, 3, 2, 1, 1, 1], k=chance.randint(0, 25)) for _ in range(80)]
     phrases = [(str(n), chance.choices("abcdefh", [5, 4, 3, 2, 1, 1, 1], k=n % 6)) for n in range(40)]
     index = build_index(documents(enumerate(map(" ".join, texts))), segment_bytes=150)
-    found = search_phrases(index, table("query_id string, words array<string>", phrases), 2, block_words=60).collect()
+    found = search_phrases(index, table("query_id string, words array<string>", phrases), 2).collect()
     for slop, passages in ((2, found), (0, [row for row in found if row.exact])):
         expected = {(i, name) for i, text in enumerate(texts) for name, p in phrases if p and occurs(p, text, slop)}
         assert {(row.doc_key.doc_id, row.query_id) for row in passages} == expected
@@ -81,6 +84,38 @@ def test_the_sample_corpus_matches_a_scan(spark, corpus_folder):
     assert any(row[-1] for row in expected)
 
 
-def test_an_empty_benchmark_removes_nothing():
-    corpus = documents(with_odd_rows(["some text"]))
-    assert tuples(drop_contaminated(corpus, table(ITEMS, []), ContaminationRule(min_share=0))) == tuples(corpus)
+def test_a_benchmark_a_hundred_times_as_large_reads_the_index_no_more_often(spark):
+    texts, scanned_rows = [prose(seed, 40) for seed in range(300)], spark.sparkContext.accumulator(0)
+    index = build_index(documents(enumerate(texts)), segment_bytes=5_000)
+
+    def counting(batches):
+        for batch in batches:
+            scanned_rows.add(len(batch))
+            yield batch
+
+    for size in (3, 300):
+        scanned_rows.value = 0
+        items = table("query_id long, words array<string>", enumerate(map(plain_words, texts[:size])))
+        found = search_phrases(index.mapInArrow(counting, index.schema), items, window_words=13)
+        hit = {(row.doc_key.doc_id, row.query_id, at) for row in found.collect() for at in range(row.start, row.end)}
+        assert hit == {(number, str(number), at) for number in range(size) for at in range(40)}
+        assert scanned_rows.value == 3 * index.count()
+
+
+def test_a_saved_index_is_joined_by_term_without_shuffling_it(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ENTRIES", 0)
+    rows, items = with_odd_rows([prose(seed, 60) for seed in range(20)]), [(1, prose(3, 30)), (2, "an")]
+    spark.sql("CREATE NAMESPACE indexes LOCATION :folder", {"folder": f"{tmp_path}/namespace"})
+    index = save_index(build_index(documents(rows), 1_000), "indexes.corpus", f"{tmp_path}/index", buckets=8)
+    report = contamination_report(index, table(ITEMS, items)).collect()
+    found = Counter((row.doc_id, row.n_words, row.n_hit, tuple(row["items"]), row.contaminated) for row in report)
+    assert found == Counter(scanned(rows, items))
+    index.join(corpus.for_corpus_join(spark.range(1).select(F.lit(b"an").alias("term"))), "term").explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+def test_an_empty_benchmark_removes_nothing_and_an_empty_corpus_stays_empty():
+    texts = documents(with_odd_rows(["some text"]))
+    assert tuples(drop_contaminated(texts, table(ITEMS, []), ContaminationRule(min_share=0))) == tuples(texts)
+    assert contamination_report(build_index(documents([])), table(ITEMS, [(1, "an item")])).collect() == []
