@@ -1,14 +1,16 @@
 """Finding credentials and telling live ones from examples, in built-in Spark functions only.
 
 A value that turns up under many unrelated owners was copied from a manual or a test. One that
-belongs to few owners and looks random may still open something. Only hashes of the values are
-stored, shuffled or returned.
+belongs to few owners may still open something, if its pattern, or its entropy and the words before
+it, show it to be a credential and not a checksum or a number. Only hashes of the values are stored,
+shuffled or returned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,10 @@ class Detector:
         min_chars: A match with a shorter value is dropped.
         requires: A pattern that the value must contain.
         only_live: Report a match only if its verdict is ``live``, because the pattern is loose.
+        evidence: What marks a match as a credential. ``pattern``: nothing more. ``context``: letters
+            and digits with ``min_entropy``, after a word for a credential. ``looks``: the same, or
+            also without such a word, unless it is called a digest or reads like a name.
+        min_entropy: In bits per character.
     """
 
     kind: str
@@ -35,6 +41,8 @@ class Detector:
     min_chars: int = 0
     requires: str = ""
     only_live: bool = False
+    evidence: Literal["pattern", "context", "looks"] = "pattern"
+    min_entropy: float = 0.0
 
 
 STRICT_DETECTORS = (
@@ -45,18 +53,39 @@ STRICT_DETECTORS = (
         min_chars=12,
     ),
     Detector("access", r"AKIA[A-Z0-9]+", min_chars=18),
-    Detector("hex", r"[0-9a-f]{16,}"),
+    Detector("hex", r"[0-9a-f]{16,}", evidence="context", min_entropy=2.5),
 )
 DETECTORS = (
     *STRICT_DETECTORS,
     Detector("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_chars=8, only_live=True),
-    Detector("opaque", r"[A-Za-z0-9+_-]{28,}", requires=r"^(?=.*[a-z][A-Z])(?=.*[0-9][A-Za-z])", only_live=True),
+    Detector(
+        "opaque",
+        r"[A-Za-z0-9+_-]{28,}",
+        requires=r"^(?=.*[a-z][A-Z])(?=.*[0-9][A-Za-z])(?!sha\d+-)",
+        only_live=True,
+        evidence="looks",
+        min_entropy=3.75,
+    ),
 )
 
 # Words and keyboard runs by which people mark a value as a placeholder.
 _PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|xxxxx|1234567|abcdefg"
 _MIN_DISTINCT_CHARS = 5
 
+# Words that announce a credential or a digest. The last within so many characters on a value's line decides.
+_CREDENTIAL_CUE = (
+    r"pass(?:word|wd|phrase)|secret|token|credential|bearer|auth(?:orization)?(?![a-z])"
+    r"""|(?:api|access|private|signing|encryption)[ _-]?key|key["']?\s*[:=]"""
+)
+_DIGEST_CUE = r"commit|revision|checksum|digest|hash|fingerprint|integrity|sha-?\d|md5|crc|etag|uuid|base64"
+_CUE_CHARS = 48
+
+# A value reads like a name if so great a share of it is made of words.
+_NAME_WORD, _NAME_SHARE = r"[A-Z]?[a-z]{3,}", 0.7
+
+# What one occurrence shows a value to be. The last that any occurrence in the corpus shows counts.
+_LOOKS = ("placeholder", "identifier", "live")
+
 
 @dataclass(frozen=True)
 class Ownership:
@@ -80,6 +109,7 @@ def _matches(text: Column, detector: Detector, number: int) -> Column:
             (F.length(gap) + F.length(match)).alias("step_chars"),
             (F.octet_length(gap) + F.octet_length(match)).alias("step_bytes"),
             found["value"].alias("value"),
+            F.right(gap, F.lit(_CUE_CHARS)).alias("before"),
             ((F.length(found["value"]) >= detector.min_chars) & found["value"].rlike(detector.requires)).alias("valid"),
         )
 
@@ -92,6 +122,34 @@ def _matches(text: Column, detector: Detector, number: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), located)
 
 
+def _entropy(value: Column) -> Column:
+    """The Shannon entropy of a value's characters, in bits per character."""
+
+    def add(bits: Column, character: Column) -> Column:
+        share = 1 - F.try_divide(F.length(F.replace(value, character)), F.length(value))
+        return let(share, lambda known: bits - known * F.log2(known))
+
+    return F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), add)
+
+
+def _looks(detectors: Sequence[Detector]) -> Column:
+    """The place in ``_LOOKS`` of a ``detector``'s ``value`` with the text ``before`` it."""
+    value, number = F.col("value"), F.col("detector")
+    evidence = F.lit([detector.evidence for detector in detectors])[number]
+    min_entropy = F.lit([float(detector.min_entropy) for detector in detectors])[number]
+    line = F.substring_index(F.regexp_replace("before", r"\s+\z", ""), "\n", -1)
+    announced = line.rlike(f"(?i)(?:{_CREDENTIAL_CUE})(?!.*(?:{_DIGEST_CUE}))")
+    like_a_name = F.length(F.regexp_replace(value, _NAME_WORD, "")) <= (1 - _NAME_SHARE) * F.length(value)
+    unexplained = (evidence == "looks") & ~line.rlike(f"(?i){_DIGEST_CUE}") & ~like_a_name
+    random = value.rlike("[A-Za-z]") & value.rlike("[0-9]") & (_entropy(value) >= min_entropy)
+    placeholder = (F.size(F.array_distinct(F.split(value, ""))) < _MIN_DISTINCT_CHARS) | value.rlike(_PLACEHOLDER)
+    return (
+        F.when(placeholder, _LOOKS.index("placeholder"))
+        .when((evidence == "pattern") | ((announced | unexplained) & random), _LOOKS.index("live"))
+        .otherwise(_LOOKS.index("identifier"))
+    )
+
+
 def _candidates(documents: DataFrame, detectors: Sequence[Detector], ownership: Ownership) -> DataFrame:
     """One row per match of any detector, dropped ones included, since they move the later ones along."""
     rows = documents.select(
@@ -101,32 +159,28 @@ def _candidates(documents: DataFrame, detectors: Sequence[Detector], ownership:
         whole_text().alias("text"),
     )
     matches = F.concat(*[_matches(F.col("text"), detector, number) for number, detector in enumerate(detectors)])
-    value = F.col("value")
-    varied = F.size(F.array_distinct(F.split(value, ""))) >= _MIN_DISTINCT_CHARS
-    described = {
-        "value_hash": F.sha2(value, 256),
-        "value_bytes": F.octet_length(value),
-        "looks_live": varied & ~value.rlike(_PLACEHOLDER),
-    }
-    return rows.select("doc_key", "owner", "repository", F.inline(matches)).withColumns(described).drop("value")
+    described = {"value_hash": F.sha2("value", 256), "value_bytes": F.octet_length("value"), "looks": _looks(detectors)}
+    found = rows.select("doc_key", "owner", "repository", F.inline(matches))
+    return found.withColumns(described).drop("value", "before")
 
 
 def _verdicts(candidates: DataFrame, ownership: Ownership) -> DataFrame:
     """Count each value's repositories and owners in steps, so that no task sees all places of a common one."""
-    matches = F.sum("matches").alias("matches")
+    totals = [F.sum("matches").alias("matches"), F.max("looks").alias("looks")]
     spread = (
         candidates.where("valid")
-        .groupBy("value_hash", "looks_live", "owner", "repository")
-        .agg(F.count("*").alias("matches"))
-        .groupBy("value_hash", "looks_live", "owner")
-        .agg(F.count("*").alias("repositories"), matches)
-        .groupBy("value_hash", "looks_live")
-        .agg(F.count("*").alias("n_owners"), F.sum("repositories").alias("n_repositories"), matches)
+        .withColumn("matches", F.lit(1))
+        .groupBy("value_hash", "owner", "repository")
+        .agg(*totals)
+        .groupBy("value_hash", "owner")
+        .agg(F.count("*").alias("repositories"), *totals)
+        .groupBy("value_hash")
+        .agg(F.count("*").alias("n_owners"), F.sum("repositories").alias("n_repositories"), *totals)
     )
     many_owners = F.col("n_owners") >= ownership.example_owners
     copied = many_owners & (F.col("n_repositories") >= ownership.example_repositories)
-    verdict = F.when(copied, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
-    return spread.withColumn("verdict", verdict).drop("looks_live")
+    verdict = F.when(copied, "example").otherwise(F.lit(list(_LOOKS))[F.col("looks")])
+    return spread.withColumn("verdict", verdict).drop("looks")
 
 
 def find_secrets(
@@ -141,7 +195,8 @@ def find_secrets(
         ``doc_id``, ``doc_key``, ``kind`` and its place in ``detectors`` (``detector``); the match's
         ``start`` and exclusive ``end`` in code points; the value's ``value_span`` in bytes and its
         ``value_hash``; the ``n_repositories`` and ``n_owners`` that hold the value; and its
-        ``verdict``: ``example`` if widely copied, else ``live`` or ``placeholder`` by its looks.
+        ``verdict``: ``example`` if widely copied; else ``live`` if any of its occurrences has the
+        ``evidence`` of a credential; else ``placeholder``, or ``identifier`` for hashes and numbers.
     """
     candidates = stored(_candidates(documents, detectors, ownership))
     so_far = Window.partitionBy("doc_key", "detector").orderBy("index")
@@ -149,7 +204,7 @@ def find_secrets(
     loose = F.col("detector").isin([number for number, detector in enumerate(detectors) if detector.only_live])
     verdicts = stored(_verdicts(candidates, ownership))
     located = (
-        candidates.drop("owner", "repository", "looks_live")
+        candidates.drop("owner", "repository", "looks")
         .distinct()
         .withColumns({"end": F.sum("step_chars").over(so_far), "last_byte": F.sum("step_bytes").over(so_far)})
         .where("valid")
