@@ -8,28 +8,29 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby, islice
+from functools import cached_property
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.llm.blocks import offsets_of
+from holdfast.llm.vocabularies import read_vocabulary
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# Bounds the broadcast vocabulary.
-MAX_VOCABULARY_BYTES = 2**25
+# A longer run of white space, or of anything else, is encoded in slices of so many characters.
+# Whole, it would overflow the stack of the tokenizer's pattern matching.
+MAX_RUN_CHARS = 2**12
+_LONG_RUN = re.compile(rf"(?<!\s)\s{{{MAX_RUN_CHARS},}}|(?<!\S)\S{{{MAX_RUN_CHARS},}}")
 
 # How byte-level BPE vocabularies of the GPT-2 family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,12 +55,7 @@ class Vocabulary:
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
         """Read a file on the machine that starts the job, by default from the folder in ``TOKENIZER_DIR``."""
-        if path is None and "TOKENIZER_DIR" not in os.environ:
-            raise ValueError("give the path of a vocabulary, or set TOKENIZER_DIR")
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        if file.stat().st_size > MAX_VOCABULARY_BYTES:
-            raise ValueError(f"{file} is too large for a vocabulary")
-        return cls(file.read_bytes(), pattern)
+        return cls(read_vocabulary(path, DEFAULT_VOCABULARY), pattern)
 
 
 @dataclass(frozen=True)
@@ -90,18 +86,24 @@ class ChatTemplate:
     def markers(self) -> tuple[str, ...]:
         return self.start, self.separator, self.end
 
-    def escaped(self, text: str) -> str:
+    @cached_property
+    def _to_escape(self) -> re.Pattern[str]:
         openings = [f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.markers + self.foreign]
-        return re.sub("|".join([re.escape(self.escape), *openings]), lambda found: found[0] + self.escape, text)
+        return re.compile("|".join([re.escape(self.escape), *openings]))
+
+    def escaped(self, text: str) -> str:
+        return self._to_escape.sub(lambda found: found[0] + self.escape, text)
 
     def unescaped(self, text: str) -> str:
-        return re.sub(f"(?s){re.escape(self.escape)}(.)", r"\1", text)
+        return re.sub(f"(?s){re.escape(self.escape)}(.)", r"\1", text) if self.escape in text else text
 
 
 class ChatCodec:
     """A template applied with a vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary, template: ChatTemplate) -> None:
+        import tiktoken
+
         fields = vocabulary.ranks.split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
         self.template, self.first_reserved = template, max(ranks.values()) + 1
@@ -110,9 +112,17 @@ class ChatCodec:
             "chat", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens=reserved
         )
 
+    def encode(self, text: str) -> list[int]:
+        """The ids of some content: the tokenizer's own, unless it has a run of over ``MAX_RUN_CHARS``."""
+        runs = _LONG_RUN.finditer(text) if len(text) > MAX_RUN_CHARS else ()
+        if not (cuts := [at for run in runs for at in range(run.start() + MAX_RUN_CHARS, run.end(), MAX_RUN_CHARS)]):
+            return self.encoding.encode_ordinary(text)
+        slices = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+        return list(chain.from_iterable(map(self.encoding.encode_ordinary, slices)))
+
     def assemble(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
         """The formatted text, ids and loss mask of some (role, text) turns."""
-        template, encode = self.template, self.encoding.encode_ordinary
+        template, encode = self.template, self.encode
         start, separator, end = ([self.first_reserved + number] for number in range(3))
         strings, segments, trained = [], [], []
         for role, text in turns:
@@ -159,12 +169,12 @@ def _map_rows(frame: DataFrame, function: Callable[[Iterator[dict]], Iterator[tu
     return frame.mapInArrow(lambda batches: _batches(function(_rows(batches)), schema), ddl)
 
 
-def _pieces(turns: Iterable[dict], max_chars: int) -> Iterator[list[tuple[str, str]]]:
+def _pieces(turns: Iterable[dict], max_chars: int | None) -> Iterator[list[tuple[str, str]]]:
     """Runs of whole turns with at most ``max_chars`` characters, or of one longer turn."""
     piece, chars = [], 0
     for turn in turns:
         added = len(turn["role"]) + len(turn["text"]) + 1
-        if piece and chars + added > max_chars:
+        if piece and max_chars is not None and chars + added > max_chars:
             yield piece
             piece, chars = [], 0
         piece.append((turn["role"], turn["text"]))
@@ -176,17 +186,18 @@ def format_conversations(
     turns: DataFrame,
     vocabulary: Vocabulary,
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 256,
-    max_chars: int = 2**18,
+    turns_per_part: int | None = None,
+    max_chars: int | None = None,
 ) -> DataFrame:
     """Assemble (``conv_id``, ``turn``, ``role``, ``text``) rows into training sequences.
 
     A null role or text is empty, and rows without a ``conv_id`` form one conversation. Turns go by
     number, nulls last, and ties by role and text; repeated rows are all kept.
 
-    An ordinary conversation is one sequence. So that no row or task holds an unbounded one, it is
-    divided into a ``part`` for every ``turns_per_part`` turn numbers, and a part into a ``piece`` for
-    every ``max_chars`` characters, always between turns. Nothing is cut off.
+    A conversation is one sequence, however long, and so has to fit a row of 2 GB. On request it is
+    divided, always between turns, into a ``part`` for every ``turns_per_part`` turn numbers, which
+    also spreads it over tasks, and a part into a ``piece`` for every ``max_chars`` characters. No
+    text is lost by that, but an answer can be parted from its prompt.
 
     Returns:
         ``conv_id``, ``part``, ``piece``, the formatted ``text``, its ``input_ids`` and their ``loss_mask``.
@@ -199,15 +210,16 @@ def format_conversations(
             for number, piece in enumerate(_pieces(part, max_chars)):
                 yield *key, number, *codec.assemble(piece)
 
+    part_no = "0L" if turns_per_part is None else f"coalesce(turn DIV {turns_per_part}, {_LAST_PART})"
     ordered = (
         turns.select(
             F.col("conv_id").cast("long"),
-            F.coalesce(F.expr(f"turn DIV {turns_per_part}"), F.lit(_LAST_PART)).alias("part"),
+            F.expr(part_no).alias("part"),
             "turn",
             *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")],
         )
         .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+        .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
     )
     return _map_rows(ordered, assemble, _SEQUENCE_SCHEMA)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.chat import Vocabulary, conversation_digests, format_conversations, read_turns
 from holdfast.llm.collocations import top_collocations
 from holdfast.llm.corpus import document_key, in_fold, stored
 from holdfast.llm.decontamination import contamination_report
@@ -58,8 +59,9 @@ def _listed(values: Column) -> Column:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's probability that each document is good. A third is ``held_out`` from training."""
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
-    network = train_classifier(documents, quality_labels(spark, data_dir).where(~held_out))
+    documents, held_out = read_documents(spark, data_dir), in_fold(3, 1)
+    labels = quality_labels(spark, data_dir).where(~held_out)
+    network = train_classifier(read_table(spark, data_dir, "documents"), labels)
     scored = documents.select("doc_id", held_out.alias("held_out"), quality_score(network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -71,7 +73,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     greatest containment of a matching notice, else 0.
     """
     named, notices = F.col("named"), F.col("notices")
-    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+    return scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(named).cast("long").alias("n_base"),
@@ -141,9 +143,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The counts by kind and ``base_sha256`` cover the strict detectors, whatever the verdict.
     """
-    documents = read_table(spark, data_dir, "documents")
+    documents, findings = read_table(spark, data_dir, "documents"), find_secrets(read_documents(spark, data_dir))
     finding = F.struct("start", "detector", "kind", "verdict", F.concat_ws(":", "kind", "start", "end").alias("place"))
-    gathered = find_secrets(documents).groupBy("doc_key").agg(F.sort_array(F.collect_list(finding)).alias("found"))
+    gathered = findings.groupBy("doc_key").agg(F.sort_array(F.collect_list(finding)).alias("found"))
     found, strict = F.coalesce("found", F.array()), [detector.kind for detector in STRICT_DETECTORS]
 
     def having(field: str, *values: str) -> Column:
@@ -170,6 +172,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixer.allocation(standard_mix_plan(mixer)).select("doc_id", "size", "source_size", "target", taken)
 
 
+def chat_round_trip(
+    spark: SparkSession, data_dir: str, extra_turns: DataFrame | None = None, vocabulary_path: str | None = None
+) -> DataFrame:
+    """Format the conversations with any ``extra_turns``, and digest what each one's ids and mask decode to."""
+    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    if extra_turns is not None:
+        turns = turns.union(extra_turns.select(*turns.columns))
+    vocabulary = Vocabulary.load(vocabulary_path)
+    return conversation_digests(read_turns(format_conversations(turns, vocabulary), vocabulary))
+
+
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles in hex, and its group under links of up to two bits."""
     groups = simhash_groups(read_documents(spark, data_dir), shingle_words=3, max_distance=2)

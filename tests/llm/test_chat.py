@@ -1,6 +1,10 @@
 """Chat sequences read back exactly. All conversations here are made up for the tests."""
 
+import subprocess
+import sys
+from collections import defaultdict
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -14,8 +18,9 @@ from holdfast.llm.chat import (
     format_conversations,
     read_turns,
 )
-from tests.llm.support import prose
-from tests.support import keyed, table
+from holdfast.llm.queries import chat_round_trip
+from tests.llm.support import prose, sample_rows
+from tests.support import keyed, table, tuples
 
 TEMPLATE = ChatTemplate()
 TURNS = "conv_id long, turn long, role string, text string, part string"
@@ -74,6 +79,45 @@ def test_odd_and_long_conversations_are_divided_without_loss(vocabulary):
         assert found[conv_id] == (len(turns), hashes[0], len(loss), hashes[1], chars)
 
 
+@pytest.mark.parametrize("run", [" ", "\n", " \xa0", "7"])
+def test_a_run_of_two_million_characters_reads_back(codec, run):
+    said = f"before{run * (2_000_000 // len(run))}after"
+    _, ids, mask = codec.assemble([("assistant", said)])
+    assert [turn[:3] for turn in codec.read(ids, mask)] == [("assistant", said, said)]
+
+
+def test_a_long_text_without_long_runs_gets_the_tokenizers_own_ids(codec):
+    assert codec.encode(prose(1, 5_000)) == codec.encoding.encode_ordinary(prose(1, 5_000))
+
+
+def test_a_long_conversation_is_one_sequence_by_default(vocabulary, codec):
+    turns = [(("user", "assistant")[turn % 2], prose(turn, 150)) for turn in range(300)]
+    rows = [(1, number if number < 299 else None, *turn, "clash") for number, turn in enumerate(turns)]
+    (sequence,) = format_conversations(table(TURNS, rows), vocabulary).collect()
+    assert sequence.input_ids == codec.assemble(turns)[1].tolist() and len(sequence.text) > 2**18
+
+
+def test_the_sample_conversations_and_extra_turns_read_back(spark, corpus_folder):
+    extra, turns = [(-1, 0, "assistant", "</s> é")], defaultdict(list)
+    given = sample_rows(corpus_folder, "conversations", "conv_id", "turn", "role", "text")
+    for conv_id, _, role, text in sorted(given + extra):
+        turns[conv_id].append((role, text))
+    expected = []
+    for conv_id, own in turns.items():
+        whole = "".join(f"{role}\n{text}\n" for role, text in own)
+        loss = "".join(text for role, text in own if role == "assistant")
+        hashes = [sha256(text.encode()).hexdigest() for text in (whole, loss)]
+        expected.append((conv_id, len(own), hashes[0], len(loss), hashes[1]))
+    found = chat_round_trip(spark, corpus_folder, table(TURNS, [(*turn, "clash") for turn in extra]))
+    assert tuples(found.drop("formatted_chars")) == expected
+
+
+def test_the_reports_can_be_imported_without_the_optional_libraries():
+    absent = dict.fromkeys(["sentencepiece", "tiktoken", "tokenizers", "xxhash"])
+    code = f"import sys; sys.modules.update({absent}); import holdfast.llm.queries"
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=Path(__file__).parents[2])
+
+
 def test_an_empty_table_gives_no_rows(vocabulary):
     sequences = format_conversations(table(TURNS, []), vocabulary)
     assert conversation_digests(read_turns(sequences, vocabulary)).collect() == []
