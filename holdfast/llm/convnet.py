@@ -3,11 +3,14 @@
 A text is covered with overlapping chunks. In each chunk the embedded bytes pass through learned
 filters, whose responses are max-pooled and fed to a hidden layer. The mean and the maximum of the
 chunks' hidden units give the text's one probability.
+
+Matrix products are kept small or left to ``einsum``. BLAS would spread larger ones over all cores,
+and its waiting threads make training many times slower on a busy machine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,8 +22,8 @@ from holdfast.llm.blocks import offsets_of, owners, ranges
 # The symbol that fills up the only chunk of a short text.
 _PADDING = 256
 
-# Chunks convolved at once; this bounds memory however long a text is.
-_CHUNKS_AT_ONCE = 64
+# Chunks convolved at once, and traced back at once; this bounds memory however long a text is.
+_CHUNKS_AT_ONCE, _CHUNKS_TRACED_AT_ONCE = 64, 1024
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,6 @@ class Weights(NamedTuple):
 
 
 class _ChunkPass(NamedTuple):
-    windows: np.ndarray
     winners: np.ndarray
     pooled: np.ndarray
     hidden: np.ndarray
@@ -97,14 +99,16 @@ class ByteNetwork:
 
     def _read_chunks(self, chunks: np.ndarray) -> _ChunkPass:
         weights = self.weights
-        filters, inputs = weights.filters.shape
         embedded = weights.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
-        windows = sliding_window_view(embedded, inputs, axis=1)[:, :: self.shape.embedding]
-        responses = (weights.filters @ windows.reshape(-1, inputs).T).reshape(filters, len(chunks), -1)
+        windows = sliding_window_view(embedded, weights.filters.shape[1], axis=1)[:, :: self.shape.embedding]
+        responses = weights.filters @ np.ascontiguousarray(windows).transpose(0, 2, 1)
         winners = responses.argmax(axis=2, keepdims=True)
-        pooled = np.take_along_axis(responses, winners, axis=2)[..., 0].T + weights.filter_bias
+        pooled = np.take_along_axis(responses, winners, axis=2)[..., 0] + weights.filter_bias
         hidden = np.maximum(pooled @ weights.hidden + weights.hidden_bias, 0)
-        return _ChunkPass(windows, winners[..., 0].T, pooled, hidden)
+        return _ChunkPass(winners[..., 0], pooled, hidden)
+
+    def _read_in_parts(self, chunks: np.ndarray) -> Iterator[_ChunkPass]:
+        return map(self._read_chunks, np.split(chunks, range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE)))
 
     def _combine(self, hidden: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         firsts = offsets_of(counts)[:-1]
@@ -115,13 +119,23 @@ class ByteNetwork:
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         chunks, counts = self.shape.chunks(texts)
-        parts = np.split(chunks, range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE))
-        return self._combine(np.vstack([self._read_chunks(part).hidden for part in parts]), counts)[1]
+        return self._combine(np.vstack([part.hidden for part in self._read_in_parts(chunks)]), counts)[1]
+
+    def _by_tap_and_symbol(self, chunks: np.ndarray, winners: np.ndarray, to_pooled: np.ndarray) -> np.ndarray:
+        """Sum the pooled units' gradients per filter, tap and symbol. Only the window that won a pooling has any."""
+        width, symbols = self.shape.filter_bytes, _PADDING + 1
+        sums = np.zeros(self.shape.filters * width * symbols)
+        taps = np.arange(0, len(sums), symbols).reshape(-1, width)
+        for first in range(0, len(chunks), _CHUNKS_TRACED_AT_ONCE):
+            part = slice(first, first + _CHUNKS_TRACED_AT_ONCE)
+            won = sliding_window_view(chunks[part], width, axis=1)[np.arange(len(chunks[part]))[:, None], winners[part]]
+            sums += np.bincount((taps + won).ravel(), np.repeat(to_pooled[part], width), len(sums))
+        return sums.reshape(-1, symbols)
 
     def gradients(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> Weights:
         """The gradient of the mean log loss of some chunked texts."""
         weights, shape = self.weights, self.shape
-        windows, winners, pooled, hidden = self._read_chunks(chunks)
+        winners, pooled, hidden = map(np.vstack, zip(*self._read_in_parts(chunks), strict=True))
         summary, probabilities = self._combine(hidden, counts)
         errors = (probabilities - labels) / len(labels)
 
@@ -130,21 +144,13 @@ class ByteNetwork:
         peaks = hidden == summary[text, shape.hidden :]
         peak_shares = peaks / np.add.reduceat(peaks, offsets_of(counts)[:-1])[text]
         to_hidden = errors[text, None] * (of_mean / counts[text, None] + of_peak * peak_shares) * (hidden > 0)
-        to_pooled = (to_hidden @ weights.hidden.T).astype(pooled.dtype)
-
-        # Only the window that won a filter's pooling has a gradient.
-        chunk = np.arange(len(chunks))[:, None]
-        symbols = sliding_window_view(chunks, shape.filter_bytes, axis=1)[chunk, winners].ravel().astype(np.intp)
-        taps = weights.filters.reshape(shape.filters, shape.filter_bytes, shape.embedding)
-        to_embedding = [
-            np.bincount(symbols, (to_pooled[..., None] * taps[..., axis]).ravel(), _PADDING + 1)
-            for axis in range(shape.embedding)
-        ]
+        to_pooled = np.einsum("ch,fh->cf", to_hidden, weights.hidden.astype(float))
+        to_taps = self._by_tap_and_symbol(chunks, winners, to_pooled)
         return Weights(
-            embedding=np.column_stack(to_embedding),
-            filters=np.einsum("cf,cfi->fi", to_pooled, windows[chunk, winners]),
+            embedding=np.einsum("ts,te->es", to_taps, weights.filters.reshape(-1, shape.embedding).astype(float)).T,
+            filters=np.einsum("ts,es->te", to_taps, weights.embedding.T.astype(float, "C")).reshape(shape.filters, -1),
             filter_bias=to_pooled.sum(axis=0),
-            hidden=pooled.T @ to_hidden,
+            hidden=np.einsum("cf,ch->fh", pooled.astype(float), to_hidden),
             hidden_bias=to_hidden.sum(axis=0),
             output=errors @ summary,
             output_bias=errors.sum(keepdims=True),
@@ -153,15 +159,10 @@ class ByteNetwork:
 
 @dataclass(frozen=True)
 class Training:
-    """Adam with a linearly falling rate.
-
-    Each step sees ``chunks_per_text`` chunks of a long text, drawn anew from all of it, so that
-    every example costs about the same.
-    """
+    """Adam with a linearly falling rate. A step reads its texts whole, just as scoring does."""
 
     steps: int = 500
     batch_size: int = 32
-    chunks_per_text: int = 10
     learning_rate: float = 0.01
     weight_decay: float = 0.02
     seed: int = 42
@@ -172,12 +173,11 @@ class Training:
         if not texts:
             return network
         chunks, counts = shape.chunks(texts)
-        firsts, seen = offsets_of(counts), np.minimum(counts, self.chunks_per_text)
+        firsts = offsets_of(counts)
         moments = [(np.zeros(array.shape), np.zeros(array.shape)) for array in network.weights]
         for step in range(1, self.steps + 1):
             batch = random.choice(len(texts), min(self.batch_size, len(texts)), replace=False)
-            rows = np.concatenate([firsts[i] + random.choice(counts[i], seen[i], replace=False) for i in batch])
-            gradients = network.gradients(chunks[rows], seen[batch], labels[batch])
+            gradients = network.gradients(chunks[ranges(firsts[batch], counts[batch])], counts[batch], labels[batch])
             rate = self.learning_rate * (1 - (step - 1) / self.steps)
             for array, gradient, (mean, square) in zip(network.weights, gradients, moments, strict=True):
                 mean += 0.1 * (gradient - mean)

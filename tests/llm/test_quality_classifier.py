@@ -30,6 +30,37 @@ def test_every_filter_window_of_a_text_lies_in_a_chunk(length):
     assert {(at, at + 1, at + 2) for at in range(length - 2)} <= seen
 
 
+def plain_probability(weights, text):
+    """The forward pass of the ``SMALL`` network, one chunk, window and filter at a time."""
+    symbols = [*text, *[256] * (12 - len(text))]
+    units = []
+    for start in [*range(0, len(symbols) - 12, 8), len(symbols) - 12]:
+        windows = [weights.embedding[symbols[at : at + 3]].ravel() for at in range(start, start + 10)]
+        pooled = [max(taps @ window for window in windows) for taps in weights.filters] + weights.filter_bias
+        units.append(np.maximum(pooled @ weights.hidden + weights.hidden_bias, 0))
+    margin = np.concatenate([np.mean(units, axis=0), np.max(units, axis=0)]) @ weights.output + weights.output_bias[0]
+    return 1 / (1 + np.exp(-margin))
+
+
+def test_scores_match_a_plain_forward_pass(network):
+    rows = with_odd_rows([prose(seed, seed**2) for seed in range(1, 20)])
+    scored = documents(rows).select("text", quality_score(network).alias("score")).collect()
+    expected = [plain_probability(network.weights, (row.text or "").encode()) for row in scored]
+    assert [row.score for row in scored] == pytest.approx(expected)
+
+
+def test_every_training_step_reads_its_texts_to_their_last_chunk(monkeypatch):
+    texts, seen, gradients = [f"{prose(1, 500)}%%%%".encode(), b"short"], [], ByteNetwork.gradients
+
+    def watched(network, chunks, counts, labels):
+        seen.append((len(chunks), (chunks == ord("%")).any()))
+        return gradients(network, chunks, counts, labels)
+
+    monkeypatch.setattr(ByteNetwork, "gradients", watched)
+    Training(steps=5).fit(SMALL, texts, np.array([0, 1]))
+    assert seen == [(len(SMALL.chunks(texts)[0]), True)] * 5
+
+
 def test_gradients_match_finite_differences(network):
     texts, labels = [prose(seed, 2 + 3 * seed).encode() for seed in range(4)], np.array([1, 0, 0, 1])
 
