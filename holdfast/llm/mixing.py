@@ -101,7 +101,10 @@ class SourceMixer:
         return ranked.select("source", F.lit([float(weight) for weight in cycle])[place].alias("weight"))
 
     def plan(self, weights: DataFrame, budgets: Sequence[float] = (1.0,), max_epochs: float = 1.0) -> DataFrame:
-        """Decide how much each mix takes of each source; it misses a target by at most half a document.
+        """Decide how much each mix takes of each source.
+
+        A target is missed by at most half a document, where rows that repeat both id and text are
+        one document of their summed size. Remove such repeats first if there may be many.
 
         Args:
             weights: ``source`` and ``weight``. A source without a positive weight is left out.

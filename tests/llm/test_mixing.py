@@ -57,3 +57,16 @@ def test_an_unweighted_source_is_left_out_even_if_the_budget_is_not_met():
     mixer = SourceMixer.of(documents(rows))
     plan = mixer.plan(table(WEIGHTS, [("kept", 1.0), ("zero", 0.0), ("absent", 9.0)]), [5], max_epochs=2)
     assert tuples(mixer.mix(plan, 5)) == tuples(documents(rows[:1] * 2))
+
+
+def test_rows_that_repeat_id_and_text_are_taken_together_as_one_document():
+    rows = [(n, "w " * 10, "a") for n in range(300)] + [(0, "w " * 10, "a")] * 99
+    mixer = SourceMixer.of(documents(rows))
+    taken = mixer.allocation(mixer.plan(table(WEIGHTS, [("a", 1.0)]), [1.5], max_epochs=2)).collect()
+    assert len({row.copies for row in taken if row.doc_id == 0}) == 1
+    assert sum(row.copies * row.size for row in taken) == pytest.approx(1.5 * 3_990, abs=1_000 / 2)
+
+
+def test_an_empty_table_gives_no_rows(spark, tmp_path):
+    documents([]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert source_mix(spark, str(tmp_path)).collect() == []

@@ -6,8 +6,9 @@ import pytest
 
 import corpus_pipeline
 from holdfast.llm.corpus import stored
+from holdfast.sources.storage import path_exists
 from tests.llm.support import CLASHING, documents, edited, prose, sample_rows
-from tests.support import table
+from tests.support import table, values
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +50,50 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, corpus_folder,
     assert kept["source_mix"].keys() <= kept["secret_scan"].keys() and max(kept["source_mix"].values()) == 2
 
 
+def test_null_and_empty_texts_have_a_defined_fate_in_every_stage(spark, corpus_folder, planted):
+    blank, stages = [(-1, None, None), (-2, "", "a"), (None, None, "a")], dict(corpus_pipeline.STAGES)
+    docs = documents([*blank, planted[0]])
+
+    def kept(name):
+        return Counter(row[:3] for row in stages[name](spark, docs, corpus_folder).collect() if not row.text)
+
+    assert kept("quality_classifier") in (Counter(), Counter(blank))
+    for name in ("near_duplicates", "decontamination", "secret_scan"):
+        assert kept(name) == Counter(blank)
+    # The null source has no words and so no target; the other is taken one and a half times.
+    mixed = kept("source_mix")
+    assert mixed.keys() == set(blank[1:]) and max(mixed.values()) <= 2
+
+
+def test_a_failed_run_goes_on_after_its_finished_stages_and_holds_two_stages_rows(spark, tmp_path, monkeypatch):
+    source, work, calls, working_files = f"{tmp_path}/source", tmp_path / "work", [], []
+    for name in ("documents", "labels", "benchmark"):
+        documents(enumerate("abcde")).write.parquet(f"{source}/{name}.parquet")
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            assert len(list(work.glob("*/v*"))) <= 1 or len(calls) > 4
+            if calls == [0, 1, 2, 3]:
+                raise OSError("made-up failure")
+            rows = stored(docs.where(docs.doc_id != doc_id))
+            working_files.extend(rows.inputFiles())
+            return rows
+
+        return f"without_{doc_id}", stage
+
+    def run():
+        return values(corpus_pipeline.run(spark, source, str(work)), "text", "text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(number) for number in range(4)])
+    with pytest.raises(OSError, match="made-up failure"):
+        run()
+    assert run() == run() == ["e"] and calls == [0, 1, 2, 3, 3]
+    assert working_files and not any(path_exists(spark, file) for file in working_files)
+    documents([(9, "f")]).write.parquet(f"{source}/documents.parquet", mode="append")
+    assert run() == ["e", "f"] and calls[5:] == [0, 1, 2, 3]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
     table("doc_id long, quality int", []).write.parquet(f"{tmp_path}/labels.parquet")

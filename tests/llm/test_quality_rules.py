@@ -41,6 +41,19 @@ def test_constrained_features_move_the_score_one_way_even_against_the_labels():
     assert ((forest.probabilities(rows) >= 0.5) == labels).mean() > 0.85
 
 
+def test_vectorised_scores_match_walking_each_tree_to_its_leaf():
+    rows = np.random.default_rng(0).integers(0, 9, (300, 4)).astype(float)
+    forest = Boosting(trees=10).fit(rows, (rows[:, 0] * rows[:, 1] > 3 * rows[:, 2]).astype(int), np.zeros(4, int))
+
+    def leaf_value(node, row):
+        while forest.left[node] != node:
+            node = forest.left[node] + (row[forest.feature[node]] > forest.threshold[node])
+        return forest.value[node]
+
+    margins = np.array([forest.prior + sum(leaf_value(root, row) for root in forest.roots) for row in rows])
+    np.testing.assert_allclose(forest.probabilities(rows), 1 / (1 + np.exp(-margins)))
+
+
 def test_odd_rows_are_counted_and_without_labels_only_the_fixed_rules_reject():
     distinct = [f"w{number}" for number in range(60)]
     texts = [
