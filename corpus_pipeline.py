@@ -5,7 +5,7 @@ takes all rows that the one before kept and returns rows with the same columns,
 An empty table stays empty, a null text is treated as the empty one, texts of any length are read
 whole, and rows with a null or repeated id are each judged by their own text.
 
-    spark-submit corpus_pipeline.py SOURCE_FOLDER TARGET_FOLDER
+    spark-submit corpus_pipeline.py SOURCE_FOLDER TARGET_FOLDER [--work-dir FOLDER]
 """
 
 from __future__ import annotations
@@ -14,14 +14,15 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.llm.corpus import stored
 from holdfast.llm.decontamination import drop_contaminated
 from holdfast.llm.jaccard_join import drop_near_duplicates
 from holdfast.llm.mixing import SourceMixer
 from holdfast.llm.quality_classifier import keep_good_documents, train_classifier
-from holdfast.llm.queries import MIX_BUDGET, quality_labels, read_table, standard_mix_plan
+from holdfast.llm.queries import MIX_BUDGET, quality_labels, read_documents, read_table, standard_mix_plan
 from holdfast.llm.secret_scan import redact_secrets
+from holdfast.llm.staging import input_digest, run_stages
 from holdfast.session import build_session
+from holdfast.sources.warehouse import Warehouse
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace live-looking credentials that are not widely copied. Every row stays."""
+    """Replace live-looking credentials that are not widely copied. Every row stays, as do hashes and numbers."""
     return redact_secrets(docs)
 
 
@@ -60,17 +61,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn. Each one's rows are written to the checkpoint folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages in turn. Each one's rows are written and read again, by default in the checkpoint folder.
+
+    With a ``work_dir`` they outlast the application, and a run on unchanged inputs skips the finished stages.
+    """
+    documents = read_documents(spark, sf_dir)
+    if work_dir is None:
+        return run_stages(STAGES, documents, sf_dir, Warehouse.scratch(spark))
+    inputs = input_digest(spark, [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")])
+    return run_stages(STAGES, documents, sf_dir, Warehouse(spark, work_dir), inputs)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="the folder with documents, labels and benchmark")
     parser.add_argument("target", help="a new folder for the mixed documents")
+    parser.add_argument("--work-dir", help="a shared folder for the stages' rows, from which a failed run goes on")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.source).write.parquet(options.target)
+    run(build_session("corpus-pipeline"), options.source, options.work_dir).write.parquet(options.target)
