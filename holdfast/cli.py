@@ -136,9 +136,7 @@ class Commands:
 
     def retention(self) -> DataFrame:
         """List the stored versions, and export those that can be deleted."""
-        namespace = self.options.namespace
-        warehouse = publishing.in_catalog(self.warehouse, namespace) if namespace else self.warehouse
-        versions = retention.review_versions(warehouse, self.options.keep)
+        versions = retention.review_versions(self.warehouse, self.options.keep)
         return versions.groupBy("state").agg({"*": "count", "bytes": "sum"}).orderBy("state")
 
     def publish(self) -> DataFrame:
@@ -255,7 +253,6 @@ def _parser() -> argparse.ArgumentParser:
         switching.add_argument("name", help="full name of the published table, as in retention.org_status")
     restore.add_argument("version", type=int)
     review.add_argument("--keep", type=int, default=2, help="versions to keep readable (default: %(default)s)")
-    review.add_argument("--namespace", help="catalog namespace in which tables of the target are published")
     stream.add_argument("feed", choices=_FEEDS)
     stream.add_argument("--arrivals", required=True, help="folder in which new files appear")
     stream.add_argument("--interval", help="keep running and poll this often, as in '5 minutes'")

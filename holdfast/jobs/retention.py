@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.sources.catalog import CatalogWarehouse
 from holdfast.sources.storage import folder_bytes
 from holdfast.sources.warehouse import OBSOLETE, Warehouse
 
@@ -13,11 +14,14 @@ def review_versions(warehouse: Warehouse, keep: int = 2) -> DataFrame:
     """List every version with its ``state`` and size, and export the obsolete ones as ``obsolete_versions``.
 
     Deleting the exported folders leaves the ``keep`` latest versions of every table, model, export,
-    score history and live table whole. The review itself deletes nothing.
+    score history and live table whole. For a published table they count from the version that its
+    name reads. The review itself deletes nothing.
     """
     spark, rows = warehouse.spark, []
     for name in warehouse.artifacts():
-        for version, state in sorted(warehouse.version_states(name, keep).items()):
+        namespaces = warehouse.namespaces(name)
+        keeper = CatalogWarehouse.over(warehouse, namespaces[0], [name]) if namespaces else warehouse
+        for version, state in sorted(keeper.version_states(name, keep).items()):
             folder = warehouse.path(name, version)
             rows.append((name, version, state, folder_bytes(spark, folder), folder))
     versions = spark.createDataFrame(rows, "artifact string, version int, state string, bytes long, folder string")

@@ -11,9 +11,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from holdfast.sources.storage import path_exists, write_text
+from holdfast.sources.storage import write_text
 from holdfast.sources.tables import require_columns
-from holdfast.sources.warehouse import IN_CATALOG, OBSOLETE, Warehouse
+from holdfast.sources.warehouse import OBSOLETE, PUBLISHED_IN, Warehouse
 
 
 def _quoted(names: Iterable[str]) -> str:
@@ -86,8 +86,8 @@ class CatalogWarehouse(Warehouse):
     def publish(self, name: str, version: int) -> DataFrame:
         """Turn a name to any finished version: a new one, one whose switch failed, or an earlier one."""
         spark, path, (schema, partitioned_by) = self.spark, self.path(name, version), self.layout(name, version)
-        if not path_exists(spark, marker := f"{self.folder(name)}/{IN_CATALOG}"):
-            write_text(spark, marker, self.namespace)
+        if self.namespace not in self.namespaces(name):
+            write_text(spark, f"{self.folder(name)}/{PUBLISHED_IN}/{self.namespace}", "")
         # Dropping a namespace deletes its folder, so that must not hold the tables' files.
         for namespace in (self.namespace, f"{self.namespace}_versions"):
             location = self.folder(f"namespaces/{namespace.replace('.', '_')}")
@@ -107,7 +107,9 @@ class CatalogWarehouse(Warehouse):
         return self.read(name)
 
     def _knows_readers(self, name: str) -> bool:
-        return self.has(name) if name in self.published else super()._knows_readers(name)
+        if name not in self.published:
+            return super()._knows_readers(name)
+        return self.has(name) and self.namespaces(name) == [self.namespace]
 
     def prune(self, name: str, keep: int) -> list[str]:
         """Also drop the obsolete versions' table definitions, which removes no file."""

@@ -24,8 +24,8 @@ _MONTH_COLUMNS = ("cohort_month", "month_end")
 # The small files in a version's folder.
 _NOTE, _LAYOUT, _BUILDS_ON, _FINISHED = "_NOTE.json", "_LAYOUT.json", "_BUILDS_ON.json", "_FINISHED"
 
-# Lies beside the versions of a table that a catalog refers to.
-IN_CATALOG = "_IN_CATALOG"
+# A folder beside a table's versions, with a file for each catalog namespace that it was published in.
+PUBLISHED_IN = "_PUBLISHED_IN"
 
 OBSOLETE = "obsolete"
 
@@ -183,9 +183,13 @@ class Warehouse:
         with self.new_version(f"exports/{name}") as path:
             write_delimited(rows, path)
 
+    def namespaces(self, name: str) -> list[str]:
+        """The catalog namespaces that a table was ever published in."""
+        return entry_names(self.spark, f"{self.folder(name)}/{PUBLISHED_IN}")
+
     def _knows_readers(self, name: str) -> bool:
         """Whether readers are on the ``version`` that this warehouse takes for the current one."""
-        return not path_exists(self.spark, f"{self.folder(name)}/{IN_CATALOG}")
+        return not self.namespaces(name)
 
     def version_states(self, name: str, keep: int) -> dict[int, str]:
         """Why each version must stay if the ``keep`` latest are to remain readable, or that it need not.

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from holdfast import cli
+from holdfast.jobs.retention import review_versions
 from holdfast.plans.statements import statement
 from holdfast.sources.catalog import CatalogWarehouse
 from holdfast.sources.delimited import read_delimited
@@ -75,8 +76,11 @@ def test_a_name_can_go_back_to_an_earlier_version_which_then_is_kept(spark, ware
         catalog.replace("panel", rows_of(org), org)
     cli.main(["restore", f"{namespace}.panel", "1", "--target", catalog.root])
     assert values(spark.table(f"{namespace}.panel"), "org_id") == [catalog.note("panel")] == ["a"]
-    assert catalog.version_states("panel", keep=1) == {1: "current", 2: "pending", 3: "pending"}
+    assert values(review_versions(warehouse, keep=1), "state", "version") == ["current", "pending", "pending"]
     assert set(warehouse.version_states("panel", keep=1).values()) == {"unknown"}
+    elsewhere = replace(catalog, namespace=f"{namespace}_too")
+    elsewhere.publish("panel", 3)
+    assert elsewhere.prune("panel", keep=1) == [] and spark.table(f"{namespace}.panel").count() == 1
     with pytest.raises(MissingArtifactError):
         catalog.publish("panel", 4)
 

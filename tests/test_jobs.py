@@ -268,3 +268,11 @@ def test_a_named_query_runs_from_the_command_line(folder, warehouse):
     places = ["--sources", folder, "--target", warehouse.root]
     cli.main(["query", "bureau_changes", *places, "--run-date=2023-04-10"])
     assert len(set(values(warehouse.read("queries/bureau_changes"), "cohort_month"))) == 3
+
+
+def test_the_call_audit_and_the_outcomes_run_from_the_command_line(spark, folder, copy):
+    for command in ("audit", "outcomes"):
+        cli.main([command, "--sources", folder, "--target", copy.root, "--run-date=2026-05-15"])
+    assert_same_rows(copy.read("call_feed_audit").toArrow(), _expected(folder, "call_feed_audit"))
+    # Only the latest month is scored so far, and its horizon has not passed.
+    assert values(read_delimited(spark, copy.path("exports/escalation_outcomes_8m")), "examples") == ["0"] * 12
