@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -97,6 +97,16 @@ def small_batches(
             yield batch[rows]
 
 
+def key_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[list, Iterator[pa.RecordBatch]]]:
+    """Stream the groups of rows sorted by ``keys``, which are not null: each one's key and its rows in batches."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(np.any([changes(batch[key].to_numpy(False)) for key in keys], axis=0))
+        return (batch[start:stop] for start, stop in pairwise([*starts.tolist(), len(batch)]))
+
+    return groupby(chain.from_iterable(map(runs, batches)), lambda run: [run[key][0].as_py() for key in keys])
+
+
 def packs(batches: Iterable[pa.RecordBatch], key: str, limit: int) -> Iterator[list[dict]]:
     """Gather rows sorted by ``key`` into lists of whole groups with about ``limit`` bytes of ``text``."""
     rows = (row for batch in small_batches(batches) for row in batch.to_pylist())

@@ -6,6 +6,8 @@ Singler, "Cache-, hash- and space-efficient Bloom filters" (2007).
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ def build_filter(hashes: DataFrame, max_bytes: int) -> np.ndarray:
 
 def first_holding(filters: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
     """The number of the first filter that claims each hash; the number of filters if none does."""
-    bits = np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in _BIT_SHIFTS])
+    bits = reduce(np.bitwise_or, (1 << (hashes >> shift & 63) for shift in _BIT_SHIFTS))
     first = np.full(len(hashes), len(filters), np.int16)
     for number, slots in reversed(list(enumerate(filters))):
         first[slots[hashes >> _SLOT_SHIFT & (len(slots) - 1)] & bits == bits] = number

@@ -23,15 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.blocks import TextBlock, byte_class, offsets_of, scramble, small_batches
+from holdfast.llm.blocks import TextBlock, byte_class, offsets_of, owners, scramble, small_batches
 from holdfast.llm.bloom import EVERYTHING, build_filter, first_holding
 from holdfast.llm.corpus import document_key, stored, text_bytes
+from holdfast.llm.phrase_totals import PACKED_SCHEMA, frequent_totals, packed
 
 # The language of documents that have none.
 UNDETERMINED = "und"
 
 # The text whose phrases are added up before they are shuffled.
-_BLOCK_BYTES = 2**23
+_BLOCK_BYTES = 2**22
 
 _BREAK_BYTES = byte_class(r"[.,;:!?\x0A-\x0D]")
 _WORD_BYTES = byte_class(r"[^.,;:!?\x20\x09-\x0D]")
@@ -61,40 +62,59 @@ class Sampling:
 
 def _numbered(keys: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct keys: each element's number, and for each number one element that has it."""
-    encoded = pc.dictionary_encode(keys)
-    numbers, examples = encoded.indices.to_numpy().astype(np.int64), np.empty(len(encoded.dictionary), np.int64)
+    if isinstance(keys, pa.Array):
+        numbers = keys.dictionary_encode().indices.to_numpy().astype(np.int64)
+    else:
+        _, numbers = np.unique(keys, return_inverse=True)
+    examples = np.empty(numbers.max(initial=-1) + 1, np.int64)
     examples[numbers] = np.arange(len(numbers))
     return numbers, examples
 
 
-def _count_block(batch: pa.RecordBatch, filters: list[np.ndarray], max_words: int) -> Iterator[pa.RecordBatch]:
-    """Count the phrases that the last filter brings onto the border or inside it, by rising length.
+def _beside_proposals(
+    seeds: np.ndarray, words: np.ndarray, piece: np.ndarray, proposals: np.ndarray, max_words: int
+) -> np.ndarray:
+    """The places of the hashed words in those pieces that may hold one of the proposals."""
+    hashes, touched = seeds, np.zeros(piece.max(initial=0) + 1, bool)
+    for length in range(1, max_words):
+        hashes = scramble(hashes[: len(words[length - 1 :])] + words[length - 1 :])
+        touched[piece[np.flatnonzero(first_holding([proposals], hashes.view(np.int64)) == 0)]] = True
+    return np.flatnonzero(touched[piece])
 
-    A phrase is ``due`` in the pass from which on all shorter phrases inside it are proposed.
+
+def _due_phrases(
+    batch: pa.RecordBatch, filters: list[np.ndarray], max_words: int
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """By rising length, the phrases that the last filter brings onto the border or inside it, their hashes and counts.
+
+    A phrase is ``due`` in the pass from which on all shorter phrases inside it are proposed. It is
+    spelled after its language's ``tag`` and a space.
     """
     block, this_pass = TextBlock(batch["text"].to_pylist(), lower=True), len(filters) - 1
     runs, strings = block.words(_WORD_BYTES)
-    piece = np.searchsorted(np.flatnonzero(block.marks(_BREAK_BYTES)), runs.starts)
+    breaks_after = np.searchsorted(runs.starts, np.flatnonzero(block.marks(_BREAK_BYTES)))
+    piece = owners(np.diff(breaks_after))
     word, examples = _numbered(strings)
     spellings = strings.take(examples)
     word_hashes = block.hashes(runs._replace(starts=runs.starts[examples], lengths=runs.lengths[examples]))
-    text_lang, examples = _numbered(batch["lang"])
-    langs, lang = batch["lang"].take(examples), np.repeat(text_lang, runs.counts)
+    text_lang, examples = _numbered(batch["tag"])
+    tags, lang = batch["tag"].take(examples), np.repeat(text_lang, runs.counts)
+    hashes = batch["lang_hash"].to_numpy()[examples].view(np.uint64)
     if this_pass == 0:
-        totals = np.bincount(lang, minlength=len(langs))
-        yield pa.record_batch({"lang": langs, "phrase": pa.repeat(b"", len(langs)), "count": totals})
+        at = np.arange(len(word))
+        yield pc.binary_join_element_wise(tags, b"", b" "), hashes, np.bincount(lang, minlength=len(tags))
+    else:
+        at = _beside_proposals(hashes[lang], word_hashes[word], piece, filters[-1], max_words)
 
-    at, phrase, due = np.arange(len(word)), lang, np.zeros(len(word), np.int16)
-    hashes = batch["lang_hash"].to_numpy()[examples].view(np.uint64)
+    phrase, due = lang[at], np.zeros(len(at), np.int16)
     for length in range(1, max_words + 1):
         prefix, (phrase, examples) = phrase, _numbered(phrase << 32 | word[at + length - 1])
-        counted = due[examples] == this_pass
-        starts = at[examples[counted]]
-        spelled = pc.binary_join_element_wise(*[spellings.take(word[starts + n]) for n in range(length)], b" ")
-        counts = np.bincount(phrase)[counted]
-        yield pa.record_batch({"lang": langs.take(lang[starts]), "phrase": spelled, "count": counts})
+        starts, counted = at[examples], np.flatnonzero(due[examples] == this_pass)
+        hashes = scramble(hashes[prefix[examples]] + word_hashes[word[starts + length - 1]])
+        starts = starts[counted]
+        parts = [tags.take(lang[starts]), *(spellings.take(word[starts + offset]) for offset in range(length))]
+        yield pc.binary_join_element_wise(*parts, b" "), hashes[counted], np.bincount(phrase)[counted]
         if length < max_words:
-            hashes = scramble(hashes[prefix[examples]] + word_hashes[word[at[examples] + length - 1]])
             proposed = np.maximum(due, first_holding(filters, hashes.view(np.int64))[phrase])
             due = np.maximum(proposed[:-1], proposed[1:])
             growing = np.flatnonzero((due <= this_pass) & (np.diff(at) == 1) & (np.diff(piece[at]) == 0))
@@ -102,16 +122,18 @@ def _count_block(batch: pa.RecordBatch, filters: list[np.ndarray], max_words: in
 
 
 def _count_pass(texts: DataFrame, filters: list[np.ndarray], max_words: int, min_count: int) -> DataFrame:
-    """The phrases that are due in this pass and reach ``min_count``."""
+    """The ``lang``, ``phrase`` and ``count`` of those that are due in this pass and reach ``min_count``."""
     shared = texts.sparkSession.sparkContext.broadcast(filters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BLOCK_BYTES):
-            yield from _count_block(batch, shared.value, max_words)
+            phrases, hashes, counts = zip(*_due_phrases(batch, shared.value, max_words), strict=True)
+            yield packed(pa.concat_arrays(phrases), np.concatenate(hashes), np.concatenate(counts))
 
-    partial = texts.mapInArrow(count, "lang string, phrase binary, count long")
-    totals = partial.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    frequent = stored(totals.where(F.col("count") >= min_count))
+    tagged = frequent_totals(texts.mapInArrow(count, PACKED_SCHEMA), min_count)
+    tag = F.substring_index(F.col("phrase").cast("string"), " ", 1)
+    untagged = [F.unhex(tag).cast("string").alias("lang"), F.substr("phrase", F.length(tag) + 2).alias("phrase")]
+    frequent = stored(tagged.select(*untagged, "count"))
     shared.destroy()
     return frequent
 
@@ -152,7 +174,7 @@ def frequent_phrases(
     if min_count < 1 or max_words < 1:
         raise ValueError("a frequent phrase needs an occurrence and a word")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
-    columns = [lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"), text_bytes().alias("text")]
+    columns = [F.hex(lang).cast("binary").alias("tag"), F.xxhash64(lang).alias("lang_hash"), text_bytes().alias("text")]
     draw = F.pmod(F.xxhash64(F.lit(sampling.seed), document_key()), F.lit(_DRAWS))
     sample = documents.where(draw < sampling.fraction * _DRAWS).select(*columns)
     lowered = math.ceil(sampling.lowering * sampling.fraction * min_count)

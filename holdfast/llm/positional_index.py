@@ -12,7 +12,6 @@ only from segments in which that left a candidate.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.blocks import TextBlock, byte_class, changes, offsets_of, owners, portions, ranges, small_batches
+from holdfast.llm.blocks import TextBlock, byte_class, key_groups, offsets_of, owners, portions, ranges, small_batches
 from holdfast.llm.corpus import KEY_TYPE, PLAIN_WORD, for_corpus_join, keyed_bytes, stored, stored_result
 from holdfast.operators.skew import KeyLoad, grid_join
 
@@ -169,13 +168,8 @@ def _ask_segments(
 ) -> DataFrame:
     """Load each segment's ``lists`` and stream its ``questions`` past them, so that a task holds only the former."""
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = np.flatnonzero(changes(batch["segment"].to_numpy()) | changes(batch["asks"].to_numpy(False)))
-            yield from (batch[start:stop] for start, stop in pairwise([*starts.tolist(), len(batch)]))
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, asks), parts in groupby(runs(batches), lambda run: (run["segment"][0], run["asks"][0].as_py())):
+        for (_, asks), parts in key_groups(batches, "segment", "asks"):
             if not asks:
                 segment = _Segment(pa.Table.from_batches(parts))
             else:

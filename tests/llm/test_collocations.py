@@ -7,7 +7,6 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from holdfast import llm
@@ -15,6 +14,7 @@ from holdfast.llm import frequent_phrases as mining
 from holdfast.llm.bloom import build_filter, first_holding
 from holdfast.llm.collocations import score_collocations, top_collocations
 from holdfast.llm.frequent_phrases import Sampling, frequent_phrases
+from holdfast.llm.phrase_totals import PACKED_SCHEMA, frequent_totals
 from holdfast.llm.queries import phrase_collocations
 from holdfast.plans.statements import statement
 from tests.llm.support import documents, lowered, prose, with_odd_rows
@@ -67,14 +67,25 @@ def test_a_pass_counts_the_proposals_and_their_border_and_nothing_twice():
         return build_filter(mining._not_yet_proposed(rows, [], 3), 2**10)
 
     def counted(*filters):
-        return set(pa.Table.from_batches(mining._count_block(batch, list(filters), 3))["phrase"].to_pylist())
+        due = mining._due_phrases(batch, list(filters), 3)
+        return {phrase.removeprefix(b"en ") for phrases, _, _ in due for phrase in phrases.to_pylist()}
 
-    texts = table("lang string, text binary", [("en", b"a b a c a")]).selectExpr("*", "xxhash64(lang) AS lang_hash")
+    texts = table("tag binary, text binary", [(b"en", b"a b a c a")]).selectExpr("*", "xxhash64('en') AS lang_hash")
     (batch,), first = texts.toArrow().combine_chunks().to_batches(), proposing(b"a", b"b", b"a b")
     assert counted(first) == {b"", b"a", b"b", b"c", b"a b", b"b a"}
     assert counted(first, proposing(b"c", b"b a")) == {b"a c", b"c a", b"a b a"}
 
 
+def test_a_bucket_beyond_a_tasks_bound_is_still_added_up_exactly():
+    chance, rows, expected = random.Random(0), [], Counter()
+    for number in range(200):
+        phrases = [b"%d" % n for n in chance.sample([range(4), range(4, 300)][number % 2], chance.randint(1, 4))]
+        rows.append((number % 2, b"\n".join(phrases), [2] * len(phrases)))
+        expected.update(dict.fromkeys(phrases, 2))
+    found = frequent_totals(table(PACKED_SCHEMA, rows), min_count=4, max_pending=10)
+    assert tuples(found) == sorted(entry for entry in expected.items() if entry[1] >= 4)
+
+
 def test_a_filter_holds_all_its_members_and_few_others():
     members, others = np.random.default_rng(0).integers(-(2**63), 2**63, (2, 4_000))
     slots = build_filter(table("hash long", zip(members.tolist())), 2**13)
