@@ -25,7 +25,7 @@ from holdfast.llm.unit_tables import MAX_COMMON_UNITS, common_entries, count_uni
 from holdfast.llm.vocabularies import Encoder, byte_level_encoder, read_vocabulary, sentence_piece_encoder
 
 # The text that shares one list of distinct words.
-BLOCK_BYTES = 2**24
+BLOCK_BYTES = 2**23
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 ARRAYS = ("a_ids", "b_ids", "a_sizes", "b_sizes", "b_first", "b_last")
