@@ -19,7 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.blocks import changes, offsets_of, packs, range_sums, scramble, small_batches
+from holdfast.llm.blocks import (
+    changes,
+    offsets_of,
+    owners,
+    packs,
+    portions,
+    range_sums,
+    ranges,
+    scramble,
+    small_batches,
+)
 from holdfast.llm.corpus import keyed_bytes, let, sized_for_join, stored, stored_result
 from holdfast.llm.spans import SPANS_TYPE, cut_out, merged, span
 from holdfast.llm.suffix_array import repeated_runs
@@ -31,6 +41,13 @@ SHARD_BYTES = 2**20
 # Long texts are anchored in stretches of so many windows, which bounds memory and piece length.
 _STRETCH_WINDOWS = 2**14
 
+# Anchors whose homes lie within 4 KB go to one task, where the overlaps of their pieces are sorted once.
+_NEIGHBOURHOOD_BITS = 12
+
+# Hashing takes some 32 bytes per byte of text, which should stay in the processor's cache.
+_HASHED_AT_ONCE = 2**15
+_HASH_FACTORS = scramble(np.arange(1, 65)) | 1
+
 
 def _doublings(width: int) -> Iterator[int]:
     """The shifts by which overlapping halves grow from one element to ``width``."""
@@ -40,13 +57,9 @@ def _doublings(width: int) -> Iterator[int]:
         covered += step
 
 
-def _anchor_runs(texts: Sequence[bytes], length: int, width: int) -> tuple[np.ndarray, ...]:
-    """The text, anchor, start and end of each run of windows with one anchor, and how often it occurs there.
-
-    Every text has at least one window.
-    """
+def _block_anchor_runs(texts: Sequence[bytes], length: int, width: int) -> tuple[np.ndarray, ...]:
     hashes = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
-    for factor, step in zip(scramble(np.arange(1, 65)) | 1, _doublings(width)):
+    for factor, step in zip(_HASH_FACTORS, _doublings(width)):
         earlier = hashes[:-step] * factor
         hashes = np.add(earlier, hashes[step:], out=earlier)
     anchors = hashes = scramble(hashes).view(np.int64)
@@ -66,6 +79,18 @@ def _anchor_runs(texts: Sequence[bytes], length: int, width: int) -> tuple[np.nd
     return tuple(column[inside] for column in (text, anchors[edges[:-1]], start, end, 1 + again))
 
 
+def _anchor_runs(texts: Sequence[bytes], length: int, width: int) -> tuple[np.ndarray, ...]:
+    """The text, anchor, start and end of each run of windows with one anchor, and how often it occurs there.
+
+    Every text has at least one window.
+    """
+    found = []
+    for block in portions(np.array([len(text) for text in texts]), _HASHED_AT_ONCE):
+        text, *runs = _block_anchor_runs(texts[block], length, width)
+        found.append((text + block.start, *runs))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
 def _anchored(strings: DataFrame, length: int, width: int) -> DataFrame:
     """Where each piece of the strings lies, with its digest, its anchor and the ``times`` that this occurs."""
 
@@ -109,9 +134,15 @@ def _distinct_pieces(places: DataFrame) -> DataFrame:
 
 
 def _with_group_state(pieces: DataFrame, shard_bytes: int, can_split: bool) -> DataFrame:
-    """Add whether the pieces of each anchor are ``all_copied``, and whether they are too ``crowded`` for a shard."""
+    """Add whether the pieces of each anchor are ``all_copied``, and whether they are too ``crowded`` for a shard.
+
+    An anchor's ``home`` is its place in one of its strings, chosen by hash. Anchors that follow each
+    other in the same strings have neighbouring homes.
+    """
+    place = F.shiftleft(F.xxhash64("key"), 32).bitwiseOR(F.col("start"))
     groups = pieces.groupBy("anchor").agg(
         F.count("*").alias("pieces"),
+        F.min(place).alias("home"),
         (F.min("copies") > 1).alias("all_copied"),
         ((F.sum(F.col("end") - F.col("start")) > shard_bytes) & F.lit(can_split)).alias("crowded"),
     )
@@ -119,8 +150,8 @@ def _with_group_state(pieces: DataFrame, shard_bytes: int, can_split: bool) -> D
     return KeyLoad.of(groups, "anchor", "pieces").join(pieces, groups.drop("pieces"), "anchor", spread_by="piece")
 
 
-def _fetched(pieces: DataFrame, strings: DataFrame) -> DataFrame:
-    """Cut each piece's ``text`` out of the string at its place. Its digest becomes its ``key``."""
+def _cut_from_texts(pieces: DataFrame, strings: DataFrame) -> DataFrame:
+    """Add each piece's ``text``. A string may be long or repeated, so it is read once for all its pieces."""
     wanted = stored(pieces.groupBy("key").agg(F.collect_list(F.struct(*pieces.drop("key").columns)).alias("wanted")))
 
     def cut(text: Column) -> Column:
@@ -128,8 +159,36 @@ def _fetched(pieces: DataFrame, strings: DataFrame) -> DataFrame:
 
     needed = strings.join(sized_for_join(wanted.select("key")), "key", "left_semi")
     sources = needed.groupBy("key").agg(F.first("text").alias("text")).join(wanted.hint("merge"), "key")
-    fetched = sources.select(F.inline(let(F.col("text"), cut)))
-    return fetched.selectExpr("piece AS key", "text", "copies", "anchor", "crowded")
+    return sources.select(F.inline(let(F.col("text"), cut)))
+
+
+def _cut_from_pieces(pieces: DataFrame, strings: DataFrame) -> DataFrame:
+    """Add each piece's ``text`` where the strings are pieces themselves, and so short and distinct."""
+    sources = pieces.join(strings.select("key", "text"), "key")
+    return sources.withColumn("text", F.expr("substr(text, start + 1, end - start)"))
+
+
+def _shard_repeats(texts: list[bytes], copies: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The piece, start and end of a shard's repeats.
+
+    Only windows that also have a recurring anchor of nearly their own width can repeat, so each
+    piece is first cut down to the stretch from its first such window to its last.
+    """
+    piece, anchors, start, end, times = _anchor_runs(texts, length, length - length // 16)
+    _, numbers = np.unique(anchors, return_inverse=True)
+    recurring = (np.bincount(numbers, times * copies[piece]) > 1)[numbers]
+    piece, start, end = piece[recurring], start[recurring], end[recurring]
+    firsts = changes(piece)
+    piece, start, end = piece[firsts], start[firsts], end[np.roll(firsts, -1)]
+
+    # Pieces that differed only in what was cut off are now sorted once.
+    distinct: dict[bytes, int] = {}
+    places = zip(piece.tolist(), start.tolist(), end.tolist(), strict=True)
+    stretch = np.array([distinct.setdefault(texts[n][first:beyond], len(distinct)) for n, first, beyond in places], int)
+    found, first, beyond = repeated_runs(list(distinct), np.bincount(stretch, copies[piece]), length)
+    counts = np.bincount(found, minlength=len(distinct))
+    runs, own = ranges(offsets_of(counts)[stretch], counts[stretch]), owners(counts[stretch])
+    return piece[own], start[own] + first[runs], start[own] + beyond[runs]
 
 
 def _search_shards(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
@@ -138,11 +197,12 @@ def _search_shards(pieces: DataFrame, length: int, shard_bytes: int) -> DataFram
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in packs(batches, "anchor", shard_bytes):
             copies = np.array([row["copies"] for row in rows])
-            piece, start, end = repeated_runs([row["text"] for row in rows], copies, length)
+            piece, start, end = _shard_repeats([row["text"] for row in rows], copies, length)
             keys = pa.array([row["key"] for row in rows], pa.binary())
             yield pa.record_batch({"key": keys.take(piece), "start": start, "end": end})
 
-    dealt = over_all_tasks(pieces, "anchor").sortWithinPartitions("anchor")
+    near = pieces.withColumn("neighbourhood", F.shiftright("home", _NEIGHBOURHOOD_BITS))
+    dealt = over_all_tasks(near, "neighbourhood").sortWithinPartitions("home", "anchor")
     return dealt.mapInArrow(search, "key binary, start long, end long")
 
 
@@ -152,9 +212,13 @@ def _gathered(found: DataFrame) -> DataFrame:
     return gathered.withColumn("spans", merged(F.col("spans")))
 
 
-def _spans(strings: DataFrame, length: int, widths: Sequence[int], shard_bytes: int) -> DataFrame:
+def _anchor_widths(length: int) -> list[int]:
+    return sorted({length - slack for slack in (3 * length // 4, length // 8, 0)})
+
+
+def _spans(strings: DataFrame, length: int, shard_bytes: int, level: int = 0) -> DataFrame:
     """The ``key`` and maximal repeated ``spans`` of those (``key``, ``text``, ``copies``) strings that have any."""
-    spark, (width, *wider) = strings.sparkSession, widths
+    spark, (width, *wider) = strings.sparkSession, _anchor_widths(length)[level:]
     places = stored_result(spark, lambda: _candidate_places(strings, length, width))
     counted = stored(_distinct_pieces(places))
     pieces = _with_group_state(counted.drop("places"), shard_bytes, can_split=bool(wider))
@@ -162,20 +226,17 @@ def _spans(strings: DataFrame, length: int, widths: Sequence[int], shard_bytes:
     # Where every piece of a group has a copy, no window is left to decide.
     whole = F.array(span(F.lit(0), F.col("end") - F.col("start")))
     copied = pieces.where("all_copied").select("piece", whole.alias("spans"))
-    undecided = stored(_fetched(pieces.where("NOT all_copied"), strings))
+    fetched = (_cut_from_pieces if level else _cut_from_texts)(pieces.where("NOT all_copied"), strings)
+    undecided = stored(fetched.selectExpr("piece AS key", "text", "copies", "anchor", "home", "crowded"))
     found = copied.union(_gathered(_search_shards(undecided.where("NOT crowded"), length, shard_bytes)))
     if not (crowded := undecided.where("crowded")).isEmpty():
-        found = found.union(_spans(crowded, length, wider, shard_bytes))
+        found = found.union(_spans(crowded, length, shard_bytes, level + 1))
     offsets = places.select("piece", "key", F.col("start").alias("offset"))
     placed = KeyLoad.of(counted, "piece", "places").join(offsets, stored(found), "piece", spread_by="key")
     runs = placed.select("key", "offset", F.inline("spans"))
     return _gathered(runs.selectExpr("key", "offset + start AS start", "offset + end AS end"))
 
 
-def _anchor_widths(length: int) -> list[int]:
-    return sorted({length - slack for slack in (3 * length // 4, length // 4, length // 16, 0)})
-
-
 def _spans_within(texts: DataFrame, shorter: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """The repeats of ``length`` bytes. All their occurrences lie in the spans of ``shorter`` repeats."""
     long_enough = F.filter("spans", lambda one: one.end - one.start >= length)
@@ -189,7 +250,7 @@ def _spans_within(texts: DataFrame, shorter: DataFrame, length: int, shard_bytes
         return F.transform("spans", passage)
 
     passages = texts.join(sized_for_join(searched), "key").select(F.inline(let(F.col("text"), cut)))
-    runs = _spans(stored(passages), length, _anchor_widths(length), shard_bytes).select("key.*", F.inline("spans"))
+    runs = _spans(stored(passages), length, shard_bytes).select("key.*", F.inline("spans"))
     return _gathered(runs.selectExpr("whole AS key", "offset + start AS start", "offset + end AS end"))
 
 
@@ -210,7 +271,7 @@ def repeated_spans(
     if not 1 <= shortest <= length:
         raise ValueError("a repeated string has at least one byte, and a passage no more than it")
     spark, texts = documents.sparkSession, keyed_bytes(documents).selectExpr("doc_key AS key", "text", "1L AS copies")
-    passages = stored_result(spark, lambda: _spans(texts, shortest, _anchor_widths(shortest), shard_bytes))
+    passages = stored_result(spark, lambda: _spans(texts, shortest, shard_bytes))
     if shortest == length:
         return sized_for_join(passages.selectExpr("key AS doc_key", "spans", "spans AS passages"))
 

@@ -6,15 +6,19 @@ See Nong, Zhang and Chan, "Two efficient algorithms for linear time suffix array
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from holdfast.llm.blocks import changes, offsets_of, range_sums, ranges
+from holdfast.llm.blocks import changes, offsets_of, owners, range_sums, ranges
 
 _EMPTY = -1
 
+# Array operations pay off from so many slots on, and a sweep looks at least so far ahead.
+_SHORT_STRETCH, _LEAST_REACH = 96, 1024
+
 # Symbols below those of the 256 bytes: the end of the shard and the end of each string in it.
 _SENTINEL, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 
@@ -26,18 +30,30 @@ def _smaller_than_next(symbols: np.ndarray) -> np.ndarray:
     return np.repeat(rising, np.diff(starts, append=len(symbols)))
 
 
+def _sweep_singly(order: memoryview, heads: memoryview, bucket_before: memoryview, start: int, stop: int) -> None:
+    for suffix in order[start:stop]:
+        if (bucket := bucket_before[suffix]) != _EMPTY:
+            order[heads[bucket]] = suffix - 1
+            heads[bucket] += 1
+
+
 def _sweep(order: np.ndarray, heads: np.ndarray, symbols: np.ndarray, induced: np.ndarray) -> None:
     """Scan ``order`` once and append each suffix's ``induced`` predecessor to that one's bucket.
 
     Everything up to the next empty slot is final, so such a stretch is handled in one step.
+    Periodic text makes the stretches tiny, and there the slots are taken one by one.
     """
     bucket_before = np.roll(np.where(induced, symbols, _EMPTY), 1)
     bucket_before[0] = _EMPTY
-    at, reach = 0, 64
+    at, reach = 0, _LEAST_REACH
     while at < len(order):
         ahead = order[at : at + reach]
         ready = ahead[: (ahead == _EMPTY).argmax() or len(ahead)]
-        at, reach = at + len(ready), 2 * len(ready) + 256
+        if len(ready) < _SHORT_STRETCH:
+            _sweep_singly(order.data, heads.data, bucket_before.data, at, at + 2 * _SHORT_STRETCH)
+            at, reach = at + 2 * _SHORT_STRETCH, _LEAST_REACH
+            continue
+        at, reach = at + len(ready), 2 * len(ready) + _LEAST_REACH
         buckets = bucket_before.take(ready)
         moving = (buckets != _EMPTY).nonzero()[0]
         if len(moving):
@@ -122,6 +138,30 @@ def permuted_common_prefixes(symbols: np.ndarray, order: np.ndarray) -> tuple[np
     return neighbours, np.maximum.accumulate(ends) - np.arange(size, dtype=np.int32)
 
 
+def _chained(strings: Sequence[bytes], length: int) -> tuple[list[bytearray], np.ndarray]:
+    """Glue together strings whose windows follow each other, so that their common bytes are sorted once.
+
+    A chain has exactly the windows of its strings. Also returns where each string starts if every
+    chain is followed by one separator.
+    """
+    beginning_with, chains, size = defaultdict(set), [], 0
+    for number, string in enumerate(strings):
+        if len(string) >= length:
+            beginning_with[string[: length - 1]].add(number)
+    starts = np.zeros(len(strings), np.int64)
+    for number, string in enumerate(strings):
+        if number in (unplaced := beginning_with[string[: length - 1]]):
+            unplaced.remove(number)
+            chain, starts[number] = bytearray(string), size
+            while following := beginning_with.get(string[len(string) - length + 1 :]):
+                string = strings[successor := following.pop()]
+                starts[successor] = size + len(chain) - length + 1
+                chain += string[length - 1 :]
+            chains.append(chain)
+            size += len(chain) + 1
+    return chains, starts
+
+
 def repeated_runs(
     strings: Sequence[bytes], copies: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,19 +169,21 @@ def repeated_runs(
 
     Each string stands for its number of ``copies``. No window crosses from one string to the next.
     """
-    sizes = np.array([len(string) + 1 for string in strings])
-    offsets = offsets_of(sizes)
-    symbols = np.frombuffer(b"\0".join([*strings, b"\0"]), np.uint8).astype(np.int16) + _FIRST_BYTE
-    symbols[offsets[1:] - 1] = _SEPARATOR
+    chains, starts = _chained(strings, length)
+    symbols = np.frombuffer(b"\0".join([*chains, b"\0"]), np.uint8).astype(np.int16) + _FIRST_BYTE
+    symbols[offsets_of([len(chain) + 1 for chain in chains])[1:] - 1] = _SEPARATOR
     symbols[-1] = _SENTINEL
 
-    neighbours, shared = permuted_common_prefixes(symbols, suffix_array(symbols))
-    repeated = shared >= length
-    repeated[neighbours[repeated]] = True
-    repeated[:-1] |= np.repeat(copies > 1, sizes)
-    too_late = np.minimum(sizes, length)
-    repeated[ranges(offsets[1:] - too_late, too_late)] = False
-
-    first, beyond = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    string = np.searchsorted(offsets, first, side="right") - 1
+    repeated = np.zeros(len(symbols), bool)
+    if chains:
+        neighbours, shared = permuted_common_prefixes(symbols, suffix_array(symbols))
+        repeated = shared >= length
+        repeated[neighbours[repeated]] = True
+
+    windows = np.array([max(len(string) - length + 1, 0) for string in strings], np.int64)
+    string, offsets = owners(windows), offsets_of(windows)
+    found = repeated[ranges(starts, windows)] | np.repeat(copies > 1, windows)
+    edges = np.append(np.flatnonzero(changes(found) | changes(string)), len(found))
+    first, beyond = edges[:-1][found[edges[:-1]]], edges[1:][found[edges[:-1]]]
+    string = string[first]
     return string, first - offsets[string], beyond - 1 + length - offsets[string]

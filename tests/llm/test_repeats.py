@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from holdfast.llm import repeats
 from holdfast.llm.queries import repeat_removal
 from holdfast.llm.repeats import remove_repeats
 from holdfast.llm.suffix_array import permuted_common_prefixes, repeated_runs, suffix_array
@@ -53,6 +54,18 @@ def test_a_shard_reports_exactly_its_repeated_windows(pieces, length):
     assert found == {place for place, window in windows.items() if seen[window] > 1}
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 60), st.integers(32, 90), st.integers(1, 2)), min_size=1))
+def test_cutting_pieces_down_and_gluing_them_loses_no_repeat(pieces):
+    strings = [edited(prose(1, 30), seed, 2).encode()[at : at + size] for seed, at, size, _ in pieces]
+    copies = np.array([count for *_, count in pieces])
+    windows = {(i, at): s[at : at + 32] for i, s in enumerate(strings) for at in range(len(s) - 31)}
+    seen = Counter(window for (i, _), window in windows.items() for _ in range(copies[i]))
+    runs = zip(*repeats._shard_repeats(strings, copies, 32), strict=True)
+    found = {(i, at) for i, start, end in runs for at in range(start, end - 31)}
+    assert found == {place for place, window in windows.items() if seen[window] > 1}
+
+
 @pytest.mark.usefixtures("plain_and_salted_joins")
 def test_odd_texts_and_crowded_anchors_lose_exactly_their_repeats():
     line, passage, long_text = prose(1, 40)[:30], prose(2, 40), prose(3, 8_000)
