@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from holdfast.jobs.stages import STAGES
+from holdfast.operators.changes import column_changes
 from holdfast.operators.outcomes import status_changes
 from holdfast.panels import Panels
 from holdfast.periods import Calendar
@@ -52,3 +54,14 @@ def restate_status(
     sources = Sources.from_catalog(warehouse.spark, source_namespace).with_named_archives(warehouse.spark, archives)
     known = sources.as_known_on(calendar.run_date) if as_known_then else sources
     return republish_status(known, warehouse, calendar, target)
+
+
+def compare_stage(warehouse: Warehouse, table: str, old: int, new: int | None = None) -> DataFrame:
+    """Store and export the monthly ``column_changes`` between two versions of a stage as ``<table>_differences``."""
+    stage = {stage.table: stage for stage in STAGES}[table]
+    versions = [warehouse.read(table, version=version) for version in (old, new)]
+    note = {"old": old, "new": new or warehouse.version(table)}
+    changes = column_changes(*versions, [stage.key, stage.month], [stage.month])
+    changes = warehouse.replace(f"{table}_differences", changes, note)
+    warehouse.export_csv(f"{table}_differences", changes.orderBy(stage.month, "column"))
+    return changes

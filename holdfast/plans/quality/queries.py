@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import quality
+from holdfast.operators.changes import label_changes
 from holdfast.operators.features import short_history_flags
 from holdfast.panels import Panels
 from holdfast.periods import DEFAULT_CALENDAR, Calendar
@@ -24,6 +27,16 @@ def label_balance(
     return quality.label_balance(panels.labelled(panels.org_volumes()))
 
 
+def label_restatements(
+    spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """How many targets and exclusion flags differ from those that the run of a month before arrived at."""
+    sources = Sources.from_folder(spark, data_dir)
+    earlier = replace(calendar, run_date=calendar.last_complete_month.replace(day=min(calendar.run_date.day, 28)))
+    runs = Panels(sources.as_known_on(earlier.run_date), earlier), Panels(sources, calendar)
+    return label_changes(*(panels.labelled(panels.org_volumes()) for panels in runs), earlier)
+
+
 def training_filter_counts(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:

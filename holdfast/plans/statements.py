@@ -2,6 +2,7 @@
 
 A statement is a definition and is not meant to scale: it may compare every row with every other.
 It can build on other statements by naming them in a line such as ``-- uses: org_status``.
+``earlier_org_status`` there is the same statement as the run of a month before would have evaluated it.
 """
 
 from __future__ import annotations
@@ -11,6 +12,16 @@ from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
+_EARLIER = "earlier_"
+
+# What the run of a month before has in place of two sources, its first status month and its own month.
+_A_MONTH_BEFORE = {
+    "account_activity": "known_activity",
+    "receivables_daily": "known_receivables",
+    "2023-05-01": "2023-04-01",
+    "2026-05-01": "2026-04-01",
+}
+
 
 def statement(name: str, *more_folders: Path) -> str:
     """One self-contained query for ``<name>.sql``, found in this package or in ``more_folders``."""
@@ -19,7 +30,10 @@ def statement(name: str, *more_folders: Path) -> str:
     texts: dict[str, str] = {}
 
     def add(part: str) -> None:
-        if part not in texts:
+        if part.startswith(_EARLIER):
+            current = statement(part.removeprefix(_EARLIER), *more_folders)
+            texts[part] = re.sub("|".join(_A_MONTH_BEFORE), lambda found: _A_MONTH_BEFORE[found[0]], current)
+        elif part not in texts:
             text = files[part].read_text(encoding="utf-8")
             for used in re.findall(r"\w+", " ".join(_USES.findall(text))):
                 add(used)
