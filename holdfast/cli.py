@@ -134,6 +134,24 @@ class Commands:
         namespace, _, table = self.options.name.rpartition(".")
         return CatalogWarehouse.over(self.warehouse, namespace, [table]).publish(table, self.options.version)
 
+    def releases(self) -> DataFrame:
+        """List the sets of tables that were published together, or turn all names back to one."""
+        catalog = publishing.in_catalog(self.warehouse, self.options.namespace)
+        if self.options.restore is not None:
+            catalog.restore_release(self.options.restore)
+        return publishing.list_releases(catalog)
+
+    def compact(self) -> DataFrame:
+        """Copy the score history's months out of versions that are mostly superseded."""
+        freed = self.warehouse.compact_partitions(scoring.history_name(self.options.horizon), "cohort_month")
+        return self.warehouse.spark.createDataFrame(list(zip(freed)), "freed_version int")
+
+    def compare(self) -> DataFrame:
+        """Count by month and column how two versions of a stage table differ."""
+        options = self.options
+        changes = restatement.compare_stage(self.warehouse, options.stage, options.old, options.new)
+        return changes.orderBy("changed", ascending=False)
+
     def retention(self) -> DataFrame:
         """List the stored versions, and export those that can be deleted."""
         versions = retention.review_versions(self.warehouse, self.options.keep)
@@ -142,8 +160,9 @@ class Commands:
     def publish(self) -> DataFrame:
         """Rebuild the stages and the outreach list as catalog tables, with the stored models."""
         options = self.options
+        limits = options.min_volume, options.min_share
         outreach = publishing.publish_catalog_tables(
-            self.sources, self.warehouse, options.namespace, self.calendar, options.horizon, options.min_volume
+            self.sources, self.warehouse, options.namespace, self.calendar, options.horizon, *limits
         )
         return outreach.select(*_SHOWN_PRIORITIES).orderBy("priority_rank")
 
@@ -233,18 +252,26 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.audit)
     looking_back, restate = command(Commands.outcomes), command(Commands.restate)
     restore, review = command(Commands.restore, storage), command(Commands.retention, storage)
+    releases, compact = command(Commands.releases, storage), command(Commands.compact, storage)
+    compare = command(Commands.compare, storage)
 
     build.add_argument("--first-stage", type=int, default=1, help="keep the stages before this one")
     profile.add_argument("--all-features", action="store_true", help="rate all of the master table")
     profile.add_argument("--max-negatives", type=int, help="thin out the negative training rows")
     train.add_argument("--kinds", nargs="+", choices=EVENT_STATUSES, default=["HARD", "SILENT"])
-    for modelling in (train, score, run, backfill, publish, looking_back):
+    for modelling in (train, score, run, backfill, publish, looking_back, compact):
         modelling.add_argument("--horizon", type=int, choices=HORIZONS, default=DEFAULT_HORIZON)
     for fitting in (train, run):
         fitting.add_argument("--exclude", help="CSV list of organizations not to train on")
         fitting.add_argument("--trees", type=int, default=Boosting.trees, help="trees per model")
         fitting.add_argument("--max-training-rows", type=int, help="fit on a sample of so many rows")
-    publish.add_argument("--namespace", required=True, help="catalog namespace for the tables")
+    for naming in (publish, releases):
+        naming.add_argument("--namespace", required=True, help="catalog namespace for the tables")
+    publish.add_argument("--min-share", type=float, default=0.0, help="least share of its rows that a table keeps")
+    releases.add_argument("--restore", type=int, metavar="RELEASE", help="release to go back to")
+    compare.add_argument("stage", choices=[stage.table for stage in stages.STAGES])
+    compare.add_argument("old", type=int, help="the earlier version")
+    compare.add_argument("new", type=int, nargs="?", help="the later version (default: the newest)")
     for listing in (score, run, publish):
         listing.add_argument(
             "--min-volume", type=float, default=MIN_OUTREACH_VOLUME, help="least gallons to contact"

@@ -15,9 +15,9 @@ from holdfast.sources.warehouse import Warehouse
 PUBLISHED_TABLES = (*(stage.table for stage in stages.STAGES), ACCOUNT_GEO, *map(scoring.outreach_name, HORIZONS))
 
 
-def in_catalog(warehouse: Warehouse, namespace: str) -> CatalogWarehouse:
+def in_catalog(warehouse: Warehouse, namespace: str, min_share: float = 0.0) -> CatalogWarehouse:
     """The same warehouse, with the ``PUBLISHED_TABLES`` written and read as tables of ``namespace``."""
-    return CatalogWarehouse.over(warehouse, namespace, PUBLISHED_TABLES)
+    return CatalogWarehouse.over(warehouse, namespace, PUBLISHED_TABLES, min_share)
 
 
 def publish_catalog_tables(
@@ -27,13 +27,27 @@ def publish_catalog_tables(
     calendar: Calendar,
     horizon: int = DEFAULT_HORIZON,
     min_volume: float = MIN_OUTREACH_VOLUME,
+    min_share: float = 0.0,
 ) -> DataFrame:
     """Rebuild the stages and score them with the warehouse's models, all as catalog tables.
 
-    Returns the outreach table, read back by its name.
+    The tables are one release: if a step fails, or a table shrinks below ``min_share`` of its rows,
+    all names go back to the run before. Returns the outreach table, read back by its name.
     """
-    catalog = in_catalog(warehouse, namespace)
+    catalog = in_catalog(warehouse, namespace, min_share)
     scoring.require_models(catalog, horizon)
-    stages.rebuild_stages(sources, catalog, calendar)
-    scoring.score_latest_snapshot(sources, catalog, calendar, horizon, min_volume)
+    with catalog.new_release():
+        stages.rebuild_stages(sources, catalog, calendar)
+        scoring.score_latest_snapshot(sources, catalog, calendar, horizon, min_volume)
     return catalog.read(scoring.outreach_name(horizon))
+
+
+def list_releases(catalog: CatalogWarehouse) -> DataFrame:
+    """Each ``release``, newest first, with every ``table``'s ``version`` and whether its name reads that one now."""
+    current = {name: catalog.version(name) for name in catalog.published}
+    rows = [
+        (number, name, version, version == current.get(name))
+        for number, versions in catalog.releases().items()
+        for name, version in versions.items()
+    ]
+    return catalog.spark.createDataFrame(rows, "release int, table string, version int, is_current boolean")

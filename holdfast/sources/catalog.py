@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 from uuid import uuid4
 
@@ -15,6 +18,12 @@ from holdfast.sources.storage import write_text
 from holdfast.sources.tables import require_columns
 from holdfast.sources.warehouse import OBSOLETE, PUBLISHED_IN, Warehouse
 
+logger = logging.getLogger(__name__)
+
+
+class ShrunkenTableError(ValueError):
+    """A new version has so few rows that a source was probably incomplete. It is stored but not published."""
+
 
 def _quoted(names: Iterable[str]) -> str:
     return ", ".join("`{}`".format(name.replace("`", "``")) for name in names)
@@ -28,10 +37,14 @@ class CatalogWarehouse(Warehouse):
     ``<namespace>_versions`` with all its partitions, and only then does one ``ALTER VIEW`` turn the
     name to it. Whatever fails, and however columns and layout change, the name has either all the
     old rows or all the new ones. The view also decides which version is the current one.
+
+    Attributes:
+        min_share: Hold back a new version with less than this share of the rows that the name has now.
     """
 
     namespace: str
     published: Collection[str]
+    min_share: float = 0.0
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -41,10 +54,12 @@ class CatalogWarehouse(Warehouse):
             raise ValueError(f"not valid table names: {invalid}")
 
     @classmethod
-    def over(cls, warehouse: Warehouse, namespace: str, published: Collection[str]) -> CatalogWarehouse:
+    def over(
+        cls, warehouse: Warehouse, namespace: str, published: Collection[str], min_share: float = 0.0
+    ) -> CatalogWarehouse:
         """The same folder and settings, with some tables written and read through the catalog."""
         settings = (warehouse.spark, warehouse.root, warehouse.by_month, warehouse.keep_versions)
-        return cls(*settings, namespace=namespace, published=published)
+        return cls(*settings, namespace=namespace, published=published, min_share=min_share)
 
     def _definition(self, table: str) -> dict[str, Any] | None:
         if not self.spark.catalog.tableExists(table):
@@ -79,9 +94,11 @@ class CatalogWarehouse(Warehouse):
     def replace(self, name: str, rows: DataFrame, note: Any = None, compression: str | None = None) -> DataFrame:
         if name not in self.published:
             return super().replace(name, rows, note, compression)
-        self._view(name)
-        super().replace(name, rows, note, compression)
-        return self.publish(name, next(self._finished(name)))
+        is_guarded = self._view(name) is not None and self.min_share > 0
+        written, version = super().replace(name, rows, note, compression), next(self._finished(name))
+        if is_guarded and (count := written.count()) < self.min_share * (before := self.read(name).count()):
+            raise ShrunkenTableError(f"version {version} of {name} has {count} rows and the published one {before}")
+        return self.publish(name, version)
 
     def publish(self, name: str, version: int) -> DataFrame:
         """Turn a name to any finished version: a new one, one whose switch failed, or an earlier one."""
@@ -106,6 +123,60 @@ class CatalogWarehouse(Warehouse):
             self.prune(name, self.keep_versions)
         return self.read(name)
 
+    @property
+    def _releases(self) -> str:
+        """The artifact whose versions are the namespace's releases."""
+        return f"releases/{self.namespace.replace('.', '_')}"
+
+    def releases(self, latest: int | None = None) -> dict[int, dict[str, int]]:
+        """By release number, newest first, the versions of the tables that were published together."""
+        return {number: self.note(self._releases, number) for number in islice(self._finished(self._releases), latest)}
+
+    def _record_release(self) -> dict[str, int]:
+        """Make what the names read now a release, unless the latest one says the same."""
+        versions = {name: version for name in self.published if (version := self.version(name))}
+        if versions and versions not in self.releases(1).values():
+            with self.new_version(self._releases, versions):
+                logger.info("releasing %s in %s", versions, self.namespace)
+        return versions
+
+    def _turn_to(self, versions: Mapping[str, int]) -> None:
+        for name, version in versions.items():
+            if self.version(name) != version:
+                self.publish(name, version)
+
+    @contextmanager
+    def new_release(self) -> Iterator[None]:
+        """Publish tables that belong together. If the block fails, every name goes back to what it read before.
+
+        Names switch one by one, so that later tables can be built from earlier ones. A name that had
+        no version before stays. If the process dies instead, ``restore_release`` takes the names back.
+        """
+        before = self._record_release()
+        try:
+            yield
+        except BaseException:
+            self._turn_to(before)
+            raise
+        self._record_release()
+
+    def restore_release(self, number: int) -> None:
+        """Turn all names of a release back to it, or none if one of its versions is gone. That makes a new release."""
+        if (versions := self.releases().get(number)) is None:
+            raise ValueError(f"{self.namespace} has no release {number}")
+        if foreign := versions.keys() - self.published:
+            raise ValueError(f"release {number} has tables that this warehouse does not publish: {sorted(foreign)}")
+        for name, version in versions.items():
+            self.layout(name, version)
+        with self.new_release():
+            self._turn_to(versions)
+
+    def version_states(self, name: str, keep: int) -> dict[int, str]:
+        """A version that one of the ``keep`` latest releases has is not obsolete but ``released``."""
+        states = super().version_states(name, keep)
+        released = {versions.get(name) for versions in self.releases(keep).values()}
+        return states | {version: "released" for version in released if states.get(version) == OBSOLETE}
+
     def _knows_readers(self, name: str) -> bool:
         if name not in self.published:
             return super()._knows_readers(name)

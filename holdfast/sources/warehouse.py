@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from itertools import islice
+from itertools import chain, islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.sources.delimited import write_delimited
-from holdfast.sources.storage import claim, entry_names, path_exists, read_text, release, scratch_folder, write_text
+from holdfast.sources.storage import (
+    claim,
+    entry_names,
+    folder_bytes,
+    path_exists,
+    read_text,
+    release,
+    scratch_folder,
+    write_text,
+)
 from holdfast.sources.tables import require_columns
 
 _MONTH_COLUMNS = ("cohort_month", "month_end")
@@ -166,7 +175,9 @@ class Warehouse:
         The dates in ``covering`` are replaced even if they have no rows now. The new version holds
         only the replaced partitions, so earlier versions stay in use.
         """
-        covered = {f"part={day}" for day in covering}
+        self._write_partitions(name, rows, column, {f"part={day}" for day in covering})
+
+    def _write_partitions(self, name: str, rows: DataFrame, column: str, covered: set[str]) -> None:
         others = {version for entry, version in self._partition_versions(name).items() if entry not in covered}
         with self.new_version(name, None, others) as path:
             rows.withColumn("part", F.col(column)).hint("rebalance", "part").write.parquet(path, partitionBy="part")
@@ -178,6 +189,28 @@ class Warehouse:
         folders = [f"{self.path(name, version)}/{entry}" for entry, version in self._partition_versions(name).items()]
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def compact_partitions(self, name: str, column: str, min_live_share: float = 0.5) -> list[int]:
+        """Free the versions of a table kept by ``replace_partitions`` that are mostly superseded, and return them.
+
+        One partition still in use keeps a whole version needed. Where such partitions make up less
+        than ``min_live_share`` of a version's bytes, they are copied to a new one. No row changes,
+        and at the default share fewer bytes are copied than freed.
+        """
+        newest, moving, freed = self._partition_versions(name), {}, {}
+        for version in sorted(set(newest.values())):
+            path = self.path(name, version)
+            folders = {entry: f"{path}/{entry}" for entry in entry_names(self.spark, path) if entry.startswith("part=")}
+            sizes = {entry: folder_bytes(self.spark, folder) for entry, folder in folders.items()}
+            live = {entry: folder for entry, folder in folders.items() if newest[entry] == version}
+            if sum(sizes[entry] for entry in live) < min_live_share * sum(sizes.values()):
+                moving |= live
+                freed[version] = folders.values()
+        if freed:
+            # The superseded partitions tell the columns even if all that move are empty.
+            schema = self.spark.read.parquet(*chain(*freed.values()), mergeSchema=True).schema
+            self._write_partitions(name, self.spark.read.schema(schema).parquet(*moving.values()), column, set(moving))
+        return list(freed)
+
     def export_csv(self, name: str, rows: DataFrame) -> None:
         """Replace the CSV export ``exports/<name>``."""
         with self.new_version(f"exports/{name}") as path:
