@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.blocks import TextBlock, byte_class, offsets_of, owners, scramble, small_batches
 from holdfast.llm.bloom import EVERYTHING, build_filter, first_holding
 from holdfast.llm.corpus import document_key, stored, text_bytes
-from holdfast.llm.phrase_totals import PACKED_SCHEMA, frequent_totals, packed
+from holdfast.llm.phrase_totals import PACKED_SCHEMA, bucket_count, frequent_totals, packed
 
 # The language of documents that have none.
 UNDETERMINED = "und"
@@ -123,12 +123,12 @@ def _due_phrases(
 
 def _count_pass(texts: DataFrame, filters: list[np.ndarray], max_words: int, min_count: int) -> DataFrame:
     """The ``lang``, ``phrase`` and ``count`` of those that are due in this pass and reach ``min_count``."""
-    shared = texts.sparkSession.sparkContext.broadcast(filters)
+    shared, n_buckets = texts.sparkSession.sparkContext.broadcast(filters), bucket_count(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BLOCK_BYTES):
             phrases, hashes, counts = zip(*_due_phrases(batch, shared.value, max_words), strict=True)
-            yield packed(pa.concat_arrays(phrases), np.concatenate(hashes), np.concatenate(counts))
+            yield packed(pa.concat_arrays(phrases), np.concatenate(hashes), np.concatenate(counts), n_buckets)
 
     tagged = frequent_totals(texts.mapInArrow(count, PACKED_SCHEMA), min_count)
     tag = F.substring_index(F.col("phrase").cast("string"), " ", 1)

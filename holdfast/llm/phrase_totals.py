@@ -1,7 +1,7 @@
 """Adding up very many small phrase counts.
 
 Most phrases of a block occur once in it, so a map-side aggregate saves nothing, and a row for each
-costs far more than its bytes. A block's phrases are therefore dealt into a fixed number of hash
+costs far more than its bytes. A block's phrases are therefore dealt into some thousand hash
 buckets and shuffled as one row per bucket. A task that sees only some buckets can add up the counts
 of thousands of blocks in a bounded table. If that overflows, it passes on partial sums, which
 Spark's own aggregation completes.
@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.blocks import changes, joined, key_groups
@@ -25,15 +25,20 @@ PACKED_SCHEMA = "bucket int, phrases binary, counts array<int>"
 # The most counts that a task holds at once.
 MAX_PENDING = 2**20
 
-_BUCKET_BITS = 12
+_MIN_BUCKETS = 2**12
 
 # A task adds up its buckets in about so many shares.
 _SHARES_PER_TASK = 8
 
 
-def packed(phrases: pa.Array, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def bucket_count(spark: SparkSession) -> int:
+    """Enough buckets for every shuffle task to get its shares, however many tasks the session has."""
+    return max(_MIN_BUCKETS, _SHARES_PER_TASK * shuffle_tasks(spark))
+
+
+def packed(phrases: pa.Array, hashes: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """A row for each bucket of some phrases. Equal phrases have equal hashes, and none has a line feed."""
-    buckets = (hashes >> (64 - _BUCKET_BITS)).astype(np.uint16)
+    buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     offsets = np.append(np.flatnonzero(changes(buckets[order])), len(order))
     return pa.record_batch(

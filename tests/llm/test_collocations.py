@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from holdfast import llm
@@ -14,7 +15,7 @@ from holdfast.llm import frequent_phrases as mining
 from holdfast.llm.bloom import build_filter, first_holding
 from holdfast.llm.collocations import score_collocations, top_collocations
 from holdfast.llm.frequent_phrases import Sampling, frequent_phrases
-from holdfast.llm.phrase_totals import PACKED_SCHEMA, frequent_totals
+from holdfast.llm.phrase_totals import PACKED_SCHEMA, bucket_count, frequent_totals, packed
 from holdfast.llm.queries import phrase_collocations
 from holdfast.plans.statements import statement
 from tests.llm.support import documents, lowered, prose, with_odd_rows
@@ -86,6 +87,18 @@ def test_a_bucket_beyond_a_tasks_bound_is_still_added_up_exactly():
     assert tuples(found) == sorted(entry for entry in expected.items() if entry[1] >= 4)
 
 
+def test_a_large_cluster_gets_buckets_for_all_its_tasks_and_the_same_counts(spark, odd_rows, monkeypatch):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", 20_000)
+    n_buckets, hashes = bucket_count(cluster), np.random.default_rng(0).integers(0, 2**64, 10**6, np.uint64)
+    buckets = packed(pa.array([b"x"] * len(hashes)), hashes, np.ones(len(hashes)), n_buckets)["bucket"].to_numpy()
+    assert 7 * 20_000 < len(np.unique(buckets)) == len(buckets) and buckets.max() < n_buckets
+
+    monkeypatch.setattr(mining, "bucket_count", lambda spark: n_buckets)
+    expected = [(*key, count) for key, count in every_phrase(odd_rows, 3).items() if count >= 4]
+    assert tuples(frequent_phrases(in_languages(odd_rows), 4, 3, Sampling(1)).drop("pass")) == sorted(expected)
+
+
 def test_a_filter_holds_all_its_members_and_few_others():
     members, others = np.random.default_rng(0).integers(-(2**63), 2**63, (2, 4_000))
     slots = build_filter(table("hash long", zip(members.tolist())), 2**13)
