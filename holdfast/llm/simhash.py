@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.blocks import changes, owners, small_batches, unite
-from holdfast.llm.corpus import document_key, keep_firsts, seniority, stored, stored_result, text_bytes
+from holdfast.llm.corpus import document_key, for_corpus_join, keep_firsts, seniority, stored, stored_result, text_bytes
 from holdfast.llm.golay import nearby_indices
 from holdfast.operators.graph import connected_components
-from holdfast.operators.skew import KeyLoad
+from holdfast.operators.skew import KeyLoad, salted_join
 
 BUCKET_SIZE = 64
 MAX_DISTANCE = 8
@@ -236,3 +236,36 @@ def simhash_groups(
 def drop_simhash_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep one row of each of the ``simhash_groups``, that with the smallest id, with all its columns."""
     return keep_firsts(documents, simhash_groups(documents, shingle_words, max_distance))
+
+
+def _connected_to(known: DataFrame, fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``fingerprint``, of either table, in a group that has a known one near the distinct ``fingerprints``.
+
+    A chain can end at its first known fingerprint, so only those that share a key with the others are grouped.
+    """
+    layouts = key_layouts(max_distance)
+    keys = for_corpus_join(_postings(fingerprints, layouts).select("key").distinct())
+    sharing = _postings(known.select("fingerprint").dropna().distinct(), layouts).join(keys, "key", "left_semi")
+    near = stored(sharing.select("fingerprint").distinct())
+    components = stored(fingerprint_components(stored(near.union(fingerprints).distinct()), max_distance))
+    touched = stored(components.join(near, "fingerprint").select("component").distinct())
+    return salted_join(components, touched, ["component"], "fingerprint").select("fingerprint").union(near).distinct()
+
+
+def drop_known_duplicates(
+    documents: DataFrame, known: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """``drop_simhash_duplicates`` for a new delivery, without reading the texts of the earlier ones.
+
+    A group keeps no row if it connects with a ``fingerprint`` of ``known``, where nulls are ignored
+    and repeats count once. Given those of all earlier documents, dropped ones too, the same new rows
+    stay as if everything were grouped at once and the earlier documents had the smaller ids.
+    """
+    spark = documents.sparkSession
+    groups = stored_result(spark, lambda: simhash_groups(documents, shingle_words, max_distance))
+    distinct = stored(groups.groupBy("fingerprint").count())
+    connected = stored_result(spark, lambda: _connected_to(known, distinct.drop("count"), max_distance))
+    marked = KeyLoad.of(distinct, "fingerprint", "count").join(
+        groups, connected.withColumn("is_known", F.lit(True)), "fingerprint", spread_by="doc_key", how="left"
+    )
+    return keep_firsts(documents, marked.withColumn("is_first", F.col("is_first") & F.isnull("is_known")))

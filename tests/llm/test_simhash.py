@@ -10,7 +10,13 @@ from xxhash import xxh64_intdigest
 
 from holdfast.llm.golay import nearby_indices
 from holdfast.llm.queries import fingerprint_groups
-from holdfast.llm.simhash import drop_simhash_duplicates, fingerprint_components, key_layouts, simhash_groups
+from holdfast.llm.simhash import (
+    drop_known_duplicates,
+    drop_simhash_duplicates,
+    fingerprint_components,
+    key_layouts,
+    simhash_groups,
+)
 from tests.llm.support import components_of, documents, edited, lowered, prose, sample_rows, spaced_words, with_odd_rows
 from tests.support import keyed, table, tuples
 
@@ -97,6 +103,27 @@ def test_one_row_of_each_group_stays_with_all_its_columns():
     assert tuples(drop_simhash_duplicates(documents(going + staying))) == tuples(documents(staying))
 
 
+def test_a_delivery_loses_what_grouping_it_with_the_earlier_texts_would_drop():
+    families = [[edited(prose(family, 900), seed, seed % 4) for seed in range(12)] for family in range(4)]
+    earlier = [*map(simhash, [families[0][3], *families[1][:2], prose(8, 50), prose(9, 50), None])] * 2
+    rows = with_odd_rows([*families[0][:3], *families[0][4:], *families[1][2:], *families[2], prose(8, 50)])
+    values = [simhash(text) for _, text in rows]
+    labels, staying = close_components(earlier + values, 2), {}
+    for row, label in sorted(zip(rows, labels[len(earlier) :]), key=lambda one: (one[0][0] is None, one[0][0] or 0)):
+        if label >= len(earlier):
+            staying.setdefault(label, row)
+    distances = [min((value ^ other).bit_count() for other in earlier) for value in values]
+    assert any(distance > 2 and label < len(earlier) for distance, label in zip(distances, labels[len(earlier) :]))
+
+    known = table("fingerprint long", zip([*signed(earlier).tolist(), None]))
+    assert tuples(drop_known_duplicates(documents(rows), known)) == tuples(documents(staying.values()))
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "the first delivery")]])
+def test_nothing_is_known_before_the_first_delivery(rows):
+    assert tuples(drop_known_duplicates(documents(rows), table("fingerprint long", []))) == tuples(documents(rows))
+
+
 def test_an_empty_table_gives_no_rows_and_too_great_a_distance_is_refused():
     assert simhash_groups(documents([])).collect() == []
     with pytest.raises(ValueError, match="distance"):
