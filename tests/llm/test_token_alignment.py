@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -20,9 +21,10 @@ from holdfast.llm.corpus import stored
 from holdfast.llm.galloping import align
 from holdfast.llm.queries import tokenizer_agreement
 from holdfast.llm.token_alignment import ARRAYS, TokenizerPair, align_tokens, count_links, with_link_agreement
+from holdfast.llm.token_values import group_sums, overlapped_values
 from holdfast.llm.vocabularies import byte_level_encoder, sentence_piece_encoder
 from tests.llm.support import documents, prose, sample_rows, with_odd_rows
-from tests.support import tuples
+from tests.support import table, tuples
 
 FRAGMENTS = [*"    \n\t\r\0\x1c\x85\xa0 　a1.é▁😀漢я", "'s", "the", "<|endoftext|>", "<s>", "<unk>", "<0x41>"]
 
@@ -140,6 +142,31 @@ def test_small_blocks_and_a_small_broadcast_change_nothing(pair, tokens_of):
     assert Counter(tuples(shown)) == Counter(row[:-1] for row in expected_report(rows, tokens_of))
 
 
+def test_values_are_summed_by_group_and_carried_along_the_overlaps(pair, tokens_of):
+    texts = [None, "", "x", "😀漢я unbelievably\n\n12345", prose(1, 20_000)]
+    lengths = [[[length for _, length in side] for side in tokens_of(text)] for text in texts]
+    given = table("doc_id long, a array<int>, b array<int>", [(number, *sides) for number, sides in enumerate(lengths)])
+    rows = align_tokens(documents(enumerate(texts)), pair).join(given, "doc_id")
+    sums = [group_sums(F.col(side), F.col(f"{side}_sizes")) for side in "ab"]
+    found = tuples(rows, "doc_id", *sums, overlapped_values(F.col("b")))
+    for (_, a_sums, b_sums, overlapped), (a, b) in zip(found, lengths, strict=True):
+        (cuts, links), expected = by_bytes(a, b), [[] for _ in a]
+        for i, j in links:
+            expected[i].append(b[j])
+        assert a_sums == b_sums == [sum(a[i:k]) for (i, _), (k, _) in pairwise([(0, 0), *cuts])]
+        assert overlapped == expected
+
+
+def test_values_that_do_not_fit_the_tokens_give_null_and_leave_other_rows_alone():
+    lists = [([1.0], [2]), ([1.0, None, 4.0], [2, 1]), (None, []), ([], None), ([], []), ([5.0], [1])]
+    rows = table("values array<double>, sizes array<int>", lists).coalesce(1)
+    sums = [row[0] for row in rows.select(group_sums(F.col("values"), F.col("sizes"))).collect()]
+    assert sums == [None, [1.0, 4.0], None, None, [], [5.0]]
+    spanning = rows.selectExpr("values", "3 AS n_b", "array(0, 1) AS b_first", "array(1, 2) AS b_last")
+    carried = [row[0] for row in spanning.select(overlapped_values(F.col("values"))).collect()]
+    assert carried == [None, [[1.0, None], [None, 4.0]], None, None, None, None]
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
     assert tokenizer_agreement(spark, str(tmp_path)).collect() == []
