@@ -74,6 +74,9 @@ class Commands:
     def _boosting(self) -> Boosting:
         return Boosting(self.options.trees, max_training_rows=self.options.max_training_rows)
 
+    def _live_table(self) -> LiveTable:
+        return LiveTable(self.warehouse, _FEEDS[self.options.feed](self.sources, self.calendar))
+
     def validate(self) -> DataFrame:
         """Count the source rows that jobs would drop or count twice."""
         return validate_sources(self.sources)
@@ -181,11 +184,17 @@ class Commands:
 
     def stream(self) -> DataFrame:
         """Take newly arrived files into a live table."""
-        feed = _FEEDS[self.options.feed](self.sources, self.calendar)
-        table = LiveTable(self.warehouse, feed)
+        table = self._live_table()
+        if self.options.rebuild:
+            table.rebuild(self.options.arrivals)
         table.start(self.options.arrivals, interval=self.options.interval).awaitTermination()
         return table.read()
 
+    def reconcile(self) -> DataFrame:
+        """Count how a live table differs from what the full extract of its source gives."""
+        table = self._live_table()
+        return table.reconcile(self.sources[table.feed.source])
+
     def query(self) -> DataFrame:
         """Run a ready-made query and store its result as queries/<name>."""
         options, name = self.options, self.options.name
@@ -253,7 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     looking_back, restate = command(Commands.outcomes), command(Commands.restate)
     restore, review = command(Commands.restore, storage), command(Commands.retention, storage)
     releases, compact = command(Commands.releases, storage), command(Commands.compact, storage)
-    compare = command(Commands.compare, storage)
+    compare, reconcile = command(Commands.compare, storage), command(Commands.reconcile)
 
     build.add_argument("--first-stage", type=int, default=1, help="keep the stages before this one")
     profile.add_argument("--all-features", action="store_true", help="rate all of the master table")
@@ -280,7 +289,9 @@ def _parser() -> argparse.ArgumentParser:
         switching.add_argument("name", help="full name of the published table, as in retention.org_status")
     restore.add_argument("version", type=int)
     review.add_argument("--keep", type=int, default=2, help="versions to keep readable (default: %(default)s)")
-    stream.add_argument("feed", choices=_FEEDS)
+    for following in (stream, reconcile):
+        following.add_argument("feed", choices=_FEEDS)
+    stream.add_argument("--rebuild", action="store_true", help="first replace the table from all files")
     stream.add_argument("--arrivals", required=True, help="folder in which new files appear")
     stream.add_argument("--interval", help="keep running and poll this often, as in '5 minutes'")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")

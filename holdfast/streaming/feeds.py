@@ -28,6 +28,7 @@ class Feed:
             of the rows nor how they were cut into batches may matter.
         copy_key: Columns that identify a row of which exact copies may be delivered, if there are such.
         copy_time: The time column under whose month those keys are filed.
+        key: The columns that identify a stored row.
     """
 
     source: str
@@ -36,6 +37,7 @@ class Feed:
     merge: Callable[[DataFrame], DataFrame]
     copy_key: tuple[str, ...] = ()
     copy_time: str | None = None
+    key: tuple[str, ...] = tuple(facts.ACCOUNT_MONTH)
 
 
 def monthly_declines() -> Feed:
@@ -74,7 +76,7 @@ def account_state() -> Feed:
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("account_id").agg(F.max(closure_state()).alias("state")).select("account_id", "state.*")
 
-    return Feed("account_activity", "live_account_state", prepare, merge)
+    return Feed("account_activity", "live_account_state", prepare, merge, key=("account_id",))
 
 
 def call_sentiment(cases: DataFrame, cutover: date) -> Feed:
@@ -93,4 +95,5 @@ def call_sentiment(cases: DataFrame, cutover: date) -> Feed:
         totals = sentiment.sum_call_totals(rows, "account_id", "call_month")
         return totals.withColumn("mean_sentiment", mean)
 
-    return Feed("voice_calls", "live_call_sentiment", prepare, merge, tuple(sentiment.CALL_KEY), "started_at")
+    key = ("account_id", "call_month")
+    return Feed("voice_calls", "live_call_sentiment", prepare, merge, tuple(sentiment.CALL_KEY), "started_at", key)

@@ -6,12 +6,14 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from holdfast.operators.changes import column_changes
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.storage import path_exists, read_text
 from holdfast.sources.warehouse import Warehouse
@@ -25,7 +27,7 @@ class LostProgressError(RuntimeError):
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The stored table of a feed. Its progress lies beside it, under ``streams/<table>``.
+    """The stored table of a feed. Its progress lies beside it, under ``streams``.
 
     A batch writes only its own merged rows, as a new layer, and reading merges the layers. Whenever
     ``fan_in`` layers hold equally many batches they are written as one, so their number, and the
@@ -52,11 +54,13 @@ class LiveTable:
 
     @property
     def _progress(self) -> str:
-        return self.warehouse.folder(f"streams/{self.feed.table}")
+        """The name of the progress folder that belongs to the stored rows."""
+        note = self.warehouse.note(self.feed.table) if self.warehouse.has(self.feed.table) else {}
+        return note.get("progress", f"streams/{self.feed.table}")
 
-    def _stream_id(self) -> str | None:
+    def _stream_id(self, progress: str) -> str | None:
         """The id that Spark gave the stream. Batch numbers mean something only together with it."""
-        spark, path = self.warehouse.spark, f"{self._progress}/metadata"
+        spark, path = self.warehouse.spark, f"{self.warehouse.folder(progress)}/metadata"
         return json.loads(read_text(spark, path))["id"] if path_exists(spark, path) else None
 
     def _state(self) -> tuple[tuple[str, int] | None, list[Sequence[int]]]:
@@ -93,15 +97,15 @@ class LiveTable:
         The stream ends when it has caught up, unless it is given an ``interval`` to poll at. If its
         progress was lost, it reads all files again where it can recognize copies, and refuses otherwise.
         """
-        last_batch, _ = self._state()
-        if last_batch and last_batch[0] != self._stream_id() and not self.feed.copy_key:
-            raise LostProgressError(f"restore {self._progress}, or rebuild {self.feed.table} in another folder")
+        (last_batch, _), progress = self._state(), self._progress
+        if last_batch and last_batch[0] != self._stream_id(progress) and not self.feed.copy_key:
+            raise LostProgressError(f"restore {self.warehouse.folder(progress)}, or rebuild {self.feed.table}")
         reader = self.warehouse.spark.readStream.schema(SCHEMAS[self.feed.source])
         rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", self._progress)
+            .option("checkpointLocation", self.warehouse.folder(progress))
             .trigger(**trigger)
             .start()
         )
@@ -111,19 +115,47 @@ class LiveTable:
         self.start(arrivals, files_per_batch).awaitTermination()
         return self.read()
 
+    def rebuild(self, arrivals: str) -> DataFrame:
+        """Replace the table by what the files in ``arrivals`` add up to; later runs go on from there.
+
+        This recovers from lost progress, withdrawn files and changed rules. All files are one batch
+        with a progress folder of its own, so a failure, or a folder without files, changes nothing.
+        """
+        progress = f"streams/{self.feed.table}_{uuid4().hex[:8]}"
+
+        def begin(batch: DataFrame, batch_id: int) -> None:
+            self._add_layer(batch, batch_id, progress, self._state()[1] if batch_id else [])
+
+        rows = self.warehouse.spark.readStream.schema(SCHEMAS[self.feed.source]).parquet(arrivals)
+        writer = rows.writeStream.foreachBatch(begin).trigger(availableNow=True)
+        writer.start(checkpointLocation=self.warehouse.folder(progress)).awaitTermination()
+        return self.read()
+
+    def reconcile(self, extract: DataFrame) -> DataFrame:
+        """The ``column_changes`` from the table to what a full ``extract`` of its source gives.
+
+        A stream that missed a delivery shows ``added`` keys or ``changed`` values here.
+        """
+        feed = self.feed
+        recomputed = feed.merge(feed.prepare(extract.distinct() if feed.copy_key else extract))
+        return column_changes(self.read(), recomputed, feed.key)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch to the table. Repeating the latest batch changes nothing.
 
         A layer's rows, keys and batch number take effect together. After a crash Spark repeats the
         batch, which is then either known already or written anew.
         """
-        feed, stream_id, (last_batch, layers) = self.feed, self._stream_id(), self._state()
-        if (stream_id, batch_id) == last_batch:
-            return
-        kept, batches, others = len(layers), 1, self.fan_in - 1
+        progress, (last_batch, layers) = self._progress, self._state()
+        if (self._stream_id(progress), batch_id) != last_batch:
+            self._add_layer(batch, batch_id, progress, layers)
+
+    def _add_layer(self, batch: DataFrame, batch_id: int, progress: str, layers: Sequence[Sequence[int]]) -> None:
+        feed, kept, batches, others = self.feed, len(layers), 1, self.fan_in - 1
         while kept >= others and layers[kept - others][1] == batches:
             kept, batches = kept - others, batches * self.fan_in
-        note = {"stream_id": stream_id, "batch_id": batch_id, "batches": batches, "earlier_layers": layers[:kept]}
+        origin = {"progress": progress, "stream_id": self._stream_id(progress), "batch_id": batch_id}
+        note = {**origin, "batches": batches, "earlier_layers": layers[:kept]}
 
         fresh = self._without_copies(batch, layers).persist() if feed.copy_key else batch
         try:

@@ -1,4 +1,5 @@
 import random
+import re
 import shutil
 from contextlib import contextmanager
 from dataclasses import replace
@@ -8,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast import cli
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming import feeds, live_table
 from holdfast.streaming.key_index import stored_near, write_keys
@@ -178,3 +180,49 @@ def test_merged_layers_are_pruned_and_those_in_use_stay(warehouse, deliver):
     current = deliver(table, *[[(number % 4, "a", "X", "2024-01-01")] for number in range(5)])
     assert tuples(current, "attempts") == [(4,)]
     assert warehouse.version_states(table.feed.table, keep=1) == {4: "needed", 5: "current"}
+
+
+def test_a_rebuild_recovers_lost_progress_and_a_failed_one_changes_nothing(warehouse, deliver, tmp_path):
+    def failing(rows):
+        raise OSError("made-up failure")
+
+    sums, arrivals = LiveTable(warehouse, feeds.credit_risk()), f"{tmp_path}/in"
+    report = [{"account_id": "a", "business_date": month(0), "aged_balance": 5}]
+    deliver(sums, report)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        LiveTable(warehouse, replace(sums.feed, prepare=failing)).rebuild(arrivals)
+    (tmp_path / "empty").mkdir()
+    assert tuples(sums.rebuild(f"{tmp_path}/empty"), "exposure") == [(5,)]
+    assert tuples(deliver(sums, report), "exposure") == [(10,)]
+
+    shutil.rmtree(warehouse.folder("streams"))
+    assert tuples(sums.rebuild(arrivals), "exposure") == [(10,)]
+    assert tuples(deliver(sums, report), "exposure") == [(15,)]
+    assert list(warehouse.version_states(sums.feed.table, keep=1).values()).count("obsolete") == 2
+
+
+def test_reconciling_shows_missed_deliveries_and_not_repeated_ones(warehouse, deliver):
+    counts, seen = LiveTable(warehouse, feeds.monthly_declines()), (1, "a", "X", "2024-01-01")
+    deliver(counts, [seen])
+    missed = [(2, "a", "APPROVED", "2024-01-02"), (3, "b", "X", "2024-01-02")]
+    found = counts.reconcile(source("card_authorizations", [seen, seen, *missed]))
+    assert tuples(found, "column", "compared", "added", "changed") == [
+        ("attempts", 1, 1, 1),
+        ("declines", 1, 1, 0),
+        ("last_decline_at", 1, 1, 0),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("feed", "name"),
+    [("credit-risk", "receivables_daily"), ("account-state", "account_activity"), ("call-sentiment", "voice_calls")],
+)
+def test_a_table_rebuilt_from_the_extract_agrees_with_it(spark, warehouse, data_root, tmp_path, capsys, feed, name):
+    folder = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{folder}/{name}.parquet").repartition(2).write.parquet(f"{tmp_path}/in")
+    options = [feed, "--sources", folder, "--target", warehouse.root, "--run-date=2026-05-15"]
+    cli.main(["stream", *options, "--arrivals", f"{tmp_path}/in", "--rebuild"])
+    capsys.readouterr()
+    cli.main(["reconcile", *options])
+    lines = capsys.readouterr().out.strip().splitlines()[3:-1]
+    assert lines and all(re.fullmatch(r"\| *\w+\| *[1-9]\d*(\| *0){6}\|", line) for line in lines)
