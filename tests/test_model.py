@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from dataclasses import replace
 from itertools import combinations
+from types import SimpleNamespace
 
 import pytest
 from pyspark import SparkContext
@@ -100,6 +101,15 @@ def test_the_number_of_cores_does_not_change_the_model(spark, monkeypatch):
     assert trees[0] == trees[1]
 
 
+def test_boosting_gets_all_rows_in_a_few_large_tasks(spark, monkeypatch):
+    rows = spark.range(300_000).selectExpr(
+        "string(id) AS org_id", "DATE'2024-01-01' AS cohort_month", "id AS calls", "int(id % 2) AS label"
+    )
+    measuring = SimpleNamespace(fit=lambda examples: (examples.count(), examples.rdd.getNumPartitions()))
+    monkeypatch.setattr(Boosting, "estimator", lambda self: measuring)
+    assert AttritionModel.fit(rows, TARGET, features=["calls"]).classifier == (300_000, 6)
+
+
 def test_the_training_rows_can_be_bounded(examples, warehouse):
     bounded = replace(SMALL, trees=1, row_sampling=1.0, max_training_rows=200)
     AttritionModel.fit(examples, TARGET, bounded, FEATURES[:2]).save(warehouse)
