@@ -4,12 +4,14 @@ import hashlib
 import math
 import random
 import statistics
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.operators import quantiles
 from holdfast.sources.storage import materialize
-from tests.support import table
+from tests.support import table, tuples
 
 COLUMNS = ["spread", "frequent", "extreme", "single", "absent"]
 SCHEMA = ", ".join(f"{name} double" for name in COLUMNS) + ", tie binary, side int, label int"
@@ -43,3 +45,30 @@ def test_medians_of_columns_interpolate_and_skip_nulls(records, rows):
     expected = {name: statistics.median(r[name] for r in records if r[name] is not None) for name in filled}
     assert quantiles.column_medians(rows, [*filled, "absent"]) == expected
     assert quantiles.column_medians(rows.limit(0), filled) == {}
+
+
+def _order(value):
+    return (1, 0.0) if math.isnan(value) else (0, value)
+
+
+def test_decile_counts_equal_a_plain_sort(records, rows):
+    sizes, events = Counter(), Counter()
+    for feature, name in enumerate(COLUMNS[:-1]):
+        ranked = sorted((_order(r[name]), r["tie"]) for r in records if r["side"] == 0 and r[name] is not None)
+        count = len(ranked)
+        cuts = [ranked[math.ceil(tenths * count / 10) - 1][0] for tenths in range(1, 10)]
+        deciles = {tie: (10 * before - 1) // (count - 1) if before else 0 for before, (_, tie) in enumerate(ranked)}
+        for r in records:
+            if r["side"] is not None:
+                value = cuts[4] if r[name] is None else _order(r[name])
+                cell = (feature, r["side"], r[name] is None, sum(cut < value for cut in cuts), deciles.get(r["tie"]))
+                sizes[cell] += 1
+                events[cell] += r["label"]
+    counts = quantiles.decile_counts(rows, COLUMNS, [(F.col("side"), ["label"])], 2, "tie")
+    found = tuples(counts, "feature", "side", "is_missing", "bin", "decile", "size", "events")
+    assert Counter(found) == Counter((*cell, size, events[cell]) for cell, size in sizes.items())
+
+
+def test_no_ranked_rows_give_no_counts(rows):
+    for some in (rows.limit(0), rows.where("side = 1")):
+        assert quantiles.decile_counts(some, COLUMNS, [(F.col("side"), ["label"])], 2, "tie").isEmpty()

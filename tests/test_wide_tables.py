@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from holdfast.jobs import stages
+from holdfast.operators import profiling
+from holdfast.operators.targets import Target
 from holdfast.periods import DEFAULT_CALENDAR
 from holdfast.sources.tables import Sources
 
@@ -41,3 +43,16 @@ def test_the_account_panel_joins_blocks_of_columns_and_fuses_no_wide_operators(s
     loose = [columns for columns in inputs if "fuel_spend#" in columns]
     assert loose and not any("partner#" in columns for columns in loose)
     assert writes[-1].fused_fields < int(spark.conf.get("spark.sql.codegen.maxFields"))
+
+
+def test_the_profile_makes_no_row_per_value_of_a_number(spark, writes):
+    rows = spark.range(400).selectExpr(
+        "string(id div 4) AS org_id",
+        "add_months(DATE'2024-01-01', int(id % 4)) AS cohort_month",
+        "int(id < 40) AS target_3m",
+        "false AS immature_3m",
+        "id AS telling",
+    )
+    profile = profiling.profile_features(rows, [Target("GENERAL", 3)], ["telling"])
+    assert profile.first().max_lift == pytest.approx(10)
+    assert not any("posexplode" in write.plan for write in writes)
