@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from holdfast.jobs import stages
 from holdfast.operators import profiling
 from holdfast.operators.targets import Target
+from holdfast.panels import MASTER, ORG_SENTIMENT, Panels
 from holdfast.periods import DEFAULT_CALENDAR
 from holdfast.sources.tables import Sources
 
@@ -56,3 +57,13 @@ def test_the_profile_makes_no_row_per_value_of_a_number(spark, writes):
     profile = profiling.profile_features(rows, [Target("GENERAL", 3)], ["telling"])
     assert profile.first().max_lift == pytest.approx(10)
     assert not any("posexplode" in write.plan for write in writes)
+
+
+def test_only_the_needed_columns_of_a_stored_stage_go_through_windows(extract, warehouse, writes):
+    panels, dates = Panels(extract, DEFAULT_CALENDAR), DEFAULT_CALENDAR.dates()
+    master = warehouse.replace(MASTER, panels.master(with_lists=True).limit(0), dates)
+    warehouse.replace(ORG_SENTIMENT, panels.org_sentiment().limit(0), dates)
+    stored = stages.build_model_features(extract, warehouse, DEFAULT_CALENDAR)
+    windows = re.findall(r"\) Window\nInput .*", writes[-1].plan)
+    assert windows and not any("is_trucking" in columns for columns in windows)
+    assert {"is_trucking", "account_list"} <= set(master.columns) & set(stored.columns)
