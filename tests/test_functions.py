@@ -132,3 +132,11 @@ def test_moving_mean_of_amounts_that_cancel_is_exactly_zero():
     )
     means = panel.withColumn("mean", Timeline().mean("volume", 3))
     assert values(means, "mean", "cohort_month") == [0.1, 0.15, 0.0, -0.05]
+
+
+def test_rounding_a_double_gives_what_spark_gives(spark):
+    odd = "0D, -0D, -1e-9D, 5e-7D, 1e300D, 1234567.0000005D, double('NaN'), double('inf'), NULL"
+    ties = "(id + 0.5D) / 1e6D, -(id * 49999 + 0.5D) / 1e6D, (id * 49999 + 0.4989D) / 1e6D"
+    rows = spark.range(20_000).selectExpr(f"explode(array({odd}, {ties}, id / 7D, hash(id) / 3001D)) AS x")
+    quick, plain = numbers.rounded("x", 6).cast("string"), F.round("x", 6).cast("string")
+    assert rows.where(~quick.eqNullSafe(plain)).count() == 0
