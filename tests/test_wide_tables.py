@@ -11,6 +11,7 @@ from holdfast.operators import profiling
 from holdfast.operators.targets import Target
 from holdfast.panels import MASTER, ORG_SENTIMENT, Panels
 from holdfast.periods import DEFAULT_CALENDAR
+from holdfast.plans.models.queries import store_models
 from holdfast.sources.tables import Sources
 
 
@@ -67,3 +68,10 @@ def test_only_the_needed_columns_of_a_stored_stage_go_through_windows(extract, w
     windows = re.findall(r"\) Window\nInput .*", writes[-1].plan)
     assert windows and not any("is_trucking" in columns for columns in windows)
     assert {"is_trucking", "account_list"} <= set(master.columns) & set(stored.columns)
+
+
+def test_labels_after_training_reuse_the_statuses_and_volumes_of_the_features(extract):
+    panels = Panels(extract, DEFAULT_CALENDAR, shared=True)
+    store_models(panels, [])
+    labelled = panels.labelled(panels.org_volumes())
+    assert labelled.inputFiles() and not any("sf0.001" in file for file in labelled.inputFiles())
