@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from holdfast.jobs import stages
 from holdfast.operators.org_panel import with_new_columns
 from holdfast.periods import DEFAULT_CALENDAR
+from holdfast.plans.features import queries as features
 from holdfast.session import in_whole_histories, whole_histories
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
@@ -66,3 +67,9 @@ def test_missing_and_empty_ids_stay_apart_in_one_partition(spark):
     with whole_histories(spark):
         joined = with_new_columns(panel, panel.selectExpr("*", "2 * size AS twice").hint("merge"))
         assert keyed(joined, "size", "twice") == {size: 2 * size for size in range(len(keys))}
+
+
+def test_the_organization_panel_stays_in_place_for_its_account_lists(session, extract, shuffles):
+    stored = features.build_org_months(session, extract)
+    assert (moves(shuffles, "account_list"), moves(shuffles, "total_fees_lag1")) == (1, 0)
+    assert stored.inputFiles() and all(".zstd." in file for file in stored.inputFiles())
