@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from holdfast.jobs import stages
@@ -105,8 +107,8 @@ def build_model_features(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Store the table that training and scoring read and return what the models use of it."""
-    rows = Panels.open(spark, data_dir, calendar, shared=True).model_features(with_lists=True)
-    stored = Warehouse.scratch(spark).replace(MODEL_FEATURES, rows, calendar.dates())
+    plan = partial(Panels.open(spark, data_dir, calendar, shared=True).model_features, with_lists=True)
+    stored = stages.store_stage(Warehouse.scratch(spark), MODEL_FEATURES, plan, calendar)
     return stored.select(*MODEL_CONTEXT_COLUMNS, *ALL_FEATURES)
 
 

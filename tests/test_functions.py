@@ -140,3 +140,17 @@ def test_rounding_a_double_gives_what_spark_gives(spark):
     rows = spark.range(20_000).selectExpr(f"explode(array({odd}, {ties}, id / 7D, hash(id) / 3001D)) AS x")
     quick, plain = numbers.rounded("x", 6).cast("string"), F.round("x", 6).cast("string")
     assert rows.where(~quick.eqNullSafe(plain)).count() == 0
+
+
+def test_rounded_quotient_divides_bigints_where_they_suffice_and_stays_exact_beyond(capsys):
+    sizes = [1, 3, 8, 200, 10**16 - 1, 10**16, 10**16 + 1, 10**25]
+    pairs = [(sign * top, bottom) for top in (0, *sizes) for bottom in sizes for sign in (1, -1)]
+    numbered = [(number, *pair) for number, pair in enumerate([*pairs, (None, 1), (1, None)])]
+    rows = table(f"number int, top {numbers.WHOLE}, bottom {numbers.WHOLE}", numbered).repartition(2)
+    divided = rows.withColumn("quotient", numbers.rounded_quotient("top", "bottom"))
+    exact = [
+        Decimal(f"{'-' if top < 0 else ''}{(abs(top) * 200 + bottom) // (2 * bottom)}e-2") for top, bottom in pairs
+    ]
+    assert values(divided, "quotient", "number") == [*exact, None, None]
+    divided.explain()
+    assert " div " in capsys.readouterr().out

@@ -73,3 +73,8 @@ def test_the_organization_panel_stays_in_place_for_its_account_lists(session, ex
     stored = features.build_org_months(session, extract)
     assert (moves(shuffles, "account_list"), moves(shuffles, "total_fees_lag1")) == (1, 0)
     assert stored.inputFiles() and all(".zstd." in file for file in stored.inputFiles())
+
+
+def test_model_features_stay_in_place_for_sentiment_and_account_lists(session, extract, shuffles):
+    features.build_model_features(session, extract)
+    assert (moves(shuffles, "account_list"), moves(shuffles, "fee_ratio_trend")) == (1, 0)
