@@ -99,8 +99,8 @@ def build_master_table(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Store the master table and return its statuses, targets and exclusion flags."""
-    rows = Panels.open(spark, data_dir, calendar, shared=True).master(with_lists=True)
-    return Warehouse.scratch(spark).replace(MASTER, rows, calendar.dates()).select(*MASTER_COLUMNS)
+    plan = partial(Panels.open(spark, data_dir, calendar, shared=True).master, with_lists=True)
+    return stages.store_stage(Warehouse.scratch(spark), MASTER, plan, calendar).select(*MASTER_COLUMNS)
 
 
 def build_model_features(

@@ -78,3 +78,8 @@ def test_the_organization_panel_stays_in_place_for_its_account_lists(session, ex
 def test_model_features_stay_in_place_for_sentiment_and_account_lists(session, extract, shuffles):
     features.build_model_features(session, extract)
     assert (moves(shuffles, "account_list"), moves(shuffles, "fee_ratio_trend")) == (1, 0)
+
+
+def test_the_master_table_stays_in_place_for_its_account_lists(session, extract, shuffles):
+    features.build_master_table(session, extract)
+    assert (moves(shuffles, "account_list"), moves(shuffles, "target_8m")) == (1, 0)
