@@ -7,8 +7,10 @@ from pyspark.sql import DataFrameWriter
 
 from holdfast.jobs import stages
 from holdfast.operators.org_panel import with_new_columns
+from holdfast.panels import Panels
 from holdfast.periods import DEFAULT_CALENDAR
 from holdfast.plans.features import queries as features
+from holdfast.plans.models.queries import store_models
 from holdfast.session import in_whole_histories, whole_histories
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
@@ -83,3 +85,12 @@ def test_model_features_stay_in_place_for_sentiment_and_account_lists(session, e
 def test_the_master_table_stays_in_place_for_its_account_lists(session, extract, shuffles):
     features.build_master_table(session, extract)
     assert (moves(shuffles, "account_list"), moves(shuffles, "target_8m")) == (1, 0)
+
+
+def assert_receivables_move_once(shuffles):
+    assert (moves(shuffles, "business_date"), moves(shuffles, "reported_on")) == (1, 0)
+
+
+def test_features_for_training_are_built_from_whole_histories(session, extract, shuffles):
+    store_models(Panels.open(session, extract, DEFAULT_CALENDAR), [])
+    assert_receivables_move_once(shuffles)
