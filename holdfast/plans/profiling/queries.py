@@ -17,6 +17,7 @@ from holdfast.operators.facts import ACCOUNT_MONTH
 from holdfast.operators.targets import GENERAL_TARGETS, Target, hard_and_silent, training_rows
 from holdfast.panels import Panels
 from holdfast.periods import DEFAULT_CALENDAR, DEFAULT_HORIZON, Calendar
+from holdfast.session import whole_histories
 from holdfast.sources.storage import materialize
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
@@ -45,8 +46,9 @@ def profile_features(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Every panel feature's information value, drift, lift and gaps for every attrition target."""
-    master = Panels.open(spark, data_dir, calendar, shared=True).master()
-    return build_feature_profile(Warehouse.scratch(spark), table=master).drop("kind")
+    with whole_histories(spark):
+        master = Panels.open(spark, data_dir, calendar, shared=True).master()
+        return build_feature_profile(Warehouse.scratch(spark), table=master).drop("kind")
 
 
 def profile_all_features(
@@ -56,8 +58,10 @@ def profile_all_features(
     targets: Sequence[Target] = PROFILED_TARGETS,
 ) -> DataFrame:
     """The same ratings for all of the master table, with case counts by reason, flags and the risk grade."""
-    master = Panels.open(spark, data_dir, calendar, shared=True).master()
-    return build_feature_profile(Warehouse.scratch(spark), targets, profiling.candidate_features(master), table=master)
+    with whole_histories(spark):
+        master = Panels.open(spark, data_dir, calendar, shared=True).master()
+        features = profiling.candidate_features(master)
+        return build_feature_profile(Warehouse.scratch(spark), targets, features, table=master)
 
 
 def profile_model_features(
@@ -76,8 +80,9 @@ def iv_by_horizon(
     spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The features' information values for the four horizons side by side, strongest first."""
-    master = Panels.open(spark, data_dir, calendar, shared=True).master()
-    profile = profiling.profile_features(master, GENERAL_TARGETS, PROFILED_FEATURES)
+    with whole_histories(spark):
+        master = Panels.open(spark, data_dir, calendar, shared=True).master()
+        profile = profiling.profile_features(master, GENERAL_TARGETS, PROFILED_FEATURES)
     return profiling.iv_by_horizon(profile, GENERAL_TARGETS)
 
 

@@ -11,6 +11,7 @@ from holdfast.panels import Panels
 from holdfast.periods import DEFAULT_CALENDAR
 from holdfast.plans.features import queries as features
 from holdfast.plans.models.queries import store_models
+from holdfast.plans.profiling import queries as profiling
 from holdfast.session import in_whole_histories, whole_histories
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
@@ -94,3 +95,8 @@ def assert_receivables_move_once(shuffles):
 def test_features_for_training_are_built_from_whole_histories(session, extract, shuffles):
     store_models(Panels.open(session, extract, DEFAULT_CALENDAR), [])
     assert_receivables_move_once(shuffles)
+
+
+def test_the_profiled_panel_is_built_from_whole_histories(session, extract, shuffles):
+    profiling.iv_by_horizon(session, extract)
+    assert_receivables_move_once(shuffles)
