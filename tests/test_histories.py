@@ -100,3 +100,8 @@ def test_features_for_training_are_built_from_whole_histories(session, extract,
 def test_the_profiled_panel_is_built_from_whole_histories(session, extract, shuffles):
     profiling.iv_by_horizon(session, extract)
     assert_receivables_move_once(shuffles)
+
+
+def test_profiled_model_features_are_built_from_whole_histories(session, extract, shuffles):
+    profiling.profile_model_features(session, extract)
+    assert_receivables_move_once(shuffles)
