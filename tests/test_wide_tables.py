@@ -9,10 +9,11 @@ from pyspark.sql import DataFrameWriter
 from holdfast.jobs import stages
 from holdfast.operators import profiling
 from holdfast.operators.targets import Target
-from holdfast.panels import MASTER, ORG_SENTIMENT, Panels
+from holdfast.panels import MASTER, MODEL_FEATURES, ORG_SENTIMENT, Panels
 from holdfast.periods import DEFAULT_CALENDAR
 from holdfast.plans.models.queries import store_models
 from holdfast.sources.tables import Sources
+from tests.support import keyed, month, sources
 
 
 class Write(NamedTuple):
@@ -75,3 +76,22 @@ def test_labels_after_training_reuse_the_statuses_and_volumes_of_the_features(ex
     store_models(panels, [])
     labelled = panels.labelled(panels.org_volumes())
     assert labelled.inputFiles() and not any("sf0.001" in file for file in labelled.inputFiles())
+
+
+def test_only_the_finished_features_are_written_for_training(monkeypatch):
+    write, paths = DataFrameWriter.parquet, []
+
+    def recording(writer, path, **options):
+        paths.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    fleet = sources(
+        accounts=[{"account_id": "a-1", "account_uri": "u", "open_date": month(0)}],
+        ownership_history=[("u", "org", "2024-01-01", None)],
+        account_activity=[{"account_id": "a-1", "activity_month": month(n), "volume": 30 * n} for n in (1, 2)],
+    )
+    stored = store_models(Panels(fleet, DEFAULT_CALENDAR), []).read(MODEL_FEATURES)
+    found = keyed(stored.where("volume > 0"), "cohort_month", "volume", "open_accounts")
+    assert found == {month(1): (30, 1), month(2): (60, 1)}
+    assert len(paths) == 1
