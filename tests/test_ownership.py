@@ -1,10 +1,12 @@
 import random
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 
 from holdfast.operators import identity, ownership
 from holdfast.operators.graph import connected_components
 from holdfast.operators.owner_totals import owner_totals
+from holdfast.session import whole_histories
 from tests.support import keyed, source, table, tuples
 
 ANCHOR = date(2024, 6, 1)
@@ -133,3 +135,16 @@ def test_families_count_each_account_once():
     owned = [("u1", "c"), ("u1", "b"), ("u1", "b"), ("u2", "b"), ("u2", "a"), ("u3", "a"), ("u4", "z")]
     families = identity.ownership_families(_history(*[(*pair, "2024-01-01", None) for pair in owned]))
     assert tuples(families) == [("a", "a", 3, 3), ("b", "a", 3, 3), ("c", "a", 3, 3), ("z", "z", 1, 1)]
+
+
+def test_owners_move_to_their_account_before_they_are_repeated_for_every_day(spark, capsys):
+    accounts = table("account_id string, account_uri string", [("a", "u")])
+    history = _history(("u", "first", "2024-01-01", None), ("u", "second", "2024-07-01", None))
+    days = [date(2024, number, 1) for number in (5, 6, 7)]
+    with whole_histories(spark):
+        bridge = ownership.ownership_bridge(accounts, history, days, ANCHOR)
+        owners = bridge.groupBy("account_id", "observed_on").count()
+        owners.explain("formatted")
+        assert keyed(owners, "observed_on", "count") == dict(zip(days, [1, 1, 2]))
+    shuffles = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffles and not any("observed_on" in columns for columns in shuffles)
