@@ -3,7 +3,7 @@
 from datetime import date
 
 from holdfast.operators import accounts, facts
-from holdfast.operators.account_panel import account_months
+from holdfast.operators.account_panel import MEASURE_TABLES, account_months
 from holdfast.periods import MonthSpan
 from tests.support import keyed, month, source, sources, tuples, values
 
@@ -144,3 +144,16 @@ def test_the_panel_is_dense_from_the_opening_month_on():
         (3, 0, None, True, True, None, False),
         (4, 0, None, True, False, None, False),
     ]
+
+
+def test_case_reasons_that_are_not_read_are_not_counted(capsys):
+    filed = [(1, "Termination"), (2, "a PUMP"), (2, "Fees")]
+    fleet = sources(
+        accounts=[{"account_id": "a", "open_date": month(0)}],
+        support_cases=[(case, "a", None, reason, "Closed", "2024-01-05") for case, reason in filed],
+    )
+    counts = account_months(fleet, MonthSpan(month(0)), month(0), MEASURE_TABLES).select("cases", "case_termination")
+    counts.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "termination" in plan and "fraud" not in plan
+    assert tuples(counts) == [(2, 1)]
