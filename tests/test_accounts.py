@@ -157,3 +157,16 @@ def test_case_reasons_that_are_not_read_are_not_counted(capsys):
     plan = capsys.readouterr().out
     assert "termination" in plan and "fraud" not in plan
     assert tuples(counts) == [(2, 1)]
+
+
+def test_the_total_of_fees_takes_one_sum_and_equals_that_of_its_categories(capsys):
+    lines = [("a", "LATE FEES on Service Fee", "10.01"), ("a", "delivery fee", "-3"), ("a", None, "5")]
+    lines += [("b", "rebate", "7"), ("c", "late fees", None), *[("d", "late fees service fee", "9" * 16)] * 9]
+    rows = [(account, "2024-01-09", "code", category, amount) for account, category, amount in lines]
+    totals = facts.monthly_revenue_and_fees(source("revenue_lines", rows))
+    added_up = totals.selectExpr("account_id", "late_fees + service_fee + delivery_fee AS total_fees")
+    fees = totals.select("account_id", "total_fees")
+    fees.explain()
+    assert capsys.readouterr().out.count("partial_sum") == 1
+    assert fees.dtypes == added_up.dtypes and tuples(fees) == tuples(added_up)
+    assert [str(total) for _, total in tuples(fees)] == ["17.02", "0.00", "0.00", f"{18 * int('9' * 16)}.00"]
