@@ -101,6 +101,14 @@ def test_text_cleaning():
     assert evaluate(text.ascii_lower("x"), "string", ["NETWORK É"]) == ["networK É"]
 
 
+def test_only_texts_beyond_ascii_are_lowered_letter_by_letter(monkeypatch):
+    every_character = "".join(map(chr, range(128)))
+    texts, lowered = [every_character, ""], [every_character.lower(), ""]
+    assert evaluate(text.ascii_lower("x"), "string", [*texts, "ÉTÉ", None]) == [*lowered, "ÉtÉ", None]
+    monkeypatch.setattr(F, "translate", lambda *arguments: F.lit("translated"))
+    assert evaluate(text.ascii_lower("x"), "string", [*texts, "ÉTÉ"]) == [*lowered, "translated"]
+
+
 @pytest.mark.parametrize(
     ("bands", "expected"),
     [
