@@ -15,7 +15,7 @@ from holdfast.plans.profiling import queries as profiling
 from holdfast.session import in_whole_histories, whole_histories
 from holdfast.sources.tables import Sources
 from holdfast.sources.warehouse import Warehouse
-from tests.support import keyed, month, table
+from tests.support import keyed, month, sources, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +105,33 @@ def test_the_profiled_panel_is_built_from_whole_histories(session, extract, shuf
 def test_profiled_model_features_are_built_from_whole_histories(session, extract, shuffles):
     profiling.profile_model_features(session, extract)
     assert_receivables_move_once(shuffles)
+
+
+def test_sentiment_for_training_needs_no_panel_of_its_own(session, extract, shuffles):
+    panels = Panels.open(session, extract, DEFAULT_CALENDAR)
+    stages.store_stage(Warehouse.scratch(session), "features", panels.model_features, DEFAULT_CALENDAR)
+    assert moves(shuffles, "org_id", "calls") > 0
+    assert {"org_id", "cohort_month"} not in shuffles
+
+
+def test_sentiment_on_the_rows_of_the_features_equals_the_joined_table(spark):
+    owners = {"9100000000001": "calling", "9100000000002": "quiet", "9100000000003": None}
+    call = {"feed": "old", "case_id": 1, "duration_seconds": 90}
+    scores = [(1, "-35"), (1, "10"), (2, "41"), (7, "unreadable")]
+    fleet = sources(
+        accounts=[{"account_id": number, "account_uri": number, "open_date": month(0)} for number in owners],
+        ownership_history=[(number, org, "2024-01-01", None) for number, org in owners.items()],
+        support_cases=[{"case_id": 1, "account_id": "9100000000001", "created_at": month(0)}],
+        voice_calls=[
+            {**call, "call_id": number, "started_at": month(when), "score": score}
+            for number, (when, score) in enumerate(scores)
+        ],
+    )
+    panels = Panels(fleet, DEFAULT_CALENDAR)
+    columns, joined = panels.org_sentiment().columns, panels.model_features()
+    expected = tuples(joined, *columns)
+    with whole_histories(spark):
+        in_place = panels.model_features()
+        assert in_place.dtypes == joined.dtypes
+        assert tuples(in_place, *columns) == expected
+    assert {row[-2:] for row in expected} > {(None, None), (20, 0), (-12.5, 0)}
