@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from holdfast import cli
 from holdfast.jobs import monthly, outcomes, publishing, scoring, stages, training
 from holdfast.ml.model import AttritionModel, Boosting
-from holdfast.operators import account_lists
+from holdfast.operators import account_lists, prioritization
 from holdfast.operators.targets import hard_and_silent
 from holdfast.panels import MASTER, MODEL_FEATURES, ORG_MONTHS, StaleStageError
 from holdfast.periods import DEFAULT_CALENDAR
@@ -51,6 +51,19 @@ def copy(finished, warehouse):
     return warehouse
 
 
+@pytest.fixture
+def ranked_scores(monkeypatch):
+    """The names of the scores that the test has had sorted."""
+    rank, names = prioritization.value_ranks, set()
+
+    def recording(rows, by, value):
+        names.update(values(rows.select("score_name").distinct(), "score_name"))
+        return rank(rows, by, value)
+
+    monkeypatch.setattr(prioritization, "value_ranks", recording)
+    return names
+
+
 def _expected(folder, name):
     return sql_database(folder).sql(statement(name)).to_arrow_table()
 
@@ -199,6 +212,11 @@ def test_dominant_reasons_are_all_four_of_the_model_with_the_higher_percentile(e
         assert (row.reason, row.category) == (stored[f"{place}_reason"], stored[f"{place}_category"])
 
 
+def test_dominant_reasons_rank_only_the_scores_that_they_compare(extract, finished, ranked_scores):
+    scoring.dominant_reasons(extract, finished)
+    assert ranked_scores == {"hard_score", "silent_score"}
+
+
 def test_a_backfilled_history_lets_the_next_run_see_escalations(extract, finished, copy):
     history = scoring.backfill_score_history(extract, copy, DEFAULT_CALENDAR)
     rows = {(row.org_id, row.cohort_month): row for row in history.collect()}
