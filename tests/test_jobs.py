@@ -217,6 +217,11 @@ def test_dominant_reasons_rank_only_the_scores_that_they_compare(extract, finish
     assert ranked_scores == {"hard_score", "silent_score"}
 
 
+def test_a_backfill_ranks_only_the_score_that_its_tiers_follow(extract, copy, ranked_scores):
+    scoring.backfill_score_history(extract, copy, DEFAULT_CALENDAR)
+    assert ranked_scores == {"combined_score"}
+
+
 def test_a_backfilled_history_lets_the_next_run_see_escalations(extract, finished, copy):
     history = scoring.backfill_score_history(extract, copy, DEFAULT_CALENDAR)
     rows = {(row.org_id, row.cohort_month): row for row in history.collect()}
